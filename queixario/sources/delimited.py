@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from queixario.functions.text import is_filled, sanitised_name
 from queixario.operators.columns import explode_evenly, with_computed
-from queixario.sources.lineage import RECORD
+from queixario.sources.lineage import RECORD, ROW_ID
 
 NO_HEADER = "no header"
 UNCLOSED_QUOTE = "a quote never closes"
@@ -77,7 +77,7 @@ def record_rows(
 
     Columns are found by sanitised header name, and of two cells with one name the first counts.
     With `keep_further`, the other named columns of the files follow, which costs a pass over the
-    headers now. One whose name is that of a stamp is set between underscores.
+    headers now. One named like a stamp or origin column is set between underscores.
     """
     files = with_computed(files, "_names", F.transform("header", _column_name))
     further = _further_names(files, columns) if keep_further else []
@@ -90,7 +90,7 @@ def record_rows(
     records = with_computed(records, "_fields", _fields(F.col("records")))
     values = [
         F.nullif(F.get("_fields", F.get("_places", index)), F.lit("")).alias(
-            _set_aside(name) if name in stamp_names else name
+            _set_aside(name) if name in (*stamp_names, ROW_ID) else name
         )
         for index, name in enumerate(named)
     ]

@@ -1,5 +1,6 @@
 """The drop folder: files downloaded by hand, whose names say nothing about their content."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,9 @@ from queixario.functions.text import file_name
 from queixario.operators.columns import with_computed
 from queixario.sources import delimited, landing
 from queixario.sources.lineage import LOADED_AT, PATH
+from queixario.storage.folders import SharedPath
+
+log = logging.getLogger(__name__)
 
 UNKNOWN = "desconhecido"
 UNREADABLE = "erro"
@@ -74,11 +78,18 @@ def read_drop(spark: SparkSession, data_dir: str, drop_folder: str | None = None
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files at any depth of a folder, shaped like `site_files`; received when last modified."""
+    """The files at any depth of a folder, shaped like `site_files`; received when last modified.
+
+    Spark cannot read a file or folder whose name starts with '_' or '.'; a warning counts those.
+    """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    listed = scan.inputFiles()
+    if (hidden := SharedPath(spark, folder).file_count() - len(listed)) > 0:
+        log.warning("Skipped %d hidden file(s) below %s: names must not start with '_' or '.'", hidden, folder)
+
     files = scan.select("path", "content", F.col("modificationTime").cast("timestamp_ntz").alias("received_at"))
-    # The scan skips empty files, which the audit log must show. Only Spark's listing has them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    # The scan skips empty files, which the audit log must show. The listing has them, as URIs.
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())}))
     path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
     empty = listing.select(path.alias("path")).join(files, "path", "left_anti")
     return files.unionByName(empty.withColumns({"content": F.lit(b""), "received_at": F.localtimestamp()}))

@@ -38,6 +38,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def file_count(self) -> int:
+        return self.file_system.getContentSummary(self.hadoop_path).getFileCount()
+
     def children(self, prefix: str = "") -> list["SharedPath"]:
         """The entries whose name has the prefix, by name; none if the folder is missing."""
         if not self.exists():
