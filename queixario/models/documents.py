@@ -48,7 +48,8 @@ def with_stated_fields(documents: DataFrame) -> DataFrame:
 def key_sentences(documents: DataFrame) -> DataFrame:
     """Each document's `resumo`: the sentence whose terms recur most in its other sentences."""
     sentences = documents.select("path", F.posexplode("sentences").alias("place", "resumo"))
-    terms = sentences.select("path", "place", F.explode(F.array_distinct(words("resumo", _SHORTEST_TERM))).alias("term"))
+    term = F.explode(F.array_distinct(words("resumo", _SHORTEST_TERM))).alias("term")
+    terms = sentences.select("path", "place", term)
     best = (
         terms.join(terms.groupBy("path", "term").count(), ["path", "term"])
         .groupBy("path", "place")

@@ -9,7 +9,7 @@ from queixario.functions.numbers import GRADE
 from queixario.functions.periods import QUARTER
 from queixario.plans.gold.risk import with_risk
 from queixario.plans.silver.tables import BANK_COMPLAINTS, OMBUDSMAN, complaint_volume
-from queixario.storage.scratch import materialised, staged
+from queixario.storage.scratch import cached, materialised
 from queixario.storage.warehouse import Warehouse
 
 LAST_TRAINING_YEAR = 2020
@@ -63,10 +63,10 @@ def ombudsman_grade_estimate(
     last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Estimate each later institution quarter's ombudsman grade, and report the error on known ones."""
-    with staged(graded_examples(BANK_COMPLAINTS.load(spark, data_dir), OMBUDSMAN.load(spark, data_dir))) as examples:
+    with cached(graded_examples(BANK_COMPLAINTS.load(spark, data_dir), OMBUDSMAN.load(spark, data_dir))) as examples:
         estimates = materialised(estimated_grades(examples, last_training_year))
         error = held_out_error(estimates, _training(examples, last_training_year))
-        (warehouse or Warehouse.scratch(spark)).report(grade_estimate_error=error)
+        (warehouse or Warehouse.scratch(spark)).report("grade_estimate_error", error)
     return estimates
 
 

@@ -43,5 +43,5 @@ def macro_category_classifier(spark: SparkSession, data_dir: str, warehouse: War
     """
     labels = read_table(spark, data_dir, "irregularity_labels")
     themes = checkpointed(predicted_themes(read_table(spark, data_dir, "bank_irregularities"), labels))
-    (warehouse or Warehouse.scratch(spark)).report(theme_accuracy=held_out_accuracy(themes, labels))
+    (warehouse or Warehouse.scratch(spark)).report("theme_accuracy", held_out_accuracy(themes, labels))
     return themes

@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, NGram
+from pyspark.ml.feature import CountVectorizer, HashingTF, NGram
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +15,7 @@ from queixario.sources.landing import read_table
 from queixario.storage.scratch import checkpointed
 
 _SHORTEST_TERM = 4
+_FEATURES = 2**15
 _FEWEST_USES_OF_A_STOCK_PHRASE = 5
 _TERMS_IN_A_NAME = 3
 _WORDINGS_PER_PARTITION = 100_000
@@ -48,8 +49,8 @@ def with_topics(wordings: DataFrame, topics: int = 8) -> DataFrame:
     # The seeded start of k-means depends on the order of rows, so that order is pinned down.
     ordered = usable.repartition(math.ceil(count / _WORDINGS_PER_PARTITION), "irregularidade")
     subjects = _with_subject_terms(ordered.sortWithinPartitions("irregularidade"), count / (2 * topics))
-    vectorizer = CountVectorizer(inputCol="_terms", outputCol="features").fit(subjects)
-    vectors = checkpointed(vectorizer.transform(subjects))
+    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=_FEATURES)
+    vectors = checkpointed(hashing.transform(subjects))
     model = KMeans(k=topics, distanceMeasure="cosine", seed=0).fit(vectors)
     themed = model.transform(vectors).withColumn("tema", F.col("prediction") + 1)
     named = themed.join(F.broadcast(_topic_names(themed)), "tema")
@@ -76,8 +77,9 @@ def _with_subject_terms(worded: DataFrame, stock_uses: float) -> DataFrame:
         framed = F.get("_pairs", place - 1).isin(stock) | F.get("_pairs", place).isin(stock)
         return (F.length(word) >= _SHORTEST_TERM) & ~F.coalesce(framed, F.lit(False))
 
-    terms = F.filter("_words", is_subject)
-    return paired.withColumn("_terms", F.array_distinct(F.when(F.array_size(terms) > 0, terms).otherwise(F.col("_words"))))
+    subject = F.filter("_words", is_subject)
+    terms = F.when(F.array_size(subject) > 0, subject).otherwise(F.col("_words"))
+    return paired.withColumn("_terms", F.array_distinct(terms))
 
 
 def _topic_names(themed: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Joins on business keys, in which null is a value like any other."""
+"""Joins on business keys, in which null is a value like any other and one key may be hot."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queixario.storage.scratch import checkpointed
+from queixario import settings
 
-MAX_BROADCAST_ROWS = 100_000
+SALT = "_salt"
+
+_BYTES_PER_VALUE = 24
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,11 +19,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow join side now, and have it broadcast if it proves small.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `join_null_safe`, where many distinct rows may share a key and the lookup has it once.
 
-    Spark cannot estimate a short list derived from a large table, and would start shuffling the
-    other side before finding out. A side that proves large is joined by shuffle as usual.
+    The lookup, which should be stored, is measured first and broadcast if it is small. Otherwise the
+    rows are salted, and each lookup row is copied for just the salts that its key occurs with.
     """
-    side = checkpointed(side)
-    return F.broadcast(side) if side.count() <= max_rows else side
+    spark = rows.sparkSession
+    if _size_in_bytes(lookup) <= settings.MAX_BROADCAST_BYTES.get(spark):
+        return join_null_safe(rows, F.broadcast(lookup), key, how)
+    salted = with_salt(rows, settings.SHUFFLE_PARTITIONS.get(spark))
+    copies = join_null_safe(salted.select(*key, SALT).distinct(), lookup, key)
+    return join_null_safe(salted, copies, [*key, SALT], how).drop(SALT)
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """Spreads rows like a random number, but gives a retried task the same result."""
+    return F.xxhash64(*(name for name, data_type in rows.dtypes if not data_type.startswith(("binary", "map"))))
+
+
+def with_salt(rows: DataFrame, salts: int) -> DataFrame:
+    return rows.withColumn(SALT, F.pmod(row_hash(rows), salts))
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    texts = (F.zeroifnull(F.octet_length(name)) for name, data_type in rows.dtypes if data_type == "string")
+    row_size = sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("bigint"))
+    return rows.agg(F.sum(row_size)).first()[0] or 0

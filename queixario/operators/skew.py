@@ -8,22 +8,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from queixario.operators.joins import join_null_safe
+from queixario import settings
+from queixario.operators.joins import SALT, join_null_safe, with_salt
 
-# Session setting: groups up to this many rows are never worth splitting.
-MIN_SLICE_ROWS = "spark.queixario.minSliceRows"
 SLICE = "_slice"
 
-_DEFAULT_MIN_SLICE_ROWS = 10_000
 _SLICES_PER_PARTITION = 3
 _SAMPLES_PER_SLICE = 50
 
 
 def rows_per_slice(spark: SparkSession, row_count: int) -> int:
     """The most rows of one group that a task should get: a fraction of its fair share."""
-    slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    return max(floor, math.ceil(row_count / slices))
+    slices = _SLICES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.get(spark)
+    return max(settings.MIN_SLICE_ROWS.get(spark), math.ceil(row_count / slices))
 
 
 def with_group_totals(
@@ -42,10 +39,10 @@ def with_group_totals(
     salts = math.ceil(row_count / rows_per_slice(rows.sparkSession, row_count))
     if salts <= 1:
         return rows.withColumns({name: of(column).over(group) for name, (of, column) in totals.items()})
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    parts = salted.groupBy(*key, "_salt").agg(*(of(column).alias(name) for name, (of, column) in totals.items()))
+    salted = with_salt(rows, salts)
+    parts = salted.groupBy(*key, SALT).agg(*(of(column).alias(name) for name, (of, column) in totals.items()))
     parts = parts.withColumns({name: of(name).over(group) for name, (of, _) in totals.items()})
-    return join_null_safe(salted, parts, [*key, "_salt"]).drop("_salt")
+    return join_null_safe(salted, parts, [*key, SALT]).drop(SALT)
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,7 @@ def load_bronze(warehouse: Warehouse, landed: DataFrame, years: Sequence[int], q
         partial(api.store_bank_complaints, warehouse, landed, years, quarters),
         partial(api.store_ombudsman, warehouse, landed),
         partial(api.store_consortium_complaints, warehouse, landed),
-        partial(warehouse.report, quarter_coverage=api.quarter_coverage(landed, years, quarters)),
+        partial(warehouse.report, "quarter_coverage", api.quarter_coverage(landed, years, quarters)),
     ]
     run_together(warehouse.spark, actions)
     for table in BRONZE_TABLES:
@@ -53,7 +53,7 @@ def load_bronze(warehouse: Warehouse, landed: DataFrame, years: Sequence[int], q
 def build_silver(warehouse: Warehouse, raw_tables: RawTables, strict: bool = False) -> None:
     build_clean_tables(warehouse, "api", raw_tables, strict)
     banks = warehouse.read(BANK_COMPLAINTS.name)
-    warehouse.report(
+    warehouse.report_all(
         complaint_columns=null_profile(banks),
         complaint_rows_per_quarter=banks.groupBy(*QUARTER).agg(F.count("*").alias("registros")),
     )
@@ -79,7 +79,7 @@ def build_risk(warehouse: Warehouse) -> None:
     """Write the complaint ranking, and from it the risk table."""
     ranking = complaints.store_complaint_ranking(warehouse, warehouse.read(BANK_COMPLAINTS.name))
     classed = warehouse.replace("gold_complaint_risk", risk.complaint_risk(ranking, warehouse.read(OMBUDSMAN.name)))
-    warehouse.report(ombudsman_coverage=grade_coverage(classed), risk_distribution=risk_spread(classed))
+    warehouse.report_all(ombudsman_coverage=grade_coverage(classed), risk_distribution=risk_spread(classed))
 
 
 def api_stages(

@@ -83,7 +83,7 @@ def bronze_documentation(
     warehouse = warehouse or Warehouse.scratch(spark)
     documents = documentation(read_drop(spark, data_dir, drop_folder), read_table(spark, data_dir, "document_replies"))
     stored = warehouse.replace(DOCUMENTATION, documents)
-    warehouse.report(document_summaries=summaries(stored))
+    warehouse.report("document_summaries", summaries(stored))
     return stored.drop("alteracoes", "arquivos_descritos")
 
 

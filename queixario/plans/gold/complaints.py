@@ -9,7 +9,7 @@ from queixario.functions.numbers import MEAN_INDEX, per_million, rounded_mean, t
 from queixario.functions.periods import QUARTER, SEMESTER
 from queixario.operators.ranking import Ranking, with_ranks
 from queixario.plans.silver.tables import BANK_COMPLAINTS, CONSORTIUM_COMPLAINTS, complaint_volume
-from queixario.storage.scratch import staged
+from queixario.storage.scratch import cached
 from queixario.storage.warehouse import Warehouse
 
 COMPLAINT_RANKING = "gold_complaint_ranking"
@@ -98,7 +98,7 @@ def sector_comparison(banks: DataFrame, consortia: DataFrame) -> DataFrame:
 
 def gold_complaint_ranking(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every institution's place in each quarter by complaints, with its rate per million clients."""
-    with staged(BANK_COMPLAINTS.load(spark, data_dir)) as complaints:
+    with cached(BANK_COMPLAINTS.load(spark, data_dir)) as complaints:
         return store_complaint_ranking(warehouse or Warehouse.scratch(spark), complaints)
 
 
@@ -110,7 +110,7 @@ def gold_complaint_annual_summary(spark: SparkSession, data_dir: str, warehouse:
 
 def gold_consortium_ranking(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every administrator's places in each semester, by complaints and by index."""
-    with staged(CONSORTIUM_COMPLAINTS.load(spark, data_dir)) as complaints:
+    with cached(CONSORTIUM_COMPLAINTS.load(spark, data_dir)) as complaints:
         ranking = consortium_ranking(complaints)
         return (warehouse or Warehouse.scratch(spark)).replace("gold_consortium_ranking", ranking)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from queixario.functions.periods import QUARTER
 from queixario.operators.dedup import keep_latest
-from queixario.operators.joins import broadcast_if_small, join_null_safe
+from queixario.operators.joins import join_lookup, join_null_safe
 from queixario.plans.gold.complaints import (
     BY_VOLUME,
     COMPLAINT_RANKING,
@@ -24,7 +24,7 @@ from queixario.sources.landing import read_table
 from queixario.sources.lineage import LOADED_AT
 from queixario.storage.partitions import Periods
 from queixario.storage.scratch import materialised
-from queixario.storage.updates import append_missing, grouped_by_period, merge_latest
+from queixario.storage.updates import append_missing, grouped_by_period, replace_rows
 from queixario.storage.warehouse import Warehouse
 
 
@@ -45,7 +45,7 @@ def upsert_complaints(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
         .where(stored_at.isNull() | (F.col(LOADED_AT) > stored_at))
         .select(*batch.columns, F.when(stored_at.isNull(), "inserido").otherwise("atualizado").alias("acao"))
     )
-    merge_latest(warehouse, table, changes.drop("acao"), key, QUARTER)
+    replace_rows(warehouse, table, changes.drop("acao"), key, QUARTER)
     merged = join_null_safe(warehouse.read(table), changes.select(*key, "acao"), key, "left")
     return merged.select(*batch.columns, F.coalesce("acao", F.lit("mantido")).alias("acao"))
 
@@ -62,9 +62,9 @@ def add_to_ranking(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     contenders = warehouse.read(COMPLAINT_RANKING, touched).drop(rank).unionByName(newcomers)
     warehouse.replace_periods(COMPLAINT_RANKING, ranked_by_volume(contenders), touched)
 
-    redone = broadcast_if_small(newcomers.select(*QUARTER).distinct().withColumn("refeito", F.lit(True)))
+    redone = newcomers.select(*QUARTER).distinct().withColumn("refeito", F.lit(True))
     after = warehouse.read(COMPLAINT_RANKING).select(*QUARTER, "instituicao_financeira", "qtd_reclamacoes", rank)
-    return join_null_safe(join_null_safe(after, before, key, "left"), redone, QUARTER, "left").fillna(False)
+    return join_lookup(join_null_safe(after, before, key, "left"), redone, QUARTER, "left").fillna(False)
 
 
 def append_complementary_complaints(

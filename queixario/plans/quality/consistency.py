@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from queixario.functions.numbers import total
 from queixario.functions.periods import QUARTER
 from queixario.functions.text import folded_name, is_filled, without_group_suffix
+from queixario.operators.joins import join_lookup
 from queixario.operators.typos import pairs_within_one_edit
 from queixario.plans.silver.tables import BANK_COMPLAINTS, BANK_IRREGULARITIES, IRREGULARITY_CATALOG, OMBUDSMAN
 from queixario.storage.scratch import checkpointed
@@ -75,7 +76,7 @@ def proposed_name_matches(raw_reports: DataFrame, raw_complaints: DataFrame) ->
         .groupBy("form")
         .agg(F.min(F.struct("distance", "nome_reclamacoes")).alias("best"), F.sum("spellings").alias("candidatos"))
     )
-    return unmatched.join(nearest, "form", "left").select(
+    return join_lookup(unmatched, checkpointed(nearest), ["form"], "left").select(
         F.col("name").alias("nome_ouvidoria"),
         "best.nome_reclamacoes",
         F.col("best.distance").alias("distancia"),

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from queixario.functions.periods import QUARTER
 from queixario.operators.checks import require_one_match
+from queixario.operators.joins import join_lookup
 from queixario.session import run_together
-from queixario.storage.scratch import staged
+from queixario.storage.scratch import cached
 from queixario.storage.updates import append_missing
 from queixario.storage.warehouse import Warehouse
 
@@ -47,7 +48,7 @@ def store_fact(warehouse: Warehouse, table: str, flat: DataFrame, dimensions: Se
     Fails if a key of the fact does not find exactly one dimension row, as after a hash collision.
     """
     attributes = [name for dimension in dimensions for name in dimension.attributes]
-    with staged(flat) as rows:
+    with cached(flat) as rows:
         keyed = rows.select(*(dimension.surrogate_key() for dimension in dimensions), *rows.drop(*attributes).columns)
         writes = (partial(dimension.extend, warehouse, rows) for dimension in dimensions)
         fact, *stored = run_together(warehouse.spark, [partial(warehouse.replace, table, keyed), *writes])
@@ -55,7 +56,6 @@ def store_fact(warehouse: Warehouse, table: str, flat: DataFrame, dimensions: Se
     run_together(
         warehouse.spark, (partial(require_one_match, fact, members, key) for key, members in members_by_key.items())
     )
-    # Spark knows the size of a stored dimension: it broadcasts a small one and splits hot keys of a large one.
     for key, members in members_by_key.items():
-        fact = fact.join(members, key)
+        fact = join_lookup(fact, members, [key])
     return fact.select(*members_by_key, *flat.columns)

@@ -15,5 +15,6 @@ JOIN silver_bank_complaints AS clean
         IS NOT DISTINCT FROM (clean.ano, clean.trimestre, clean.instituicao_financeira)
 UNION ALL
 SELECT
-    ano, semestre * 2, administradora, 'Consórcio', NULL, qtd_total_reclamacoes, qtd_clientes_consorciados, indice, NULL
+    ano, semestre * 2, administradora, 'Consórcio', NULL,
+    qtd_total_reclamacoes, qtd_clientes_consorciados, indice, NULL
 FROM silver_consortium_complaints

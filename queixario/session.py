@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Repetitive text shrinks twentyfold in Parquet, so a split of the usual size would be too much work.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+    # A table's few dozen period folders are listed faster directly than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every expression slows down the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

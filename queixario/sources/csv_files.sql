@@ -43,7 +43,9 @@ SELECT
     [
         CASE WHEN cell IN real_cells THEN
             lower(trim(regexp_replace(
-                regexp_replace(translate(strip_accents(cell), 'ªº¹²³' || chr(160), 'ao123 '), '[^\x00-\x7F]', '', 'g'),
+                regexp_replace(
+                    translate(strip_accents(cell), 'ªº¹²³' || chr(160), 'ao123 '), '[^\x00-\x7F]', '', 'g'
+                ),
                 '[^A-Za-z0-9]+', '_', 'g'
             ), '_'))
         END

@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from queixario import settings
+
 # The published columns of each CSV layout, under their sanitised names.
 BANK_COMPLAINT_COLUMNS = (
     "ano",
@@ -129,10 +131,6 @@ SCHEMAS = {
     "irregularity_labels": "irregularidade string, macro_categoria string, conjunto string",
 }
 
-# Session setting: how much input a stream takes into one batch.
-BYTES_PER_BATCH = "spark.queixario.bytesPerBatch"
-_DEFAULT_BYTES_PER_BATCH = 64 * 2**30
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema; a column that older files lack is null."""
@@ -141,7 +139,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the Parquet files that arrive in it."""
-    batch_size = spark.conf.get(BYTES_PER_BATCH, str(_DEFAULT_BYTES_PER_BATCH))
+    batch_size = settings.BYTES_PER_BATCH.get(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_size)
     # A plain path would have to be a folder; a pattern may match a single file too.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

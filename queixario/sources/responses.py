@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from queixario.functions.json_text import entries, members, whole_json
 from queixario.operators.columns import explode_evenly, with_computed, with_fields
-from queixario.operators.joins import broadcast_if_small
+from queixario.operators.joins import join_lookup
 from queixario.sources import delimited, landing
 from queixario.sources.lineage import LOADED_AT, RECORD, RESPONSE
+from queixario.storage.scratch import checkpointed
 
 # The quarters that the bank extraction asks for, and the kind of institution it names.
 YEARS = range(2017, 2027)
@@ -72,8 +73,8 @@ def _answered(responses: DataFrame, endpoint: str) -> DataFrame:
 
 
 def _on_offer(responses: DataFrame, mentions: DataFrame) -> DataFrame:
-    periods = broadcast_if_small(mentions.select(*_REQUESTED_PERIOD).distinct())
-    return responses.join(periods, _REQUESTED_PERIOD, "left_semi")
+    periods = checkpointed(mentions.select(*_REQUESTED_PERIOD).distinct())
+    return join_lookup(responses, periods, _REQUESTED_PERIOD, "left_semi")
 
 
 def _csv_bodies(responses: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Intermediate results, kept under `spark.checkpoint.dir` so that they outlive any executor."""
+"""Intermediate results. Those that cut lineage go under `spark.checkpoint.dir`, to outlive any executor."""
 
 import re
 import tempfile
@@ -28,6 +28,15 @@ def unused_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return shared_folder(spark) / f"queixario-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the passes in one block; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage. Best for narrow rows that are read whole."""
     shared_folder(rows.sparkSession)
@@ -35,19 +44,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def materialised(rows: DataFrame) -> DataFrame:
-    """Write the rows as Parquet and read them back, for several passes over a few columns each.
-
-    Like a checkpoint, the copy stays in place, so a lazy result may depend on it.
-    """
+    """Like `checkpointed`, but as Parquet, so that Spark knows their size and can skip columns."""
     return _round_trip(rows, unused_folder(rows.sparkSession, "table"))
 
 
 @contextmanager
-def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
-    """Like `materialised`, but the folder made for the copy is removed when the block ends."""
+def staged(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+    """A copy for steps that each read one partition. Its new folder is removed when the block ends."""
     folder = unused_folder(rows.sparkSession, "stage")
     try:
-        yield _round_trip(rows, folder, *partition_by)
+        yield _round_trip(rows, folder, partition_by)
     finally:
         folder.file_system.delete(folder.hadoop_path, True)
 

@@ -1,12 +1,5 @@
-"""Named Parquet tables in a bronze, a silver and a gold layer.
+"""Named Parquet tables in a bronze, a silver and a gold layer: `<root>/build-<number>/<layer>/<table>`."""
 
-Overwriting Parquet in place destroys the old rows before the new ones are safe. So every write
-goes to a new folder, `<root>/build-<n>/<layer>/<table>/load-<n>-<mode>`, and counts only once Spark
-has put its `_SUCCESS` marker there. A stopped job leaves each table as it was, and a table can be
-rebuilt from its own rows. A table must have one writer at a time.
-"""
-
-import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -14,20 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from queixario.operators.columns import stacked
 from queixario.session import run_together
 from queixario.storage.catalog import LAYERS, Catalog, layer_of
 from queixario.storage.folders import SharedPath
-from queixario.storage.partitions import Periods, period_label
+from queixario.storage.loads import Contents, Mode, write_load
+from queixario.storage.partitions import Periods
 from queixario.storage.scratch import unused_folder
 
 log = logging.getLogger(__name__)
 
-_REPLACE, _PATCH = "replace", "patch"
-_PERIOD = "_period"
-_SCHEMA_FILE = "_schema.json"
 _REPORT_ROWS_LOGGED = 50
 
 
@@ -36,7 +26,10 @@ class MissingTableError(LookupError):
 
 
 class Warehouse:
-    """The tables under `root`. With a `catalog_prefix`, SQL sees them as `<prefix>_<layer>.<table>`."""
+    """The tables under `root`. With a `catalog_prefix`, SQL sees them as `<prefix>_<layer>.<table>`.
+
+    Every change takes effect as a whole or not at all, and none removes the files of an earlier run.
+    """
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = None):
         self.spark = spark
@@ -44,6 +37,7 @@ class Warehouse:
         self.catalog = Catalog(spark, catalog_prefix) if catalog_prefix else None
         builds = self.root.children("build-")
         self.build = builds[-1] if builds else self.root.next_numbered("build-")
+        self._own_loads: list[tuple[str, SharedPath]] = []
 
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
@@ -66,127 +60,108 @@ class Warehouse:
         self.build = self.root.next_numbered("build-")
         self.create_layers()
 
-    def tables(self) -> list[str]:
-        folders = (folder for layer in LAYERS for folder in (self.build / layer).children())
+    def tables(self, layers: Iterable[str] = LAYERS) -> list[str]:
+        folders = (folder for layer in layers for folder in (self.build / layer).children())
         return [folder.name for folder in folders if self.exists(folder.name)]
 
     def exists(self, table: str) -> bool:
-        return bool(self._loads(table))
+        return bool(self._contents(table).loads)
 
     def read(self, table: str, periods: Periods | None = None) -> DataFrame:
         """The table, or some periods of it, as it is now; later writes do not change the result."""
-        loads = self._loads(table)
-        if not loads:
+        contents = self._contents(table)
+        if not contents.loads:
             raise MissingTableError(f"{table} has not been written to {self.build}")
-        schema = StructType.fromJson(json.loads((loads[-1] / _SCHEMA_FILE).read_text()))
-        undivided, by_period = _data_folders(loads)
-        wanted = [folder for label, folder in by_period.items() if periods is None or label in periods.labels]
-        rows = self.spark.read.schema(schema).parquet(*map(str, undivided + wanted))
-        return rows.where(periods.hold_row()) if periods and undivided else rows
+        rows = self.spark.read.schema(contents.schema()).parquet(*contents.folders(periods.labels if periods else None))
+        return rows.where(periods.hold_row()) if periods and contents.undivided else rows
 
-    def replace(self, table: str, rows: DataFrame, by_period: Sequence[str] | None = None) -> DataFrame:
+    def row_counts(self, tables: Iterable[str]) -> DataFrame:
+        """The rows read back from each table, as (tabela, registros). Fails if one is missing."""
+        return stacked(
+            self.read(table).agg(F.lit(table).alias("tabela"), F.count("*").alias("registros")) for table in tables
+        )
+
+    def replace(self, table: str, rows: DataFrame, by_period: Sequence[str] = ()) -> DataFrame:
         """Replace the rows and the schema of a table, and return it as stored."""
-        self._write(table, rows, _REPLACE, by_period)
+        self._write(table, rows, Mode.REPLACE, by_period)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to an existing table, aligned by column name. Its files are not touched."""
-        self._write(table, stacked([self.read(table).limit(0), rows]), _PATCH)
-
-    def replace_periods(self, table: str, rows: DataFrame, periods: Periods) -> None:
-        """Make `rows` the whole content of the given periods, all at once.
-
-        The files of other periods are not touched, unless the table has yet to be divided by period.
-        """
-        if not self.exists(table):
-            self._write(table, rows, _REPLACE, periods.columns)
-        elif periods.labels:
-            stored = self.read(table)
-            undivided, _ = _data_folders(self._loads(table))
-            if undivided:
-                self._write(table, stacked([stored.where(~periods.hold_row()), rows]), _REPLACE, periods.columns)
-            else:
-                self._write(table, stacked([stored.limit(0), rows]), _PATCH, periods.columns, periods.labels)
-
     def replace_all(self, plans: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Plan and write several tables that do not depend on each other, side by side."""
 
         def store(table: str) -> None:
-            self._write(table, plans[table](), _REPLACE)
+            self._write(table, plans[table](), Mode.REPLACE)
 
         run_together(self.spark, (partial(store, table) for table in plans))
 
-    def report(self, **findings: DataFrame) -> None:
-        """Store each set of findings in full as the table `report_<name>`, and log its first rows."""
+    def replace_periods(self, table: str, rows: DataFrame, periods: Periods) -> None:
+        """Make `rows` the whole content of the given periods, creating the table if need be.
 
-        def store(table: str, rows: DataFrame) -> None:
-            self._write(table, rows, _REPLACE)
-            if log.isEnabledFor(logging.INFO):
-                first_rows = self.read(table).orderBy(*rows.columns).take(_REPORT_ROWS_LOGGED)
-                lines = (" | ".join(map(str, row)) for row in [rows.columns, *first_rows])
-                log.info("%s\n%s", table, "\n".join(lines))
+        The files of other periods are not touched, unless the table has yet to be divided by period.
+        """
+        contents = self._contents(table)
+        if not contents.loads:
+            self._write(table, rows, Mode.REPLACE, periods.columns)
+        elif periods.labels and contents.undivided:
+            others = self.read(table).where(~periods.hold_row())
+            self._write(table, stacked([others, rows]), Mode.REPLACE, periods.columns)
+        elif periods.labels:
+            self._write(table, self._aligned(table, rows), Mode.REPLACE_PERIODS, periods.columns, periods.labels)
 
-        run_together(self.spark, (partial(store, f"report_{name}", rows) for name, rows in findings.items()))
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to an existing table, aligned by column name. Its files are not touched."""
+        self._write(table, self._aligned(table, rows), Mode.APPEND)
 
-    def row_counts(self, tables: Iterable[str]) -> DataFrame:
-        """The rows read back from each table, as (tabela, registros). Fails if one is missing."""
-        return stacked(
-            self.read(table).agg(F.lit(table).alias("tabela"), F.count("*").alias("registros")) for table in tables
-        )
+    def report(self, name: str, findings: DataFrame) -> DataFrame:
+        """Store findings in full as the table `report_<name>`, log their first rows, and return them."""
+        stored = self.replace(f"report_{name}", findings)
+        if log.isEnabledFor(logging.INFO):
+            first_rows = stored.orderBy(*stored.columns).take(_REPORT_ROWS_LOGGED)
+            lines = (" | ".join(map(str, row)) for row in [stored.columns, *first_rows])
+            log.info("report_%s\n%s", name, "\n".join(lines))
+        return stored
+
+    def report_all(self, **findings: DataFrame) -> None:
+        run_together(self.spark, (partial(self.report, name, rows) for name, rows in findings.items()))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no table uses any more, for a retention job to remove between runs."""
+        """The builds and loads that no table uses any more, for a retention job to remove between runs."""
         unused = [build for build in self.root.children("build-") if build.name < self.build.name]
-        for layer in (*LAYERS, "report"):
-            for table in (self.build / layer).children():
-                loads = self._loads(table.name)
-                _, by_period = _data_folders(loads)
-                unused += [load for load in table.children("load-") if load not in loads]
-                parts = (part for load in loads for part in load.children(f"{_PERIOD}="))
-                unused += [part for part in parts if part not in by_period.values()]
+        for table in self.tables([*LAYERS, "report"]):
+            in_use = self._contents(table).loads
+            unused += [load for load in self._folder(table).children("load-") if load not in in_use]
         return list(map(str, unused))
 
+    def sweeper(self) -> Callable[[], None]:
+        """A function that removes the loads which this object writes from now on, once superseded."""
+        earlier = len(self._own_loads)
+
+        def sweep() -> None:
+            recent = self._own_loads[earlier:]
+            in_use = {table: self._contents(table).loads for table in dict(recent)}
+            for table, load in recent:
+                if load not in in_use[table]:
+                    load.file_system.delete(load.hadoop_path, True)
+                    self._own_loads.remove((table, load))
+
+        return sweep
+
     def _folder(self, table: str) -> SharedPath:
         return self.build / layer_of(table) / table
 
-    def _loads(self, table: str) -> list[SharedPath]:
-        """The last finished replacement of a table, and the finished patches after it."""
-        loads = []
-        for load in reversed(self._folder(table).children("load-")):
-            if (load / "_SUCCESS").exists():
-                loads.append(load)
-                if load.name.endswith(_REPLACE):
-                    break
-        return loads[::-1]
+    def _contents(self, table: str) -> Contents:
+        return Contents.of(self._folder(table))
+
+    def _aligned(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows with all stored columns first, so that the newest load knows the whole schema."""
+        return stacked([self.read(table).limit(0), rows])
 
     def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        mode: str,
-        by_period: Sequence[str] | None = None,
-        labels: Iterable[str] = (),
+        self, table: str, rows: DataFrame, mode: Mode, by_period: Sequence[str] = (), labels: Iterable[str] = ()
     ) -> None:
-        load = SharedPath(self.spark, f"{self._folder(table).next_numbered('load-')}-{mode}")
-        (load / _SCHEMA_FILE).write_text(rows.schema.json())
-        # A period that loses all its rows gets no files, so an empty folder has to stand for it.
-        for label in labels:
-            (load / f"{_PERIOD}={label}").mkdir()
-        writer = rows.withColumn(_PERIOD, period_label(by_period)).write.partitionBy(_PERIOD) if by_period else rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append").parquet(str(load))
+        load = write_load(self._folder(table), rows, mode, by_period, labels)
+        self._own_loads.append((table, load))
         log.info("wrote %s", load)
         if self.catalog and layer_of(table) in LAYERS:
-            undivided, divided = _data_folders(self._loads(table))
             self.create_layers([layer_of(table)])
-            self.catalog.publish(table, rows.schema, [*map(str, [*undivided, *divided.values()])])
-
-
-def _data_folders(loads: Sequence[SharedPath]) -> tuple[list[SharedPath], dict[str, SharedPath]]:
-    """The loads that are not divided by period, and the newest folder of each period by label."""
-    undivided, by_period = [], {}
-    for load in loads:
-        parts = load.children(f"{_PERIOD}=")
-        by_period.update((part.name.partition("=")[2], part) for part in parts)
-        if not parts:
-            undivided.append(load)
-    return undivided, by_period
+            self.catalog.publish(table, rows.schema, self._contents(table).folders())

@@ -10,7 +10,7 @@ from queixario.session import run_together
 from queixario.sources import drop
 from queixario.sources.landing import stream_table
 from queixario.storage.catalog import AUDIT_LOG
-from queixario.storage.scratch import staged
+from queixario.storage.scratch import cached
 from queixario.storage.updates import append_missing, merge_latest
 from queixario.storage.warehouse import Warehouse
 from queixario.streaming.runner import maintain
@@ -20,7 +20,7 @@ def ingest_files(warehouse: Warehouse, classified: DataFrame) -> None:
     """Merge the files into the raw tables of their types, then log those not logged before."""
 
     def merge(table: SiteTable) -> None:
-        with staged(table.records(classified)) as records:
+        with cached(table.records(classified)) as records:
             merge_latest(warehouse, table.name, records, table.key, table.period)
 
     run_together(warehouse.spark, (partial(merge, table) for table in SITE_TABLES))

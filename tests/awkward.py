@@ -14,18 +14,19 @@ from tests.support import columns_of, day
 BLANKS = [None, "", " "]
 NAMES = [
     *(f"BANCO {letter}" for letter in "ABCDEFGHIJKLMNOP"),
-    *["BANCO A (conglomerado)", "BANCO B (conglomerado) (conglomerado)", " BANCO A ", "banco a", "BANCO A"],
-    *["ÁGUA S.A.", "AGUA SA", "AGUAS SA", 'CASA "X"; FILIAL', "(conglomerado)", "...", "\U0001f3e6", "�", *BLANKS],
+    *["BANCO A (conglomerado)", "BANCO B (conglomerado) (conglomerado)", " BANCO A ", "banco a", "BANCO\u00a0A"],
+    *["ÁGUA S.A.", "AGUA SA", "AGUAS SA", 'CASA "X"; FILIAL', "(conglomerado)", "...", "\U0001f3e6", "\ufffd", *BLANKS],
 ]
 LABELS = [*["1º", "2º", "4º"] * 4, "3", "1°", " 1º", "P1", "-", "12º", "0", "٣", "99999999999º", *BLANKS]
 COUNTS = [
     *["0", "1", "1", "7", "100", "101", "500", "501", "1000", "1001", "5000", "5000"],
-    *["+8", "-3", " 12  ", "007", "1.234", "12,5", "n/d", "1e3", "\t5", "5\n", "5 ", "1 2", "-"],
+    *["+8", "-3", " 12  ", "007", "1.234", "12,5", "n/d", "1e3", "\t5", "5\n", "5\u00a0", "1 2", "-"],
     *["3000000000", "9223372036854775808", "1" * 40, *BLANKS, None, None],
 ]
 INDEXES = ["58,84", " 1.234,565 ", "0,005", "-0,005", "1.2.3", "7", "99.999.999,994", "99.999.999,995", "1,2,3", "1e2"]
 GRADES = ["0,5", "1,99", "2", "2.9999995", "3", "3,4999994", "3,5", " 4.25 ", "-1", "1.234,5", "9999,9999995", "NaN"]
-TIMES = [day(0), day(0), day(1), day(2), day(40), datetime(2018, 11, 4, 0, 30), datetime(2026, 1, 1, 23, 59, 59, 999999)]
+# The last of these times never existed in São Paulo, whose clocks went forward that night.
+TIMES = [day(0), day(0), day(1), day(2), datetime(2026, 1, 1, 23, 59, 59, 999999), datetime(2018, 11, 4, 0, 30)]
 TEXTS = {
     "ano": [*["2020", "2021", "2025"] * 5, "2026", " 2025 ", "+2025", "-1", "2147483648", "n/d", *BLANKS],
     "trimestre": LABELS,
@@ -40,7 +41,7 @@ TEXTS = {
     "conglomerado": ["GRUPO A", " GRUPO A", "grupo a", *BLANKS],
     "irregularidade": [
         *(f"Falha {number}" for number in range(10)),
-        *["Tarifa do CARTÃO", "cartao", " Conta; de \"pagamento\" ", "Conta\nencerrada", "Conta ", "1", *BLANKS],
+        *["Tarifa do CARTÃO", "cartao", " Conta; de \"pagamento\" ", "Conta\nencerrada", "Conta\u00a0", "1", *BLANKS],
     ],
     "aplicacao": ["Sempre", " Duas\r\nlinhas ", *BLANKS],
     "adesao_consumidor_gov": ["SIM", " SIM", "sim", "NÃO", *BLANKS],
@@ -119,8 +120,12 @@ def write_awkward_tables(landing, seed):
     landing.add("api_responses", [response(dice, response_id) for response_id in range(120)])
     landing.add("site_files", [dropped_file(dice, number) for number in range(150)])
     landing.add("document_replies", [reply(dice, number) for number in range(0, 200, 3)])
-    labels = {"irregularidade": TEXTS["irregularidade"], "macro_categoria": ["A", " B", *BLANKS]}
-    landing.add("irregularity_labels", [pick(dice, labels | {"conjunto": ["treino", "teste", None]}) for _ in range(60)])
+    labels = {
+        "irregularidade": TEXTS["irregularidade"],
+        "macro_categoria": ["A", " B", *BLANKS],
+        "conjunto": ["treino", "teste", None],
+    }
+    landing.add("irregularity_labels", [pick(dice, labels) for _ in range(60)])
 
 
 def pick(dice, choices):
@@ -163,13 +168,20 @@ def json_text(dice, value):
 
 
 def period_catalog(dice):
-    def entries(choices):
-        return [some_members(dice, choices) for _ in range(3)]
-
     kinds = [[], [{"tipo": "Consorcios"}] * 2, [{"tipo": "consorcios"}], [None, 1, {"tipo": "Consorcios"}], None]
-    periods = entries({"periodo": [1, 2, None, "4"], "tipos": kinds})
-    frequencies = entries({"periodicidade": ["SEMESTRAL", "TRIMESTRAL", None], "periodos": [periods]})
-    return {"anos": entries({"ano": [2020, 2025, None], "periodicidades": [frequencies, frequencies, "none"]})}
+
+    def period():
+        return some_members(dice, {"periodo": [1, 1, 2, None, "4"], "tipos": kinds})
+
+    def frequency():
+        periods = [period() for _ in range(4)]
+        return some_members(dice, {"periodicidade": ["SEMESTRAL", "SEMESTRAL", "MENSAL", None], "periodos": [periods]})
+
+    def year():
+        frequencies = [frequency() for _ in range(3)]
+        return some_members(dice, {"ano": [2020, 2025, None], "periodicidades": [frequencies, frequencies, "none"]})
+
+    return {"anos": [year() for _ in range(4)]}
 
 
 def response(dice, response_id):
@@ -197,7 +209,8 @@ def response(dice, response_id):
 
 def dropped_file(dice, number):
     folder = dice.choice(["/drop/a/2025/", "/drop/b/2025/", "/drop/b/again/avulsos/", ""])
-    path = f"/drop/{number}.pdf" if number % 5 == 0 else f"{folder}{number}.{dice.choice([*['csv'] * 12, 'CSV', 'PDF'])}"
+    ending = dice.choice([*["csv"] * 12, "CSV", "PDF"])
+    path = f"/drop/{number}.pdf" if number % 5 == 0 else f"{folder}{number}.{ending}"
     return {"path": path, "content": csv_content(dice, dice.choice(LAYOUTS)), "received_at": dice.choice(TIMES)}
 
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from queixario.operators.skew import MIN_SLICE_ROWS
+from queixario import settings
 from queixario.session import session_builder
 from queixario.storage.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
@@ -28,17 +28,14 @@ def spark(tmp_path_factory):
 def strained(spark):
     """A session that treats tiny data like huge data: it splits groups and shuffles every join."""
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS, "3")
+    session.conf.set(settings.MIN_SLICE_ROWS.key, "3")
+    session.conf.set(settings.MAX_BROADCAST_BYTES.key, "0")
+    session.conf.set(settings.SHUFFLE_PARTITIONS.key, "17")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     return session
 
 
-@pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -58,13 +58,15 @@ def test_columns_are_found_by_name_and_the_first_of_two_counts(spark):
 def test_further_columns_are_kept_without_shadowing_others(spark):
     files = parsed(spark, "Ano;Nº revisão;File;Row id;Unnamed: 0;;???\n1;2;3;4;5;6;7", 'Ano;Perdida\n"1')
     rows = delimited.record_rows(files, ["ano"], [F.col("file")], keep_further=True)
-    assert rows.first().asDict() == {"ano": "1", "file": 0, RECORD: 1, "_file_": "3", "no_revisao": "2", "_row_id_": "4"}
+    further = {"no_revisao": "2", "_file_": "3", "_row_id_": "4"}
+    assert rows.first().asDict() == {"ano": "1", "file": 0, RECORD: 1} | further
 
 
 def test_a_flood_of_further_columns_loses_nothing(spark):
     names = [f"c{number:03}" for number in range(delimited.MAX_FURTHER_COLUMNS + 20)]
     files = parsed(spark, f"{';'.join(names)}\n{';'.join(names)}")
-    row = delimited.record_rows(files, ["c000"], [F.col("file")], keep_further=True).drop("file", RECORD).first().asDict()
+    rows = delimited.record_rows(files, ["c000"], [F.col("file")], keep_further=True)
+    row = rows.drop("file", RECORD).first().asDict()
     overflow = row.pop(delimited.OVERFLOW)
     assert len(row) == delimited.MAX_FURTHER_COLUMNS + 1
     assert row | overflow == {name: name for name in names}

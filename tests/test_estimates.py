@@ -12,7 +12,7 @@ from queixario.jobs import JOBS
 from queixario.models import themes, topics
 from queixario.plans.dashboards.complaints import index_quantiles
 from queixario.plans.dashboards.irregularities import estimated_reach
-from queixario.sources.landing import read_table
+from queixario.sources.landing import SCHEMAS, read_table
 from queixario.sources.pdf import extract_text
 from tests.support import assert_same_rows, bag, complaint, day, read_rows, stated_result
 
@@ -32,8 +32,8 @@ def test_reach_is_close_and_ignores_repeats(spark):
 
 
 def test_quantiles_stand_near_their_place(spark):
-    index = (F.xxhash64("id") % 100_000 / 100).cast("decimal(10,2)")
-    rows = spark.range(50_000).select(F.lit(None).alias("ano"), F.ceil(F.log10("id")).alias("trimestre"), index.alias("indice"))
+    index = (F.xxhash64("id") % 100_000 / 100).cast("decimal(10,2)").alias("indice")
+    rows = spark.range(50_000).select(F.lit(None).alias("ano"), F.ceil(F.log10("id")).alias("trimestre"), index)
     groups = defaultdict(list)
     for row in rows.orderBy("indice").collect():
         groups[row.trimestre].append(row.indice)
@@ -49,7 +49,8 @@ def test_quantiles_stand_near_their_place(spark):
 def test_trend_is_the_least_squares_line_over_gaps(spark, landing):
     volumes = {(2020, 1): 10, (2020, 3): 25, (2020, 4): 19, (2021, 4): 70}
     rows = [complaint(0, "A", volume, year=year, quarter=quarter) for (year, quarter), volume in volumes.items()]
-    landing.add("bank_complaints", [row | {"row_id": row_id} for row_id, row in enumerate([*rows, complaint(0, "B", 1)])])
+    rows.append(complaint(0, "B", 1))
+    landing.add("bank_complaints", [row | {"row_id": row_id} for row_id, row in enumerate(rows)])
     slope, intercept = linear_regression([4 * year + quarter for year, quarter in volumes], list(volumes.values()))
     (trend,) = JOBS["complaint_trend_forecast"](spark, landing.path).collect()
     assert tuple(trend) == pytest.approx(("A", 4, slope, 2022, 1, intercept + slope * (4 * 2022 + 1)))
@@ -89,7 +90,8 @@ def test_themes_are_accurate_on_held_out_labels_that_they_never_see(spark, small
     held_out = [
         theme_of[wording] == row["macro_categoria"]
         for row in read_rows(small_dir, "irregularity_labels")
-        if row["conjunto"] == "teste" and row["macro_categoria"] and (wording := row["irregularidade"].strip(" ")) in theme_of
+        if row["conjunto"] == "teste" and row["macro_categoria"]
+        if (wording := row["irregularidade"].strip(" ")) in theme_of
     ]
     assert mean(held_out) > 0.8
     assert warehouse.read("report_theme_accuracy").first().acuracia == pytest.approx(mean(held_out))
@@ -98,13 +100,14 @@ def test_themes_are_accurate_on_held_out_labels_that_they_never_see(spark, small
     labels = read_table(spark, small_dir, "irregularity_labels")
     spoiled = F.when(F.col("conjunto") == "treino", F.col("macro_categoria")).otherwise("Errada")
     raw = read_table(spark, small_dir, "bank_irregularities")
-    assert_same_rows(themes.predicted_themes(raw, labels.withColumn("macro_categoria", spoiled).repartition(3)), predicted)
+    again = themes.predicted_themes(raw, labels.withColumn("macro_categoria", spoiled).repartition(3))
+    assert_same_rows(again, predicted)
 
 
 @pytest.mark.parametrize(("subset", "theme"), [("treino", "Única"), ("teste", None)])
 def test_themes_with_one_label_or_none(spark, subset, theme):
     raw = spark.createDataFrame([("Falha nova",), ("123",)], "irregularidade string")
-    labels = spark.createDataFrame([("1", "Única", subset)], "irregularidade string, macro_categoria string, conjunto string")
+    labels = spark.createDataFrame([("1", "Única", subset)], SCHEMAS["irregularity_labels"])
     assert [row.macro_categoria for row in themes.predicted_themes(raw, labels).collect()] == [theme, theme]
 
 

@@ -63,7 +63,8 @@ def test_rate_is_rounded_exactly_once(spark):
     pairs = [just_below_a_half, (1, 2 * 10**8), (-1, 2 * 10**8), (2**63 - 1, 1), (-(2**63), 3)]
     pairs += [(dice.randrange(-(10**digits), 10**digits), dice.randrange(1, 10**digits)) for digits in range(1, 19)]
     with localcontext(prec=80):
-        expected = [(Decimal(count) * 10**6 / clients).quantize(Decimal("0.01"), ROUND_HALF_UP) for count, clients in pairs]
+        rates = (Decimal(count) * 10**6 / clients for count, clients in pairs)
+        expected = [rate.quantize(Decimal("0.01"), ROUND_HALF_UP) for rate in rates]
     assert applied(spark, numbers.per_million, pairs, "count bigint, clients bigint") == expected
 
 
@@ -88,7 +89,8 @@ def test_sanitised_name_follows_unicode_for_every_latin1_character(spark):
 
 
 def test_folded_name(spark):
-    check(spark, text.folded_name, {"Ação S.A. (conglomerado)": "acaosa", "ﬁn Nº２": "finno2", "…": "", None: None})
+    cases = {"Ação S.A. (conglomerado)": "acaosa", "ﬁn Nº２": "finno2", "…": "", None: None}
+    check(spark, text.folded_name, cases)
 
 
 def test_path_segments(spark):

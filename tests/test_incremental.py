@@ -14,9 +14,9 @@ def files_of(warehouse, table):
     return set(warehouse.read(table).inputFiles())
 
 
-def bank_response(response_id, records, fetched):
+def bank_response(records, fetched):
     request = {"endpoint": "bank_csv", "ano": 2021, "periodicidade": "TRIMESTRAL", "periodo": 1, "status": 200}
-    return {"response_id": response_id, "body": (HEADER + records).encode("latin-1"), "fetched_at": day(fetched)} | request
+    return request | {"response_id": 1, "body": (HEADER + records).encode("latin-1"), "fetched_at": day(fetched)}
 
 
 def test_append_keeps_stored_files_and_feeds_the_clean_table(spark, landing, warehouse):
@@ -24,7 +24,7 @@ def test_append_keeps_stored_files_and_feeds_the_clean_table(spark, landing, war
     assert incremental.append_complementary_complaints(spark, landing.path, warehouse).isEmpty()
     before = files_of(warehouse, "bronze_bank_complaints")
 
-    landing.add("site_files", [site_file("/drop/2021/a.csv", f"{HEADER}2021;1;A;9\n2021;1;B;7\n2021;1º;B;8", received=3)])
+    landing.add("site_files", [site_file("/drop/2021/a.csv", f"{HEADER}2021;1;A;9\n2021;1;B;7\n2021;1º;B;8")])
     assert incremental.append_complementary_complaints(spark, landing.path, warehouse).count() == 1
     after = files_of(warehouse, "bronze_bank_complaints")
     assert incremental.append_complementary_complaints(spark, landing.path, warehouse).isEmpty()
@@ -36,7 +36,7 @@ def test_append_keeps_stored_files_and_feeds_the_clean_table(spark, landing, war
 
 def test_upsert_replaces_only_strictly_older_rows_and_only_once(spark, landing, warehouse):
     landing.add("bank_complaints", [complaint(1, "older", 5), complaint(2, "tied", 5, 1), complaint(3, "newer", 5, 2)])
-    landing.add("api_responses", [bank_response(1, "2021;1;older;\n2021;1;tied;9\n2021;1;newer;9\n2021;2;;9", fetched=1)])
+    landing.add("api_responses", [bank_response("2021;1;older;\n2021;1;tied;9\n2021;1;newer;9\n2021;2;;9", fetched=1)])
 
     merged = incremental.upsert_silver_complaints(spark, landing.path, warehouse)
     assert_same_rows(
@@ -86,7 +86,8 @@ def test_facts_share_dimensions_and_hold_only_keys_and_measures(spark, awkward_d
         (irregularities, "id_irregularidade", ["descricao_irregularidade"]),
     ]:
         members = set(bag(rows.select(key, *attributes)))
-        assert len({member[0] for member in members} - {None}) == len({member[1:] for member in members}) == len(members)
+        keys, combinations = {member[0] for member in members}, {member[1:] for member in members}
+        assert len(keys - {None}) == len(combinations) == len(members)
 
     stored = warehouse.read("gold_fact_irregularities")
     assert stored.columns == ["id_tempo", "id_instituicao", "id_irregularidade", "qtd_ocorrencias"]

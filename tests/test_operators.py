@@ -26,11 +26,14 @@ def session(request):
 
 @pytest.mark.parametrize(
     ("metric_type", "metrics"),
-    [("bigint", [None, -(2**63), 0, 1, 1, 1, 2**63 - 2, 2**63 - 1]), ("decimal(10,2)", [None, Decimal("-1.5"), Decimal(2)])],
+    [
+        ("bigint", [None, -(2**63), 0, 1, 1, 1, 2**63 - 2, 2**63 - 1]),
+        ("decimal(10,2)", [None, Decimal("-1.5"), Decimal(2)]),
+    ],
 )
 def test_ranks_are_exact_with_a_hot_group_and_many_ties(session, metric_type, metrics):
     dice = random.Random(0)
-    names = [None, "", "�", "\U0001f3e6", *map(str, range(900))]
+    names = [None, "", "\ufffd", "\U0001f3e6", *map(str, range(900))]
     rows = [(dice.choice([None, None, None, 1, 1, dice.randrange(50)]), dice.choice(metrics), name) for name in names]
     seen, expected = Counter(), []
     for row in sorted(rows, key=lambda row: (row[1] is None, -(row[1] or 0), row[2] is None, row[2] or "")):
@@ -105,7 +108,8 @@ def test_components_follow_a_long_chain_and_a_crowded_hub(session):
     links = [(name, f"link {place + step}") for place, name in enumerate(chain) for step in (0, 1)]
     links += [(name, "hub") for name in hub] + [(name, name) for name in loners]
     expected = [(name, min(group)) for group in (chain, hub) for name in group if name != min(group)]
-    assert_same_rows(least_connected(session.createDataFrame(links, "name string, via string"), "name", "via"), expected)
+    table = session.createDataFrame(links, "name string, via string")
+    assert_same_rows(least_connected(table, "name", "via"), expected)
 
 
 def test_one_edit_join_misses_no_pair(spark):

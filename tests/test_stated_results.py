@@ -14,7 +14,8 @@ SAME_RESULT_AS = {
     "stream_site_ingest": "site_audit_log",
 }
 # Columns that no statement can fix; other tests look at them.
-OPEN_COLUMNS = {"motivo", "metadata", "data_processamento", "id_tempo", "id_instituicao", "id_risco", "id_irregularidade"}
+SURROGATE_KEYS = {"id_tempo", "id_instituicao", "id_risco", "id_irregularidade"}
+OPEN_COLUMNS = {"motivo", "metadata", "data_processamento", *SURROGATE_KEYS}
 ESTIMATES = {
     "approx_index_quantiles",
     "approx_irregularity_reach",

@@ -80,13 +80,24 @@ def test_superseded_folders_hold_no_current_rows(spark, warehouse):
     warehouse.replace("gold_t", quarters(spark, ROWS))
     warehouse.replace("gold_t", quarters(spark, ROWS), by_period=PERIOD)
     update = quarters(spark, ROWS[:1])
-    warehouse.replace_periods("gold_t", update, Periods.present_in(update, PERIOD))
+    for _ in range(2):
+        warehouse.replace_periods("gold_t", update, Periods.present_in(update, PERIOD))
     unused = [Path(urlparse(folder).path) for folder in warehouse.superseded_folders()]
     current = [Path(urlparse(file).path) for file in warehouse.read("gold_t").inputFiles()]
-    assert len(unused) == 2
+    assert [folder.name for folder in unused] == ["load-000000001-replace", "load-000000003-periods"]
     assert not any(file.is_relative_to(folder) for file in current for folder in unused)
 
 
+def test_sweeper_removes_only_what_was_written_after_it_was_made(spark, warehouse):
+    earlier = warehouse.replace("gold_t", spark.range(1))
+    sweep = warehouse.sweeper()
+    passing = warehouse.replace("gold_t", spark.range(2))
+    warehouse.replace("gold_t", spark.range(3))
+    sweep()
+    assert (earlier.count(), warehouse.read("gold_t").count()) == (1, 3)
+    assert not Path(urlparse(passing.inputFiles()[0]).path).exists()
+
+
 def test_catalog_follows_every_write(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="followed")
     warehouse.create_layers()
@@ -117,11 +128,11 @@ def test_catalog_does_not_drop_a_managed_table(spark, tmp_path):
 
 
 def test_staged_copy_lies_in_the_shared_folder_until_the_block_ends(spark):
-    with scratch.staged(spark.range(1)) as rows:
+    with scratch.staged(quarters(spark, ROWS), "name") as rows:
         file = Path(urlparse(rows.inputFiles()[0]).path)
         assert file.is_relative_to(urlparse(str(scratch.shared_folder(spark))).path)
-    assert not file.parent.exists()
-    assert file.parent.parent.exists()
+    assert not file.parents[1].exists()
+    assert file.parents[2].exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

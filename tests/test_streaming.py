@@ -8,7 +8,7 @@ import pytest
 
 from queixario.jobs import JOBS
 from queixario.plans.bronze.site import SITE_TABLES
-from queixario.sources.landing import BYTES_PER_BATCH
+from queixario.settings import BYTES_PER_BATCH
 from queixario.streaming.complaints import stream_risk_watchlist
 from tests.support import assert_same_rows, complaint, day, read_rows, stated_result
 
@@ -36,7 +36,7 @@ def forget_last_commit(warehouse):
 )
 def test_shuffled_batches_with_a_replay(spark, awkward_dir, landing, warehouse, job, source, statement):
     file_by_file = spark.newSession()
-    file_by_file.conf.set(BYTES_PER_BATCH, "1")
+    file_by_file.conf.set(BYTES_PER_BATCH.key, "1")
     rows = read_rows(awkward_dir, source)
     random.Random(0).shuffle(rows)
     landing.add("ombudsman_reports", read_rows(awkward_dir, "ombudsman_reports"))
