@@ -5,8 +5,9 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from queixario.jobs import JOB_GROUPS, JOBS
+from queixario.jobs import JOBS, JOB_GROUPS
 from queixario.operators.checks import DataQualityError
+from queixario.pipelines.stages import UnknownStageError
 from queixario.session import session_builder
 from queixario.storage.warehouse import MissingTableError, Warehouse
 
@@ -14,12 +15,13 @@ log = logging.getLogger(__name__)
 
 # A job gets the options that are parameters of its function.
 _OPTIONS = {
-    "warehouse": {"metavar": "FOLDER", "help": "where tables and reports are kept (default: a scratch folder)"},
+    "warehouse": {"metavar": "FOLDER", "help": "the tables to build on and write to (default: a scratch folder)"},
     "drop_folder": {"metavar": "FOLDER", "help": "read the files below this folder instead of the table site_files"},
     "years": {"type": int, "nargs": "+", "metavar": "YEAR", "help": "the years of bank complaints to load"},
     "quarters": {"type": int, "nargs": "+", "metavar": "QUARTER", "help": "the quarters of bank complaints to load"},
     "strict": {"action": "store_true", "help": "fail if any cell cannot be read as its number type"},
     "stage": {"help": "run only this stage"},
+    "from_layer": {"metavar": "LAYER", "help": "start at this layer, from the stored tables of the one before"},
     "fresh": {"action": "store_true", "help": "start over even if the last run was stopped"},
     "every": {"metavar": "INTERVAL", "help": "keep running and look for new files this often, such as '5 minutes'"},
     "year": {"type": int, "help": "the year to look at"},
@@ -61,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         options["warehouse"] = Warehouse(spark, options["warehouse"], options.pop("catalog", None))
     try:
         result = job(spark, **options)
-    except (DataQualityError, MissingTableError) as problem:
+    except (DataQualityError, MissingTableError, UnknownStageError) as problem:
         log.error("%s", problem)
         return 1
     if output:

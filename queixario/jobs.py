@@ -13,6 +13,7 @@ from queixario.plans.bronze.api import (
     bronze_consortium_complaints,
     bronze_ombudsman,
     consortium_period_discovery,
+    offered_period_coverage,
     ombudsman_period_discovery,
     quarter_grid_coverage,
 )
@@ -127,6 +128,7 @@ JOB_GROUPS = {
         consortium_period_discovery,
         ombudsman_period_discovery,
         quarter_grid_coverage,
+        offered_period_coverage,
         bronze_bank_complaints,
         bronze_ombudsman,
         bronze_consortium_complaints,

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from queixario.functions.text import file_name, is_filled, words
 from queixario.models.text_classifier import with_predicted_label
 from queixario.plans.bronze.documents import extracted_fields, pdf_files
-from queixario.sources.drop import read_drop
-from queixario.sources.landing import read_table
 from queixario.sources.pdf import pdf_text
 from queixario.storage.scratch import materialised
+from queixario.workspace import Workspace
 
 # Portuguese cues for sentences on method and on changes, and how dates, files and frequencies are written.
 _METHOD = r"(?iU)\b(?:metodologi|método|c[aá]lcul|apura|contagem|contam\b|amostra|critério|revist[oa]s?\b)"
@@ -91,4 +90,5 @@ def pdf_content_extraction(spark: SparkSession, data_dir: str, drop_folder: str
 
     All text returned is quoted from the document; only the type is a prediction.
     """
-    return read_unanswered(read_drop(spark, data_dir, drop_folder), read_table(spark, data_dir, "document_replies"))
+    work = Workspace(spark, data_dir, drop_folder=drop_folder)
+    return read_unanswered(work.dropped_files(), work.landed("document_replies"))

@@ -11,6 +11,7 @@ from queixario.plans.gold.risk import with_risk
 from queixario.plans.silver.tables import BANK_COMPLAINTS, OMBUDSMAN, complaint_volume
 from queixario.storage.scratch import cached, materialised
 from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 LAST_TRAINING_YEAR = 2020
 
@@ -57,16 +58,14 @@ def held_out_error(estimates: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def ombudsman_grade_estimate(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    last_training_year: int = LAST_TRAINING_YEAR,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, last_training_year: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
     """Estimate each later institution quarter's ombudsman grade, and report the error on known ones."""
-    with cached(graded_examples(BANK_COMPLAINTS.load(spark, data_dir), OMBUDSMAN.load(spark, data_dir))) as examples:
+    work = Workspace(spark, data_dir, warehouse)
+    with cached(graded_examples(work.clean(BANK_COMPLAINTS), work.clean(OMBUDSMAN))) as examples:
         estimates = materialised(estimated_grades(examples, last_training_year))
         error = held_out_error(estimates, _training(examples, last_training_year))
-        (warehouse or Warehouse.scratch(spark)).report("grade_estimate_error", error)
+        work.warehouse.report("grade_estimate_error", error)
     return estimates
 
 

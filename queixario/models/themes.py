@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from queixario.functions.text import blank_to_null
 from queixario.models.text_classifier import with_predicted_label
-from queixario.sources.landing import read_table
+from queixario.plans.silver.tables import BANK_IRREGULARITIES
 from queixario.storage.scratch import checkpointed
 from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 TRAINING_SET, HELD_OUT_SET = "treino", "teste"
 
@@ -41,7 +42,8 @@ def macro_category_classifier(spark: SparkSession, data_dir: str, warehouse: War
 
     Unlike keyword rules, this also places wordings that do not name their theme.
     """
-    labels = read_table(spark, data_dir, "irregularity_labels")
-    themes = checkpointed(predicted_themes(read_table(spark, data_dir, "bank_irregularities"), labels))
-    (warehouse or Warehouse.scratch(spark)).report("theme_accuracy", held_out_accuracy(themes, labels))
+    work = Workspace(spark, data_dir, warehouse)
+    labels = work.landed("irregularity_labels")
+    themes = checkpointed(predicted_themes(work.raw(BANK_IRREGULARITIES), labels))
+    work.warehouse.report("theme_accuracy", held_out_accuracy(themes, labels))
     return themes

@@ -11,8 +11,10 @@ from queixario.functions.text import words
 from queixario.models.themes import wordings_in_use
 from queixario.operators.columns import stacked
 from queixario.operators.ranking import Ranking, top_per_group
-from queixario.sources.landing import read_table
+from queixario.plans.silver.tables import BANK_IRREGULARITIES, CONSORTIUM_IRREGULARITIES, IRREGULARITY_CATALOG
 from queixario.storage.scratch import checkpointed
+from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 _SHORTEST_TERM = 4
 _FEATURES = 2**15
@@ -57,10 +59,13 @@ def with_topics(wordings: DataFrame, topics: int = 8) -> DataFrame:
     return named.select(*unthemed.columns).unionByName(unthemed)
 
 
-def irregularity_topic_grouping(spark: SparkSession, data_dir: str, topics: int = 8) -> DataFrame:
+def irregularity_topic_grouping(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topics: int = 8
+) -> DataFrame:
     """Group all bank, consortium and catalogue wordings into themes, as a draft for an analyst."""
-    names = ("bank_irregularities", "consortium_irregularities", "irregularity_catalog")
-    return with_topics(wording_usage(*(read_table(spark, data_dir, name) for name in names)), topics)
+    work = Workspace(spark, data_dir, warehouse)
+    raw_tables = map(work.raw, (BANK_IRREGULARITIES, CONSORTIUM_IRREGULARITIES, IRREGULARITY_CATALOG))
+    return with_topics(wording_usage(*raw_tables), topics)
 
 
 def _with_subject_terms(worded: DataFrame, stock_uses: float) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from queixario.functions.periods import is_calendar_quarter, quarter_of_serial, quarter_serial, year_of_serial
 from queixario.functions.text import is_filled
 from queixario.plans.silver.tables import BANK_COMPLAINTS, complaint_volume
+from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 _NEGLIGIBLE = 1e-8
 
@@ -41,9 +43,10 @@ def linear_trends(complaints: DataFrame, min_quarters: int = 4) -> DataFrame:
     )
 
 
-def complaint_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_trend_forecast(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Project each institution's next quarter from its trend, to see who is getting worse."""
-    return linear_trends(BANK_COMPLAINTS.load(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    return linear_trends(work.clean(BANK_COMPLAINTS))
 
 
 def _denoised(value: Column) -> Column:

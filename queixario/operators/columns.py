@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queixario.operators.joins import row_hash
+
 ITEMS_PER_BLOCK = 1000
 
 
@@ -34,7 +36,7 @@ def explode_evenly(rows: DataFrame, items: str, number: str) -> DataFrame:
     blocks = F.transform(starts, lambda start: F.slice(items, start, ITEMS_PER_BLOCK))
     return (
         rows.select(*others, F.posexplode_outer(blocks).alias("_block", "_items"))
-        .hint("rebalance")
+        .repartition(row_hash(rows.drop(items)), "_block")
         .select(*others, "_block", F.posexplode("_items").alias("_offset", items))
         .withColumn(number, F.col("_block") * ITEMS_PER_BLOCK + F.col("_offset") + 1)
         .drop("_block", "_offset")

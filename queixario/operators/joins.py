@@ -9,7 +9,7 @@ from queixario import settings
 
 SALT = "_salt"
 
-_BYTES_PER_VALUE = 24
+_BYTES_PER_VALUE = 8
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,6 +43,5 @@ def with_salt(rows: DataFrame, salts: int) -> DataFrame:
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    texts = (F.zeroifnull(F.octet_length(name)) for name, data_type in rows.dtypes if data_type == "string")
-    row_size = sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("bigint"))
+    row_size = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_VALUE * len(rows.columns)
     return rows.agg(F.sum(row_size)).first()[0] or 0

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from queixario.functions.periods import QUARTER
 from queixario.operators.checks import null_profile
-from queixario.pipelines.clean_layer import RawTables, build_clean_tables, loaded_rows, stored_raw
-from queixario.pipelines.stages import Stage, run_stages
+from queixario.pipelines.clean_layer import RawTables, build_clean_tables, stored_raw
+from queixario.pipelines.stages import Stage, run_stages, stages_from
 from queixario.plans.bronze import api
 from queixario.plans.dashboards.ombudsman import grade_coverage, risk_spread
 from queixario.plans.gold import complaints, ombudsman, risk
 from queixario.plans.silver.tables import BANK_COMPLAINTS, CONSORTIUM_COMPLAINTS, FROM_API, OMBUDSMAN
 from queixario.session import run_together
-from queixario.sources.landing import read_table
 from queixario.sources.responses import QUARTERS, YEARS
 from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -36,15 +36,19 @@ GOLD_TABLES = (
 )
 
 
-def load_bronze(warehouse: Warehouse, landed: DataFrame, years: Sequence[int], quarters: Sequence[int]) -> None:
+def load_bronze(work: Workspace, years: Sequence[int], quarters: Sequence[int]) -> None:
+    """Write the three raw tables, and report the periods with and without data."""
+    warehouse, landed = work.warehouse, work.landed("api_responses")
     warehouse.create_layers(["bronze"])
-    actions = [
-        partial(api.store_bank_complaints, warehouse, landed, years, quarters),
-        partial(api.store_ombudsman, warehouse, landed),
-        partial(api.store_consortium_complaints, warehouse, landed),
-        partial(warehouse.report, "quarter_coverage", api.quarter_coverage(landed, years, quarters)),
-    ]
-    run_together(warehouse.spark, actions)
+
+    def load_offered_periods() -> None:
+        stores = (api.store_ombudsman, api.store_consortium_complaints)
+        stored = run_together(work.spark, (partial(store, warehouse, landed) for store in stores))
+        warehouse.report("offered_period_coverage", api.offer_coverage(landed, *stored))
+
+    load_quarters = partial(api.store_bank_complaints, warehouse, landed, years, quarters)
+    report_quarters = partial(warehouse.report, "quarter_coverage", api.quarter_coverage(landed, years, quarters))
+    run_together(work.spark, [load_offered_periods, load_quarters, report_quarters])
     for table in BRONZE_TABLES:
         if warehouse.read(table).isEmpty():
             log.warning("%s is empty: no readable response was found for it", table)
@@ -70,31 +74,29 @@ def build_gold(warehouse: Warehouse) -> None:
         "gold_consortium_ranking": partial(complaints.consortium_ranking, consortia),
         "gold_consortium_annual_summary": partial(complaints.consortium_annual_summary, consortia),
     }
-    run_together(warehouse.spark, [partial(build_risk, warehouse), partial(warehouse.replace_all, from_silver)])
+    classed, _ = run_together(
+        warehouse.spark, [partial(build_risk, warehouse), partial(warehouse.replace_all, from_silver)]
+    )
     rankings = warehouse.read("gold_complaint_ranking"), warehouse.read("gold_consortium_ranking")
-    warehouse.replace("gold_sector_comparison", complaints.sector_comparison(*rankings))
+    compare = partial(warehouse.replace, "gold_sector_comparison", complaints.sector_comparison(*rankings))
+    findings = {"ombudsman_coverage": grade_coverage(classed), "risk_distribution": risk_spread(classed)}
+    run_together(warehouse.spark, [compare, partial(warehouse.report_all, **findings)])
 
 
-def build_risk(warehouse: Warehouse) -> None:
+def build_risk(warehouse: Warehouse) -> DataFrame:
     """Write the complaint ranking, and from it the risk table."""
     ranking = complaints.store_complaint_ranking(warehouse, warehouse.read(BANK_COMPLAINTS.name))
-    classed = warehouse.replace("gold_complaint_risk", risk.complaint_risk(ranking, warehouse.read(OMBUDSMAN.name)))
-    warehouse.report_all(ombudsman_coverage=grade_coverage(classed), risk_distribution=risk_spread(classed))
+    return warehouse.replace("gold_complaint_risk", risk.complaint_risk(ranking, warehouse.read(OMBUDSMAN.name)))
 
 
-def api_stages(
-    warehouse: Warehouse, data_dir: str, years: Sequence[int], quarters: Sequence[int], strict: bool
-) -> list[Stage]:
-    def bronze() -> None:
-        load_bronze(warehouse, read_table(warehouse.spark, data_dir, "api_responses"), years, quarters)
-
+def api_stages(work: Workspace, years: Sequence[int], quarters: Sequence[int], strict: bool) -> list[Stage]:
     def silver() -> None:
-        build_silver(warehouse, stored_raw(warehouse, FROM_API), strict)
+        build_silver(work.warehouse, stored_raw(work.warehouse, FROM_API), strict)
 
     return [
-        Stage("api_bronze_load", BRONZE_TABLES, bronze),
+        Stage("api_bronze_load", BRONZE_TABLES, partial(load_bronze, work, years, quarters)),
         Stage("api_silver_build", SILVER_TABLES, silver),
-        Stage("api_gold_build", GOLD_TABLES, partial(build_gold, warehouse)),
+        Stage("api_gold_build", GOLD_TABLES, partial(build_gold, work.warehouse)),
     ]
 
 
@@ -106,66 +108,62 @@ def api_bronze_load(
     quarters: Sequence[int] = QUARTERS,
 ) -> DataFrame:
     """Load the landed responses into the three raw API tables, and count what was stored."""
-    warehouse = warehouse or Warehouse.scratch(spark, in_catalog=True)
-    load_bronze(warehouse, read_table(spark, data_dir, "api_responses"), years, quarters)
-    return warehouse.row_counts(BRONZE_TABLES)
+    work = Workspace(spark, data_dir, warehouse or Warehouse.scratch(spark, in_catalog=True))
+    load_bronze(work, years, quarters)
+    return work.warehouse.row_counts(BRONZE_TABLES)
 
 
 def api_silver_build(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, strict: bool = False
 ) -> DataFrame:
-    """Build and verify the three clean API tables without extracting again, and count them.
-
-    Reads the warehouse's bronze tables, or the earlier loads for any that it does not hold.
-    """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    build_silver(warehouse, [(table, loaded_rows(warehouse, data_dir, table)) for table in FROM_API], strict)
-    return warehouse.row_counts(SILVER_TABLES)
+    """Build and verify the three clean API tables from the raw rows, without extracting again."""
+    work = Workspace(spark, data_dir, warehouse)
+    build_silver(work.warehouse, [(table, work.raw(table)) for table in FROM_API], strict)
+    return work.warehouse.row_counts(SILVER_TABLES)
 
 
 def api_gold_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the eight analytical API tables from the stored clean ones, and count them.
 
-    A clean table that the warehouse does not hold is built first.
+    A clean table that the warehouse does not hold is stored first.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    missing = (table for table in FROM_API if not warehouse.exists(table.name))
-    plans = {table.name: partial(table.clean, loaded_rows(warehouse, data_dir, table)) for table in missing}
-    warehouse.replace_all(plans)
-    build_gold(warehouse)
-    return warehouse.row_counts(GOLD_TABLES)
+    work = Workspace(spark, data_dir, warehouse)
+    missing = (table for table in FROM_API if not work.warehouse.exists(table.name))
+    work.warehouse.replace_all({table.name: partial(work.clean, table) for table in missing})
+    build_gold(work.warehouse)
+    return work.warehouse.row_counts(GOLD_TABLES)
 
 
 def api_to_risk_table(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    stage: str | None = None,
+    from_layer: str = "bronze",
     fresh: bool = False,
 ) -> DataFrame:
     """Take the bank and ombudsman responses through all three layers, and show the risk table.
 
-    The stages are 'bronze', 'silver' and 'gold'. Each reads only what the one before has stored,
-    so after a first run a later `stage` can be repeated alone, without the responses.
+    Each layer reads only what the one before has stored. So a later run can start
+    `from_layer` 'silver' or 'gold', without reading the responses again.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
+    work = Workspace(spark, data_dir, warehouse)
     tables = (BANK_COMPLAINTS, OMBUDSMAN)
 
     def bronze() -> None:
-        landed = read_table(spark, data_dir, "api_responses")
         stores = (api.store_bank_complaints, api.store_ombudsman)
-        run_together(spark, (partial(store, warehouse, landed) for store in stores))
+        run_together(spark, (partial(store, work.warehouse, work.landed("api_responses")) for store in stores))
 
     def silver() -> None:
-        build_clean_tables(warehouse, "risk", stored_raw(warehouse, tables))
+        build_clean_tables(work.warehouse, "risk", stored_raw(work.warehouse, tables))
 
     stages = [
         Stage("bronze", [table.bronze_name for table in tables], bronze),
         Stage("silver", [table.name for table in tables], silver),
-        Stage("gold", ["gold_complaint_ranking", "gold_complaint_risk"], partial(build_risk, warehouse)),
+        Stage("gold", ["gold_complaint_ranking", "gold_complaint_risk"], partial(build_risk, work.warehouse)),
     ]
-    run_stages(warehouse, "api_to_risk_table", stages, data_dir, stage, fresh)
-    return warehouse.read("gold_complaint_risk").select(
+    inputs = data_dir, from_layer
+    run_stages(work.warehouse, "api_to_risk_table", stages_from(stages, from_layer), inputs, fresh=fresh)
+    return work.warehouse.read("gold_complaint_risk").select(
         *QUARTER,
         "instituicao_financeira",
         "categoria",

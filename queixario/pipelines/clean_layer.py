@@ -1,6 +1,5 @@
 """The silver step that both routes share."""
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -12,8 +11,6 @@ from queixario.plans.quality.loads import quarantine_rejects
 from queixario.session import run_together
 from queixario.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 RawTables = Sequence[tuple[CleanTable, DataFrame]]
 
 
@@ -21,14 +18,6 @@ def stored_raw(warehouse: Warehouse, tables: Sequence[CleanTable]) -> RawTables:
     return [(table, warehouse.read(table.bronze_name)) for table in tables]
 
 
-def loaded_rows(warehouse: Warehouse, data_dir: str, table: CleanTable) -> DataFrame:
-    """The stored bronze table or, if none has been written, the earlier loads in the landing folder."""
-    if warehouse.exists(table.bronze_name):
-        return warehouse.read(table.bronze_name)
-    log.info("%s is not stored; reading %s from %s", table.bronze_name, table.source, data_dir)
-    return table.raw(warehouse.spark, data_dir)
-
-
 def build_clean_tables(warehouse: Warehouse, route: str, raw_tables: RawTables, strict: bool = False) -> None:
     """Write and verify the silver tables, and quarantine the cells that could not be read.
 

@@ -13,6 +13,7 @@ from queixario.plans.bronze.documents import DOCUMENTATION, bronze_documentation
 from queixario.sources.responses import QUARTERS, YEARS
 from queixario.storage.catalog import layer_of
 from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 
 def full_rebuild(
@@ -32,11 +33,12 @@ def full_rebuild(
     unless `fresh` is set. With `stage`, only that stage runs and only its tables are counted.
     """
     warehouse = warehouse or Warehouse.scratch(spark, in_catalog=True)
+    work = Workspace(spark, data_dir, warehouse, drop_folder)
     documents = partial(bronze_documentation, spark, data_dir, warehouse, drop_folder)
     stages = [
         Stage("layer_setup", [], warehouse.reset),
-        *api_stages(warehouse, data_dir, years, quarters, strict),
-        *site_stages(warehouse, data_dir, drop_folder, strict),
+        *api_stages(work, years, quarters, strict),
+        *site_stages(work, strict),
         Stage("bronze_documentation", [DOCUMENTATION], documents),
     ]
     inputs = data_dir, drop_folder, list(years), list(quarters)

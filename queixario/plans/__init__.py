@@ -1,6 +1,5 @@
 """What each table and report holds.
 
 Functions of DataFrames define the rows and run on any input with the right columns. Jobs are
-functions of `(spark, data_dir)` that apply them to a landing folder. A job that writes tables also
-takes a `warehouse`, and uses a scratch one if it is given none.
+functions of `(spark, data_dir)` that apply them in a `Workspace`.
 """

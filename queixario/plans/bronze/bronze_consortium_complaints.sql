@@ -1 +1 @@
-SELECT * EXCLUDE (row_id) FROM api_consortium_records
+SELECT * EXCLUDE (periodicidade, row_id) FROM api_consortium_records

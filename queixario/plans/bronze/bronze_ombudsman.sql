@@ -1 +1 @@
-SELECT * EXCLUDE (row_id) FROM api_ombudsman_records
+SELECT * EXCLUDE (response_id, row_id) FROM api_ombudsman_records

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from queixario.functions.json_text import members, whole_json
 from queixario.functions.text import file_name, is_filled
 from queixario.operators.columns import explode_evenly, with_computed, with_fields
-from queixario.sources.drop import read_drop
 from queixario.sources.landing import read_table
 from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 DOCUMENTATION = "bronze_documentation"
 
@@ -80,17 +80,18 @@ def bronze_documentation(
 
     The stored table also holds the nested lists of changes and of described files.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    documents = documentation(read_drop(spark, data_dir, drop_folder), read_table(spark, data_dir, "document_replies"))
-    stored = warehouse.replace(DOCUMENTATION, documents)
-    warehouse.report("document_summaries", summaries(stored))
+    work = Workspace(spark, data_dir, warehouse, drop_folder)
+    documents = documentation(work.dropped_files(), work.landed("document_replies"))
+    stored = work.warehouse.replace(DOCUMENTATION, documents)
+    work.warehouse.report("document_summaries", summaries(stored).orderBy("file_name", "path"))
     return stored.drop("alteracoes", "arquivos_descritos")
 
 
 def document_summaries(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
     """List the PDFs that have a summary, as a reading guide to the documentation."""
-    replies = read_table(spark, data_dir, "document_replies")
-    return summaries(documentation(read_drop(spark, data_dir, drop_folder), replies))
+    work = Workspace(spark, data_dir, drop_folder=drop_folder)
+    replies = work.landed("document_replies")
+    return summaries(documentation(work.dropped_files(), replies))
 
 
 def document_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from queixario.functions.text import is_filled
 from queixario.operators.ranking import best_first, in_latest_quarter, standing, top_list
 from queixario.plans.gold.complaints import BY_VOLUME, complaint_figures
 from queixario.plans.silver.tables import BANK_COMPLAINTS, CONGLOMERATE_COMPLAINTS, complaint_volume
+from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile is off by at most one in this many of a quarter's rows.
@@ -65,27 +67,31 @@ def group_totals(members: DataFrame) -> DataFrame:
     )
 
 
-def latest_complaint_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_complaint_ranking(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show the ten most complained-about institutions of the newest quarter in the data."""
-    typed = BANK_COMPLAINTS.typed(BANK_COMPLAINTS.raw(spark, data_dir))
-    return quarter_leaders(BANK_COMPLAINTS.current(in_latest_quarter(typed)))
+    work = Workspace(spark, data_dir, warehouse)
+    return quarter_leaders(work.clean(BANK_COMPLAINTS, only=in_latest_quarter))
 
 
-def top_complaint_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_complaint_institutions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show the fifteen most complained-about institutions over all years."""
-    return all_time_leaders(BANK_COMPLAINTS.load(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    return all_time_leaders(work.clean(BANK_COMPLAINTS))
 
 
-def top_complaint_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_complaint_rates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show the fifteen quarters in which a large institution had the most complaints per client."""
-    return highest_rates(BANK_COMPLAINTS.load(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    return highest_rates(work.clean(BANK_COMPLAINTS))
 
 
-def approx_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_index_quantiles(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimate each quarter's median and tail of the complaint index, which outliers cannot skew."""
-    return index_quantiles(BANK_COMPLAINTS.load(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    return index_quantiles(work.clean(BANK_COMPLAINTS))
 
 
-def conglomerate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def conglomerate_rollup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Add up the members of each financial group per quarter, and name the one with most upheld."""
-    return group_totals(CONGLOMERATE_COMPLAINTS.load(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    return group_totals(work.clean(CONGLOMERATE_COMPLAINTS))

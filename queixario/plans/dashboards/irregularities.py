@@ -11,6 +11,8 @@ from queixario.functions.periods import QUARTER
 from queixario.functions.text import is_filled
 from queixario.operators.ranking import best_first, in_latest_quarter, standing, top_list
 from queixario.plans.silver.tables import BANK_IRREGULARITIES
+from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 # The quarters for which irregularities have been published: 2024 Q1 to 2026 Q2.
 PUBLISHED_QUARTERS = tuple((2024 + step // 4, step % 4 + 1) for step in range(10))
@@ -66,22 +68,25 @@ def estimated_reach(typed: DataFrame) -> DataFrame:
     )
 
 
-def top_irregularity_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_irregularity_institutions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show the newest quarter's fifteen institutions with most upheld complaints, and their main fault."""
-    typed = BANK_IRREGULARITIES.typed(BANK_IRREGULARITIES.raw(spark, data_dir))
-    return quarter_offenders(BANK_IRREGULARITIES.current(in_latest_quarter(typed)))
+    work = Workspace(spark, data_dir, warehouse)
+    return quarter_offenders(work.clean(BANK_IRREGULARITIES, only=in_latest_quarter))
 
 
-def irregularity_macro_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def irregularity_macro_categories(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Total each quarter by eight keyword themes, since some two hundred wordings are too many to chart."""
-    return theme_totals(BANK_IRREGULARITIES.load(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    return theme_totals(work.clean(BANK_IRREGULARITIES))
 
 
-def irregularity_evolution_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def irregularity_evolution_wide(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show each institution's upheld complaints as a spreadsheet row, with a column per quarter."""
-    return upheld_by_quarter(BANK_IRREGULARITIES.load(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    return upheld_by_quarter(work.clean(BANK_IRREGULARITIES))
 
 
-def approx_irregularity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_irregularity_reach(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimate in one pass over the raw rows how many institutions had each irregularity per year."""
-    return estimated_reach(BANK_IRREGULARITIES.typed(BANK_IRREGULARITIES.raw(spark, data_dir)))
+    work = Workspace(spark, data_dir, warehouse)
+    return estimated_reach(BANK_IRREGULARITIES.typed(work.raw(BANK_IRREGULARITIES)))

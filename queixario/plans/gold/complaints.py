@@ -9,8 +9,8 @@ from queixario.functions.numbers import MEAN_INDEX, per_million, rounded_mean, t
 from queixario.functions.periods import QUARTER, SEMESTER
 from queixario.operators.ranking import Ranking, with_ranks
 from queixario.plans.silver.tables import BANK_COMPLAINTS, CONSORTIUM_COMPLAINTS, complaint_volume
-from queixario.storage.scratch import cached
 from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 COMPLAINT_RANKING = "gold_complaint_ranking"
 BY_VOLUME = Ranking("ranking_periodo", QUARTER, "qtd_reclamacoes", "instituicao_financeira")
@@ -98,34 +98,39 @@ def sector_comparison(banks: DataFrame, consortia: DataFrame) -> DataFrame:
 
 def gold_complaint_ranking(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every institution's place in each quarter by complaints, with its rate per million clients."""
-    with cached(BANK_COMPLAINTS.load(spark, data_dir)) as complaints:
-        return store_complaint_ranking(warehouse or Warehouse.scratch(spark), complaints)
+    work = Workspace(spark, data_dir, warehouse)
+    with work.held(BANK_COMPLAINTS) as complaints:
+        return store_complaint_ranking(work.warehouse, complaints)
 
 
 def gold_complaint_annual_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the institutions, complaints, mean index and clients of each year and size class."""
-    summary = complaint_annual_summary(BANK_COMPLAINTS.load(spark, data_dir))
-    return (warehouse or Warehouse.scratch(spark)).replace("gold_complaint_annual_summary", summary)
+    work = Workspace(spark, data_dir, warehouse)
+    summary = complaint_annual_summary(work.clean(BANK_COMPLAINTS))
+    return work.warehouse.replace("gold_complaint_annual_summary", summary)
 
 
 def gold_consortium_ranking(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every administrator's places in each semester, by complaints and by index."""
-    with cached(CONSORTIUM_COMPLAINTS.load(spark, data_dir)) as complaints:
+    work = Workspace(spark, data_dir, warehouse)
+    with work.held(CONSORTIUM_COMPLAINTS) as complaints:
         ranking = consortium_ranking(complaints)
-        return (warehouse or Warehouse.scratch(spark)).replace("gold_consortium_ranking", ranking)
+        return work.warehouse.replace("gold_consortium_ranking", ranking)
 
 
 def gold_consortium_annual_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the administrators, complaints, mean index and members of each year."""
-    summary = consortium_annual_summary(CONSORTIUM_COMPLAINTS.load(spark, data_dir))
-    return (warehouse or Warehouse.scratch(spark)).replace("gold_consortium_annual_summary", summary)
+    work = Workspace(spark, data_dir, warehouse)
+    summary = consortium_annual_summary(work.clean(CONSORTIUM_COMPLAINTS))
+    return work.warehouse.replace("gold_consortium_annual_summary", summary)
 
 
 def gold_sector_comparison(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the yearly volume, index and rate of banks and of consortia in one table."""
-    banks = complaint_figures(BANK_COMPLAINTS.load(spark, data_dir))
-    comparison = sector_comparison(banks, CONSORTIUM_COMPLAINTS.load(spark, data_dir))
-    return (warehouse or Warehouse.scratch(spark)).replace("gold_sector_comparison", comparison)
+    work = Workspace(spark, data_dir, warehouse)
+    banks = complaint_figures(work.clean(BANK_COMPLAINTS))
+    comparison = sector_comparison(banks, work.clean(CONSORTIUM_COMPLAINTS))
+    return work.warehouse.replace("gold_sector_comparison", comparison)
 
 
 def _yearly_figures(volume: str, clients: str) -> list[Column]:

@@ -10,6 +10,8 @@ from queixario.operators.ranking import with_ranks
 from queixario.plans.gold.complaints import BY_VOLUME
 from queixario.plans.silver.tables import BANK_COMPLAINTS, complaint_volume
 from queixario.storage.scratch import checkpointed
+from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 
 def restatements(raw: DataFrame) -> DataFrame:
@@ -42,13 +44,15 @@ def rank_movement(ranking: DataFrame) -> DataFrame:
     )
 
 
-def complaint_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_restatements(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show every version of an institution's quarterly figures and when it held, for audits."""
-    return restatements(BANK_COMPLAINTS.raw(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    return restatements(work.raw(BANK_COMPLAINTS))
 
 
-def complaint_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_rank_movement(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show how each institution's complaints and rank changed against the quarter before."""
-    complaints = BANK_COMPLAINTS.load(spark, data_dir)
+    work = Workspace(spark, data_dir, warehouse)
+    complaints = work.clean(BANK_COMPLAINTS)
     volumes = complaints.select(*QUARTER, "instituicao_financeira", complaint_volume().alias("qtd_reclamacoes"))
     return rank_movement(with_ranks(checkpointed(volumes), BY_VOLUME, before="qtd_reclamacoes"))

@@ -9,6 +9,8 @@ from queixario.operators.components import least_connected
 from queixario.operators.skew import with_group_totals
 from queixario.plans.silver.tables import BANK_COMPLAINTS, complaint_volume
 from queixario.storage.scratch import checkpointed
+from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 _NAME = "instituicao_financeira"
 
@@ -32,6 +34,7 @@ def entities(complaints: DataFrame) -> DataFrame:
     return with_group_totals(names, ["entidade"], totals, uses.count()).select(_NAME, "entidade", *totals)
 
 
-def institution_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+def institution_identity(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Join up the names under which a firm has reported, so that its whole history can be totalled."""
-    return entities(BANK_COMPLAINTS.load(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    return entities(work.clean(BANK_COMPLAINTS))

@@ -19,13 +19,13 @@ from queixario.plans.gold.complaints import (
 )
 from queixario.plans.quality.reconcile import BANKS, CONSORTIA, SharedSubject
 from queixario.plans.silver.tables import BANK_COMPLAINTS
-from queixario.sources import drop, responses
-from queixario.sources.landing import read_table
+from queixario.sources import responses
 from queixario.sources.lineage import LOADED_AT
 from queixario.storage.partitions import Periods
 from queixario.storage.scratch import materialised
 from queixario.storage.updates import append_missing, grouped_by_period, replace_rows
 from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 
 def append_complementary(warehouse: Warehouse, subject: SharedSubject, classified: DataFrame) -> DataFrame:
@@ -71,39 +71,41 @@ def append_complementary_complaints(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_folder: str | None = None
 ) -> DataFrame:
     """Fill gaps in the raw bank complaints from the drop, without loading any key twice."""
-    return _append_drop(BANKS, data_dir, warehouse or Warehouse.scratch(spark), drop_folder)
+    work = Workspace(spark, data_dir, warehouse, drop_folder)
+    return _append_drop(BANKS, work)
 
 
 def append_complementary_consortium_complaints(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_folder: str | None = None
 ) -> DataFrame:
     """Fill gaps in the raw consortium complaints from the drop, without loading any key twice."""
-    return _append_drop(CONSORTIA, data_dir, warehouse or Warehouse.scratch(spark), drop_folder)
+    work = Workspace(spark, data_dir, warehouse, drop_folder)
+    return _append_drop(CONSORTIA, work)
 
 
 def upsert_silver_complaints(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the landed bank responses into the clean table; only strictly newer rows replace others."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    if not warehouse.exists(BANK_COMPLAINTS.name):
-        starting = grouped_by_period(BANK_COMPLAINTS.load(spark, data_dir), QUARTER)
-        warehouse.replace(BANK_COMPLAINTS.name, starting, by_period=QUARTER)
-    extraction = responses.bank_rows(responses.bank_bodies(read_table(spark, data_dir, "api_responses")))
-    return upsert_complaints(warehouse, BANK_COMPLAINTS.clean(extraction))
+    work = Workspace(spark, data_dir, warehouse)
+    if not work.warehouse.exists(BANK_COMPLAINTS.name):
+        starting = grouped_by_period(work.clean(BANK_COMPLAINTS), QUARTER)
+        work.warehouse.replace(BANK_COMPLAINTS.name, starting, by_period=QUARTER)
+    extraction = responses.bank_rows(responses.bank_bodies(work.landed("api_responses")))
+    return upsert_complaints(work.warehouse, BANK_COMPLAINTS.clean(extraction))
 
 
 def refresh_complaint_ranking(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_folder: str | None = None
 ) -> DataFrame:
     """Add the drop's new institutions to the stored ranking, rewriting only the quarters they are in."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    if not warehouse.exists(COMPLAINT_RANKING):
-        gold_complaint_ranking(spark, data_dir, warehouse)
-    classified = drop.classify(drop.read_drop(spark, data_dir, drop_folder))
-    return add_to_ranking(warehouse, BANK_COMPLAINTS.clean(BANKS.site_rows(classified)))
-
-
-def _append_drop(subject: SharedSubject, data_dir: str, warehouse: Warehouse, drop_folder: str | None) -> DataFrame:
-    spark, table = warehouse.spark, subject.table
-    if not warehouse.exists(table.bronze_name):
-        warehouse.replace(table.bronze_name, table.raw(spark, data_dir))
-    return append_complementary(warehouse, subject, drop.classify(drop.read_drop(spark, data_dir, drop_folder)))
+    work = Workspace(spark, data_dir, warehouse, drop_folder)
+    if not work.warehouse.exists(COMPLAINT_RANKING):
+        gold_complaint_ranking(spark, data_dir, work.warehouse)
+    classified = work.classified_files()
+    return add_to_ranking(work.warehouse, BANK_COMPLAINTS.clean(BANKS.site_rows(classified)))
+
+
+def _append_drop(subject: SharedSubject, work: Workspace) -> DataFrame:
+    table = subject.table
+    if not work.warehouse.exists(table.bronze_name):
+        work.warehouse.replace(table.bronze_name, work.landed(table.source))
+    return append_complementary(work.warehouse, subject, work.classified_files())

@@ -10,6 +10,8 @@ from queixario.operators.joins import join_lookup
 from queixario.operators.typos import pairs_within_one_edit
 from queixario.plans.silver.tables import BANK_COMPLAINTS, BANK_IRREGULARITIES, IRREGULARITY_CATALOG, OMBUDSMAN
 from queixario.storage.scratch import checkpointed
+from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 
 def missing_from_catalog(irregularities: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -84,19 +86,22 @@ def proposed_name_matches(raw_reports: DataFrame, raw_complaints: DataFrame) ->
     )
 
 
-def uncatalogued_irregularities(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncatalogued_irregularities(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Find wordings that banks were reported for in a quarter whose catalogue lacks them."""
-    return missing_from_catalog(BANK_IRREGULARITIES.load(spark, data_dir), IRREGULARITY_CATALOG.load(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    return missing_from_catalog(work.clean(BANK_IRREGULARITIES), work.clean(IRREGULARITY_CATALOG))
 
 
-def irregularity_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def irregularity_total_check(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check an institution's upheld complaints, summed over its irregularities, against its published total."""
-    return totals_against_published(BANK_IRREGULARITIES.load(spark, data_dir), BANK_COMPLAINTS.load(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    return totals_against_published(work.clean(BANK_IRREGULARITIES), work.clean(BANK_COMPLAINTS))
 
 
-def ombudsman_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def ombudsman_name_matching(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Suggest the complaint name behind each misspelt ombudsman name, whose grades are otherwise lost."""
-    return proposed_name_matches(OMBUDSMAN.raw(spark, data_dir), BANK_COMPLAINTS.raw(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    return proposed_name_matches(work.raw(OMBUDSMAN), work.raw(BANK_COMPLAINTS))
 
 
 def _names(raw: DataFrame) -> DataFrame:

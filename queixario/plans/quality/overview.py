@@ -9,7 +9,8 @@ from queixario.operators.cleaning import CleanTable
 from queixario.operators.columns import stacked
 from queixario.plans.quality.reconcile import BANKS, CONSORTIA, SharedSubject
 from queixario.plans.silver.tables import CLEAN_TABLES
-from queixario.sources import drop
+from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 # The columns in which the clean tables hold their period, firm and upheld count; each has only some.
 _PERIOD_COLUMNS = {*QUARTER, *SEMESTER, "periodo", "tipo_periodo"}
@@ -60,14 +61,18 @@ def firms_by_source(subject: SharedSubject, classified: DataFrame, loaded: DataF
     )
 
 
-def silver_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_overview(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Sum up each of the seven clean tables in one row: rows, periods, firms and upheld complaints."""
-    return stacked(table_overview(table, table.load(spark, data_dir)) for table in CLEAN_TABLES)
+    work = Workspace(spark, data_dir, warehouse)
+    return stacked(table_overview(table, work.clean(table)) for table in CLEAN_TABLES)
 
 
-def source_coverage(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
+def source_coverage(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_folder: str | None = None
+) -> DataFrame:
     """Show period by period what the API and the drop each cover, to tell where files are needed."""
-    classified = drop.classify(drop.read_drop(spark, data_dir, drop_folder))
+    work = Workspace(spark, data_dir, warehouse, drop_folder)
+    classified = work.classified_files()
     return stacked(
-        firms_by_source(subject, classified, subject.table.raw(spark, data_dir)) for subject in (BANKS, CONSORTIA)
+        firms_by_source(subject, classified, work.raw(subject.table)) for subject in (BANKS, CONSORTIA)
     )

@@ -10,47 +10,48 @@ from queixario.operators.checks import require_unique
 from queixario.operators.cleaning import CleanTable
 from queixario.plans.silver import tables
 from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 
 def silver_bank_complaints(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the current, typed complaint figures of each institution and quarter."""
     table = tables.BANK_COMPLAINTS
-    stored = _build(table, spark, data_dir, warehouse)
+    stored = _build(table, Workspace(spark, data_dir, warehouse))
     require_unique(stored, table.key, table.name)
     return stored
 
 
 def silver_ombudsman(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the current, typed ombudsman report of each institution and period."""
-    return _build(tables.OMBUDSMAN, spark, data_dir, warehouse)
+    return _build(tables.OMBUDSMAN, Workspace(spark, data_dir, warehouse))
 
 
 def silver_consortium_complaints(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the current, typed complaint figures of each administrator and semester."""
-    return _build(tables.CONSORTIUM_COMPLAINTS, spark, data_dir, warehouse)
+    return _build(tables.CONSORTIUM_COMPLAINTS, Workspace(spark, data_dir, warehouse))
 
 
 def silver_bank_irregularities(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the current, typed bank irregularities, with one upheld count for both file layouts."""
-    return _build(tables.BANK_IRREGULARITIES, spark, data_dir, warehouse)
+    return _build(tables.BANK_IRREGULARITIES, Workspace(spark, data_dir, warehouse))
 
 
 def silver_consortium_irregularities(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the current, typed counts of each administrator, irregularity and semester."""
-    return _build(tables.CONSORTIUM_IRREGULARITIES, spark, data_dir, warehouse)
+    return _build(tables.CONSORTIUM_IRREGULARITIES, Workspace(spark, data_dir, warehouse))
 
 
 def silver_conglomerate_complaints(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the current, typed complaint figures of each group member and quarter."""
-    return _build(tables.CONGLOMERATE_COMPLAINTS, spark, data_dir, warehouse)
+    return _build(tables.CONGLOMERATE_COMPLAINTS, Workspace(spark, data_dir, warehouse))
 
 
 def silver_irregularity_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the list of irregularities in force for each quarter and semester."""
-    return _build(tables.IRREGULARITY_CATALOG, spark, data_dir, warehouse)
+    return _build(tables.IRREGULARITY_CATALOG, Workspace(spark, data_dir, warehouse))
 
 
-def _build(table: CleanTable, spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
-    return (warehouse or Warehouse.scratch(spark)).replace(table.name, table.load(spark, data_dir))
+def _build(table: CleanTable, work: Workspace) -> DataFrame:
+    return work.warehouse.replace(table.name, table.clean(work.raw(table)))

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from queixario.functions.periods import QUARTER
 from queixario.operators.checks import require_unique
 from queixario.operators.columns import stacked
-from queixario.plans.gold.risk import load_unranked_risk
+from queixario.plans.gold.risk import unranked_risk
 from queixario.plans.silver.tables import BANK_COMPLAINTS, BANK_IRREGULARITIES, CONSORTIUM_COMPLAINTS
 from queixario.plans.star.dimensions import INSTITUTION, IRREGULARITY, RISK, TIME, store_fact
 from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 BANK = "Banco"
 CONSORTIUM = "Consórcio"
@@ -48,29 +49,32 @@ def irregularity_rows(irregularities: DataFrame) -> DataFrame:
 
 def star_dim_institution(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every bank and consortium administrator under a key that later runs will not change."""
+    work = Workspace(spark, data_dir, warehouse)
     firms = stacked(
         [
-            BANK_COMPLAINTS.raw(spark, data_dir).select(*_firm("instituicao_financeira", BANK)),
-            BANK_IRREGULARITIES.raw(spark, data_dir).select(*_firm("instituicao_financeira", BANK)),
-            CONSORTIUM_COMPLAINTS.raw(spark, data_dir).select(*_firm("administradora_de_consorcio", CONSORTIUM)),
+            work.raw(BANK_COMPLAINTS).select(*_firm("instituicao_financeira", BANK)),
+            work.raw(BANK_IRREGULARITIES).select(*_firm("instituicao_financeira", BANK)),
+            work.raw(CONSORTIUM_COMPLAINTS).select(*_firm("administradora_de_consorcio", CONSORTIUM)),
         ]
     )
-    dimension = INSTITUTION.extend(warehouse or Warehouse.scratch(spark), firms)
+    dimension = INSTITUTION.extend(work.warehouse, firms)
     require_unique(dimension, [INSTITUTION.key], INSTITUTION.table)
     return dimension
 
 
 def star_fact_service(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store complaints, clients and grades as a fact over time, institution and risk class."""
-    rows = service_rows(load_unranked_risk(spark, data_dir), CONSORTIUM_COMPLAINTS.load(spark, data_dir))
-    return store_fact(warehouse or Warehouse.scratch(spark), "gold_fact_service", rows, (TIME, INSTITUTION, RISK))
+    work = Workspace(spark, data_dir, warehouse)
+    rows = service_rows(unranked_risk(work), work.clean(CONSORTIUM_COMPLAINTS))
+    return store_fact(work.warehouse, "gold_fact_service", rows, (TIME, INSTITUTION, RISK))
 
 
 def star_fact_irregularities(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store upheld bank complaints as a fact over time, institution and irregularity."""
-    rows = irregularity_rows(BANK_IRREGULARITIES.load(spark, data_dir))
+    work = Workspace(spark, data_dir, warehouse)
+    rows = irregularity_rows(work.clean(BANK_IRREGULARITIES))
     dimensions = (TIME, INSTITUTION, IRREGULARITY)
-    joined = store_fact(warehouse or Warehouse.scratch(spark), "gold_fact_irregularities", rows, dimensions)
+    joined = store_fact(work.warehouse, "gold_fact_irregularities", rows, dimensions)
     return joined.drop("tipo_instituicao")
 
 

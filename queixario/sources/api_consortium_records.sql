@@ -12,6 +12,7 @@ SELECT
     ano_extracao,
     periodo_extracao,
     data_carga,
+    periodicidade,
     row_id
 FROM api_csv_records AS record
 SEMI JOIN consortium_period_discovery AS offer

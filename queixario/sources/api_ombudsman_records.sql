@@ -29,6 +29,7 @@ SELECT
     item ->> 'NotaQualidade' AS nota_qualidade,
     item ->> 'NotaFinal' AS nota_final,
     fetched_at AS data_carga,
+    response_id,
     row_number() OVER (ORDER BY response_id, place) AS row_id
 FROM (SELECT response_id, fetched_at, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM reports)
 WHERE json_type(item) = 'OBJECT'

@@ -70,13 +70,6 @@ FILE_TYPES = (
 )
 
 
-def read_drop(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
-    """The files below `drop_folder` if one is given, else the landed table `site_files`."""
-    if drop_folder is None:
-        return landing.read_table(spark, data_dir, "site_files")
-    return scan_folder(spark, drop_folder)
-
-
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files at any depth of a folder, shaped like `site_files`; received when last modified.
 

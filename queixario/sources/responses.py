@@ -19,6 +19,8 @@ BANK_KIND = "Bancos e financeiras"
 CONSORTIUM_KIND = "Consorcios"
 
 _REQUESTED_PERIOD = ["ano", "periodicidade", "periodo"]
+# The names under which a raw row keeps the period that its response was asked for.
+REQUEST_STAMPS = {name: f"{name}_extracao" for name in _REQUESTED_PERIOD}
 
 
 def ombudsman_periods(responses: DataFrame) -> DataFrame:
@@ -62,10 +64,11 @@ def consortium_rows(responses: DataFrame, keep_further: bool = False) -> DataFra
 def ombudsman_rows(responses: DataFrame) -> DataFrame:
     """The raw ombudsman reports of the periods that some period list offers."""
     reports = _on_offer(_answered(responses, "ombudsman_report"), ombudsman_periods(responses))
-    objects = explode_evenly(_list_in_body(reports, "value"), "value", RECORD).where(F.col("value").startswith("{"))
+    lists = _list_in_body(reports, "value", [*_request_stamps(), *_load_stamps()])
+    objects = explode_evenly(lists, "value", RECORD).where(F.col("value").startswith("{"))
     schema = ", ".join(f"{member} {data_type}" for member, _, data_type in landing.OMBUDSMAN_MEMBERS)
     columns = (F.col(member).alias(column) for member, column, _ in landing.OMBUDSMAN_MEMBERS)
-    return with_fields(objects, members("value", schema)).select(*columns, *_load_stamps(), RECORD)
+    return with_fields(objects, members("value", schema)).select(*columns, *objects.drop("value").columns)
 
 
 def _answered(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -81,9 +84,11 @@ def _csv_bodies(responses: DataFrame) -> DataFrame:
     return delimited.with_records(delimited.with_header(responses, "body"))
 
 
-def _list_in_body(responses: DataFrame, name: str) -> DataFrame:
+def _list_in_body(
+    responses: DataFrame, name: str, beside: Sequence[Column | str] = ("response_id", "fetched_at")
+) -> DataFrame:
     documents = with_computed(responses, "_json", F.try_validate_utf8(F.col("body").cast("string")))
-    return with_computed(documents, name, entries(whole_json("_json"), name)).select("response_id", "fetched_at", name)
+    return with_computed(documents, name, entries(whole_json("_json"), name)).select(*beside, name)
 
 
 def _descend(rows: DataFrame, name: str, schema: str) -> DataFrame:
@@ -92,7 +97,7 @@ def _descend(rows: DataFrame, name: str, schema: str) -> DataFrame:
 
 
 def _request_stamps() -> list[Column]:
-    return [F.col("ano").alias("ano_extracao"), F.col("periodo").alias("periodo_extracao")]
+    return [F.col(name).alias(stamp) for name, stamp in REQUEST_STAMPS.items()]
 
 
 def _load_stamps() -> list[Column]:

@@ -59,5 +59,6 @@ def staged(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
 
 
 def _round_trip(rows: DataFrame, folder: SharedPath, *partition_by: str) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(str(folder))
+    # A row can hold a whole file, so the writer has to look at its buffer from the first row on.
+    rows.write.option("parquet.page.size.row.check.min", 1).partitionBy(*partition_by).parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

@@ -13,6 +13,7 @@ from queixario.storage.partitions import Periods
 from queixario.storage.updates import grouped_by_period, merge_latest
 from queixario.storage.warehouse import Warehouse
 from queixario.streaming.runner import maintain
+from queixario.workspace import Workspace
 
 WATCHLIST = "gold_risk_watchlist"
 WATCHED_VOLUMES = "silver_watched_volumes"
@@ -30,14 +31,14 @@ def stream_silver_complaints(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Merge arriving raw bank complaints into the clean table, quarter by quarter."""
-    warehouse = warehouse or Warehouse.scratch(spark)
+    work = Workspace(spark, data_dir, warehouse)
     table = BANK_COMPLAINTS
 
     def apply(batch: DataFrame) -> None:
-        merge_latest(warehouse, table.name, batch, table.key, QUARTER)
+        merge_latest(work.warehouse, table.name, batch, table.key, QUARTER)
 
     typed = table.typed(stream_table(spark, data_dir, table.source))
-    return without_origin(maintain(warehouse, table.name, typed, apply, every))
+    return without_origin(maintain(work.warehouse, table.name, typed, apply, every))
 
 
 def stream_risk_watchlist(
@@ -48,16 +49,16 @@ def stream_risk_watchlist(
     The current volume of every key is stored too, listed or not. That is how a late, older load is
     kept from putting back an entry that a newer one took off.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
+    work = Workspace(spark, data_dir, warehouse)
     key = BANK_COMPLAINTS.key
-    reports = OMBUDSMAN.load(spark, data_dir)
+    reports = work.clean(OMBUDSMAN)
 
     def apply(batch: DataFrame) -> None:
-        touched = merge_latest(warehouse, WATCHED_VOLUMES, batch, key, QUARTER)
+        touched = merge_latest(work.warehouse, WATCHED_VOLUMES, batch, key, QUARTER)
         their_reports = reports.where(Periods(("ano", "periodo"), touched.labels).hold_row())
-        entries = watchlist(warehouse.read(WATCHED_VOLUMES, touched), their_reports)
-        warehouse.replace_periods(WATCHLIST, grouped_by_period(entries, QUARTER), touched)
+        entries = watchlist(work.warehouse.read(WATCHED_VOLUMES, touched), their_reports)
+        work.warehouse.replace_periods(WATCHLIST, grouped_by_period(entries, QUARTER), touched)
 
     typed = BANK_COMPLAINTS.typed(stream_table(spark, data_dir, BANK_COMPLAINTS.source))
     volumes = typed.select(*key, complaint_volume().alias("qtd_reclamacoes"), LOADED_AT, ROW_ID)
-    return maintain(warehouse, WATCHLIST, volumes, apply, every)
+    return maintain(work.warehouse, WATCHLIST, volumes, apply, every)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from queixario.sources.landing import stream_table
 from queixario.storage.warehouse import Warehouse
 from queixario.streaming.runner import maintain
+from queixario.workspace import Workspace
 
 FETCH_HEALTH = "gold_fetch_health"
 
@@ -32,13 +33,13 @@ def stream_fetch_health(
     The running counts are Spark's streaming state, one row per day and endpoint. Each batch brings
     the new totals of the days that it touched, which replace the stored ones.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
+    work = Workspace(spark, data_dir, warehouse)
 
     def apply(days: DataFrame) -> None:
-        if warehouse.exists(FETCH_HEALTH):
-            untouched = warehouse.read(FETCH_HEALTH).join(days, ["dia", "endpoint"], "left_anti")
+        if work.warehouse.exists(FETCH_HEALTH):
+            untouched = work.warehouse.read(FETCH_HEALTH).join(days, ["dia", "endpoint"], "left_anti")
             days = untouched.unionByName(days)
-        warehouse.replace(FETCH_HEALTH, days)
+        work.warehouse.replace(FETCH_HEALTH, days)
 
     outcomes = daily_outcomes(stream_table(spark, data_dir, "api_responses"))
-    return maintain(warehouse, FETCH_HEALTH, outcomes, apply, every, output_mode="update")
+    return maintain(work.warehouse, FETCH_HEALTH, outcomes, apply, every, output_mode="update")

@@ -10,6 +10,7 @@ from queixario.sources.lineage import LOADED_AT, ROW_ID
 from queixario.storage.updates import merge_latest
 from queixario.storage.warehouse import Warehouse
 from queixario.streaming.runner import maintain
+from queixario.workspace import Workspace
 
 WATCHED_IRREGULARITIES = "silver_watched_irregularities"
 
@@ -22,14 +23,14 @@ def stream_top_irregularities(
     A correction replaces figures instead of adding to them, which a running sum cannot follow. So
     the current row of each key is stored, and the quarters that a batch touches are totalled anew.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
+    work = Workspace(spark, data_dir, warehouse)
     key = BANK_IRREGULARITIES.key
 
     def apply(batch: DataFrame) -> None:
-        touched = merge_latest(warehouse, WATCHED_IRREGULARITIES, batch, key, QUARTER)
-        leaders = top_irregularities(warehouse.read(WATCHED_IRREGULARITIES, touched))
-        warehouse.replace_periods(TOP_IRREGULARITIES, leaders, touched)
+        touched = merge_latest(work.warehouse, WATCHED_IRREGULARITIES, batch, key, QUARTER)
+        leaders = top_irregularities(work.warehouse.read(WATCHED_IRREGULARITIES, touched))
+        work.warehouse.replace_periods(TOP_IRREGULARITIES, leaders, touched)
 
     typed = BANK_IRREGULARITIES.typed(stream_table(spark, data_dir, BANK_IRREGULARITIES.source))
     counts = typed.select(*key, "qtd_procedentes", "qtd_total", LOADED_AT, ROW_ID)
-    return maintain(warehouse, TOP_IRREGULARITIES, counts, apply, every)
+    return maintain(work.warehouse, TOP_IRREGULARITIES, counts, apply, every)

@@ -14,6 +14,7 @@ from queixario.storage.scratch import cached
 from queixario.storage.updates import append_missing, merge_latest
 from queixario.storage.warehouse import Warehouse
 from queixario.streaming.runner import maintain
+from queixario.workspace import Workspace
 
 
 def ingest_files(warehouse: Warehouse, classified: DataFrame) -> None:
@@ -31,6 +32,6 @@ def stream_site_ingest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Load dropped files into the four raw tables as they arrive, and show the audit log."""
-    warehouse = warehouse or Warehouse.scratch(spark)
+    work = Workspace(spark, data_dir, warehouse)
     classified = drop.classify(stream_table(spark, data_dir, "site_files"))
-    return maintain(warehouse, AUDIT_LOG, classified, partial(ingest_files, warehouse), every)
+    return maintain(work.warehouse, AUDIT_LOG, classified, partial(ingest_files, work.warehouse), every)
