@@ -9,7 +9,8 @@ SEMESTER = ("ano", "semestre")
 
 def leading_digit(label: Column) -> Column:
     """The period in a label from the API: its first character, if that is an ASCII digit."""
-    return F.substring(label, 1, 1).try_cast("int")
+    first = F.substring(label, 1, 1)
+    return F.when(first.between("0", "9"), first.try_cast("int"))
 
 
 def first_number(label: Column) -> Column:

@@ -18,8 +18,6 @@ LAST_TRAINING_YEAR = 2020
 _KEY = (*QUARTER, "instituicao_financeira")
 _WORST_GRADE, _BEST_GRADE = 0.0, 5.0
 _RIDGE_PENALTY = 0.01
-# An institution's record is diluted with this many made-up quarters in which it was just as expected.
-_NEUTRAL_QUARTERS = 2
 
 
 def graded_examples(complaints: DataFrame, reports: DataFrame) -> DataFrame:
@@ -31,19 +29,18 @@ def graded_examples(complaints: DataFrame, reports: DataFrame) -> DataFrame:
 def estimated_grades(examples: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
     """An estimate for every example after the training years; null if those hold no grade.
 
-    A ridge regression gives the grade that the complaint figures suggest. To that is added how much
-    better or worse than suggested the institution did in the training years.
+    A ridge regression gives the grade that the quarter's complaint figures suggest. Service changes
+    slowly, so that counts as just one more grade beside those the institution got in the training years.
     """
     training, later = _training(examples, last_training_year), examples.where(F.col("ano") > last_training_year)
     if training.isEmpty():
         return later.select(*_KEY, "nota_ouvidoria", F.lit(None).cast("double").alias("nota_estimada"))
-    suggested = _fit_regression(training)
-    habit = F.sum(F.col("nota_ouvidoria") - suggested) / (F.count("*") + _NEUTRAL_QUARTERS)
-    habits = training.groupBy("instituicao_financeira").agg(habit.alias("habit"))
-    estimate = F.round(_clamped(suggested + F.zeroifnull("habit"), _WORST_GRADE, _BEST_GRADE), GRADE.scale)
-    return later.join(habits, "instituicao_financeira", "left").select(
-        *_KEY, "nota_ouvidoria", estimate.alias("nota_estimada")
+    records = training.groupBy("instituicao_financeira").agg(
+        F.sum("nota_ouvidoria").alias("grade_sum"), F.count("*").alias("grades")
     )
+    blend = (_fit_regression(training) + F.zeroifnull("grade_sum")) / (1 + F.zeroifnull("grades"))
+    estimate = F.round(_clamped(blend, _WORST_GRADE, _BEST_GRADE), GRADE.scale).alias("nota_estimada")
+    return later.join(records, "instituicao_financeira", "left").select(*_KEY, "nota_ouvidoria", estimate)
 
 
 def held_out_error(estimates: DataFrame, training: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, NGram
+from pyspark.ml.feature import PCA, CountVectorizer, NGram, Normalizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,8 @@ from queixario.storage.warehouse import Warehouse
 from queixario.workspace import Workspace
 
 _SHORTEST_TERM = 4
-_FEATURES = 2**15
+_VOCABULARY_SIZE = 1000
+_COMMON_COMPONENT = 0.05
 _FEWEST_USES_OF_A_STOCK_PHRASE = 5
 _TERMS_IN_A_NAME = 3
 _WORDINGS_PER_PARTITION = 100_000
@@ -37,7 +38,7 @@ def wording_usage(banks: DataFrame, consortia: DataFrame, catalog: DataFrame) ->
 def with_topics(wordings: DataFrame, topics: int = 8) -> DataFrame:
     """Add to distinct wordings a `tema` from 1, and `termos`: that theme's commonest terms.
 
-    Wordings are clustered by the cosine of their subject terms. One without letters gets no theme.
+    Wordings are clustered by k-means on their subject terms. One without letters gets no theme.
     """
     worded = checkpointed(wordings.withColumn("_words", words("irregularidade")))
     usable = worded.where(F.array_size("_words") > 0)
@@ -51,8 +52,7 @@ def with_topics(wordings: DataFrame, topics: int = 8) -> DataFrame:
     # The seeded start of k-means depends on the order of rows, so that order is pinned down.
     ordered = usable.repartition(math.ceil(count / _WORDINGS_PER_PARTITION), "irregularidade")
     subjects = _with_subject_terms(ordered.sortWithinPartitions("irregularidade"), count / (2 * topics))
-    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=_FEATURES)
-    vectors = checkpointed(hashing.transform(subjects))
+    vectors = checkpointed(_with_features(subjects, count, topics))
     model = KMeans(k=topics, distanceMeasure="cosine", seed=0).fit(vectors)
     themed = model.transform(vectors).withColumn("tema", F.col("prediction") + 1)
     named = themed.join(F.broadcast(_topic_names(themed)), "tema")
@@ -87,6 +87,21 @@ def _with_subject_terms(worded: DataFrame, stock_uses: float) -> DataFrame:
     return paired.withColumn("_terms", F.array_distinct(terms))
 
 
+def _with_features(subjects: DataFrame, count: int, topics: int) -> DataFrame:
+    """Project the terms on their main axes, which links subjects that have only a neighbour in common.
+
+    A small constant component gives one direction to all wordings that lie on none of the axes.
+    """
+    vectorizer = CountVectorizer(inputCol="_terms", outputCol="_counts", vocabSize=_VOCABULARY_SIZE).fit(subjects)
+    vectors = Normalizer(inputCol="_counts", outputCol="_vector").transform(vectorizer.transform(subjects))
+    if min(count, len(vectorizer.vocabulary)) > topics:
+        vectors = PCA(k=topics, inputCol="_vector", outputCol="_axes").fit(vectors).transform(vectors)
+    else:
+        vectors = vectors.withColumnRenamed("_vector", "_axes")
+    assembler = VectorAssembler(inputCols=["_axes", "_common"], outputCol="features")
+    return assembler.transform(vectors.withColumn("_common", F.lit(_COMMON_COMPONENT)))
+
+
 def _topic_names(themed: DataFrame) -> DataFrame:
     """One row per theme."""
     uses = themed.select("tema", F.explode("_terms").alias("term")).groupBy("tema", "term").count()

@@ -1,10 +1,12 @@
 """An exact join of texts that are at most one edit apart, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SECTION_LENGTH = 256
 
-def pairs_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
+
+def pairs_within_one_edit(left: DataFrame, right: DataFrame, section_length: int = SECTION_LENGTH) -> DataFrame:
     """All pairs at most one inserted, deleted or replaced character apart, with their `distance`.
 
     Each side is one column of distinct non-empty texts, and the two names differ.
@@ -17,8 +19,8 @@ def pairs_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     (left_text,), (right_text,) = left.columns, right.columns
     left_place, right_place = F.col("_left_place"), F.col("_right_place")
     close = (
-        _variants(left, "_left")
-        .join(_variants(right, "_right"), "_variant")
+        _variants(left, "_left", section_length)
+        .join(_variants(right, "_right", section_length), "_variant")
         .where((left_place == right_place) | (left_place == 0) | (right_place == 0))
         .select("_left", "_right")
         .distinct()
@@ -26,16 +28,46 @@ def pairs_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     return (
         close.join(left, F.col("_left") == F.xxhash64(left_text))
         .join(right, F.col("_right") == F.xxhash64(right_text))
-        .select(left_text, right_text, F.levenshtein(left_text, right_text, 1).alias("distance"))
-        .where(F.col("distance") >= 0)
+        .where(_within_one_edit(F.col(left_text), F.col(right_text)))
+        .select(left_text, right_text, (F.col(left_text) != F.col(right_text)).cast("int").alias("distance"))
     )
 
 
-def _variants(texts: DataFrame, side: str) -> DataFrame:
-    """Each text whole (place 0) and without its character at each place from 1."""
-    text, place = F.col(texts.columns[0]), F.col(f"{side}_place")
-    places = F.explode(F.sequence(F.lit(0), F.length(text))).alias(f"{side}_place")
-    variant = F.when(place == 0, text).otherwise(F.overlay(text, F.lit(""), place, 1))
-    return texts.select(text, F.xxhash64(text).alias(side), places).select(
-        side, place, F.xxhash64(variant).alias("_variant")
+def _within_one_edit(one: Column, other: Column) -> Column:
+    """All that follows the first difference must be equal. Unlike `levenshtein`, this takes linear time."""
+    first_difference = F.array_position(F.zip_with(F.split(one, ""), F.split(other, ""), F.equal_null), False)
+    rest = (F.greatest(F.length(one), F.length(other)) - first_difference).cast("int")
+    return (F.abs(F.length(one) - F.length(other)) <= 1) & (F.right(one, rest) == F.right(other, rest))
+
+
+def _variants(texts: DataFrame, side: str, section_length: int) -> DataFrame:
+    """Each section of each text whole (place 0) and without its character at each place from 1."""
+    text, section, place = F.col(texts.columns[0]), F.col("section"), F.col("place")
+    variant = F.when(place == 0, section).otherwise(F.overlay(section, F.lit(""), place, 1))
+    return (
+        texts.select(F.xxhash64(text).alias(side), _sections(text, section_length).alias("sections"))
+        .select(side, F.inline_outer("sections"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(section))))
+        .select(side, place.alias(f"{side}_place"), F.xxhash64("surroundings", variant).alias("_variant"))
     )
+
+
+def _sections(text: Column, section_length: int) -> Column:
+    """The text in sections, each with a hash of all that is before and after it.
+
+    An edit changes one section only, so a long text need not be copied whole for every variant. A
+    text is cut both for its own length and for one less, to line up with a shorter partner. An
+    ordinary name is a single section either way.
+    """
+
+    def cut_for(length: Column) -> Column:
+        def section(before: Column) -> Column:
+            after = F.greatest(length - before - section_length, F.lit(0))
+            return F.struct(
+                F.xxhash64(F.left(text, before), F.right(text, after)).alias("surroundings"),
+                F.substr(text, before + 1, F.length(text) - before - after).alias("section"),
+            )
+
+        return F.transform(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(section_length)), section)
+
+    return F.array_union(cut_for(F.length(text)), cut_for(F.length(text) - 1))

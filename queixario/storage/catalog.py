@@ -43,6 +43,9 @@ class Catalog:
         pattern = "|".join(f"{self.prefix}_{layer}" for layer in LAYERS)
         return {schema.name: schema.description for schema in self.spark.catalog.listDatabases(pattern)}
 
+    def has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(table))
+
     def publish(self, table: str, schema: StructType, folders: Sequence[str]) -> None:
         """Point the table's catalog entry at the folders that now hold its rows."""
         self.withdraw(table)
@@ -52,12 +55,13 @@ class Catalog:
             source="parquet",
             schema=StructType([_commented(field) for field in schema]),
             description=TABLE_COMMENTS.get(table),
+            recursiveFileLookup="true",
         )
 
     def withdraw(self, table: str) -> None:
-        name = self.full_name(table)
-        if not self.spark.catalog.tableExists(name):
+        if not self.has(table):
             return
+        name = self.full_name(table)
         if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} belongs to someone else; choose another catalog prefix")
         self.spark.sql(f"DROP TABLE {name}")

@@ -64,7 +64,9 @@ class Contents:
         return StructType.fromJson(json.loads((self.loads[0] / _SCHEMA_FILE).read_text()))
 
     def folders(self, labels: Iterable[str] | None = None) -> list[str]:
-        """The folders that can hold rows of the given periods, or of any."""
+        """The folders that can hold rows of the given periods, or of any, at some depth."""
+        if labels is None and len(self.loads) == 1:
+            return [str(self.loads[0])]
         wanted = self.by_period if labels is None else self.by_period.keys() & labels
         return sorted(map(str, [*self.undivided, *(self.by_period[label] for label in wanted)]))
 

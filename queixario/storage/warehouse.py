@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ class Warehouse:
         builds = self.root.children("build-")
         self.build = builds[-1] if builds else self.root.next_numbered("build-")
         self._own_loads: list[tuple[str, SharedPath]] = []
+        if self.catalog:
+            for table in filterfalse(self.catalog.has, self.tables()):
+                self._publish(table)
 
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
@@ -72,7 +76,8 @@ class Warehouse:
         contents = self._contents(table)
         if not contents.loads:
             raise MissingTableError(f"{table} has not been written to {self.build}")
-        rows = self.spark.read.schema(contents.schema()).parquet(*contents.folders(periods.labels if periods else None))
+        folders = contents.folders(periods.labels if periods else None)
+        rows = self.spark.read.schema(contents.schema()).parquet(*folders, recursiveFileLookup=True)
         return rows.where(periods.hold_row()) if periods and contents.undivided else rows
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
@@ -112,6 +117,11 @@ class Warehouse:
         """Add rows to an existing table, aligned by column name. Its files are not touched."""
         self._write(table, self._aligned(table, rows), Mode.APPEND)
 
+    def compact(self, table: str, most_loads: int = 1) -> None:
+        """Rewrite an appended table in one piece if it has come to consist of more loads than that."""
+        if len(self._contents(table).undivided) > most_loads:
+            self.replace(table, self.read(table))
+
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Store findings in full as the table `report_<name>`, log their first rows, and return them."""
         stored = self.replace(f"report_{name}", findings)
@@ -163,5 +173,9 @@ class Warehouse:
         self._own_loads.append((table, load))
         log.info("wrote %s", load)
         if self.catalog and layer_of(table) in LAYERS:
-            self.create_layers([layer_of(table)])
-            self.catalog.publish(table, rows.schema, self._contents(table).folders())
+            self._publish(table)
+
+    def _publish(self, table: str) -> None:
+        contents = self._contents(table)
+        self.create_layers([layer_of(table)])
+        self.catalog.publish(table, contents.schema(), contents.folders())

@@ -16,6 +16,8 @@ from queixario.storage.warehouse import Warehouse
 from queixario.streaming.runner import maintain
 from queixario.workspace import Workspace
 
+_BATCHES_BETWEEN_COMPACTIONS = 100
+
 
 def ingest_files(warehouse: Warehouse, classified: DataFrame) -> None:
     """Merge the files into the raw tables of their types, then log those not logged before."""
@@ -26,6 +28,7 @@ def ingest_files(warehouse: Warehouse, classified: DataFrame) -> None:
 
     run_together(warehouse.spark, (partial(merge, table) for table in SITE_TABLES))
     append_missing(warehouse, AUDIT_LOG, audit_entries(classified), ["path"])
+    warehouse.compact(AUDIT_LOG, _BATCHES_BETWEEN_COMPACTIONS)
 
 
 def stream_site_ingest(

@@ -42,7 +42,9 @@ class Landing:
         folder = Path(self.path, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         self.files += 1
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{self.files}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / ".arriving")
+        (folder / ".arriving").rename(folder / f"part-{self.files}.parquet")
 
 
 def complaint(row_id, name, volume, loaded=0, year=2021, quarter=1, **more):

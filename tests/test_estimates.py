@@ -121,7 +121,7 @@ def test_discovered_topics_resemble_the_analysts_themes(spark, small_dir):
 
     assert set(topic_of.values()) == set(range(1, 9))
     # Eight groups formed at random would agree on little more than a fifth of the labels.
-    assert agreeing > 0.45 * sum(labels.total() for labels in labels_by_topic.values())
+    assert agreeing > 0.6 * sum(labels.total() for labels in labels_by_topic.values())
     assert bag(JOBS["irregularity_topic_grouping"](spark, small_dir)) == bag(grouping)
 
 

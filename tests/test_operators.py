@@ -12,10 +12,10 @@ from queixario.operators import checks
 from queixario.operators.components import least_connected
 from queixario.operators.dedup import keep_latest
 from queixario.operators.history import version_history
-from queixario.operators.joins import join_null_safe
+from queixario.operators.joins import join_lookup, join_null_safe
 from queixario.operators.ranking import Ranking, standing, with_ranks
 from queixario.operators.skew import SLICE, rows_per_slice, slice_large_groups, with_group_totals
-from queixario.operators.typos import pairs_within_one_edit
+from queixario.operators.typos import SECTION_LENGTH, pairs_within_one_edit
 from tests.support import assert_same_rows, day
 
 
@@ -81,6 +81,13 @@ def test_null_keys_join(spark):
     assert_same_rows(join_null_safe(left, right, ["key"], "left"), [(None, "a", "c"), (0, "b", None)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_lookup_on_a_hot_key_equals_the_plain_join(session, how):
+    rows = session.range(300).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 7))
+    lookup = session.createDataFrame([(None, "hot"), (1, "one"), (99, "unused")], "key bigint, value string")
+    assert_same_rows(join_lookup(rows, lookup, ["key"], how), join_null_safe(rows, lookup, ["key"], how))
+
+
 def test_versions_of_a_key_with_very_many_loads(session):
     dice = random.Random(0)
     series = {
@@ -112,7 +119,8 @@ def test_components_follow_a_long_chain_and_a_crowded_hub(session):
     assert_same_rows(least_connected(table, "name", "via"), expected)
 
 
-def test_one_edit_join_misses_no_pair(spark):
+@pytest.mark.parametrize("section_length", [1, 2, 3, SECTION_LENGTH])
+def test_one_edit_join_misses_no_pair(spark, section_length):
     texts = ["".join(letters) for length in range(1, 7) for letters in itertools.product("ab", repeat=length)]
     texts += ["x" * 400, "x" * 399 + "y", "y" + "x" * 400, "y" + "x" * 398 + "y"]
 
@@ -124,7 +132,15 @@ def test_one_edit_join_misses_no_pair(spark):
     expected = [(text, text, 0) for text in texts]
     expected += [(*pair, 1) for pair in itertools.permutations(texts, 2) if one_edit_apart(*sorted(pair, key=len))]
     left = spark.createDataFrame(zip(texts), "one string")
-    assert_same_rows(pairs_within_one_edit(left, left.toDF("other")), expected)
+    assert_same_rows(pairs_within_one_edit(left, left.toDF("other"), section_length), expected)
+
+
+def test_one_edit_join_reads_very_long_texts_to_their_end(spark):
+    text = "".join(random.Random(0).choices("abcdef", k=200_000))
+    left = spark.createDataFrame([(text,)], "one string")
+    right = spark.createDataFrame(zip([f"{text}x", f"x{text[1:]}", f"x{text}x"]), "other string")
+    pairs = pairs_within_one_edit(left, right).select(F.length("other"), "distance")
+    assert_same_rows(pairs, [(200_001, 1), (200_000, 1)])
 
 
 def test_checks_name_the_offending_key(spark):

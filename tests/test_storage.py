@@ -68,6 +68,19 @@ def test_append_adds_only_new_keys_and_new_columns(spark, warehouse):
     assert_same_rows(warehouse.read("bronze_t"), [(*ROWS[1], "new"), (*ROWS[2], None), (*ROWS[3], None)])
 
 
+def test_compaction_keeps_the_rows_in_fewer_folders(spark, warehouse):
+    def folders():
+        return {Path(file).parent for file in warehouse.read("bronze_t").inputFiles()}
+
+    warehouse.replace("bronze_t", spark.range(1))
+    warehouse.append("bronze_t", spark.range(1, 3))
+    warehouse.compact("bronze_t", most_loads=2)
+    assert len(folders()) == 2
+    warehouse.compact("bronze_t")
+    assert len(folders()) == 1
+    assert_same_rows(warehouse.read("bronze_t"), spark.range(3))
+
+
 def test_reset_hides_every_table_from_later_runs_too(spark, warehouse):
     warehouse.replace("silver_t", spark.range(1))
     first_build = str(warehouse.build)
@@ -118,6 +131,12 @@ def test_catalog_follows_every_write(spark, tmp_path):
     assert earlier.count() == len(ROWS)
 
 
+def test_opening_a_warehouse_shows_its_existing_tables_in_the_catalog(spark, warehouse):
+    warehouse.replace("gold_t", quarters(spark, ROWS), by_period=PERIOD)
+    Warehouse(spark, str(warehouse.root), catalog_prefix="opened")
+    assert_same_rows(spark.table("opened_gold.gold_t"), ROWS)
+
+
 def test_catalog_does_not_drop_a_managed_table(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="taken")
     warehouse.create_layers()

@@ -1,6 +1,8 @@
 """Streams end at the batch result, however their input is cut, ordered and replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -71,6 +73,27 @@ def test_late_older_load_does_not_put_an_entry_back(spark, landing, warehouse):
     assert classes_after(complaint(4, "A", 9000, loaded=1)) == []
 
 
+def test_running_stream_picks_up_files_and_sweeps_its_superseded_loads(spark, landing, warehouse):
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 120
+        while len(commits(warehouse)) < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(JOBS["stream_silver_complaints"], spark, landing.path, warehouse, "1 second")
+        try:
+            wait_for_batches(1)
+            for load in range(1, 5):
+                landing.add("bank_complaints", [complaint(load, "A", volume=load, loaded=load)])
+                wait_for_batches(load + 1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert [row.qtd_total_reclamacoes for row in running.result().collect()] == [4]
+    assert len(warehouse.superseded_folders()) == 1
+
+
 def test_stream_on_a_folder_without_files_gives_an_empty_table(spark, tmp_path, warehouse):
     (tmp_path / "bank_complaints.parquet").mkdir()
     assert JOBS["stream_silver_complaints"](spark, str(tmp_path), warehouse).isEmpty()
