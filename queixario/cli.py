@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from queixario.jobs import JOBS, JOB_GROUPS
 from queixario.operators.checks import DataQualityError
 from queixario.pipelines.stages import UnknownStageError
-from queixario.session import session_builder
+from queixario.session import get_session
 from queixario.storage.warehouse import MissingTableError, Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("queixario").setLevel(logging.INFO)
 
-    spark = session_builder().getOrCreate()
+    spark = get_session()
     if "warehouse" in options:
         options["warehouse"] = Warehouse(spark, options["warehouse"], options.pop("catalog", None))
     try:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 QUARTER = ("ano", "trimestre")
 SEMESTER = ("ano", "semestre")
 
+_QUARTER_NUMBERS = (1, 2, 3, 4)
+
 
 def leading_digit(label: Column) -> Column:
     """The period in a label from the API: its first character, if that is an ASCII digit."""
@@ -18,13 +20,13 @@ def first_number(label: Column) -> Column:
     return F.regexp_substr(label, F.lit("[0-9]+")).try_cast("int")
 
 
-def is_calendar_quarter(quarter: str = "trimestre") -> Column:
-    return F.col("ano").isNotNull() & F.col(quarter).between(1, 4)
+def is_calendar_quarter() -> Column:
+    return F.isnotnull("ano") & F.col("trimestre").isin(*_QUARTER_NUMBERS)
 
 
-def quarter_serial() -> Column:
-    """Quarters since the start of year 0, so that neighbouring quarters differ by one."""
-    return F.col("ano").cast("bigint") * 4 + F.col("trimestre") - 1
+def quarter_serial(quarter: str = "trimestre") -> Column:
+    """Quarters since the start of year 0, so that neighbours differ by one; null if not a calendar quarter."""
+    return F.when(F.col(quarter).isin(*_QUARTER_NUMBERS), F.col("ano").cast("bigint") * 4 + F.col(quarter) - 1)
 
 
 def year_of_serial(serial: Column) -> Column:

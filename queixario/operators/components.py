@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queixario.operators.skew import with_group_totals
-from queixario.storage.scratch import checkpointed
+from queixario.storage.scratch import materialised
 
 
 def least_connected(links: DataFrame, node: str, via: str) -> DataFrame:
@@ -22,7 +22,8 @@ def least_connected(links: DataFrame, node: str, via: str) -> DataFrame:
     hubs = with_group_totals(links.select(node, via), [via], {"low": (F.min, node)}, size)
     edges = hubs.where(F.col(node) != F.col("low")).select(F.col(node).alias("high"), "low").distinct()
     while True:
-        edges = checkpointed(_small_star(_large_star(edges, size), size))
+        # A checkpoint would keep the estimated size, which every join squares until planning stalls on it.
+        edges = materialised(_small_star(_large_star(edges, size), size))
         if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias(node), F.col("low").alias("least"))
 

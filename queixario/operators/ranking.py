@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queixario.functions.periods import is_calendar_quarter
+from queixario.functions.periods import quarter_serial
 from queixario.operators.joins import join_null_safe
 from queixario.operators.skew import SLICE, Slicing, slice_large_groups
 from queixario.session import run_together
@@ -90,6 +90,5 @@ def top_list(rows: DataFrame, order: Sequence[Column], count: int, place: str =
 
 def in_latest_quarter(rows: DataFrame, quarter: str = "trimestre") -> DataFrame:
     """The rows of the greatest calendar quarter present, or none if there is no such quarter."""
-    period = F.struct("ano", quarter)
-    latest = rows.where(is_calendar_quarter(quarter)).select("ano", quarter).distinct().agg(F.max(period))
-    return rows.where(period == latest.scalar())
+    serial = quarter_serial(quarter)
+    return rows.where(serial == rows.agg(F.max(serial)).scalar())

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queixario import settings
+from queixario.operators.columns import with_computed
 from queixario.operators.joins import SALT, join_null_safe, with_salt
 
 SLICE = "_slice"
@@ -62,12 +63,14 @@ class Slicing:
         """Add the column SLICE, found by binary search. Groups without cut points are slice 0."""
         how = "inner" if large_groups_only else "left"
         rows = join_null_safe(rows, F.broadcast(self.cuts), self.within, how)
-        rows = rows.withColumns({"_position": self.position, SLICE: F.lit(0)})
+        rows = rows.withColumns({"_position": self.position, "_passed": F.lit(0)})
+        passed = F.col("_passed")
         for power in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(SLICE) + 2**power
-            passed = F.get("_cuts", further - 1) < F.col("_position")
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return rows.drop("_cuts", "_position")
+            further = passed + 2**power
+            is_passed = F.get("_cuts", further - 1) < F.col("_position")
+            rows = rows.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
+        # For a join on a plain column, Catalyst would write out all steps in one exponentially long expression.
+        return with_computed(rows.drop("_cuts", "_position"), SLICE, passed).drop("_passed")
 
 
 def slice_large_groups(rows: DataFrame, within: Sequence[str], position: Column, row_count: int) -> Slicing | None:

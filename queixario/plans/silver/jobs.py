@@ -1,4 +1,4 @@
-"""Building one clean table from the rows of earlier loads.
+"""Building one clean table from its raw rows.
 
 Text is trimmed and numbers are typed; a cell that cannot be read becomes null and its row stays.
 Of all rows with one business key, that of the latest load is kept.

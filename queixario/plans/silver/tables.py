@@ -40,6 +40,7 @@ def _in_one_period_column(entries: DataFrame) -> DataFrame:
     )
 
 
+# The columns of each clean table in their order, with the published column that each is read from.
 BANK_COMPLAINTS = CleanTable(
     subject="bank_complaints",
     source="bank_complaints",

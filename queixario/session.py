@@ -1,6 +1,6 @@
 """The Spark session of the command line, and running independent actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -9,10 +9,13 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every expression slows down the planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Repetitive text shrinks twentyfold in Parquet, so a split of the usual size would be too much work.
@@ -20,14 +23,16 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A table's few dozen period folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # Recording a Python call site for every expression slows down the planning of wide tables.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def session_builder(app_name: str = "queixario") -> SparkSession.Builder:
-    """A builder with the recommended settings. Master, memory and parallelism are the cluster's."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings, except where the cluster or the caller has its own."""
+    spark = SparkSession.builder.appName("queixario").config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for key, value in RECOMMENDED.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -33,10 +33,10 @@ TABLE_COMMENTS = {
     "gold_consortium_annual_summary": "Consortium complaints by year.",
     "gold_complaint_risk": "Each institution quarter with its ombudsman grade and risk class.",
     "gold_sector_comparison": "Banks and consortia side by side, by year.",
-    "gold_bank_irregularity_ranking": "Irregularities ranked within institutions, and the other way round.",
+    "gold_bank_irregularity_ranking": "Irregularities ranked within institutions, and vice versa.",
     "gold_bank_irregularity_annual_summary": "Bank irregularities by year and size class.",
     "gold_top_irregularities": "The ten irregularities with the most upheld complaints in each quarter.",
-    "gold_consortium_irregularity_ranking": "Irregularities ranked within administrators, and the other way round.",
+    "gold_consortium_irregularity_ranking": "Irregularities ranked within administrators, and vice versa.",
     "gold_irregularity_evolution": "Each institution's upheld complaints, quarter by quarter.",
     "gold_consortium_irregularity_annual_summary": "Consortium irregularities by year.",
     "gold_dim_time": "Star schema: quarters.",
@@ -46,6 +46,7 @@ TABLE_COMMENTS = {
     "gold_fact_service": "Star schema: complaints, clients and grade of a firm in a period.",
     "gold_fact_irregularities": "Star schema: upheld complaints per bank, irregularity and quarter.",
     "gold_risk_watchlist": "The institution quarters of critical or high risk.",
+    "gold_live_top_irregularities": "Each quarter's ten leading irregularities among the loads streamed so far.",
     "gold_fetch_health": "Responses per day and endpoint, by outcome.",
 }
 

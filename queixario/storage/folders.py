@@ -26,7 +26,7 @@ class SharedPath:
 
     @cached_property
     def hadoop_path(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
+        return self._new("Path", self.location)
 
     @cached_property
     def file_system(self) -> JavaObject:
@@ -45,8 +45,9 @@ class SharedPath:
         """The entries whose name has the prefix, by name; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path))
-        return [self / name for name in sorted(names) if name.startswith(prefix)]
+        # Filtered in the JVM, as the folder may also hold a great many data files.
+        entries = self.file_system.listStatus(self.hadoop_path, self._new("GlobFilter", f"{prefix}*"))
+        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
     def next_numbered(self, prefix: str) -> "SharedPath":
         """The path `<prefix><number>` that sorts after all entries named that way."""
@@ -70,3 +71,6 @@ class SharedPath:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _new(self, hadoop_class: str, text: str) -> JavaObject:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{hadoop_class}")(text)

@@ -1,5 +1,7 @@
 """The clean bank complaints and the risk watchlist, kept current as raw loads arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +53,8 @@ def stream_risk_watchlist(
     """
     work = Workspace(spark, data_dir, warehouse)
     key = BANK_COMPLAINTS.key
-    reports = work.clean(OMBUDSMAN)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(reports: DataFrame, batch: DataFrame) -> None:
         touched = merge_latest(work.warehouse, WATCHED_VOLUMES, batch, key, QUARTER)
         their_reports = reports.where(Periods(("ano", "periodo"), touched.labels).hold_row())
         entries = watchlist(work.warehouse.read(WATCHED_VOLUMES, touched), their_reports)
@@ -61,4 +62,5 @@ def stream_risk_watchlist(
 
     typed = BANK_COMPLAINTS.typed(stream_table(spark, data_dir, BANK_COMPLAINTS.source))
     volumes = typed.select(*key, complaint_volume().alias("qtd_reclamacoes"), LOADED_AT, ROW_ID)
-    return maintain(work.warehouse, WATCHLIST, volumes, apply, every)
+    with work.held(OMBUDSMAN) as reports:
+        return maintain(work.warehouse, WATCHLIST, volumes, partial(apply, reports), every)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from queixario.functions.periods import QUARTER
-from queixario.plans.gold.irregularities import TOP_IRREGULARITIES, top_irregularities
+from queixario.plans.gold.irregularities import top_irregularities
 from queixario.plans.silver.tables import BANK_IRREGULARITIES
 from queixario.sources.landing import stream_table
 from queixario.sources.lineage import LOADED_AT, ROW_ID
@@ -12,6 +12,7 @@ from queixario.storage.warehouse import Warehouse
 from queixario.streaming.runner import maintain
 from queixario.workspace import Workspace
 
+LIVE_TOP_LIST = "gold_live_top_irregularities"
 WATCHED_IRREGULARITIES = "silver_watched_irregularities"
 
 
@@ -29,8 +30,8 @@ def stream_top_irregularities(
     def apply(batch: DataFrame) -> None:
         touched = merge_latest(work.warehouse, WATCHED_IRREGULARITIES, batch, key, QUARTER)
         leaders = top_irregularities(work.warehouse.read(WATCHED_IRREGULARITIES, touched))
-        work.warehouse.replace_periods(TOP_IRREGULARITIES, leaders, touched)
+        work.warehouse.replace_periods(LIVE_TOP_LIST, leaders, touched)
 
     typed = BANK_IRREGULARITIES.typed(stream_table(spark, data_dir, BANK_IRREGULARITIES.source))
     counts = typed.select(*key, "qtd_procedentes", "qtd_total", LOADED_AT, ROW_ID)
-    return maintain(work.warehouse, TOP_IRREGULARITIES, counts, apply, every)
+    return maintain(work.warehouse, LIVE_TOP_LIST, counts, apply, every)

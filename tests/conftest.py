@@ -3,7 +3,7 @@ import os
 import pytest
 
 from queixario import settings
-from queixario.session import session_builder
+from queixario.session import get_session
 from queixario.storage.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 from tests.support import Landing
@@ -11,14 +11,14 @@ from tests.support import Landing
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        session_builder("queixario-tests")
-        .master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = get_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -4,6 +4,7 @@ import pytest
 
 from queixario import cli
 from queixario.jobs import JOBS
+from queixario.session import RECOMMENDED, get_session
 from tests.support import complaint
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -20,6 +21,16 @@ def test_help_describes_every_job():
     assert all(f"  {name}\n      " in listing for name in JOBS)
 
 
+def test_recommended_settings_yield_to_the_clusters_own(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    assert spark.conf.get(key) == RECOMMENDED[key]
+    spark.conf.set(key, "1g")
+    try:
+        assert get_session().conf.get(key) == "1g"
+    finally:
+        spark.conf.set(key, RECOMMENDED[key])
+
+
 def test_job_writes_to_the_named_warehouse_and_catalog(spark, landing, tmp_path, capsys):
     landing.add("bank_complaints", [complaint(1, "BANCO A", 5)])
     options = ["--warehouse", str(tmp_path / "warehouse"), "--catalog", "typed_in"]

@@ -122,6 +122,7 @@ def test_first_keyword_in_the_list_decides_the_theme(spark):
 
 
 def test_no_part_of_a_cut_off_document_is_read(spark):
+    # A made-up document, damaged on purpose.
     document = '{"value": [{"a": "x]"}, 1], "more": {"b": [true]}}'
     damaged = [*(document[:end] for end in range(len(document))), f"{document} x", f"{document},{document}"]
     lists = applied(spark, lambda value: json_text.entries(json_text.whole_json(value), "value"), [*damaged, document])

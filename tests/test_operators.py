@@ -108,13 +108,14 @@ def test_versions_of_a_key_with_very_many_loads(session):
     assert_same_rows(version_history(table, ["key"], ["value"]), expected)
 
 
-def test_components_follow_a_long_chain_and_a_crowded_hub(session):
-    names = [f"{number:04}" for number in range(700)]
+@pytest.mark.parametrize(("session", "length"), [("spark", 300), ("strained", 20_000)], indirect=["session"])
+def test_components_follow_a_long_chain_and_a_crowded_hub(session, length):
+    names = [f"{number:05}" for number in range(length + 400)]
     random.Random(0).shuffle(names)
-    chain, hub, loners = names[:300], names[300:690], names[690:]
+    chain, hub, loners = names[:length], names[length:-10], names[-10:]
     links = [(name, f"link {place + step}") for place, name in enumerate(chain) for step in (0, 1)]
     links += [(name, "hub") for name in hub] + [(name, name) for name in loners]
-    expected = [(name, min(group)) for group in (chain, hub) for name in group if name != min(group)]
+    expected = [(name, least) for least, *others in map(sorted, (chain, hub)) for name in others]
     table = session.createDataFrame(links, "name string, via string")
     assert_same_rows(least_connected(table, "name", "via"), expected)
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on large tables, but that no result would show."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from queixario import settings
 from queixario.jobs import JOBS
 from queixario.operators.columns import ITEMS_PER_BLOCK, explode_evenly
 from queixario.operators.joins import join_lookup
+from queixario.operators.ranking import Ranking, with_ranks
 from queixario.storage.updates import grouped_by_period
 
 
@@ -65,6 +67,17 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of, text_le
     assert ("BroadcastExchange" in plan_of(join_lookup(session.range(100), lookup, ["id"]))) == broadcast
 
 
+def test_a_ranking_with_as_many_slices_as_a_large_cluster_has_is_planned_quickly(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set(settings.MIN_SLICE_ROWS.key, "1")
+    session.conf.set(settings.SHUFFLE_PARTITIONS.key, "20000")
+    rows = session.range(40_000).withColumns({"period": F.col("id") % 2, "name": F.hex("id")})
+    ranked = with_ranks(rows, Ranking("rank", ["period"], "id", "name"), before="id")
+    start = time.monotonic()
+    assert "_cuts" in plan_of(ranked)
+    assert time.monotonic() - start < 30
+
+
 def test_the_items_of_one_huge_row_go_to_all_tasks(uncoalesced):
     row = uncoalesced.range(1).withColumn("items", F.sequence(F.col("id"), F.lit(200 * ITEMS_PER_BLOCK)))
     assert largest_task_share(explode_evenly(row, "items", "number")) < 0.25
