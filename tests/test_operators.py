@@ -144,7 +144,7 @@ def test_one_edit_join_reads_very_long_texts_to_their_end(spark):
     assert_same_rows(pairs, [(200_001, 1), (200_000, 1)])
 
 
-def test_checks_name_the_offending_key(spark):
+def test_a_failed_check_names_the_offending_key(spark):
     keys = spark.createDataFrame([(1,), (None,), (None,)], "id bigint")
     with pytest.raises(checks.DataQualityError, match="'id': None, 'count': 2"):
         checks.require_unique(keys, ["id"], "table")
