@@ -14,7 +14,10 @@ _BYTES_PER_VALUE = 8
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null equals null; the key columns appear once."""
-    twins = {name: f"_right_{name}" for name in key}
+    prefix = "_right_"
+    while any(name.lower().startswith(prefix) for name in left.columns):
+        prefix = f"_{prefix}"
+    twins = {name: prefix + name for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
@@ -22,15 +25,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `join_null_safe`, where many distinct rows may share a key and the lookup has it once.
 
-    The lookup, which should be stored, is measured first and broadcast if it is small. Otherwise the
-    rows are salted, and each lookup row is copied for just the salts that its key occurs with.
+    The lookup, which should be stored, is measured first and broadcast if it is small. Otherwise both
+    sides are shuffled once, and adaptive execution splits just the partitions that turn out to be large.
     """
-    spark = rows.sparkSession
-    if _size_in_bytes(lookup) <= settings.MAX_BROADCAST_BYTES.get(spark):
-        return join_null_safe(rows, F.broadcast(lookup), key, how)
-    salted = with_salt(rows, settings.SHUFFLE_PARTITIONS.get(spark))
-    copies = join_null_safe(salted.select(*key, SALT).distinct(), lookup, key)
-    return join_null_safe(salted, copies, [*key, SALT], how).drop(SALT)
+    is_small = _size_in_bytes(lookup) <= settings.MAX_BROADCAST_BYTES.get(rows.sparkSession)
+    return join_null_safe(rows, F.broadcast(lookup) if is_small else lookup.hint("merge"), key, how)
 
 
 def row_hash(rows: DataFrame) -> Column:
