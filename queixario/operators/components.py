@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queixario.operators.skew import with_group_totals
-from queixario.storage.scratch import materialised
+from queixario.storage.scratch import Scratch, materialised
 
 
 def least_connected(links: DataFrame, node: str, via: str) -> DataFrame:
@@ -21,11 +21,20 @@ def least_connected(links: DataFrame, node: str, via: str) -> DataFrame:
     # Nodes that share a value are linked to the least of them, not to each other.
     hubs = with_group_totals(links.select(node, via), [via], {"low": (F.min, node)}, size)
     edges = hubs.where(F.col(node) != F.col("low")).select(F.col(node).alias("high"), "low").distinct()
-    while True:
+    with Scratch(links.sparkSession) as scratch:
         # A checkpoint would keep the estimated size, which every join squares until planning stalls on it.
-        edges = materialised(_small_star(_large_star(edges, size), size))
-        if edges.where("moved").isEmpty():
-            return edges.select(F.col("high").alias(node), F.col("low").alias("least"))
+        edges = scratch.store(edges)
+        while not _are_stars(edges):
+            earlier, edges = edges, scratch.store(_small_star(_large_star(edges, size), size))
+            scratch.release(earlier)
+        return materialised(edges.select(F.col("high").alias(node), F.col("low").alias("least")))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a lesser neighbour has no other edge."""
+    ends = F.array(*(F.struct(F.col(end).alias("end"), F.lit(end == "high").alias("leaf")) for end in ("high", "low")))
+    nodes = edges.select(F.inline(ends)).groupBy("end").agg(F.bool_or("leaf").alias("leaf"), F.count("*").alias("edges"))
+    return nodes.where("leaf AND edges > 1").count() == 0
 
 
 def _large_star(edges: DataFrame, size: int) -> DataFrame:
@@ -33,15 +42,13 @@ def _large_star(edges: DataFrame, size: int) -> DataFrame:
     ends = (("high", "low"), ("low", "high"))
     both_ways = F.array(*(F.struct(F.col(one).alias("centre"), F.col(other).alias("high")) for one, other in ends))
     around = with_group_totals(edges.select(F.inline(both_ways)), ["centre"], {"nearest": (F.min, "high")}, 2 * size)
-    return around.where(F.col("high") > F.col("centre")).select(
-        "high", F.least("centre", "nearest").alias("low"), "centre"
-    )
+    return around.where(F.col("high") > F.col("centre")).select("high", F.least("centre", "nearest").alias("low"))
 
 
 def _small_star(edges: DataFrame, size: int) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them; mark the edges that moved."""
+    """Link each node and its lesser neighbours to the least of them."""
     around = with_group_totals(edges, ["high"], {"nearest": (F.min, "low")}, size)
     stays = F.col("low") == F.col("nearest")
-    return around.groupBy(
+    return around.select(
         F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"), F.col("nearest").alias("low")
-    ).agg(F.bool_or(F.col("nearest") != F.col("centre")).alias("moved"))
+    ).distinct()

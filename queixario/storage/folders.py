@@ -57,11 +57,17 @@ class SharedPath:
     def mkdir(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
+    def remove(self) -> None:
+        self.file_system.delete(self.hadoop_path, True)
+
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a new file; fails if there is one already."""
         stream = self.file_system.create(self.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

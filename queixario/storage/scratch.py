@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from queixario.storage.folders import SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -51,11 +54,44 @@ def materialised(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
     """A copy for steps that each read one partition. Its new folder is removed when the block ends."""
-    folder = unused_folder(rows.sparkSession, "stage")
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.store(rows, partition_by)
+
+
+class Scratch:
+    """The tables between the steps of one job, in a new folder that is removed when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = unused_folder(spark, "steps")
+        self._tables: list[DataFrame] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        self._tables.append(_round_trip(rows, self._folder / str(len(self._tables)), *partition_by))
+        return self._tables[-1]
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that `store` returned, without waiting for the end of the block."""
+        (self._folder / str(self._tables.index(table))).remove()
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """In the block, an action frees its shuffle files when it ends, not at some later garbage collection.
+
+    A job of many stored steps then needs the disk of its largest step instead of their sum.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield _round_trip(rows, folder, partition_by)
+        yield
     finally:
-        folder.file_system.delete(folder.hadoop_path, True)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _round_trip(rows: DataFrame, folder: SharedPath, *partition_by: str) -> DataFrame:
