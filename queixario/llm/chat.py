@@ -77,7 +77,8 @@ def format_conversations(
     parts = _in_parts(rows, turns_per_part).groupBy(*_PART).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     parts = parts.select(*_PART, _pieces(_messages(F.col("turns")), template, trained_roles).alias("pieces"))
     written = F.transform("pieces", lambda piece: F.concat(piece["before"], piece["text"], piece["after"]))
-    return parts.select(*_PART, F.array_join(written, "").alias("formatted"), _spans(F.col("pieces")).alias("loss_spans"))
+    loss_spans = _spans(F.col("pieces")).alias("loss_spans")
+    return parts.select(*_PART, F.array_join(written, "").alias("formatted"), loss_spans)
 
 
 def parsed_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:

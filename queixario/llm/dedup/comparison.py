@@ -63,10 +63,10 @@ class Comparison:
         links = self.scratch.store(self._links(placed.union(pivots)))
 
         pivot_hubs = links.join(pivots, ["group", "doc_id"], "left_semi")
-        settled = links.join(pivot_hubs, ["group", "hub"], "left_semi").select("group", "doc_id", F.lit(True).alias("met"))
+        settled = links.join(pivot_hubs, ["group", "hub"], "left_semi")
         divided = members.join(crowds.where("blocks > 1"), "crowd").withColumn("group", own_block)
         divided = divided.join(settled, ["group", "doc_id"], "left")
-        divided = self.scratch.store(divided.select("crowd", "doc_id", "weight", F.isnull("met").alias("open")))
+        divided = self.scratch.store(divided.select("crowd", "doc_id", "weight", F.isnull("hub").alias("open")))
         return links.union(self._links(self._tiles(divided)))
 
     def _able_to_link(self, members: DataFrame) -> DataFrame:

@@ -157,7 +157,8 @@ def _document_windows(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
 def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
     """Capitals make names, so each item is also indexed as it reads in lower case and word for word."""
     text = F.col("text").cast("string")
-    items = benchmark.select("item_id", F.hash(text).alias("tag"), F.explode(F.array(text, F.lower(text))).alias("text"))
+    readings = F.explode(F.array(text, F.lower(text))).alias("text")
+    items = benchmark.select("item_id", F.hash(text).alias("tag"), readings)
     items = _tokenised(items).withColumn("size", F.size("words")).where(F.col("size") >= shortest_item)
     return (
         _with_windows(items.withColumn("length", F.least("size", F.lit(window))))

@@ -46,7 +46,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     sizes = materialised(docs.select("doc_id", "source", word_count("text").alias("size")))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return training_mix(sizes, F.col("size")).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    mix = training_mix(sizes, F.col("size"))
+    return mix.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def _passages(files: DataFrame) -> DataFrame:
     """The headers of each file, and the whole text of a license file. Two lines without a cue end a header."""
     text, cue = F.col("text"), "|".join(CUES)
     lines = F.transform(
-        F.split(text, r"\r\n?|[\n\f]"), lambda line: F.when(line.rlike(cue), F.concat(line, F.lit("\n"))).otherwise("\f")
+        F.split(text, r"\r\n?|[\n\f]"),
+        lambda line: F.when(line.rlike(cue), F.concat(line, F.lit("\n"))).otherwise("\f"),
     )
     headers = F.filter(F.split(F.array_join(lines, ""), "\f{2,}"), lambda block: F.length(block) > 1)
     whole = F.when(_is_license_file(F.col("file.path")), F.array(text)).otherwise(F.array())
@@ -98,14 +99,12 @@ def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
 
 def _template_vectors(spark: SparkSession, templates: Sequence[Template], licenses: int) -> DataFrame:
     """For each term, its `rarity` and its `weight` in the unit vector of each template that has it."""
-    rows = [
-        F.struct(
-            F.struct(F.lit(fallback).alias("fallback"), F.lit(license).alias("license"), F.lit(number)).alias("template"),
-            F.lit(text.lower()).alias("passage"),
-        )
-        for number, (license, text, fallback) in enumerate(templates)
-    ]
-    terms = _term_frequencies(spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))), "template")
+    rows = (
+        F.struct(*(F.lit(value).alias(name) for name, value in template._asdict().items())) for template in templates
+    )
+    table = spark.range(1, numPartitions=1).select(F.posexplode(F.array(*rows)))
+    identity = F.struct("col.fallback", "col.license", "pos").alias("template")
+    terms = _term_frequencies(table.select(identity, F.lower("col.text").alias("passage")), "template")
     users = F.size(F.collect_set("template.license").over(Window.partitionBy("term")))
     terms = terms.withColumn("rarity", _rarity(users, licenses)).withColumn("weight", F.expr("frequency * rarity"))
     norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))

@@ -59,9 +59,7 @@ class Wording:
         kinds = texts.kinds()
         is_letter = kinds <= Kind.UPPER
         after, before = np.roll(is_letter, 1), np.roll(is_letter, -1)
-        inside = np.flatnonzero(
-            ((kinds > Kind.SPACE) & after & before) | ((kinds == Kind.DIGIT) & (after | before))
-        )
+        inside = np.flatnonzero(((kinds > Kind.SPACE) & after & before) | ((kinds == Kind.DIGIT) & (after | before)))
         letters = _letter_table()[texts.data[inside]]
         disguised = inside[letters > 0]
         data = texts.data.copy()
@@ -70,7 +68,8 @@ class Wording:
         self.words = Texts(data, texts.bounds).runs(is_letter)
         self.hashes = self.words.hashes()
         self.stand_ins = np.diff(np.searchsorted(disguised, texts.bounds))
-        self.stretches = count_per_row(is_letter & (data == np.roll(data, 1)) & (data == np.roll(data, 2)), texts.bounds)
+        third_in_a_row = is_letter & (data == np.roll(data, 1)) & (data == np.roll(data, 2))
+        self.stretches = count_per_row(third_in_a_row, texts.bounds)
 
     @cached_property
     def terms(self) -> tuple[np.ndarray, np.ndarray]:

@@ -34,7 +34,8 @@ _START, _END = 1, 2
 # The discounts for counts of 0, 1, 2 and more, where too few n-grams are rare to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _BASELINE_PSEUDO_COUNT = 0.1
-_SHARD_SUMMARY = "shard long, grams long, occurrences long, adjusted long, once long, twice long, thrice long, four long"
+_RARE = ("once", "twice", "thrice", "four_times")
+_SHARD_SUMMARY = ", ".join(f"{name} long" for name in ("shard", "grams", "occurrences", "adjusted", *_RARE))
 _SCORES = ("n_tokens", "n_known", "base_score", "score", "perplexity")
 
 
@@ -181,7 +182,7 @@ def _write_shard(table: HashArrays, shard: int, lots: Iterator[Records]) -> Iter
         "grams": np.count_nonzero(adjusted),
         "occurrences": numbers[:, _COUNT].sum(),
         "adjusted": adjusted.sum(),
-        **{name: np.sum(adjusted == count) for count, name in enumerate(("once", "twice", "thrice", "four"), 1)},
+        **{name: np.sum(adjusted == count) for count, name in enumerate(_RARE, 1)},
     }
     yield pa.record_batch({name: [int(value)] for name, value in summary.items()})
 

@@ -20,6 +20,7 @@ from queixario.llm.learning.examples import labelled_examples
 from queixario.storage.scratch import Scratch
 
 _SHORT_WORD_BYTES = 3
+_DESCRIBED = "example int, label boolean, features array<float>, sizes array<long>"
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,7 @@ def train_quality_model(
     """Learn from documents labelled 1 (good) or 0. See `labelled_examples` for the bounds and odd labels."""
     with Scratch(docs.sparkSession) as scratch:
         examples = labelled_examples(docs, labels, label, max_examples, max_bytes, scratch)
-        described = map_chunks(examples, _described, "example int, label boolean, features array<float>, sizes array<long>")
-        sample = described.toArrow().sort_by("example")
+        sample = map_chunks(examples, _described, _DESCRIBED).toArrow().sort_by("example")
     if sample.num_rows == 0:
         return QualityModel(None)
     sizes, bounds = from_lists(sample["sizes"])

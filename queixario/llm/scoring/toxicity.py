@@ -27,6 +27,7 @@ _FOLDS = 5
 _LEAST_PRECISION = 0.8
 _LEAST_VOTES = 2
 _VOTES_PER_TEXT = 3
+_DESCRIBED = "example int, label boolean, features array<float>"
 
 
 @dataclass(frozen=True)
@@ -69,8 +70,7 @@ def train_toxicity_model(
         mentions = _suspect_mentions(examples)
         folds = mentions["example"].to_numpy() % _FOLDS
         lexicons = [_elect(mentions.filter(folds != fold)) for fold in range(_FOLDS)]
-        sample = map_chunks(examples, partial(_described, lexicons), "example int, label boolean, features array<float>")
-        sample = sample.toArrow().sort_by("example")
+        sample = map_chunks(examples, partial(_described, lexicons), _DESCRIBED).toArrow().sort_by("example")
     if sample.num_rows < 2:
         return ToxicityModel()
 
