@@ -62,7 +62,29 @@ class Spans:
         return np.arange(len(self)) - self.bounds[self.owners]
 
     def hashes(self) -> np.ndarray:
-        return hash_bytes(self.data, self.starts, self.lengths)
+        """A 64-bit hash of each span, read eight bytes at a time."""
+        starts, lengths = self.starts, self.lengths
+        hashes = mix(self._eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        hashes += lengths.astype(np.uint64) * GOLDEN
+
+        long = np.flatnonzero(lengths > 8)
+        further = (lengths[long] - 1) // 8
+        which, step = expand(further)
+        span, offset = long[which], 8 * (step + 1)
+        pieces = self._eight_from[starts[span] + offset] & _LOW_BYTES[np.minimum(lengths[span] - offset, 8)]
+        hashes[long] += np.add.reduceat(mix(mix(pieces) + offset.astype(np.uint64)), bounds_of(further)[:-1])
+        return hashes
+
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first `length` bytes, at most 8, of the spans that have so many, and which spans those are."""
+        long_enough = np.flatnonzero(self.lengths >= length)
+        return mix(self._eight_from[self.starts[long_enough]] & _LOW_BYTES[length]), long_enough
+
+    @cached_property
+    def _eight_from(self) -> np.ndarray:
+        """For each byte, the 64-bit number that starts there."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
 
 
 @dataclass(frozen=True)
@@ -119,22 +141,6 @@ class Texts:
         return pa.StringArray.from_buffers(len(self), pa.py_buffer(offsets), pa.py_buffer(self.data[kept]))
 
 
-def hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each stretch of bytes, read eight bytes at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    hashes = mix(eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-    hashes += lengths.astype(np.uint64) * GOLDEN
-
-    long = np.flatnonzero(lengths > 8)
-    further = (lengths[long] - 1) // 8
-    which, step = expand(further)
-    span, offset = long[which], 8 * (step + 1)
-    pieces = eight_from[starts[span] + offset] & _LOW_BYTES[np.minimum(lengths[span] - offset, 8)]
-    hashes[long] += np.add.reduceat(mix(mix(pieces) + offset.astype(np.uint64)), bounds_of(further)[:-1])
-    return hashes
-
-
 @cache
 def _kind_table() -> np.ndarray:
     by_category = {"L": Kind.LOWER, "M": Kind.LOWER, "N": Kind.DIGIT, "Z": Kind.SPACE, "P": Kind.PUNCTUATION}

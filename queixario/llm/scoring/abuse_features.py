@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from queixario.llm.batches.arrays import count_per_row, mix
-from queixario.llm.batches.texts import Kind, Texts, hash_bytes
+from queixario.llm.batches.arrays import count_per_row
+from queixario.llm.batches.texts import Kind, Texts
 
 # Starting vocabularies of English insults, swearing and threats. Other languages come from the labels.
 SEED_WORDS = (
@@ -24,7 +24,7 @@ SECOND_PERSON = """you your yours yourself yourselves ur dich dir dein deine euc
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "*": "u", "@": "a"}
 
 # A word also counts as its first bytes, so that its unseen inflections are recognised.
-_STEM_BYTES = (4, 5)
+_STEM_BYTES = range(4, 9)
 _NEAR_WORDS = 5
 _SIEVE_BITS = 18
 
@@ -74,11 +74,7 @@ class Wording:
     @cached_property
     def terms(self) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all words and of their stems, and the word that each comes from."""
-        words = self.words
-        hashes, sources = [self.hashes], [np.arange(len(words))]
-        for length in _STEM_BYTES:
-            sources.append(np.flatnonzero(words.lengths >= length))
-            hashes.append(mix(hash_bytes(words.data, words.starts[sources[-1]], np.full(len(sources[-1]), length))))
+        hashes, sources = zip((self.hashes, np.arange(len(self.words))), *map(self.words.stems, _STEM_BYTES))
         return np.concatenate(hashes), np.concatenate(sources)
 
 
@@ -95,7 +91,8 @@ def abuse_features(column: pa.Array, learned: Lexicon) -> np.ndarray:
 
     def greatest(size: int, places: np.ndarray, values: np.ndarray) -> np.ndarray:
         result = np.zeros(size)
-        np.maximum.at(result, places[values > 0], values[values > 0])
+        positive = np.flatnonzero(values > 0)
+        np.maximum.at(result, places[positive], values[positive])
         return result
 
     terms, sources = wording.terms

@@ -5,17 +5,18 @@ from a lexicon learned without its fold, and the calibration from trees fitted w
 neither the trees nor the calibration trust what was merely memorised.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queixario.llm.batches.arrays import expand, from_lists, matrix_to_lists, mix, run_bounds
+from queixario.llm.batches.parcels import Parcels, Records, bucket_count, concatenate, take
 from queixario.llm.batches.tasks import chunked_udf, map_chunks
 from queixario.llm.corpus import unused_name
 from queixario.llm.learning.boosting import BoostedTrees, IsotonicCalibration
@@ -24,9 +25,11 @@ from queixario.llm.scoring.abuse_features import Lexicon, Wording, abuse_feature
 from queixario.storage.scratch import Scratch
 
 _FOLDS = 5
-_LEAST_PRECISION = 0.8
+_LEAST_PRECISION = 0.6
 _LEAST_VOTES = 2
-_VOTES_PER_TEXT = 3
+_VOTES_PER_TEXT = 6
+_TERMS_PER_BYTE = 0.4
+_MENTIONS = Parcels(term="i8", example="i4", label="?")
 _DESCRIBED = "example int, label boolean, features array<float>"
 
 
@@ -67,7 +70,7 @@ def train_toxicity_model(
     with Scratch(docs.sparkSession) as scratch:
         examples = labelled_examples(docs, labels, label, max_examples, max_bytes, scratch)
         examples = examples.withColumn("text", F.make_valid_utf8("text"))
-        mentions = _suspect_mentions(examples)
+        mentions = _suspect_mentions(examples, bucket_count(max_bytes * _TERMS_PER_BYTE))
         folds = mentions["example"].to_numpy() % _FOLDS
         lexicons = [_elect(mentions.filter(folds != fold)) for fold in range(_FOLDS)]
         sample = map_chunks(examples, partial(_described, lexicons), _DESCRIBED).toArrow().sort_by("example")
@@ -82,23 +85,29 @@ def train_toxicity_model(
     return ToxicityModel(_elect(mentions), BoostedTrees.fit(rows, is_toxic), IsotonicCalibration.fit(unseen, is_toxic))
 
 
-def _suspect_mentions(examples: DataFrame) -> pa.Table:
+def _suspect_mentions(examples: DataFrame, buckets: int) -> pa.Table:
     """(term, example, label) for the terms that occur in several toxic examples, and in no more clean ones."""
-    mentions = map_chunks(examples, _mentions, "term long, example int, label boolean")
-    same_term = Window.partitionBy("term")
-    toxic, all_uses = F.count_if("label").over(same_term), F.count("*").over(same_term)
-    is_suspect = (toxic >= _LEAST_VOTES) & (2 * toxic >= all_uses)
-    return mentions.withColumn("is_suspect", is_suspect).where("is_suspect").drop("is_suspect").toArrow()
+    parcels = map_chunks(examples, partial(_mentions, buckets), _MENTIONS.schema)
+    suspects = _MENTIONS.reduce(parcels, lambda _, lots: [_suspects(lots)], "term long, example int, label boolean")
+    return suspects.toArrow()
 
 
-def _mentions(chunk: pa.RecordBatch) -> pa.RecordBatch:
+def _mentions(buckets: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
     wording = Wording(chunk["text"])
     terms, sources = wording.terms
     owners = wording.words.owners[sources]
     order = np.argsort(pairs := terms ^ mix(owners))
     distinct = np.sort(order[run_bounds(pairs[order])[:-1]])
-    described = {name: chunk[name].take(owners[distinct]) for name in ("example", "label")}
-    return pa.record_batch({"term": terms[distinct].view(np.int64), **described})
+    mentions = {name: chunk[name].to_numpy(zero_copy_only=False)[owners[distinct]] for name in ("example", "label")}
+    return _MENTIONS.pack(mentions | {"term": terms[distinct]}, terms[distinct] % buckets)
+
+
+def _suspects(lots: Iterator[Records]) -> pa.RecordBatch:
+    """A term is mentioned once by each example at most, so a bucket is bounded and can be held whole."""
+    mentions = concatenate(*lots)
+    _, which, uses = np.unique(mentions["term"], return_inverse=True, return_counts=True)
+    toxic = np.bincount(which, mentions["label"])
+    return pa.record_batch(take(mentions, ((toxic >= _LEAST_VOTES) & (2 * toxic >= uses))[which]))
 
 
 def _elect(mentions: pa.Table) -> Lexicon:
