@@ -43,20 +43,22 @@ def scan_licenses(
     by their own text. An empty table gives no rows.
     """
     file = F.struct("repo", "path", F.hash("text").alias("tag"))
+    directory = _directory(F.col("repo"), F.col("path"))
     with Scratch(files.sparkSession) as scratch:
         passages = scratch.store(_passages(files.select(file.alias("file"), F.col("text").cast("string"))))
-        # Most headers are copies of a few, so each wording is scored once.
+        # Most headers are copies of a few, so each wording is scored once. What is joined to such hot keys,
+        # here and for directories, is stored first: Spark cannot split a join straight onto an aggregate.
         wordings = passages.select("digest", "passage").dropDuplicates(["digest"])
-        matches = _nearest_templates(wordings, templates, min_similarity)
+        matches = scratch.store(_nearest_templates(wordings, templates, min_similarity))
         found = passages.select("file", "digest").join(matches, "digest", "left")
         found = found.groupBy("file").agg(F.min("match").alias("match"))
         found = materialised(found.where(F.col("match").isNotNull() | _is_license_file(F.col("file.path"))))
+        directories = files.where(F.col("path").isNotNull()).select(directory.alias("directory")).distinct()
+        handed_down = materialised(_inherited(directories, scratch.store(_licensed_directories(found))))
 
-    own, inherited = unused_name(files, "_own"), unused_name(files, "_inherited")
-    key, directory = unused_name(files, "_key"), _directory(F.col("repo"), F.col("path"))
-    directories = files.where(F.col("path").isNotNull()).select(directory.alias("directory")).distinct()
+    own, inherited, key = (unused_name(files, name) for name in ("_own", "_inherited", "_key"))
     by_file = found.select(F.struct("file", _verdict().alias("verdict")).alias(own))
-    by_directory = _inherited(directories, found).select(F.struct("*").alias(inherited))
+    by_directory = handed_down.select(F.struct("*").alias(inherited))
     rows = files.withColumn(key, file).join(by_file.hint("merge"), F.col(key) == F.col(own)["file"], "left")
     rows = rows.join(by_directory, directory == F.col(inherited)["directory"], "left")
 
@@ -140,12 +142,15 @@ def _directory(repo: Column, path: Column) -> Column:
     return F.struct(repo.alias("repo"), F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("steps"))
 
 
-def _inherited(directories: DataFrame, found: DataFrame) -> DataFrame:
-    """Join each distinct directory, by every one of its ancestors, to the license files; the deepest wins."""
+def _licensed_directories(found: DataFrame) -> DataFrame:
+    """Each directory that has license files, as `ancestor`, with the verdict of the one that matches best."""
     licensed = found.where(_is_license_file(F.col("file.path")))
     licensed = licensed.groupBy(_directory(F.col("file.repo"), F.col("file.path")).alias("ancestor"))
-    licensed = licensed.agg(F.min_by(_verdict(), F.struct(F.isnull("match"), "match", "file.path")).alias("verdict"))
+    return licensed.agg(F.min_by(_verdict(), F.struct(F.isnull("match"), "match", "file.path")).alias("verdict"))
 
+
+def _inherited(directories: DataFrame, licensed: DataFrame) -> DataFrame:
+    """Join each distinct directory, by every one of its ancestors, to the licensed ones; the deepest wins."""
     steps = F.col("directory.steps")
     ancestors = directories.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(steps))))
     ancestors = ancestors.withColumn("ancestor", F.struct("directory.repo", F.slice(steps, 1, "depth").alias("steps")))
