@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # Ends the name of a financial group in the complaint tables, but mostly not in ombudsman reports.
 GROUP_SUFFIX = " (conglomerado)"
 
+# Portuguese articles, prepositions and conjunctions, as `words` spells them.
+STOP_WORDS = """a ao aos as com como da das de do dos e em entre na nao nas no nos o os ou para pela pelas pelo pelos
+    por que se sem sob sobre um uma""".split()
+
 # What remains in ASCII of each upper-half ISO-8859-1 character after NFKD decomposition.
 _ASCII_REMAINS = {
     character: "".join(filter(str.isascii, unicodedata.normalize("NFKD", character)))
@@ -67,6 +71,6 @@ def folded_name(name: Column | str) -> Column:
     return F.lower(F.regexp_replace(decomposed(without_group_suffix(name)), "[^A-Za-z0-9]+", ""))
 
 
-def words(text: Column | str, min_length: int = 1) -> Column:
+def words(text: Column | str) -> Column:
     """The runs of letters in a text, in order, without case or accents."""
-    return F.regexp_extract_all(F.lower(without_accents(F.upper(text))), F.lit(rf"\p{{L}}{{{min_length},}}"), 0)
+    return F.regexp_extract_all(F.lower(without_accents(F.upper(text))), F.lit(r"\p{L}+"), 0)

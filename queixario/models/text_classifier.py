@@ -1,8 +1,5 @@
 """Labelling short texts by their words."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +9,32 @@ from queixario.functions.text import words
 def with_predicted_label(texts: DataFrame, examples: DataFrame, text: str, label: str) -> DataFrame:
     """Add to `texts` the `label` learned from `examples`, or null if there are none.
 
-    The model is complement naive Bayes (Rennie et al., ICML 2003), which copes with few examples
-    and a few wrong ones. It is trained by counting, so a rerun predicts the same.
+    The model is complement naive Bayes (Rennie et al., ICML 2003), which copes with few examples and a few
+    wrong ones: a text gets the label under whose rivals it is least likely. Ties go to the first label. The
+    model is a table of term counts, so the vocabulary has no limit, and a rerun predicts the same.
     """
-    if examples.isEmpty():
+    # One term that all texts share keeps a text without known words in the running.
+    terms = F.explode(F.array_union(F.coalesce(words(text), F.array()), F.array(F.lit("")))).alias("term")
+    counts = examples.where(F.isnotnull(label)).select(label, terms).groupBy(label, "term").count()
+    sizes = dict(sorted(counts.groupBy(label).agg(F.sum("count")).collect()))
+    if not sizes:
         return texts.withColumn(label, F.lit(None).cast("string"))
-    # One term that all texts share keeps the vocabulary from being empty.
-    terms = F.array_append(words(text), "")
-    stages = [
-        StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="_terms", outputCol="features", binary=True),
-        NaiveBayes(modelType="complement"),
-    ]
-    indexer, vectorizer, classifier = Pipeline(stages=stages).fit(examples.select(label, terms.alias("_terms"))).stages
-    predicted = classifier.transform(vectorizer.transform(texts.withColumn("_terms", terms)))
-    labelled = IndexToString(inputCol="prediction", outputCol=label, labels=indexer.labels).transform(predicted)
-    return labelled.select(*texts.columns, label)
+
+    by_term = counts.groupBy("term").agg(
+        F.sum("count").alias("uses"), F.map_from_entries(F.collect_list(F.struct(label, "count"))).alias("by_label")
+    )
+    everything = sum(sizes.values()) + by_term.count()
+    rivals = F.create_map(*(F.lit(value) for name, size in sizes.items() for value in (name, everything - size)))
+    rival_uses = F.col("uses") - F.zeroifnull(F.try_element_at("by_label", F.col(label)))
+    digest = F.sha2(F.coalesce(text, F.lit("")), 256)
+    predictions = (
+        texts.select(digest.alias("_digest"), terms)
+        .distinct()
+        .join(by_term, "term")
+        .select("*", F.explode(rivals).alias(label, "rival_size"))
+        .groupBy("_digest", label)
+        .agg(F.round(F.sum(F.log((rival_uses + 1) / F.col("rival_size"))), 9).alias("rival_likelihood"))
+        .groupBy("_digest")
+        .agg(F.min(F.struct("rival_likelihood", label))[label].alias(label))
+    )
+    return texts.withColumn("_digest", digest).join(predictions, "_digest").select(*texts.columns, label)

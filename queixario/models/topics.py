@@ -1,27 +1,26 @@
 """Finding themes among irregularity wordings without labels or keywords."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizer, NGram, Normalizer, VectorAssembler
+from pyspark.ml.feature import NGram
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queixario.functions.text import words
+from queixario import settings
+from queixario.functions.text import STOP_WORDS, words
 from queixario.models.themes import wordings_in_use
-from queixario.operators.columns import stacked
+from queixario.operators.columns import stacked, with_computed
 from queixario.operators.ranking import Ranking, top_per_group
 from queixario.plans.silver.tables import BANK_IRREGULARITIES, CONSORTIUM_IRREGULARITIES, IRREGULARITY_CATALOG
 from queixario.storage.scratch import checkpointed
 from queixario.storage.warehouse import Warehouse
 from queixario.workspace import Workspace
 
-_SHORTEST_TERM = 4
-_VOCABULARY_SIZE = 1000
-_COMMON_COMPONENT = 0.05
+_DIMENSIONS = 64
+_SMOOTHING_STEPS = 3
+_STARTS = 3
 _FEWEST_USES_OF_A_STOCK_PHRASE = 5
 _TERMS_IN_A_NAME = 3
-_WORDINGS_PER_PARTITION = 100_000
 
 
 def wording_usage(banks: DataFrame, consortia: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -49,16 +48,33 @@ def with_topics(wordings: DataFrame, topics: int = 8) -> DataFrame:
     if count == 0:
         return unthemed
 
+    terms = checkpointed(_weighted(_subject_terms(usable, count / (2 * topics)), count))
     # The seeded start of k-means depends on the order of rows, so that order is pinned down.
-    ordered = usable.repartition(math.ceil(count / _WORDINGS_PER_PARTITION), "irregularidade")
-    subjects = _with_subject_terms(ordered.sortWithinPartitions("irregularidade"), count / (2 * topics))
-    vectors = checkpointed(_with_features(subjects, count, topics))
-    model = KMeans(k=topics, distanceMeasure="cosine", seed=0).fit(vectors)
-    themed = model.transform(vectors).withColumn("tema", F.col("prediction") + 1)
-    named = themed.join(F.broadcast(_topic_names(themed)), "tema")
+    vectors = wording_vectors(terms).repartition(settings.SHUFFLE_PARTITIONS.get(terms.sparkSession), "irregularidade")
+    features = array_to_vector("vector").alias("features")
+    vectors = checkpointed(vectors.sortWithinPartitions("irregularidade").select("irregularidade", features))
+    models = (KMeans(k=topics, distanceMeasure="cosine", seed=start).fit(vectors) for start in range(_STARTS))
+    model = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+    themed = model.transform(vectors).select("irregularidade", (F.col("prediction") + 1).alias("tema"))
+    names = _topic_names(terms.join(themed, "irregularidade"))
+    named = usable.join(themed, "irregularidade").join(F.broadcast(names), "tema")
     return named.select(*unthemed.columns).unionByName(unthemed)
 
 
+def wording_vectors(terms: DataFrame) -> DataFrame:
+    """A unit `vector` for each wording, from sparse rows of (irregularidade, term, weight).
+
+    Every term starts with a direction from its hash, so none has to be left out. Wordings and terms then
+    take each other's mean direction in turn, which links subjects that have only a neighbour in common.
+    """
+    signs = (F.getbit(F.xxhash64("term"), F.lit(place)) - 0.5 for place in range(_DIMENSIONS))
+    wordings = _mean_directions(terms.withColumn("vector", F.array(*signs)), "irregularidade")
+    for _ in range(_SMOOTHING_STEPS):
+        by_term = _mean_directions(terms.join(wordings, "irregularidade"), "term")
+        wordings = _mean_directions(terms.join(by_term, "term"), "irregularidade")
+    return wordings
+
+
 def irregularity_topic_grouping(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topics: int = 8
 ) -> DataFrame:
@@ -68,43 +84,45 @@ def irregularity_topic_grouping(
     return with_topics(wording_usage(*raw_tables), topics)
 
 
-def _with_subject_terms(worded: DataFrame, stock_uses: float) -> DataFrame:
-    """Strip the stock phrases that official wordings are framed in, such as 'falta de comprovante'.
+def _subject_terms(worded: DataFrame, stock_uses: float) -> DataFrame:
+    """Strip stop words, and the stock phrases that official wordings are framed in, such as 'falta de comprovante'.
 
     A pair of neighbouring words is stock if at least `stock_uses` wordings have it. The words of a
     subject may be as common, but their neighbours vary. A wording that is all stock stays whole.
     """
     paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(worded)
-    least_uses = float(max(stock_uses, _FEWEST_USES_OF_A_STOCK_PHRASE))
-    stock = CountVectorizer(inputCol="_pairs", minDF=least_uses).fit(paired).vocabulary
+    pairs = paired.select("irregularidade", F.posexplode("_pairs").alias("place", "pair"))
+    uses = pairs.groupBy("pair").agg(F.count_distinct("irregularidade").alias("uses"))
+    stock = pairs.join(uses.where(F.col("uses") >= max(stock_uses, _FEWEST_USES_OF_A_STOCK_PHRASE)), "pair")
+    frames = stock.groupBy("irregularidade").agg(F.collect_set("place").alias("frames"))
 
     def is_subject(word: Column, place: Column) -> Column:
-        framed = F.get("_pairs", place - 1).isin(stock) | F.get("_pairs", place).isin(stock)
-        return (F.length(word) >= _SHORTEST_TERM) & ~F.coalesce(framed, F.lit(False))
+        framed = F.arrays_overlap(F.coalesce("frames", F.array()), F.array(place - 1, place))
+        return ~framed & ~word.isin(STOP_WORDS)
 
     subject = F.filter("_words", is_subject)
-    terms = F.when(F.array_size(subject) > 0, subject).otherwise(F.col("_words"))
-    return paired.withColumn("_terms", F.array_distinct(terms))
+    terms = F.array_distinct(F.when(F.array_size(subject) > 0, subject).otherwise(F.col("_words")))
+    return worded.join(frames, "irregularidade", "left").select("irregularidade", F.explode(terms).alias("term"))
 
 
-def _with_features(subjects: DataFrame, count: int, topics: int) -> DataFrame:
-    """Project the terms on their main axes, which links subjects that have only a neighbour in common.
+def _weighted(terms: DataFrame, wordings: int) -> DataFrame:
+    """Add each term's inverse document frequency."""
+    return terms.join(terms.groupBy("term").agg(F.log1p(wordings / F.count("*")).alias("weight")), "term")
 
-    A small constant component gives one direction to all wordings that lie on none of the axes.
-    """
-    vectorizer = CountVectorizer(inputCol="_terms", outputCol="_counts", vocabSize=_VOCABULARY_SIZE).fit(subjects)
-    vectors = Normalizer(inputCol="_counts", outputCol="_vector").transform(vectorizer.transform(subjects))
-    if min(count, len(vectorizer.vocabulary)) > topics:
-        vectors = PCA(k=topics, inputCol="_vector", outputCol="_axes").fit(vectors).transform(vectors)
-    else:
-        vectors = vectors.withColumnRenamed("_vector", "_axes")
-    assembler = VectorAssembler(inputCols=["_axes", "_common"], outputCol="features")
-    return assembler.transform(vectors.withColumn("_common", F.lit(_COMMON_COMPONENT)))
+
+def _mean_directions(rows: DataFrame, key: str) -> DataFrame:
+    parts = rows.select(key, "weight", F.posexplode("vector"))
+    # Rounded, so that the order of adding cannot change the clusters.
+    sums = parts.groupBy(key, "pos").agg(F.round(F.sum(F.col("weight") * F.col("col")), 9).alias("sum"))
+    vectors = sums.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("sums"))
+    length = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda so_far, value: so_far + value * value))
+    unit = F.transform("sums", lambda value: value / F.col("length"))
+    return with_computed(vectors, "length", length).select(key, unit.alias("vector"))
 
 
-def _topic_names(themed: DataFrame) -> DataFrame:
+def _topic_names(themed_terms: DataFrame) -> DataFrame:
     """One row per theme."""
-    uses = themed.select("tema", F.explode("_terms").alias("term")).groupBy("tema", "term").count()
+    uses = themed_terms.groupBy("tema", "term").count()
     leading = top_per_group(uses, Ranking("place", ["tema"], "count", "term"), _TERMS_IN_A_NAME)
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return leading.groupBy("tema").agg(F.array_join(in_order, ", ").alias("termos"))

@@ -1,6 +1,6 @@
 """The text layer of simple PDFs: plain or Flate-compressed pages in a single-byte Latin font.
 
-Scanned, encrypted and composite-font documents need a document service.
+Scanned, encrypted and composite-font documents need a document service, and give no text here.
 """
 
 import re
@@ -16,13 +16,19 @@ _STREAM = re.compile(rb"stream\r?\n(.*?)(?:endstream|\Z)", re.DOTALL)
 _TOKEN = re.compile(
     rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*+\))*+)\)"
     rb"|(?<!<)<(?P<hexadecimal>(?:[0-9A-Fa-f]{2}|\s)++)>"
-    rb"|(?P<operator>\b(?:BT|ET|Td|TD|Tm|Tj|TJ)\b|T\*|['\"])",
+    rb"|(?P<operator>\b(?:BT|ET|Td|TD|Tm|Tj|TJ)\b|T\*|['\"])"
+    rb"|(?P<number>-?[0-9]++)(?:\.[0-9]*+)?",
     re.DOTALL,
 )
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r?\n|(.))", re.DOTALL)
 _NAMED_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 _STARTS_A_LINE = {b"BT", b"Td", b"TD", b"Tm", b"T*", b"'", b'"'}
 _SHOWS_TEXT = {b"Tj", b"TJ", b"'", b'"'}
+# A gap between two strings of at least this many thousandths of the font size is a space, not kerning.
+_WORD_GAP = 150
+# Glyph numbers of composite or re-encoded fonts come out as control characters.
+_UNDECODABLE = re.compile("[\\x00-\\x08\\x0e-\\x1f\\ufffd]")
+_MOST_UNDECODABLE_SHARE = 0.05
 
 
 def pdf_text(content: Column | str) -> Column:
@@ -39,7 +45,8 @@ def pdf_text(content: Column | str) -> Column:
 
 def extract_text(pdf: bytes) -> str:
     shown = b"".join(_shown_text(_inflated(stream)) for stream in _STREAM.findall(pdf))
-    return "\n".join(filter(None, shown.decode("cp1252", "replace").splitlines()))
+    text, undecodable = _UNDECODABLE.subn("", shown.decode("cp1252", "replace"))
+    return "" if undecodable > _MOST_UNDECODABLE_SHARE * len(shown) else "\n".join(filter(None, text.splitlines()))
 
 
 def _inflated(stream: bytes) -> bytes:
@@ -51,7 +58,10 @@ def _inflated(stream: bytes) -> bytes:
 
 def _shown_text(page: bytes) -> bytes:
     shown, operands, in_text = [], [], False
-    for literal, hexadecimal, operator in _TOKEN.findall(page):
+    for literal, hexadecimal, operator, number in _TOKEN.findall(page):
+        if number:
+            operands += [b" "] if operands and float(number) <= -_WORD_GAP else []
+            continue
         if not operator:
             operands.append(bytes.fromhex(hexadecimal.decode()) if hexadecimal else _ESCAPE.sub(_unescaped, literal))
             continue

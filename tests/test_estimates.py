@@ -130,6 +130,13 @@ def test_topics_with_fewer_wordings_than_themes(spark):
     assert_same_rows(topics.with_topics(wordings), [("Falha no cartão", 1, "cartao, falha"), ("123", None, None)])
 
 
+def test_short_and_rare_terms_count(spark):
+    short = spark.createDataFrame([("Pix no SAC",)], "irregularidade string")
+    assert topics.with_topics(short).first().termos == "pix, sac"
+    terms = spark.range(3000).selectExpr("string(id div 2) AS irregularidade", "hex(id) AS term", "1.0D AS weight")
+    assert topics.wording_vectors(terms).select("vector").distinct().count() == 1500
+
+
 def made_up_pdf(*lines, compress=False):
     page = b"BT /F1 9 Tf " + b" ".join(b"(" + line.encode("cp1252") + b") '" for line in lines) + b" ET"
     return b"%PDF-1.4\n4 0 obj\n<<>>\nstream\n" + (zlib.compress(page) if compress else page) + b"\nendstream\nendobj"
@@ -141,6 +148,11 @@ def test_pdf_text_operators_and_escapes():
     assert extract_text(made_up_pdf("Olá", "mundo", compress=True)) == "Olá\nmundo"
 
 
+def test_pdf_gaps_become_spaces_and_glyph_numbers_are_no_text():
+    assert extract_text(b"stream\nBT 0 -700 Td [(A)-333(col)-15(una) -250.5 (sai)] TJ ET") == "A coluna sai"
+    assert extract_text(b"stream\nBT <00240046004F> Tj ET") == ""
+
+
 def test_unanswered_pdfs_are_read(spark, landing):
     change = "Em 03/2024 a coluna antiga deixa de ser publicada."
     described = "O arquivo ranking_bancos.csv é trimestral."
