@@ -68,4 +68,9 @@ def rounded_mean(values: Column | str, result: DecimalType) -> Column:
 
 def total(counts: Column | str) -> Column:
     """Aggregate: the sum of counts. Like a single count, it is null if it does not fit 64 bits."""
-    return F.try_sum(counts)
+    return exact_total(counts).try_cast("bigint")
+
+
+def exact_total(counts: Column | str) -> Column:
+    """Aggregate: the sum of counts as a decimal, which no order of adding can make overflow."""
+    return F.sum((F.col(counts) if isinstance(counts, str) else counts).cast(DecimalType(28, 0)))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queixario.functions.text import file_name, is_filled, words
+from queixario.functions.text import STOP_WORDS, file_name, is_filled, words
 from queixario.models.text_classifier import with_predicted_label
-from queixario.plans.bronze.documents import extracted_fields, pdf_files
+from queixario.plans.bronze.documents import PDF, extracted_fields
 from queixario.sources.pdf import pdf_text
 from queixario.storage.scratch import materialised
 from queixario.workspace import Workspace
@@ -18,7 +18,6 @@ _FILE_NAME = r"(?iU)(?<![\w+-])[\w+-]++\.(?:csv|xlsx?|json|txt|zip)\b"
 _FREQUENCY = r"(?i)\b(?:mensal|bimestral|trimestral|semestral|anual)"
 
 _SENTENCE_BREAK = r"(?<=[.!?]) "
-_SHORTEST_TERM = 4
 
 
 def with_stated_fields(documents: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def with_stated_fields(documents: DataFrame) -> DataFrame:
 def key_sentences(documents: DataFrame) -> DataFrame:
     """Each document's `resumo`: the sentence whose terms recur most in its other sentences."""
     sentences = documents.select("path", F.posexplode("sentences").alias("place", "resumo"))
-    term = F.explode(F.array_distinct(words("resumo", _SHORTEST_TERM))).alias("term")
+    term = F.explode(F.array_except(words("resumo"), F.lit(STOP_WORDS))).alias("term")
     terms = sentences.select("path", "place", term)
     best = (
         terms.join(terms.groupBy("path", "term").count(), ["path", "term"])
@@ -59,11 +58,11 @@ def key_sentences(documents: DataFrame) -> DataFrame:
     return sentences.join(best, ["path", "place"]).drop("place")
 
 
-def read_unanswered(files: DataFrame, replies: DataFrame) -> DataFrame:
+def read_unanswered(pdfs: DataFrame, replies: DataFrame) -> DataFrame:
     """One row per PDF without a reply. Its type is learned from the PDFs that have one."""
     answers = extracted_fields(replies).select("path", "tipo_documento", F.lit(True).alias("answered"))
     text = F.trim(F.regexp_replace(pdf_text("content"), r"\s+", " ")).alias("text")
-    documents = materialised(pdf_files(files).select("path", text).join(answers, "path", "left"))
+    documents = materialised(pdfs.select("path", text).join(answers, "path", "left"))
 
     unanswered = documents.where(F.isnull("answered")).select("path", "text")
     readable = unanswered.where(is_filled("text")).withColumn("sentences", F.split("text", _SENTENCE_BREAK))
@@ -91,4 +90,4 @@ def pdf_content_extraction(spark: SparkSession, data_dir: str, drop_folder: str
     All text returned is quoted from the document; only the type is a prediction.
     """
     work = Workspace(spark, data_dir, drop_folder=drop_folder)
-    return read_unanswered(work.dropped_files(), work.landed("document_replies"))
+    return read_unanswered(work.file_contents(PDF), work.landed("document_replies"))

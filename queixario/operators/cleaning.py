@@ -57,16 +57,29 @@ class CleanTable:
     def bronze_name(self) -> str:
         return f"bronze_{self.subject}"
 
+    @property
+    def period(self) -> list[str]:
+        """The year and the number of the period: the integer columns of the key."""
+        return [name for name in self.key if name in ("ano", "trimestre", "semestre", "periodo")]
+
     def typed(self, raw: DataFrame) -> DataFrame:
         """Every raw row with clean values, its load time and its origin. Also works on a stream."""
         values = (field.value(name).alias(name) for name, field in self.fields.items())
         rows = raw.select(*values, LOADED_AT, *origin_columns(raw))
         return self.finish(rows) if self.finish else rows
 
+    def latest(self, raw: DataFrame) -> DataFrame:
+        """The rows as they are stored: with load time and origin, so that later rows can compete with them."""
+        return keep_latest(self.typed(raw), self.key)
+
+    def shown(self, stored: DataFrame) -> DataFrame:
+        """Stored rows without the columns that only serve updates."""
+        rows = without_origin(stored).drop(*(name for name in stored.columns if name.startswith("_")))
+        return rows if self.keeps_load_time else rows.drop(LOADED_AT)
+
     def current(self, typed: DataFrame) -> DataFrame:
         """The latest of the typed rows for each key."""
-        rows = without_origin(keep_latest(typed, self.key))
-        return rows if self.keeps_load_time else rows.drop(LOADED_AT)
+        return self.shown(keep_latest(typed, self.key))
 
     def clean(self, raw: DataFrame) -> DataFrame:
         return self.current(self.typed(raw))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from queixario.operators.joins import row_hash
 
 ITEMS_PER_BLOCK = 1000
+LARGE_ROW_BYTES = 256 * 2**10
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -25,18 +26,22 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return with_fields(rows, F.struct(value.alias(name)))
 
 
-def explode_evenly(rows: DataFrame, items: str, number: str) -> DataFrame:
+def explode_evenly(rows: DataFrame, items: str, number: str, size: str) -> DataFrame:
     """Replace the list `items` by one row per item, numbered from 1 in the column `number`.
 
-    The lists are cut into blocks that are dealt out to all tasks first, so the work on the items of
-    one huge file or response does not stay with the task that happened to read it.
+    `size` holds the bytes that a list is parsed from, and is dropped. Small rows are exploded where they
+    are. The lists of the others are cut into blocks and dealt out to all tasks first, so the work on one
+    huge file or response does not stay with the task that happened to read it. Telling the two apart
+    by size lets Spark do so before parsing, so that each row is parsed once.
     """
-    others = [name for name in rows.columns if name != items]
+    is_large = F.col(size) > LARGE_ROW_BYTES
+    others = [name for name in rows.columns if name not in (items, size)]
+    in_place = rows.where(~is_large).select(*others, F.lit(0).alias("_block"), F.col(items).alias("_items"))
     starts = F.sequence(F.lit(1), F.greatest(F.array_size(items), F.lit(1)), F.lit(ITEMS_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice(items, start, ITEMS_PER_BLOCK))
+    dealt = rows.where(is_large).select(*others, F.posexplode_outer(blocks).alias("_block", "_items"))
     return (
-        rows.select(*others, F.posexplode_outer(blocks).alias("_block", "_items"))
-        .repartition(row_hash(rows.drop(items)), "_block")
+        in_place.union(dealt.repartition(row_hash(rows.select(*others)), "_block"))
         .select(*others, "_block", F.posexplode("_items").alias("_offset", items))
         .withColumn(number, F.col("_block") * ITEMS_PER_BLOCK + F.col("_offset") + 1)
         .drop("_block", "_offset")

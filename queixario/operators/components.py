@@ -33,7 +33,8 @@ def least_connected(links: DataFrame, node: str, via: str) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other edge."""
     ends = F.array(*(F.struct(F.col(end).alias("end"), F.lit(end == "high").alias("leaf")) for end in ("high", "low")))
-    nodes = edges.select(F.inline(ends)).groupBy("end").agg(F.bool_or("leaf").alias("leaf"), F.count("*").alias("edges"))
+    nodes = edges.select(F.inline(ends)).groupBy("end")
+    nodes = nodes.agg(F.bool_or("leaf").alias("leaf"), F.count("*").alias("edges"))
     return nodes.where("leaf AND edges > 1").count() == 0
 
 

@@ -88,7 +88,15 @@ def top_list(rows: DataFrame, order: Sequence[Column], count: int, place: str =
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias(place), "*")
 
 
-def in_latest_quarter(rows: DataFrame, quarter: str = "trimestre") -> DataFrame:
-    """The rows of the greatest calendar quarter present, or none if there is no such quarter."""
-    serial = quarter_serial(quarter)
-    return rows.where(serial == rows.agg(F.max(serial)).scalar())
+def in_latest_quarter(
+    rows: DataFrame, column: str = "trimestre", year: int | None = None, quarter: int | None = None
+) -> DataFrame:
+    """The rows of the greatest calendar quarter present, or none if there is no such quarter.
+
+    With a `year`, quarters after its end, or after its given `quarter`, do not count.
+    """
+    if quarter is not None and (year is None or not 1 <= quarter <= 4):
+        raise ValueError("A quarter is a number from 1 to 4, and needs a year")
+    serial = quarter_serial(column)
+    eligible = rows if year is None else rows.where(serial < 4 * year + (quarter or 4))
+    return rows.where(serial == eligible.agg(F.max(serial)).scalar())

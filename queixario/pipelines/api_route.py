@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from queixario.functions.periods import QUARTER
 from queixario.operators.checks import null_profile
-from queixario.pipelines.clean_layer import RawTables, build_clean_tables, stored_raw
+from queixario.pipelines.clean_layer import RawTables, build_clean_tables, store_missing, stored_clean, stored_raw
 from queixario.pipelines.stages import Stage, run_stages, stages_from
 from queixario.plans.bronze import api
 from queixario.plans.dashboards.ombudsman import grade_coverage, risk_spread
@@ -46,9 +46,13 @@ def load_bronze(work: Workspace, years: Sequence[int], quarters: Sequence[int])
         stored = run_together(work.spark, (partial(store, warehouse, landed) for store in stores))
         warehouse.report("offered_period_coverage", api.offer_coverage(landed, *stored))
 
-    load_quarters = partial(api.store_bank_complaints, warehouse, landed, years, quarters)
-    report_quarters = partial(warehouse.report, "quarter_coverage", api.quarter_coverage(landed, years, quarters))
-    run_together(work.spark, [load_offered_periods, load_quarters, report_quarters])
+    def load_quarters() -> None:
+        stored = api.store_bank_complaints(warehouse, landed, years, quarters)
+        records = stored.select(F.col("ano_extracao").alias("ano"), F.col("periodo_extracao").alias("periodo"))
+        coverage = api.quarter_coverage(landed, records.withColumn("linhas", F.lit(1)), years, quarters)
+        warehouse.report("quarter_coverage", coverage)
+
+    run_together(work.spark, [load_offered_periods, load_quarters])
     for table in BRONZE_TABLES:
         if warehouse.read(table).isEmpty():
             log.warning("%s is empty: no readable response was found for it", table)
@@ -56,7 +60,7 @@ def load_bronze(work: Workspace, years: Sequence[int], quarters: Sequence[int])
 
 def build_silver(warehouse: Warehouse, raw_tables: RawTables, strict: bool = False) -> None:
     build_clean_tables(warehouse, "api", raw_tables, strict)
-    banks = warehouse.read(BANK_COMPLAINTS.name)
+    banks = stored_clean(warehouse, BANK_COMPLAINTS)
     warehouse.report_all(
         complaint_columns=null_profile(banks),
         complaint_rows_per_quarter=banks.groupBy(*QUARTER).agg(F.count("*").alias("registros")),
@@ -64,9 +68,9 @@ def build_silver(warehouse: Warehouse, raw_tables: RawTables, strict: bool = Fal
 
 
 def build_gold(warehouse: Warehouse) -> None:
-    banks = warehouse.read(BANK_COMPLAINTS.name)
-    reports = warehouse.read(OMBUDSMAN.name)
-    consortia = warehouse.read(CONSORTIUM_COMPLAINTS.name)
+    banks = stored_clean(warehouse, BANK_COMPLAINTS)
+    reports = stored_clean(warehouse, OMBUDSMAN)
+    consortia = stored_clean(warehouse, CONSORTIUM_COMPLAINTS)
     from_silver = {
         "gold_complaint_annual_summary": partial(complaints.complaint_annual_summary, banks),
         "gold_ombudsman_ranking": partial(ombudsman.ombudsman_ranking, reports),
@@ -85,8 +89,8 @@ def build_gold(warehouse: Warehouse) -> None:
 
 def build_risk(warehouse: Warehouse) -> DataFrame:
     """Write the complaint ranking, and from it the risk table."""
-    ranking = complaints.store_complaint_ranking(warehouse, warehouse.read(BANK_COMPLAINTS.name))
-    return warehouse.replace("gold_complaint_risk", risk.complaint_risk(ranking, warehouse.read(OMBUDSMAN.name)))
+    ranking = complaints.store_complaint_ranking(warehouse, stored_clean(warehouse, BANK_COMPLAINTS))
+    return warehouse.replace("gold_complaint_risk", risk.complaint_risk(ranking, stored_clean(warehouse, OMBUDSMAN)))
 
 
 def api_stages(work: Workspace, years: Sequence[int], quarters: Sequence[int], strict: bool) -> list[Stage]:
@@ -108,7 +112,7 @@ def api_bronze_load(
     quarters: Sequence[int] = QUARTERS,
 ) -> DataFrame:
     """Load the landed responses into the three raw API tables, and count what was stored."""
-    work = Workspace(spark, data_dir, warehouse or Warehouse.scratch(spark, in_catalog=True))
+    work = Workspace(spark, data_dir, warehouse or Warehouse.scratch(spark).in_catalog())
     load_bronze(work, years, quarters)
     return work.warehouse.row_counts(BRONZE_TABLES)
 
@@ -128,8 +132,7 @@ def api_gold_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     A clean table that the warehouse does not hold is stored first.
     """
     work = Workspace(spark, data_dir, warehouse)
-    missing = (table for table in FROM_API if not work.warehouse.exists(table.name))
-    work.warehouse.replace_all({table.name: partial(work.clean, table) for table in missing})
+    store_missing(work, FROM_API)
     build_gold(work.warehouse)
     return work.warehouse.row_counts(GOLD_TABLES)
 
@@ -161,7 +164,7 @@ def api_to_risk_table(
         Stage("silver", [table.name for table in tables], silver),
         Stage("gold", ["gold_complaint_ranking", "gold_complaint_risk"], partial(build_risk, work.warehouse)),
     ]
-    inputs = data_dir, from_layer
+    inputs = work.input_state("api_responses"), from_layer
     run_stages(work.warehouse, "api_to_risk_table", stages_from(stages, from_layer), inputs, fresh=fresh)
     return work.warehouse.read("gold_complaint_risk").select(
         *QUARTER,

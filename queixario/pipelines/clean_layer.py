@@ -10,6 +10,7 @@ from queixario.operators.cleaning import CleanTable
 from queixario.plans.quality.loads import quarantine_rejects
 from queixario.session import run_together
 from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 
 RawTables = Sequence[tuple[CleanTable, DataFrame]]
 
@@ -18,6 +19,20 @@ def stored_raw(warehouse: Warehouse, tables: Sequence[CleanTable]) -> RawTables:
     return [(table, warehouse.read(table.bronze_name)) for table in tables]
 
 
+def stored_clean(warehouse: Warehouse, table: CleanTable) -> DataFrame:
+    return table.shown(warehouse.read(table.name))
+
+
+def store_missing(work: Workspace, tables: Sequence[CleanTable]) -> None:
+    """Build from their raw rows those of the clean tables that the warehouse does not hold yet."""
+
+    def latest(table: CleanTable) -> DataFrame:
+        return table.latest(work.raw(table))
+
+    missing = (table for table in tables if not work.warehouse.exists(table.name))
+    work.warehouse.replace_all({table.name: partial(latest, table) for table in missing})
+
+
 def build_clean_tables(warehouse: Warehouse, route: str, raw_tables: RawTables, strict: bool = False) -> None:
     """Write and verify the silver tables, and quarantine the cells that could not be read.
 
@@ -25,7 +40,7 @@ def build_clean_tables(warehouse: Warehouse, route: str, raw_tables: RawTables,
     """
 
     def build(table: CleanTable, raw: DataFrame) -> None:
-        require_unique(warehouse.replace(table.name, table.clean(raw)), table.key, table.name)
+        require_unique(warehouse.replace(table.name, table.latest(raw)), table.key, table.name)
 
     quarantine = partial(quarantine_rejects, warehouse, f"{route}_rejected_cells", raw_tables, strict)
     actions = [partial(build, table, raw) for table, raw in raw_tables]

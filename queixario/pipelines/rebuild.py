@@ -30,9 +30,10 @@ def full_rebuild(
     """Empty the three layers, build all thirty tables again, and count them by layer.
 
     A run that was stopped goes on at its first unfinished stage, without emptying the layers again,
-    unless `fresh` is set. With `stage`, only that stage runs and only its tables are counted.
+    unless `fresh` is set or any input file has changed since. With `stage`, only that stage runs and
+    only its tables are counted.
     """
-    warehouse = warehouse or Warehouse.scratch(spark, in_catalog=True)
+    warehouse = warehouse or Warehouse.scratch(spark).in_catalog()
     work = Workspace(spark, data_dir, warehouse, drop_folder)
     documents = partial(bronze_documentation, spark, data_dir, warehouse, drop_folder)
     stages = [
@@ -41,7 +42,7 @@ def full_rebuild(
         *site_stages(work, strict),
         Stage("bronze_documentation", [DOCUMENTATION], documents),
     ]
-    inputs = data_dir, drop_folder, list(years), list(quarters)
+    inputs = work.input_state("api_responses", "site_files", "document_replies"), list(years), list(quarters)
     tables = run_stages(warehouse, "full_rebuild", stages, inputs, stage, fresh)
     if not tables:
         return spark.createDataFrame([], "camada string, tabela string, registros bigint")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queixario.functions.json_text import members, whole_json
+from queixario.functions.json_text import is_explicit_null, members, verbatim_json, whole_json
 from queixario.functions.text import file_name, is_filled
 from queixario.operators.columns import explode_evenly, with_computed, with_fields
 from queixario.sources.landing import read_table
@@ -11,6 +11,8 @@ from queixario.storage.warehouse import Warehouse
 from queixario.workspace import Workspace
 
 DOCUMENTATION = "bronze_documentation"
+NESTED_LISTS = ("alteracoes", "arquivos_descritos")
+PDF = ".pdf"
 
 _EXTRACTED = (
     "tipo_documento string, resumo string, metodologia string, "
@@ -20,19 +22,19 @@ _CHANGE = "data string, descricao string"
 _DESCRIBED_FILE = "nome string, descricao string, periodicidade string"
 
 
-def pdf_files(files: DataFrame) -> DataFrame:
-    return files.where(F.col("path").endswith(".pdf"))
-
-
 def extracted_fields(replies: DataFrame) -> DataFrame:
     """The replies with the members of `extracted` as columns; list entries are still JSON text."""
-    return with_fields(replies, members(whole_json("extracted"), _EXTRACTED)).drop("extracted")
+    return with_fields(replies, members(verbatim_json("extracted"), _EXTRACTED)).drop("extracted")
 
 
-def documentation(files: DataFrame, replies: DataFrame) -> DataFrame:
-    """Every PDF with its reply, if any. `parse_ok` needs an explicit null as the error status."""
-    parsed = with_computed(extracted_fields(replies), "_parsed", F.try_parse_json(whole_json("parsed")))
-    no_error = F.is_variant_null(F.try_variant_get("_parsed", "$.error_status", "variant"))
+def documentation(pdfs: DataFrame, replies: DataFrame) -> DataFrame:
+    """Every PDF (path, tamanho) with its reply, if any. `parse_ok` needs an explicit null as the error status."""
+    parsed = with_computed(extracted_fields(replies), "_parsed", whole_json("parsed"))
+    # A variant keeps the quotes of a string, but cannot hold an object that repeats a member name.
+    metadata = F.coalesce(
+        F.to_json(F.try_variant_get(F.try_parse_json("_parsed"), "$.metadata", "variant")),
+        members("_parsed", "metadata string")["metadata"],
+    )
     answers = parsed.select(
         "path",
         "tipo_documento",
@@ -40,13 +42,12 @@ def documentation(files: DataFrame, replies: DataFrame) -> DataFrame:
         "metodologia",
         F.array_size("alteracoes").alias("qtd_alteracoes"),
         F.array_size("arquivos_descritos").alias("qtd_arquivos_descritos"),
-        F.when(F.isnotnull("_parsed"), no_error).alias("parse_ok"),
-        F.to_json(F.try_variant_get("_parsed", "$.metadata", "variant")).alias("metadata"),
+        is_explicit_null("_parsed", "error_status").alias("parse_ok"),
+        metadata.alias("metadata"),
         F.transform("alteracoes", lambda entry: members(entry, _CHANGE)).alias("alteracoes"),
         F.transform("arquivos_descritos", lambda entry: members(entry, _DESCRIBED_FILE)).alias("arquivos_descritos"),
     )
-    size = F.length("content").cast("bigint").alias("tamanho")
-    return pdf_files(files).select("path", file_name("path").alias("file_name"), size).join(answers, "path", "left")
+    return pdfs.select("path", file_name("path").alias("file_name"), "tamanho").join(answers, "path", "left")
 
 
 def summaries(documents: DataFrame) -> DataFrame:
@@ -54,8 +55,9 @@ def summaries(documents: DataFrame) -> DataFrame:
 
 
 def listed_changes(replies: DataFrame) -> DataFrame:
-    lists = extracted_fields(replies).select("path", "tipo_documento", "alteracoes")
-    changes = with_fields(explode_evenly(lists, "alteracoes", "posicao"), members("alteracoes", _CHANGE))
+    lists = extracted_fields(replies.withColumn("size", F.octet_length("extracted")))
+    lists = lists.select("path", "tipo_documento", "alteracoes", "size")
+    changes = with_fields(explode_evenly(lists, "alteracoes", "posicao", "size"), members("alteracoes", _CHANGE))
     return changes.select("path", "posicao", "tipo_documento", F.col("data").alias("data_alteracao"), "descricao")
 
 
@@ -81,17 +83,17 @@ def bronze_documentation(
     The stored table also holds the nested lists of changes and of described files.
     """
     work = Workspace(spark, data_dir, warehouse, drop_folder)
-    documents = documentation(work.dropped_files(), work.landed("document_replies"))
+    documents = documentation(work.file_sizes(PDF), work.landed("document_replies"))
     stored = work.warehouse.replace(DOCUMENTATION, documents)
     work.warehouse.report("document_summaries", summaries(stored).orderBy("file_name", "path"))
-    return stored.drop("alteracoes", "arquivos_descritos")
+    return stored.drop(*NESTED_LISTS)
 
 
 def document_summaries(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
     """List the PDFs that have a summary, as a reading guide to the documentation."""
     work = Workspace(spark, data_dir, drop_folder=drop_folder)
     replies = work.landed("document_replies")
-    return summaries(documentation(work.dropped_files(), replies))
+    return summaries(documentation(work.file_sizes(PDF), replies))
 
 
 def document_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def ranked_by_volume(figures: DataFrame) -> DataFrame:
 
 def store_complaint_ranking(warehouse: Warehouse, complaints: DataFrame) -> DataFrame:
     """Store the ranking quarter by quarter, so that a later refresh can rewrite just a few."""
-    return warehouse.replace(COMPLAINT_RANKING, ranked_by_volume(complaint_figures(complaints)), by_period=QUARTER)
+    return warehouse.replace(COMPLAINT_RANKING, ranked_by_volume(complaint_figures(complaints)), partition_by=QUARTER)
 
 
 def complaint_annual_summary(complaints: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ from queixario.plans.quality.reconcile import BANKS, CONSORTIA, SharedSubject
 from queixario.plans.silver.tables import BANK_COMPLAINTS
 from queixario.sources import responses
 from queixario.sources.lineage import LOADED_AT
-from queixario.storage.partitions import Periods
-from queixario.storage.scratch import materialised
-from queixario.storage.updates import append_missing, grouped_by_period, replace_rows
+from queixario.storage.partitions import Partitions
+from queixario.storage.scratch import cached, materialised
+from queixario.storage.updates import KeyedTable, append_missing
 from queixario.storage.warehouse import Warehouse
 from queixario.workspace import Workspace
 
@@ -36,18 +36,12 @@ def append_complementary(warehouse: Warehouse, subject: SharedSubject, classifie
 
 
 def upsert_complaints(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """Merge clean rows into the silver table. Returns the table with what happened to each row."""
+    """Merge the latest rows of an extraction into the silver table. Returns it with what happened to each row."""
     table, key = BANK_COMPLAINTS.name, BANK_COMPLAINTS.key
-    stored_at = F.col("_stored_at")
-    load_times = warehouse.read(table).select(*key, F.col(LOADED_AT).alias("_stored_at"))
-    changes = materialised(
-        join_null_safe(batch, load_times, key, "left")
-        .where(stored_at.isNull() | (F.col(LOADED_AT) > stored_at))
-        .select(*batch.columns, F.when(stored_at.isNull(), "inserido").otherwise("atualizado").alias("acao"))
-    )
-    replace_rows(warehouse, table, changes.drop("acao"), key, QUARTER)
-    merged = join_null_safe(warehouse.read(table), changes.select(*key, "acao"), key, "left")
-    return merged.select(*batch.columns, F.coalesce("acao", F.lit("mantido")).alias("acao"))
+    changes = KeyedTable(warehouse, table, key, QUARTER).upsert_newer(batch)
+    merged = join_null_safe(BANK_COMPLAINTS.shown(warehouse.read(table)), changes, key, "left")
+    action = F.when(F.col("is_new"), "inserido").when(~F.col("is_new"), "atualizado").otherwise("mantido")
+    return merged.withColumn("acao", action).drop("is_new")
 
 
 def add_to_ranking(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -58,9 +52,9 @@ def add_to_ranking(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     key, rank = BANK_COMPLAINTS.key, BY_VOLUME.name
     before = warehouse.read(COMPLAINT_RANKING).select(*key, F.col(rank).alias("ranking_anterior"))
     newcomers = materialised(join_null_safe(complaint_figures(batch), before, key, "left_anti"))
-    touched = Periods.present_in(newcomers, QUARTER)
+    touched = Partitions.present_in(newcomers, QUARTER)
     contenders = warehouse.read(COMPLAINT_RANKING, touched).drop(rank).unionByName(newcomers)
-    warehouse.replace_periods(COMPLAINT_RANKING, ranked_by_volume(contenders), touched)
+    warehouse.replace_partitions(COMPLAINT_RANKING, ranked_by_volume(contenders), touched)
 
     redone = newcomers.select(*QUARTER).distinct().withColumn("refeito", F.lit(True))
     after = warehouse.read(COMPLAINT_RANKING).select(*QUARTER, "instituicao_financeira", "qtd_reclamacoes", rank)
@@ -86,11 +80,12 @@ def append_complementary_consortium_complaints(
 def upsert_silver_complaints(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the landed bank responses into the clean table; only strictly newer rows replace others."""
     work = Workspace(spark, data_dir, warehouse)
-    if not work.warehouse.exists(BANK_COMPLAINTS.name):
-        starting = grouped_by_period(work.clean(BANK_COMPLAINTS), QUARTER)
-        work.warehouse.replace(BANK_COMPLAINTS.name, starting, by_period=QUARTER)
+    table = BANK_COMPLAINTS
+    if not work.warehouse.exists(table.name):
+        KeyedTable(work.warehouse, table.name, table.key, QUARTER).merge_latest(table.typed(work.raw(table)))
     extraction = responses.bank_rows(responses.bank_bodies(work.landed("api_responses")))
-    return upsert_complaints(work.warehouse, BANK_COMPLAINTS.clean(extraction))
+    with cached(table.latest(extraction)) as batch:
+        return upsert_complaints(work.warehouse, batch)
 
 
 def refresh_complaint_ranking(

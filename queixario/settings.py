@@ -20,3 +20,5 @@ MIN_SLICE_ROWS = Setting("spark.queixario.minSliceRows", 10_000)
 MAX_BROADCAST_BYTES = Setting("spark.queixario.maxBroadcastBytes", 16 * 2**20)
 # How much input a stream takes into one batch.
 BYTES_PER_BATCH = Setting("spark.queixario.bytesPerBatch", 256 * 2**30)
+# A CSV file in a drop folder is read in pieces of about this size.
+BYTES_PER_PIECE = Setting("spark.queixario.bytesPerPiece", 8 * 2**20)

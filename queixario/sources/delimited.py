@@ -21,10 +21,6 @@ NO_HEADER = "no header"
 UNCLOSED_QUOTE = "a quote never closes"
 TOO_MANY_FIELDS = "a record has more fields than the header"
 
-# Further columns beyond this many are kept together in the map column OVERFLOW.
-MAX_FURTHER_COLUMNS = 50
-OVERFLOW = "_other_columns"
-
 # Every repetition is possessive, so matching takes linear time and no stack on any input.
 _LINE_END = r"(?:\r?\n)"
 _IN_QUOTES = r'(?:[^"]++|"")*+'
@@ -33,9 +29,14 @@ _RECORD_START = rf"\G{_LINE_END}*+(?!\z)"
 _RECORD_END = rf"(?:{_LINE_END}|\z)"
 _ANY_RECORD = rf"{_FIELD}(?:;{_FIELD})*+"
 
+# For cutting a file into pieces: all up to the end of its header, and any number of finished records.
+HEADER_PATTERN = rf"{_LINE_END}*+{_ANY_RECORD}{_LINE_END}"
+RECORDS_PATTERN = rf'(?:[^"\n]*+\n|{_ANY_RECORD}{_LINE_END})*+'
+
 
 def with_header(files: DataFrame, content: str) -> DataFrame:
-    """Replace the binary column by `text` and add `header`, the cells of the first record."""
+    """Replace the binary column by `text`, and add its `size` and `header`, the cells of the first record."""
+    files = with_computed(files, "size", F.zeroifnull(F.length(content)).cast("bigint"))
     files = with_computed(files, "text", F.decode(content, "ISO-8859-1")).drop(content)
     first = F.regexp_extract("text", rf"\A{_LINE_END}*+({_ANY_RECORD}){_RECORD_END}", 1)
     return with_computed(with_computed(files, "_first", first), "header", _fields(F.col("_first"))).drop("_first")
@@ -45,7 +46,8 @@ def with_records(files: DataFrame) -> DataFrame:
     """Replace `text` by its data `records`, their number `linhas`, and the `fault` of the file.
 
     A readable file has a null fault, and an unreadable one has no records. A filter on `header`
-    runs before this step, so only the wanted files are read to their end.
+    runs before this step, so only the wanted files are read to their end. `records_before` is 0;
+    whoever reads a file in pieces sets it, so that records are numbered through the whole file.
     """
     # One pass cuts and checks the records. At the first bad one the last alternative takes the
     # rest of the file, and leaves an empty text at the end of the list.
@@ -62,7 +64,7 @@ def with_records(files: DataFrame) -> DataFrame:
     )
     count = F.when(last != "", F.array_size("_all") - 1).otherwise(0)
     columns = {"fault": fault, "linhas": count.cast("bigint"), "records": F.slice("_all", 2, count)}
-    return files.withColumns(columns).drop("text", "_all")
+    return files.withColumns(columns | {"records_before": F.lit(0).cast("bigint")}).drop("text", "_all")
 
 
 def is_column(cell: Column) -> Column:
@@ -81,12 +83,13 @@ def record_rows(
     """
     files = with_computed(files, "_names", F.transform("header", _column_name))
     further = _further_names(files, columns) if keep_further else []
-    named = [*columns, *further[:MAX_FURTHER_COLUMNS]]
+    named = [*columns, *further]
     stamp_names = files.select(*stamps).columns
     places = F.transform(F.lit(named), lambda name: F.array_position("_names", name).cast("int") - 1)
-    files = files.select(*stamps, "_names", places.alias("_places"), "records")
+    files = files.select(*stamps, places.alias("_places"), "records_before", "records", "size")
 
-    records = explode_evenly(files, "records", RECORD)
+    records = explode_evenly(files, "records", RECORD, "size")
+    records = records.withColumn(RECORD, F.col("records_before") + F.col(RECORD))
     records = with_computed(records, "_fields", _fields(F.col("records")))
     values = [
         F.nullif(F.get("_fields", F.get("_places", index)), F.lit("")).alias(
@@ -94,8 +97,6 @@ def record_rows(
         )
         for index, name in enumerate(named)
     ]
-    if len(further) > MAX_FURTHER_COLUMNS:
-        values.append(_values_by_name(_names_except(named)).alias(OVERFLOW))
     return records.select(*values[: len(columns)], *stamp_names, RECORD, *values[len(columns) :])
 
 
@@ -104,6 +105,11 @@ def with_derived(records: DataFrame, derived: Mapping[str, Column]) -> DataFrame
     return records.withColumnsRenamed({name: _set_aside(name) for name in derived}).withColumns(dict(derived))
 
 
+def header_name(column: str) -> str:
+    """The sanitised header name of a further column, even if it was set between underscores."""
+    return column[1:-1] if column == _set_aside(column[1:-1]) else column
+
+
 def _set_aside(name: str) -> str:
     return f"_{name}_"
 
@@ -124,25 +130,8 @@ def _column_name(cell: Column) -> Column:
     return F.when(is_column(cell), sanitised_name(cell)).otherwise("")
 
 
-def _names_except(known: Sequence[str]) -> Column:
-    return F.array_except("_names", F.lit(["", *known]))
-
-
 def _further_names(files: DataFrame, known: Sequence[str]) -> list[str]:
-    """The commonest other column names in readable files; one too many if there are more."""
-    others = _names_except(known)
-    commonest = (
-        files.where((F.array_size(others) > 0) & F.col("fault").isNull())
-        .select(F.explode(others).alias("name"))
-        .groupBy("name")
-        .count()
-        .orderBy(F.desc("count"), "name")
-    )
-    return [row.name for row in commonest.take(MAX_FURTHER_COLUMNS + 1)]
-
-
-def _values_by_name(names: Column) -> Column:
-    def value(name: Column) -> Column:
-        return F.nullif(F.try_element_at("_fields", F.array_position("_names", name).cast("int")), F.lit(""))
-
-    return F.map_from_arrays(names, F.transform(names, value))
+    """The other column names in the files that have records, in alphabetical order."""
+    others = F.array_except("_names", F.lit(["", *known]))
+    names = files.where((F.array_size(others) > 0) & (F.col("linhas") > 0)).select(F.explode(others))
+    return sorted(name for (name,) in names.distinct().collect())

@@ -1,21 +1,18 @@
 """The drop folder: files downloaded by hand, whose names say nothing about their content."""
 
-import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from queixario import settings
 from queixario.functions.classes import first_match
 from queixario.functions.text import file_name
 from queixario.operators.columns import with_computed
-from queixario.sources import delimited, landing
+from queixario.sources import delimited, folder, landing
 from queixario.sources.lineage import LOADED_AT, PATH
-from queixario.storage.folders import SharedPath
-
-log = logging.getLogger(__name__)
+from queixario.storage.scratch import materialised
 
 UNKNOWN = "desconhecido"
 UNREADABLE = "erro"
@@ -70,37 +67,44 @@ FILE_TYPES = (
 )
 
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files at any depth of a folder, shaped like `site_files`; received when last modified.
+def classify(files: DataFrame) -> DataFrame:
+    """Read every '.csv' file of a table like `site_files`, and tell its `tipo_detectado` from its header.
 
-    Spark cannot read a file or folder whose name starts with '_' or '.'; a warning counts those.
+    Adds `tamanho`, `header`, `records`, `linhas` and `fault` as well, and `layout`: the type that
+    the header suggests, whether or not the rest of the file is readable.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    listed = scan.inputFiles()
-    if (hidden := SharedPath(spark, folder).file_count() - len(listed)) > 0:
-        log.warning("Skipped %d hidden file(s) below %s: names must not start with '_' or '.'", hidden, folder)
-
-    files = scan.select("path", "content", F.col("modificationTime").cast("timestamp_ntz").alias("received_at"))
-    # The scan skips empty files, which the audit log must show. The listing has them, as URIs.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())}))
-    path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
-    empty = listing.select(path.alias("path")).join(files, "path", "left_anti")
-    return files.unionByName(empty.withColumns({"content": F.lit(b""), "received_at": F.localtimestamp()}))
+    parsed = _parsed(files.where(F.col("path").endswith(".csv")))
+    return _with_type(parsed.withColumns({"tamanho": F.col("size"), "is_first_piece": F.lit(True)}))
 
 
-def classify(files: DataFrame) -> DataFrame:
-    """Read every '.csv' file and tell its `tipo_detectado` from its header.
+def classify_folder(listing: DataFrame) -> DataFrame:
+    """Like `classify`, for the files of `folder.list_files`. One that cannot be opened is unreadable.
 
-    Adds `tamanho`, `header`, `records`, `linhas` and `fault` as well, and `layout`: the type that
-    the header suggests, whether or not the rest of the file is readable.
+    A large file gives several rows, each with a piece of its records; the first has `linhas` for all.
+    Its pieces are read twice, as a fault in any of them makes the whole file unreadable.
     """
-    files = files.where(F.col("path").endswith(".csv"))
-    files = with_computed(files, "tamanho", F.length("content").cast("bigint"))
-    files = delimited.with_header(files, "content")
-    cells = F.transform("header", lambda cell: F.trim(cell))
-    layout = first_match(((kind.matches(cells), kind.label) for kind in FILE_TYPES), UNKNOWN)
-    files = delimited.with_records(with_computed(files, "layout", layout))
-    return files.withColumn("tipo_detectado", F.when(F.isnull("fault"), F.col("layout")).otherwise(UNREADABLE))
+    piece_bytes = settings.BYTES_PER_PIECE.get(listing.sparkSession)
+    files, is_large = listing.where(F.col("path").endswith(".csv")), F.col("tamanho") > piece_bytes
+    small = _parsed(folder.with_content(folder.whole(files.where(~is_large))))
+    small = small.withColumn("fault", F.coalesce("problem", "fault"))
+
+    pieces = folder.in_pieces(files.where(is_large), delimited.HEADER_PATTERN, delimited.RECORDS_PATTERN, piece_bytes)
+    large = _parsed(folder.with_content(materialised(_with_file_totals(pieces))))
+    is_readable = F.isnull("file_fault")
+    large = large.withColumns(
+        {
+            "fault": F.col("file_fault"),
+            "linhas": F.when(is_readable & (F.col("start") == 0), F.col("file_records")).otherwise(0),
+            "records": F.when(is_readable, F.col("records")).otherwise(F.array()),
+            "records_before": F.col("earlier_records"),
+        }
+    )
+    pieces = small.union(large.select(*small.columns)).withColumn("is_first_piece", F.col("start") == 0)
+    return _with_type(pieces.drop("head", "start", "end", "problem"))
+
+
+def one_per_file(classified: DataFrame) -> DataFrame:
+    return classified.where("is_first_piece")
 
 
 def files_of(classified: DataFrame, kind: FileType) -> DataFrame:
@@ -116,3 +120,25 @@ def records_of(classified: DataFrame, kind: FileType, keep_further: bool = False
         F.col("path").alias(PATH),
     ]
     return delimited.record_rows(files_of(classified, kind), kind.columns, stamps, keep_further)
+
+
+def _parsed(files: DataFrame) -> DataFrame:
+    files = delimited.with_header(files, "content")
+    cells = F.transform("header", lambda cell: F.trim(cell))
+    layout = first_match(((kind.matches(cells), kind.label) for kind in FILE_TYPES), UNKNOWN)
+    return delimited.with_records(with_computed(files, "layout", layout))
+
+
+def _with_type(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("tipo_detectado", F.when(F.isnull("fault"), F.col("layout")).otherwise(UNREADABLE))
+
+
+def _with_file_totals(pieces: DataFrame) -> DataFrame:
+    file = Window.partitionBy("path")
+    last_fault = F.max_by("fault", F.when(F.isnotnull("fault"), F.col("start"))).over(file)
+    return _parsed(folder.with_content(pieces)).select(
+        *pieces.columns,
+        F.coalesce(F.max("problem").over(file), last_fault).alias("file_fault"),
+        F.sum("linhas").over(file).alias("file_records"),
+        (F.sum("linhas").over(file.orderBy("start")) - F.col("linhas")).alias("earlier_records"),
+    )

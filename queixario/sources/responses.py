@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queixario.functions.json_text import entries, members, whole_json
+from queixario.functions.json_text import entries, members, verbatim_json
 from queixario.operators.columns import explode_evenly, with_computed, with_fields
 from queixario.operators.joins import join_lookup
 from queixario.sources import delimited, landing
@@ -41,10 +41,14 @@ def consortium_periods(responses: DataFrame) -> DataFrame:
     return kinds.where(F.col("tipo") == CONSORTIUM_KIND).drop("tipo").dropna(subset=_REQUESTED_PERIOD)
 
 
+def bank_responses(responses: DataFrame, years: Sequence[int], quarters: Sequence[int]) -> DataFrame:
+    wanted = F.col("ano").isin(*years) & F.col("periodo").isin(*quarters)
+    return responses.where((F.col("endpoint") == "bank_csv") & wanted)
+
+
 def bank_bodies(responses: DataFrame, years: Sequence[int] = YEARS, quarters: Sequence[int] = QUARTERS) -> DataFrame:
     """The bank responses for the given quarters, read as CSV. Failed ones have no records."""
-    wanted = F.col("ano").isin(*years) & F.col("periodo").isin(*quarters)
-    asked = responses.where((F.col("endpoint") == "bank_csv") & wanted)
+    asked = bank_responses(responses, years, quarters)
     return _csv_bodies(asked.withColumn("body", F.when(F.col("status") == 200, F.col("body"))))
 
 
@@ -64,8 +68,8 @@ def consortium_rows(responses: DataFrame, keep_further: bool = False) -> DataFra
 def ombudsman_rows(responses: DataFrame) -> DataFrame:
     """The raw ombudsman reports of the periods that some period list offers."""
     reports = _on_offer(_answered(responses, "ombudsman_report"), ombudsman_periods(responses))
-    lists = _list_in_body(reports, "value", [*_request_stamps(), *_load_stamps()])
-    objects = explode_evenly(lists, "value", RECORD).where(F.col("value").startswith("{"))
+    lists = _list_in_body(reports, "value", [*_request_stamps(), *_load_stamps(), F.length("body").alias("size")])
+    objects = explode_evenly(lists, "value", RECORD, "size").where(F.col("value").startswith("{"))
     schema = ", ".join(f"{member} {data_type}" for member, _, data_type in landing.OMBUDSMAN_MEMBERS)
     columns = (F.col(member).alias(column) for member, column, _ in landing.OMBUDSMAN_MEMBERS)
     return with_fields(objects, members("value", schema)).select(*columns, *objects.drop("value").columns)
@@ -88,7 +92,7 @@ def _list_in_body(
     responses: DataFrame, name: str, beside: Sequence[Column | str] = ("response_id", "fetched_at")
 ) -> DataFrame:
     documents = with_computed(responses, "_json", F.try_validate_utf8(F.col("body").cast("string")))
-    return with_computed(documents, name, entries(whole_json("_json"), name)).select(*beside, name)
+    return with_computed(documents, name, entries(verbatim_json("_json"), name)).select(*beside, name)
 
 
 def _descend(rows: DataFrame, name: str, schema: str) -> DataFrame:

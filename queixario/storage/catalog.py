@@ -1,13 +1,16 @@
 """Showing warehouse tables in the Spark catalog, with comments, for SQL users and dashboards."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
-from os.path import commonprefix
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.catalog import Column
+from pyspark.sql.types import StructField
 
-from queixario.storage.dictionary import COLUMN_COMMENTS, LAYER_COMMENTS, TABLE_COMMENTS
+from queixario.storage.dictionary import LAYER_COMMENTS, TABLE_COMMENTS, column_comment
+from queixario.storage.loads import StoredTable
+from queixario.storage.partitions import NULL_VALUE
 
 LAYERS = tuple(LAYER_COMMENTS)
 AUDIT_LOG = "site_audit_log"
@@ -46,17 +49,25 @@ class Catalog:
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.full_name(table))
 
-    def publish(self, table: str, schema: StructType, folders: Sequence[str]) -> None:
-        """Point the table's catalog entry at the folders that now hold its rows."""
-        self.withdraw(table)
-        self.spark.catalog.createTable(
-            self.full_name(table),
-            path=_one_pattern(folders),
-            source="parquet",
-            schema=StructType([_commented(field) for field in schema]),
-            description=TABLE_COMMENTS.get(table),
-            recursiveFileLookup="true",
-        )
+    def publish(self, table: str, stored: StoredTable, moved: Collection[str] | None = None) -> None:
+        """Point the table's entry, and its `moved` partitions or all, at the folders that now hold the rows.
+
+        The entry stays in place, unless columns were removed or changed: Spark cannot alter those.
+        """
+        name = self.full_name(table)
+        if not (self.has(table) and self._adapt(table, stored)):
+            self.withdraw(table)
+            partitioning = f"PARTITIONED BY ({', '.join(stored.partition_by)})" if stored.partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE {name} ({_declared(stored.schema)}) USING parquet {partitioning} "
+                f"COMMENT {_quoted(TABLE_COMMENTS.get(table, ''))} LOCATION {_quoted(stored.newest_load)}"
+            )
+        if stored.partition_by:
+            self._point_partitions(name, stored.folders, moved)
+        self.spark.catalog.refreshTable(name)
+
+    def columns(self, table: str) -> list[Column]:
+        return self.spark.catalog.listColumns(self.full_name(table))
 
     def withdraw(self, table: str) -> None:
         if not self.has(table):
@@ -66,15 +77,42 @@ class Catalog:
             raise ValueError(f"{name} belongs to someone else; choose another catalog prefix")
         self.spark.sql(f"DROP TABLE {name}")
 
-
-def _commented(field: StructField) -> StructField:
-    metadata = {"comment": COLUMN_COMMENTS[field.name]} if field.name in COLUMN_COMMENTS else {}
-    return StructField(field.name, field.dataType, metadata=metadata)
-
-
-def _one_pattern(folders: Sequence[str]) -> str:
-    """A catalog entry has a single path, so several folders are written as `parent/{a,b}`."""
-    if len(folders) == 1:
-        return folders[0]
-    parent = commonprefix(folders).rpartition("/")[0]
-    return f"{parent}/{{{','.join(folder[len(parent) + 1 :] for folder in folders)}}}"
+    def _adapt(self, table: str, stored: StoredTable) -> bool:
+        """Alter the existing entry to fit, if that takes no more than new columns and a new location."""
+        name, listed = self.full_name(table), self.columns(table)
+        wanted = {(field.name, field.dataType.simpleString()) for field in stored.schema}
+        if (
+            self.spark.catalog.getTable(name).tableType != "EXTERNAL"
+            or not wanted.issuperset((column.name, column.dataType) for column in listed)
+            or [column.name for column in listed if column.isPartition] != stored.partition_by
+        ):
+            return False
+        known = {column.name for column in listed}
+        if added := [field for field in stored.schema if field.name not in known]:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_declared(added)})")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(stored.newest_load)}")
+        return True
+
+    def _point_partitions(self, name: str, folders: Mapping[str, str], moved: Collection[str] | None) -> None:
+        known = {path for (path,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        if new := " ".join(f"{_spec(path)} LOCATION {_quoted(folders[path])}" for path in folders.keys() - known):
+            self.spark.sql(f"ALTER TABLE {name} ADD {new}")
+        for path in known.intersection(folders if moved is None else moved):
+            self.spark.sql(f"ALTER TABLE {name} {_spec(path)} SET LOCATION {_quoted(folders[path])}")
+        if gone := ", ".join(map(_spec, known - folders.keys())):
+            self.spark.sql(f"ALTER TABLE {name} DROP {gone}")
+
+
+def _declared(fields: Iterable[StructField]) -> str:
+    return ", ".join(
+        f"`{field.name}` {field.dataType.simpleString()} COMMENT {_quoted(column_comment(field.name))}"
+        for field in fields
+    )
+
+
+def _spec(path: str) -> str:
+    return f"PARTITION ({path.replace('/', ', ').replace(NULL_VALUE, 'NULL')})"
+
+
+def _quoted(text: object) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", str(text)) + "'"

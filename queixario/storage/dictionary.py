@@ -25,6 +25,7 @@ TABLE_COMMENTS = {
     "silver_conglomerate_complaints": "A group member's complaints in a quarter.",
     "silver_watched_volumes": "The current volume of each institution quarter, kept for the watchlist.",
     "silver_watched_irregularities": "The current counts of each irregularity row, kept for the top list.",
+    "silver_irregularity_subtotals": "Each irregularity's totals in one bucket of a quarter, kept for the top list.",
     "gold_complaint_ranking": "All institutions of each quarter, ranked by complaints.",
     "gold_complaint_annual_summary": "Bank complaints by year and size class.",
     "gold_ombudsman_ranking": "All ombudsman offices of each period, ranked by grade and by upheld complaints.",
@@ -45,12 +46,18 @@ TABLE_COMMENTS = {
     "gold_dim_irregularity": "Star schema: irregularity wordings.",
     "gold_fact_service": "Star schema: complaints, clients and grade of a firm in a period.",
     "gold_fact_irregularities": "Star schema: upheld complaints per bank, irregularity and quarter.",
+    "gold_latest_complaint_ranking": "Dashboard: the ten institutions with the most complaints in the chosen quarter.",
+    "gold_top_complaint_institutions": "Dashboard: the fifteen institutions with the most complaints ever.",
+    "gold_latest_ombudsman_ranking": "Dashboard: the chosen quarter's ombudsman ranking, with long-run grades.",
+    "gold_top_ombudsman_institutions": "Dashboard: the fifteen firms with the best mean ombudsman grade.",
+    "gold_latest_irregularity_ranking": "Dashboard: all irregularities of the chosen quarter, by upheld complaints.",
+    "gold_top_irregularity_institutions": "Dashboard: the chosen quarter's fifteen institutions with most upheld.",
+    "gold_irregularity_macro_categories": "Dashboard: upheld complaints by quarter and theme.",
     "gold_risk_watchlist": "The institution quarters of critical or high risk.",
     "gold_live_top_irregularities": "Each quarter's ten leading irregularities among the loads streamed so far.",
     "gold_fetch_health": "Responses per day and endpoint, by outcome.",
 }
 
-# The columns of the clean and analytical layers.
 COLUMN_COMMENTS = {
     "ano": "Year that the figures refer to.",
     "trimestre": "Quarter, 1 to 4.",
@@ -156,4 +163,52 @@ COLUMN_COMMENTS = {
     "periodo_extracao": "Period that the request asked for.",
     "arquivo_origem": "Name of the file that the row came from.",
     "data_carga": "When the row was fetched or its file received.",
+    "administradora_de_consorcio": "Name of the consortium administrator, as published.",
+    "quantidade_de_reclamacoes_reguladas_procedentes": "Complaints covered by a rule and upheld, as published.",
+    "quantidade_de_reclamacoes_reguladas_procedentes_extrapoladas": (
+        "Complaints covered by a rule and upheld, estimated from a sample, as published."
+    ),
+    "quantidade_de_reclamacoes_reguladas_outras": "Complaints covered by a rule and not upheld, as published.",
+    "quantidade_de_reclamacoes_nao_reguladas": "Complaints not covered by a rule, as published.",
+    "quantidade_de_reclamacoes_procedentes": "Complaints upheld, as published since mid-2024.",
+    "quantidade_de_reclamacoes_procedentes_extrapoladas": "Complaints upheld, estimated from a sample, as published.",
+    "quantidade_total_de_reclamacoes": "Complaints in total, as published.",
+    "quantidade_total_de_reclamacoes_respondidas": "Complaints answered, as published.",
+    "quantidade_total_de_reclamacoes_analisadas": "Complaints examined, as published.",
+    "quantidade_total_de_clientes_ccs_e_scr": "Clients in the account and credit registers together, as published.",
+    "quantidade_de_clientes_ccs": "Clients in the account register, as published.",
+    "quantidade_de_clientes_scr": "Clients in the credit register, as published.",
+    "quantidade_de_clientes_fgc": "Clients covered by the deposit guarantee fund, as published.",
+    "quantidade_de_clientes_consorciados": "Members of the administrator's consortia, as published.",
+    "trimestre_num": "The first number in the published quarter label.",
+    "semestre_num": "The first number in the published semester label.",
+    "path": "Where the file lies in the drop.",
+    "arquivo": "Name of the file, without its folders.",
+    "file_name": "Name of the file, without its folders.",
+    "ano_pasta": "Name of the folder that holds the file, normally a year.",
+    "tamanho": "Size of the file in bytes.",
+    "tipo_detectado": "Kind of file by its header; desconhecido if none fits, erro if unreadable.",
+    "linhas": "Data records in the file; 0 if it is unreadable.",
+    "status": "processado, nao_classificado or erro.",
+    "data_processamento": "When the file was handled.",
+    "tipo_documento": "Kind of document, according to the document service.",
+    "resumo": "Summary of the document.",
+    "metodologia": "What the document says about how figures are computed.",
+    "alteracoes": "The changes that the document lists, each with its date.",
+    "qtd_alteracoes": "Number of changes that the document lists.",
+    "arquivos_descritos": "The download files that the document describes.",
+    "qtd_arquivos_descritos": "Number of download files that the document describes.",
+    "parse_ok": "Whether the document service reported no error; null without a valid reply.",
+    "metadata": "What the document service noted about the file, as JSON.",
+    "row_id": "Origin: position of the raw row in order of arrival.",
+    "_response_id": "Origin: the response that the row came in.",
+    "_path": "Origin: the file that the row came in.",
+    "_record": "Origin: number of the record in its response or file.",
+    "periodicidade_extracao": "Kind of period that the request asked for.",
+    "_year": "Partition: the published year as a number.",
+    "_bucket": "Partition: a hash of the key, which keeps updates small.",
 }
+
+
+def column_comment(name: str) -> str:
+    return COLUMN_COMMENTS.get(name, "A column beyond the known layout, kept as some source files published it.")

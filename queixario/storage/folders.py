@@ -1,5 +1,8 @@
 """Paths on any file system that Spark can read."""
 
+import re
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -38,9 +41,6 @@ class SharedPath:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def file_count(self) -> int:
-        return self.file_system.getContentSummary(self.hadoop_path).getFileCount()
-
     def children(self, prefix: str = "") -> list["SharedPath"]:
         """The entries whose name has the prefix, by name; none if the folder is missing."""
         if not self.exists():
@@ -49,9 +49,17 @@ class SharedPath:
         entries = self.file_system.listStatus(self.hadoop_path, self._new("GlobFilter", f"{prefix}*"))
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
+    def matching(self, levels: Sequence[str]) -> list[str]:
+        """The relative paths that match one pattern for each level; with no levels, just ''."""
+        if not levels:
+            return [""]
+        pattern = "/".join([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location), *levels])
+        paths = (entry.getPath().toString() for entry in self.file_system.globStatus(self._new("Path", pattern)))
+        return ["/".join(path.split("/")[-len(levels) :]) for path in paths]
+
     def next_numbered(self, prefix: str) -> "SharedPath":
         """The path `<prefix><number>` that sorts after all entries named that way."""
-        numbers = (int(child.name.removeprefix(prefix).partition("-")[0]) for child in self.children(prefix))
+        numbers = (int(child.name.removeprefix(prefix)) for child in self.children(prefix))
         return self / f"{prefix}{max(numbers, default=0) + 1:09d}"
 
     def mkdir(self) -> None:
@@ -64,12 +72,15 @@ class SharedPath:
         self.write_bytes(text.encode())
 
     def write_bytes(self, content: bytes) -> None:
-        """Write a new file; fails if there is one already."""
-        stream = self.file_system.create(self.hadoop_path, False)
+        """Write a new file, which appears whole or not at all."""
+        draft = self._new("Path", f"{self.location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        stream = self.file_system.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
+        if self.exists() or not self.file_system.rename(draft, self.hadoop_path):
+            raise FileExistsError(self.location)
 
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)

@@ -1,79 +1,61 @@
-"""The folders of one table. Each write goes to a new one, `load-<number>-<mode>`.
+"""Replacing Parquet tables, or partitions of them, without deleting anything.
 
-Overwriting Parquet in place destroys the old rows before the new ones are safe. A new folder counts
-only once Spark has put its `_SUCCESS` marker there. So a stopped job leaves the table as it was, and
-a table can be rewritten from its own rows. A table must have one writer at a time.
+Spark's overwrite modes delete what an earlier run wrote, which this library never does. So each write
+goes to a new folder, `_load=<number>`, and counts once Spark has put its `_SUCCESS` marker there. A
+stopped job leaves the table as it was. A table must have one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
-from enum import StrEnum
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from queixario.storage.folders import SharedPath
-from queixario.storage.partitions import period_label
-
-_PERIOD = "_period"
-_SCHEMA_FILE = "_schema.json"
-
-
-class Mode(StrEnum):
-    REPLACE = "replace"
-    APPEND = "append"
-    REPLACE_PERIODS = "periods"
-
-
-def write_load(
-    table: SharedPath, rows: DataFrame, mode: Mode, by_period: Sequence[str] = (), labels: Iterable[str] = ()
-) -> SharedPath:
-    """Write the next load, in one subfolder per period if `by_period` names the period columns."""
-    load = table / f"{table.next_numbered('load-').name}-{mode}"
-    # Without rows there may be no Parquet file to tell the schema.
-    (load / _SCHEMA_FILE).write_text(rows.schema.json())
-    # A replaced period that loses all its rows gets no files, so an empty folder has to stand for it.
-    for label in labels:
-        (load / f"{_PERIOD}={label}").mkdir()
-    writer = rows.withColumn(_PERIOD, period_label(by_period)).write.partitionBy(_PERIOD) if by_period else rows.write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append").parquet(str(load))
-    return load
-
-
-@dataclass
-class Contents:
-    """The loads that make up a table now, and which of their folders hold its rows."""
-
-    loads: list[SharedPath] = field(default_factory=list)
-    undivided: list[SharedPath] = field(default_factory=list)
-    by_period: dict[str, SharedPath] = field(default_factory=dict)
-
-    @classmethod
-    def of(cls, table: SharedPath) -> "Contents":
-        """Go back through the finished loads as far as the last one that replaced the table."""
-        contents = cls()
-        for load in reversed(table.children("load-")):
-            if (load / "_SUCCESS").exists():
-                contents._add_older(load)
-                if load.name.endswith(Mode.REPLACE):
-                    break
-        return contents
-
-    def schema(self) -> StructType:
-        return StructType.fromJson(json.loads((self.loads[0] / _SCHEMA_FILE).read_text()))
-
-    def folders(self, labels: Iterable[str] | None = None) -> list[str]:
-        """The folders that can hold rows of the given periods, or of any, at some depth."""
-        if labels is None and len(self.loads) == 1:
-            return [str(self.loads[0])]
-        wanted = self.by_period if labels is None else self.by_period.keys() & labels
-        return sorted(map(str, [*self.undivided, *(self.by_period[label] for label in wanted)]))
-
-    def _add_older(self, load: SharedPath) -> None:
-        parts = {part.name.partition("=")[2]: part for part in load.children(f"{_PERIOD}=")}
-        if not parts:
-            self.undivided.append(load)
-        if not parts or parts.keys() - self.by_period or load.name.endswith(Mode.REPLACE):
-            self.loads.append(load)
-        self.by_period = parts | self.by_period
+from queixario.storage.partitions import Partitions
+
+_LOAD = "_load="
+_LAYOUT = "_layout-"
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """`folders` maps each partition's path to where it was last written; the only path of a plain table is ''."""
+
+    schema: StructType
+    partition_by: list[str]
+    folders: dict[str, str]
+    newest_load: SharedPath
+
+
+def finished_loads(table: SharedPath) -> Iterator[SharedPath]:
+    """Newest first."""
+    return (load for load in reversed(table.children(_LOAD)) if (load / "_SUCCESS").exists())
+
+
+def stored_table(table: SharedPath) -> StoredTable | None:
+    stored = None
+    for load in finished_loads(table):
+        layout = json.loads(load.children(_LAYOUT)[-1].read_text())
+        stored = stored or StoredTable(StructType.fromJson(layout["schema"]), layout["partition_by"], {}, load)
+        for path in load.matching([f"{name}=*" for name in stored.partition_by]):
+            stored.folders.setdefault(path, str(load / path))
+        if layout["whole"]:
+            break
+    return stored
+
+
+def next_load(table: SharedPath) -> SharedPath:
+    return table.next_numbered(_LOAD)
+
+
+def write_load(load: SharedPath, rows: DataFrame, partitions: Partitions) -> None:
+    # Without rows, a partitioned table has no Parquet file to tell its schema.
+    layout = {"schema": rows.schema.jsonValue(), "partition_by": partitions.columns, "whole": partitions.paths is None}
+    load.next_numbered(_LAYOUT).write_text(json.dumps(layout))
+    # A partition that loses all its rows gets no files, so an empty folder has to stand for it.
+    for path in partitions.paths or ():
+        (load / path).mkdir()
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.partitionBy(*partitions.columns).mode("append").parquet(str(load))

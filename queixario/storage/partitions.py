@@ -1,4 +1,4 @@
-"""Dividing a table into one folder per period, so that an update can leave other periods alone."""
+"""Naming some of the partitions of a table, so that an update can leave the others alone."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,32 +6,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Years and period numbers outside these ranges share the label "x". So a table has at most
-# 111 x 13 folders, and their names can be listed in memory whatever the data holds.
-_YEARS = (1990, 2099)
-_NUMBERS = (1, 12)
+# How Spark writes null in the name of a partition folder.
+NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def period_label(period: Sequence[str]) -> Column:
-    """The folder label, such as '2025-4', for a year and the number of a period in it."""
-    parts = []
-    for column, (least, greatest) in zip(period, (_YEARS, _NUMBERS), strict=True):
-        number = F.col(column).try_cast("int")
-        parts.append(F.when(number.between(least, greatest), number.cast("string")).otherwise("x"))
-    return F.concat_ws("-", *parts)
+def partition_path(columns: Sequence[str]) -> Column:
+    """The folder, such as 'ano=2025/trimestre=4', that `partitionBy` on integer columns gives a row."""
+    values = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_VALUE)) for name in columns)
+    return F.format_string("/".join(f"{name}=%s" for name in columns), *values)
 
 
 @dataclass(frozen=True)
-class Periods:
-    """Some periods of a table: its year and period columns, and the labels of their folders."""
+class Partitions:
+    """The integer columns that a table is partitioned by, and the folders that are meant: by default, all."""
 
-    columns: Sequence[str]
-    labels: frozenset[str]
+    columns: Sequence[str] = ()
+    paths: frozenset[str] | None = None
 
     @classmethod
-    def present_in(cls, rows: DataFrame, columns: Sequence[str]) -> "Periods":
-        labels = rows.select(period_label(columns)).distinct().collect()
-        return cls(columns, frozenset(label for (label,) in labels))
+    def present_in(cls, rows: DataFrame, columns: Sequence[str]) -> "Partitions":
+        paths = rows.select(*columns).distinct().select(partition_path(columns)).collect()
+        return cls(columns, frozenset(path for (path,) in paths))
 
     def hold_row(self) -> Column:
-        return period_label(self.columns).isin(*sorted(self.labels))
+        return F.lit(True) if self.paths is None else partition_path(self.columns).isin(*sorted(self.paths))

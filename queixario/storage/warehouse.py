@@ -2,19 +2,20 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from queixario.operators.columns import stacked
 from queixario.session import run_together
 from queixario.storage.catalog import LAYERS, Catalog, layer_of
 from queixario.storage.folders import SharedPath
-from queixario.storage.loads import Contents, Mode, write_load
-from queixario.storage.partitions import Periods
+from queixario.storage.loads import StoredTable, finished_loads, next_load, stored_table, write_load
+from queixario.storage.partitions import Partitions
 from queixario.storage.scratch import unused_folder
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ class MissingTableError(LookupError):
 class Warehouse:
     """The tables under `root`. With a `catalog_prefix`, SQL sees them as `<prefix>_<layer>.<table>`.
 
-    Every change takes effect as a whole or not at all, and none removes the files of an earlier run.
+    A replacement takes effect as a whole or not at all, and no change removes any files.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = None):
@@ -38,16 +39,18 @@ class Warehouse:
         self.catalog = Catalog(spark, catalog_prefix) if catalog_prefix else None
         builds = self.root.children("build-")
         self.build = builds[-1] if builds else self.root.next_numbered("build-")
-        self._own_loads: list[tuple[str, SharedPath]] = []
         if self.catalog:
             for table in filterfalse(self.catalog.has, self.tables()):
                 self._publish(table)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
+    def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse under `spark.checkpoint.dir`, for jobs that are given none."""
-        prefix = f"scratch_{uuid.uuid4().hex}" if in_catalog else None
-        return cls(spark, str(unused_folder(spark, "warehouse")), prefix)
+        return cls(spark, str(unused_folder(spark, "warehouse")))
+
+    def in_catalog(self) -> "Warehouse":
+        """The same tables, shown in the catalog: under a new prefix, if they have none."""
+        return self if self.catalog else Warehouse(self.spark, str(self.root), f"scratch_{uuid.uuid4().hex}")
 
     def create_layers(self, layers: Iterable[str] = LAYERS) -> None:
         """Create the folder and the catalog schema of each layer that is missing."""
@@ -69,16 +72,24 @@ class Warehouse:
         return [folder.name for folder in folders if self.exists(folder.name)]
 
     def exists(self, table: str) -> bool:
-        return bool(self._contents(table).loads)
-
-    def read(self, table: str, periods: Periods | None = None) -> DataFrame:
-        """The table, or some periods of it, as it is now; later writes do not change the result."""
-        contents = self._contents(table)
-        if not contents.loads:
-            raise MissingTableError(f"{table} has not been written to {self.build}")
-        folders = contents.folders(periods.labels if periods else None)
-        rows = self.spark.read.schema(contents.schema()).parquet(*folders, recursiveFileLookup=True)
-        return rows.where(periods.hold_row()) if periods and contents.undivided else rows
+        return any(finished_loads(self._folder(table)))
+
+    def schema(self, table: str) -> StructType:
+        return self._stored(table).schema
+
+    def read(self, table: str, only: Partitions = Partitions()) -> DataFrame:
+        """The table, or some partitions of it, as it is now; later writes do not change the result."""
+        stored = self._stored(table)
+        is_divided = only.paths is not None and stored.partition_by == list(only.columns)
+        folders = [folder for path, folder in stored.folders.items() if not is_divided or path in only.paths]
+        if not folders:
+            return self.spark.createDataFrame([], stored.schema).limit(0)
+        reader = self.spark.read.schema(stored.schema)
+        if stored.partition_by:
+            reader = reader.option("basePath", str(self._folder(table)))
+        rows = reader.parquet(*folders)
+        rows = rows.select(*stored.schema.names) if stored.partition_by else rows
+        return rows if is_divided or only.paths is None else rows.where(only.hold_row())
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         """The rows read back from each table, as (tabela, registros). Fails if one is missing."""
@@ -86,41 +97,36 @@ class Warehouse:
             self.read(table).agg(F.lit(table).alias("tabela"), F.count("*").alias("registros")) for table in tables
         )
 
-    def replace(self, table: str, rows: DataFrame, by_period: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the rows and the schema of a table, and return it as stored."""
-        self._write(table, rows, Mode.REPLACE, by_period)
+        self._write(table, rows, Partitions(partition_by))
         return self.read(table)
 
     def replace_all(self, plans: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Plan and write several tables that do not depend on each other, side by side."""
 
         def store(table: str) -> None:
-            self._write(table, plans[table](), Mode.REPLACE)
+            self._write(table, plans[table](), Partitions())
 
         run_together(self.spark, (partial(store, table) for table in plans))
 
-    def replace_periods(self, table: str, rows: DataFrame, periods: Periods) -> None:
-        """Make `rows` the whole content of the given periods, creating the table if need be.
+    def replace_partitions(self, table: str, rows: DataFrame, partitions: Partitions) -> None:
+        """Make `rows` the whole content of the given partitions.
 
-        The files of other periods are not touched, unless the table has yet to be divided by period.
+        The files of the others are not touched, unless the table has yet to be partitioned that way.
         """
-        contents = self._contents(table)
-        if not contents.loads:
-            self._write(table, rows, Mode.REPLACE, periods.columns)
-        elif periods.labels and contents.undivided:
-            others = self.read(table).where(~periods.hold_row())
-            self._write(table, stacked([others, rows]), Mode.REPLACE, periods.columns)
-        elif periods.labels:
-            self._write(table, self._aligned(table, rows), Mode.REPLACE_PERIODS, periods.columns, periods.labels)
+        if partitions.paths is not None and self._stored(table).partition_by != list(partitions.columns):
+            rows = stacked([rows, self.read(table).where(~partitions.hold_row())])
+            partitions = Partitions(partitions.columns)
+        self._write(table, rows, partitions)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to an existing table, aligned by column name. Its files are not touched."""
-        self._write(table, self._aligned(table, rows), Mode.APPEND)
-
-    def compact(self, table: str, most_loads: int = 1) -> None:
-        """Rewrite an appended table in one piece if it has come to consist of more loads than that."""
-        if len(self._contents(table).undivided) > most_loads:
-            self.replace(table, self.read(table))
+        """Add rows to an existing table without partitions, aligned by column name."""
+        stored = self._stored(table)
+        if stored.partition_by:
+            raise ValueError(f"{table} is partitioned; replace its partitions instead")
+        write_load(stored.newest_load, stacked([self.read(table).limit(0), rows]), Partitions())
+        self._publish(table)
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Store findings in full as the table `report_<name>`, log their first rows, and return them."""
@@ -134,48 +140,22 @@ class Warehouse:
     def report_all(self, **findings: DataFrame) -> None:
         run_together(self.spark, (partial(self.report, name, rows) for name, rows in findings.items()))
 
-    def superseded_folders(self) -> list[str]:
-        """The builds and loads that no table uses any more, for a retention job to remove between runs."""
-        unused = [build for build in self.root.children("build-") if build.name < self.build.name]
-        for table in self.tables([*LAYERS, "report"]):
-            in_use = self._contents(table).loads
-            unused += [load for load in self._folder(table).children("load-") if load not in in_use]
-        return list(map(str, unused))
-
-    def sweeper(self) -> Callable[[], None]:
-        """A function that removes the loads which this object writes from now on, once superseded."""
-        earlier = len(self._own_loads)
-
-        def sweep() -> None:
-            recent = self._own_loads[earlier:]
-            in_use = {table: self._contents(table).loads for table in dict(recent)}
-            for table, load in recent:
-                if load not in in_use[table]:
-                    load.file_system.delete(load.hadoop_path, True)
-                    self._own_loads.remove((table, load))
-
-        return sweep
-
     def _folder(self, table: str) -> SharedPath:
         return self.build / layer_of(table) / table
 
-    def _contents(self, table: str) -> Contents:
-        return Contents.of(self._folder(table))
-
-    def _aligned(self, table: str, rows: DataFrame) -> DataFrame:
-        """The rows with all stored columns first, so that the newest load knows the whole schema."""
-        return stacked([self.read(table).limit(0), rows])
+    def _stored(self, table: str) -> StoredTable:
+        stored = stored_table(self._folder(table))
+        if stored is None:
+            raise MissingTableError(f"{table} has not been written to {self.build}")
+        return stored
 
-    def _write(
-        self, table: str, rows: DataFrame, mode: Mode, by_period: Sequence[str] = (), labels: Iterable[str] = ()
-    ) -> None:
-        load = write_load(self._folder(table), rows, mode, by_period, labels)
-        self._own_loads.append((table, load))
+    def _write(self, table: str, rows: DataFrame, partitions: Partitions) -> None:
+        load = next_load(self._folder(table))
+        write_load(load, rows, partitions)
         log.info("wrote %s", load)
-        if self.catalog and layer_of(table) in LAYERS:
-            self._publish(table)
+        self._publish(table, partitions.paths)
 
-    def _publish(self, table: str) -> None:
-        contents = self._contents(table)
-        self.create_layers([layer_of(table)])
-        self.catalog.publish(table, contents.schema(), contents.folders())
+    def _publish(self, table: str, moved: Collection[str] | None = None) -> None:
+        if self.catalog and layer_of(table) in LAYERS:
+            self.create_layers([layer_of(table)])
+            self.catalog.publish(table, self._stored(table), moved)

@@ -10,9 +10,9 @@ from queixario.functions.periods import QUARTER
 from queixario.plans.gold.risk import with_risk
 from queixario.plans.silver.tables import BANK_COMPLAINTS, OMBUDSMAN, complaint_volume
 from queixario.sources.landing import stream_table
-from queixario.sources.lineage import LOADED_AT, ROW_ID, without_origin
-from queixario.storage.partitions import Periods
-from queixario.storage.updates import grouped_by_period, merge_latest
+from queixario.sources.lineage import LOADED_AT, ROW_ID
+from queixario.storage.partitions import Partitions
+from queixario.storage.updates import BUCKET, KeyedTable, by_partition
 from queixario.storage.warehouse import Warehouse
 from queixario.streaming.runner import maintain
 from queixario.workspace import Workspace
@@ -24,23 +24,19 @@ WATCHED_CLASSES = RISK_CLASSES[:2]
 
 def watchlist(volumes: DataFrame, reports: DataFrame) -> DataFrame:
     watched = with_risk(volumes, reports).where(F.col("classificacao_risco").isin(*WATCHED_CLASSES))
-    return watched.select(
-        *QUARTER, "instituicao_financeira", "qtd_reclamacoes", "nota_ouvidoria", "classificacao_risco", LOADED_AT
-    )
+    figures = "qtd_reclamacoes", "nota_ouvidoria", "classificacao_risco"
+    return watched.select(*QUARTER, "instituicao_financeira", *figures, LOADED_AT, BUCKET)
 
 
 def stream_silver_complaints(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
-    """Merge arriving raw bank complaints into the clean table, quarter by quarter."""
+    """Merge arriving raw bank complaints into the clean table, rewriting only the buckets that change."""
     work = Workspace(spark, data_dir, warehouse)
     table = BANK_COMPLAINTS
-
-    def apply(batch: DataFrame) -> None:
-        merge_latest(work.warehouse, table.name, batch, table.key, QUARTER)
-
+    clean = KeyedTable(work.warehouse, table.name, table.key, QUARTER)
     typed = table.typed(stream_table(spark, data_dir, table.source))
-    return without_origin(maintain(work.warehouse, table.name, typed, apply, every))
+    return table.shown(maintain(work.warehouse, table.name, typed, clean.merge_latest, every))
 
 
 def stream_risk_watchlist(
@@ -54,13 +50,13 @@ def stream_risk_watchlist(
     work = Workspace(spark, data_dir, warehouse)
     key = BANK_COMPLAINTS.key
 
-    def apply(reports: DataFrame, batch: DataFrame) -> None:
-        touched = merge_latest(work.warehouse, WATCHED_VOLUMES, batch, key, QUARTER)
-        their_reports = reports.where(Periods(("ano", "periodo"), touched.labels).hold_row())
-        entries = watchlist(work.warehouse.read(WATCHED_VOLUMES, touched), their_reports)
-        work.warehouse.replace_periods(WATCHLIST, grouped_by_period(entries, QUARTER), touched)
+    def update_list(reports: DataFrame, volumes: DataFrame, changed: Partitions) -> None:
+        in_their_quarters = Partitions.present_in(volumes, QUARTER).hold_row()
+        entries = watchlist(volumes, reports.withColumn("trimestre", F.col("periodo")).where(in_their_quarters))
+        work.warehouse.replace_partitions(WATCHLIST, by_partition(entries, changed), changed)
 
     typed = BANK_COMPLAINTS.typed(stream_table(spark, data_dir, BANK_COMPLAINTS.source))
     volumes = typed.select(*key, complaint_volume().alias("qtd_reclamacoes"), LOADED_AT, ROW_ID)
     with work.held(OMBUDSMAN) as reports:
-        return maintain(work.warehouse, WATCHLIST, volumes, partial(apply, reports), every)
+        watched = KeyedTable(work.warehouse, WATCHED_VOLUMES, key, QUARTER, derive=partial(update_list, reports))
+        return maintain(work.warehouse, WATCHLIST, volumes, watched.merge_latest, every).drop(BUCKET)

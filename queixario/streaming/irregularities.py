@@ -1,19 +1,38 @@
 """Each quarter's leading irregularities, kept current as loads and corrections arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from queixario.functions.numbers import exact_total, total
 from queixario.functions.periods import QUARTER
-from queixario.plans.gold.irregularities import top_irregularities
+from queixario.operators.ranking import top_per_group
+from queixario.plans.gold.irregularities import BY_UPHELD_IN_QUARTER
 from queixario.plans.silver.tables import BANK_IRREGULARITIES
 from queixario.sources.landing import stream_table
 from queixario.sources.lineage import LOADED_AT, ROW_ID
-from queixario.storage.updates import merge_latest
+from queixario.storage.partitions import Partitions
+from queixario.storage.updates import BUCKET, KeyedTable, by_partition
 from queixario.storage.warehouse import Warehouse
 from queixario.streaming.runner import maintain
 from queixario.workspace import Workspace
 
 LIVE_TOP_LIST = "gold_live_top_irregularities"
 WATCHED_IRREGULARITIES = "silver_watched_irregularities"
+SUBTOTALS = "silver_irregularity_subtotals"
+
+
+def bucket_subtotals(rows: DataFrame) -> DataFrame:
+    # The rest of the key is grouped by, so a plain count is a distinct count.
+    return rows.groupBy(*QUARTER, BUCKET, "irregularidade").agg(
+        F.count("instituicao_financeira").alias("qtd_instituicoes"),
+        exact_total("qtd_procedentes").alias("total_procedentes"),
+        exact_total("qtd_total").alias("total_reclamacoes"),
+    )
+
+
+def leading_irregularities(subtotals: DataFrame, count: int = 10) -> DataFrame:
+    sums = (total(name).alias(name) for name in ("qtd_instituicoes", "total_procedentes", "total_reclamacoes"))
+    return top_per_group(subtotals.groupBy(*QUARTER, "irregularidade").agg(*sums), BY_UPHELD_IN_QUARTER, count)
 
 
 def stream_top_irregularities(
@@ -22,16 +41,19 @@ def stream_top_irregularities(
     """Keep each quarter's ten leading irregularities in step with arriving loads and corrections.
 
     A correction replaces figures instead of adding to them, which a running sum cannot follow. So
-    the current row of each key is stored, and the quarters that a batch touches are totalled anew.
+    the current row of each key is stored, with subtotals for each bucket of keys. A batch totals anew only
+    the buckets that it changes, and the lists of their quarters are then made from the subtotals.
     """
-    work = Workspace(spark, data_dir, warehouse)
+    warehouse = Workspace(spark, data_dir, warehouse).warehouse
     key = BANK_IRREGULARITIES.key
 
-    def apply(batch: DataFrame) -> None:
-        touched = merge_latest(work.warehouse, WATCHED_IRREGULARITIES, batch, key, QUARTER)
-        leaders = top_irregularities(work.warehouse.read(WATCHED_IRREGULARITIES, touched))
-        work.warehouse.replace_periods(LIVE_TOP_LIST, leaders, touched)
+    def update_list(rows: DataFrame, changed: Partitions) -> None:
+        warehouse.replace_partitions(SUBTOTALS, by_partition(bucket_subtotals(rows), changed), changed)
+        quarters = Partitions(QUARTER) if changed.paths is None else Partitions.present_in(rows, QUARTER)
+        leaders = leading_irregularities(warehouse.read(SUBTOTALS, quarters))
+        warehouse.replace_partitions(LIVE_TOP_LIST, leaders, quarters)
 
+    watched = KeyedTable(warehouse, WATCHED_IRREGULARITIES, key, QUARTER, derive=update_list)
     typed = BANK_IRREGULARITIES.typed(stream_table(spark, data_dir, BANK_IRREGULARITIES.source))
     counts = typed.select(*key, "qtd_procedentes", "qtd_total", LOADED_AT, ROW_ID)
-    return maintain(work.warehouse, LIVE_TOP_LIST, counts, apply, every)
+    return maintain(warehouse, LIVE_TOP_LIST, counts, watched.merge_latest, every)

@@ -23,13 +23,10 @@ def maintain(
 
     Each batch is computed once, however often `apply` reads it; one that was cut short is applied
     again. The stream's progress lies beside the tables, so resetting the warehouse starts it over.
-    What a batch of this call wrote is removed one batch after another has superseded it.
     """
-    sweep = warehouse.sweeper()
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         log.info("%s: applying batch %d", table, number)
-        sweep()
         with cached(batch) as rows:
             apply(rows)
 

@@ -3,7 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from queixario.functions.numbers import read_int
+from queixario.operators.columns import stacked
 from queixario.plans.bronze.audit import audit_entries
 from queixario.plans.bronze.site import SITE_TABLES, SiteTable
 from queixario.session import run_together
@@ -11,24 +14,28 @@ from queixario.sources import drop
 from queixario.sources.landing import stream_table
 from queixario.storage.catalog import AUDIT_LOG
 from queixario.storage.scratch import cached
-from queixario.storage.updates import append_missing, merge_latest
+from queixario.storage.updates import BUCKET, KeyedTable, append_missing
 from queixario.storage.warehouse import Warehouse
 from queixario.streaming.runner import maintain
 from queixario.workspace import Workspace
 
-_BATCHES_BETWEEN_COMPACTIONS = 100
-
 
 def ingest_files(warehouse: Warehouse, classified: DataFrame) -> None:
     """Merge the files into the raw tables of their types, then log those not logged before."""
 
     def merge(table: SiteTable) -> None:
-        with cached(table.records(classified)) as records:
-            merge_latest(warehouse, table.name, records, table.key, table.period)
+        # The published year is any text, which cannot name a partition.
+        batch = table.records(classified).withColumn("_year", read_int(F.col("ano")))
+        if warehouse.exists(table.name):
+            stored = warehouse.read(table.name)
+            if "_year" not in stored.columns:
+                warehouse.replace(table.name, stored.withColumn("_year", read_int(F.col("ano"))))
+            batch = stacked([batch, stored.drop(BUCKET).limit(0)])
+        with cached(table.arranged(batch)) as records:
+            KeyedTable(warehouse, table.name, table.key, ("_year", table.period_numbers[0])).merge_latest(records)
 
     run_together(warehouse.spark, (partial(merge, table) for table in SITE_TABLES))
     append_missing(warehouse, AUDIT_LOG, audit_entries(classified), ["path"])
-    warehouse.compact(AUDIT_LOG, _BATCHES_BETWEEN_COMPACTIONS)
 
 
 def stream_site_ingest(

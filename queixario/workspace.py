@@ -6,11 +6,13 @@ from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queixario.operators.cleaning import CleanTable
-from queixario.sources import drop
+from queixario.operators.columns import stacked
+from queixario.sources import drop, folder
 from queixario.sources.landing import read_table
-from queixario.sources.lineage import without_origin
+from queixario.storage.folders import SharedPath
 from queixario.storage.scratch import cached
 from queixario.storage.warehouse import Warehouse
 
@@ -40,12 +42,29 @@ class Workspace:
     def landed(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def dropped_files(self) -> DataFrame:
-        """The files below the drop folder if there is one, else the landed table `site_files`."""
-        return drop.scan_folder(self.spark, self.drop_folder) if self.drop_folder else self.landed("site_files")
-
     def classified_files(self) -> DataFrame:
-        return drop.classify(self.dropped_files())
+        """The CSV files below the drop folder if there is one, else those of the landed table `site_files`."""
+        return drop.classify_folder(self._listing) if self.drop_folder else drop.classify(self.landed("site_files"))
+
+    def file_sizes(self, ending: str) -> DataFrame:
+        """The `path` and `tamanho` of the dropped files whose name ends that way."""
+        size = F.length("content").cast("bigint").alias("tamanho")
+        files = self._listing if self.drop_folder else self.landed("site_files").select("path", size)
+        return files.where(F.col("path").endswith(ending)).select("path", "tamanho")
+
+    def file_contents(self, ending: str) -> DataFrame:
+        """The `path` and `content` of the dropped files whose name ends that way."""
+        files = (self._listing if self.drop_folder else self.landed("site_files")).where(F.col("path").endswith(ending))
+        return (folder.with_content(folder.whole(files)) if self.drop_folder else files).select("path", "content")
+
+    def input_state(self, *tables: str) -> tuple:
+        """A digest of the paths, sizes and modification times of the files behind some landed tables."""
+        paths = [f"{self.data_dir}/{name}.parquet" for name in tables if name != "site_files" or not self.drop_folder]
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        listings = [reader.load(path).drop("content") for path in paths if SharedPath(self.spark, path).exists()]
+        listings += [self._listing] if self.drop_folder else []
+        hashes = (files.select(F.xxhash64(*files.columns).alias("hash")) for files in listings)
+        return tuple(stacked(hashes).agg(F.count("*"), F.bit_xor("hash")).first()) if listings else ()
 
     def raw(self, table: CleanTable) -> DataFrame:
         return self.warehouse.read(table.bronze_name) if self._stores(table.bronze_name) else self.landed(table.source)
@@ -56,13 +75,17 @@ class Workspace:
         `only` picks rows by their key, which lets it run before the deduplication.
         """
         if self._stores(table.name):
-            return only(without_origin(self.warehouse.read(table.name)))
+            return only(table.shown(self.warehouse.read(table.name)))
         return table.current(only(table.typed(self.raw(table))))
 
     def held(self, table: CleanTable) -> AbstractContextManager[DataFrame]:
         """The clean rows for a block that reads them more than once."""
         return nullcontext(self.clean(table)) if self._stores(table.name) else cached(self.clean(table))
 
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return folder.list_files(self.spark, self.drop_folder)
+
     def _stores(self, table: str) -> bool:
         if self._given is None:
             return False

@@ -62,18 +62,15 @@ def test_further_columns_are_kept_without_shadowing_others(spark):
     assert rows.first().asDict() == {"ano": "1", "file": 0, RECORD: 1} | further
 
 
-def test_a_flood_of_further_columns_loses_nothing(spark):
-    names = [f"c{number:03}" for number in range(delimited.MAX_FURTHER_COLUMNS + 20)]
+def test_any_number_of_further_columns_stay_columns(spark):
+    names = [f"c{number:03}" for number in range(300)]
     files = parsed(spark, f"{';'.join(names)}\n{';'.join(names)}")
     rows = delimited.record_rows(files, ["c000"], [F.col("file")], keep_further=True)
-    row = rows.drop("file", RECORD).first().asDict()
-    overflow = row.pop(delimited.OVERFLOW)
-    assert len(row) == delimited.MAX_FURTHER_COLUMNS + 1
-    assert row | overflow == {name: name for name in names}
+    assert rows.drop("file", RECORD).first().asDict() == {name: name for name in names}
 
 
 def test_records_keep_their_numbers_across_blocks(spark):
-    count = 3 * ITEMS_PER_BLOCK + 1
+    count = 60 * ITEMS_PER_BLOCK + 1
     files = parsed(spark, "n\n" + "\n".join(map(str, range(1, count + 1))))
     rows = delimited.record_rows(files, ["n"], [F.col("file")])
     assert_same_rows(rows, [(str(number), 0, number) for number in range(1, count + 1)])

@@ -65,7 +65,7 @@ def test_refresh_rewrites_one_quarter_also_when_retried(spark, landing, warehous
     expected = [(2021, 1, "A", 5, 1, 1, False), (2021, 2, "A", 5, 2, 1, True), (2021, 2, "B", 7, 1, None, True)]
     assert_same_rows(ranking, expected)
     (untouched,) = before & files_of(warehouse, "gold_complaint_ranking")
-    assert "2021-1" in untouched
+    assert "ano=2021/trimestre=1" in untouched
 
 
 def test_dimension_keys_survive_new_names_in_any_warehouse(spark, landing, warehouse):

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from queixario import settings
 from queixario.jobs import JOBS
-from queixario.operators.columns import ITEMS_PER_BLOCK, explode_evenly
+from queixario.operators.columns import ITEMS_PER_BLOCK, LARGE_ROW_BYTES, explode_evenly
 from queixario.operators.joins import join_lookup
 from queixario.operators.ranking import Ranking, with_ranks
-from queixario.storage.updates import grouped_by_period
+from queixario.storage.updates import KeyedTable
+from queixario.storage.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -80,10 +81,25 @@ def test_a_ranking_with_as_many_slices_as_a_large_cluster_has_is_planned_quickly
 
 def test_the_items_of_one_huge_row_go_to_all_tasks(uncoalesced):
     row = uncoalesced.range(1).withColumn("items", F.sequence(F.col("id"), F.lit(200 * ITEMS_PER_BLOCK)))
-    assert largest_task_share(explode_evenly(row, "items", "number")) < 0.25
+    items = explode_evenly(row.withColumn("size", F.lit(2 * LARGE_ROW_BYTES)), "items", "number", "size")
+    assert largest_task_share(items) < 0.25
 
 
-def test_a_hot_period_is_written_by_many_tasks(uncoalesced):
+def test_small_rows_are_exploded_where_they_are(uncoalesced):
+    rows = uncoalesced.range(100, numPartitions=3).selectExpr("id AS size", "array(spark_partition_id()) AS home")
+    items = explode_evenly(rows, "home", "number", "size").withColumn("task", F.spark_partition_id())
+    assert [row.task - row.home for row in items.collect()] == [0] * 100
+
+
+def test_a_large_lookup_is_shuffled_once_and_not_copied(strained, plan_of):
+    plan = plan_of(join_lookup(strained.range(100), strained.range(10), ["id"]))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2
+
+
+def test_a_hot_period_is_written_by_many_tasks(uncoalesced, tmp_path):
     quarter = F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 4 + 1)
-    rows = uncoalesced.range(100_000).withColumns({"ano": F.lit(2026), "trimestre": quarter})
-    assert largest_task_share(grouped_by_period(rows, ("ano", "trimestre"))) < 0.25
+    rows = uncoalesced.range(200_000).withColumns({"ano": F.lit(2026), "trimestre": quarter, "data_carga": F.lit(0)})
+    warehouse = Warehouse(uncoalesced, str(tmp_path))
+    KeyedTable(warehouse, "silver_t", ["id"], ("ano", "trimestre")).merge_latest(rows)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")
+    assert warehouse.read("silver_t").select(task).groupBy("task").count().agg(F.max("count")).first()[0] < 50_000

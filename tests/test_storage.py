@@ -1,3 +1,5 @@
+import re
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,8 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from queixario.storage import scratch
-from queixario.storage.partitions import Periods
-from queixario.storage.updates import append_missing
+from queixario.storage.partitions import Partitions
+from queixario.storage.updates import BUCKET, KeyedTable, append_missing
 from queixario.storage.warehouse import MissingTableError, Warehouse
 from tests.support import assert_same_rows
 
@@ -41,9 +43,9 @@ def test_failed_write_leaves_the_table_as_it_was(spark, warehouse):
 
 
 def test_replacing_periods_leaves_other_files_alone_and_can_empty_a_period(spark, warehouse):
-    before = set(warehouse.replace("gold_t", quarters(spark, ROWS), by_period=PERIOD).inputFiles())
-    touched = Periods.present_in(quarters(spark, ROWS[1:3]), PERIOD)
-    warehouse.replace_periods("gold_t", quarters(spark, [(None, 1, "e")]), touched)
+    before = set(warehouse.replace("gold_t", quarters(spark, ROWS), partition_by=PERIOD).inputFiles())
+    touched = Partitions.present_in(quarters(spark, ROWS[1:3]), PERIOD)
+    warehouse.replace_partitions("gold_t", quarters(spark, [(None, 1, "e")]), touched)
     assert_same_rows(warehouse.read("gold_t"), [ROWS[0], ROWS[3], (None, 1, "e")])
     assert_same_rows(warehouse.read("gold_t", touched), [(None, 1, "e")])
     assert len(before & set(warehouse.read("gold_t").inputFiles())) == 2
@@ -52,9 +54,9 @@ def test_replacing_periods_leaves_other_files_alone_and_can_empty_a_period(spark
 def test_an_undivided_table_is_divided_by_its_first_update(spark, warehouse):
     warehouse.replace("gold_t", quarters(spark, ROWS))
     update = quarters(spark, [(2024, 1, "e")])
-    touched = Periods.present_in(update, PERIOD)
+    touched = Partitions.present_in(update, PERIOD)
     assert_same_rows(warehouse.read("gold_t", touched), ROWS[:1])
-    warehouse.replace_periods("gold_t", update, touched)
+    warehouse.replace_partitions("gold_t", update, touched)
     assert_same_rows(warehouse.read("gold_t"), [(2024, 1, "e"), *ROWS[1:]])
 
 
@@ -68,60 +70,73 @@ def test_append_adds_only_new_keys_and_new_columns(spark, warehouse):
     assert_same_rows(warehouse.read("bronze_t"), [(*ROWS[1], "new"), (*ROWS[2], None), (*ROWS[3], None)])
 
 
-def test_compaction_keeps_the_rows_in_fewer_folders(spark, warehouse):
-    def folders():
-        return {Path(file).parent for file in warehouse.read("bronze_t").inputFiles()}
+def test_a_period_filter_prunes_partitions_also_in_sql(spark, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path / "it's here"), catalog_prefix="pruned")
+    warehouse.replace("gold_t", quarters(spark, ROWS), partition_by=PERIOD)
+    update = quarters(spark, [(2024, 1, "e")])
+    warehouse.replace_partitions("gold_t", update, Partitions.present_in(update, PERIOD))
+    for table in (warehouse.read("gold_t"), spark.table("pruned_gold.gold_t")):
+        table.where("ano = 2024").explain("formatted")
+        assert re.search(r"PartitionFilters: .*ano#\d+ = 2024", capsys.readouterr().out)
+        assert_same_rows(table.where("ano = 2024").select("name"), [("e",), ("b",)])
+
+
+def loads(ids, loaded=0):
+    return ids.selectExpr("id", "2024 AS ano", "int(id % 2) AS trimestre", f"{loaded} AS data_carga", "id AS row_id")
+
+
+def test_a_merge_rewrites_only_the_buckets_that_change(spark, warehouse):
+    def files():
+        return set(warehouse.read("silver_t").inputFiles())
+
+    table = KeyedTable(warehouse, "silver_t", ["id", *PERIOD], PERIOD)
+    table.merge_latest(loads(spark.range(10)))
+    table.merge_latest(loads(spark.range(100_000)))
+    before = files()
+    table.merge_latest(loads(spark.range(50)))
+    assert files() == before
+
+    table.merge_latest(loads(spark.range(2), loaded=1).union(loads(spark.range(50), loaded=-1)))
+    assert spark.read.parquet(*files() - before).count() < 100_000 / 5
+    assert dict(warehouse.read("silver_t").groupBy("data_carga").count().collect()) == {0: 99_998, 1: 2}
 
-    warehouse.replace("bronze_t", spark.range(1))
-    warehouse.append("bronze_t", spark.range(1, 3))
-    warehouse.compact("bronze_t", most_loads=2)
-    assert len(folders()) == 2
-    warehouse.compact("bronze_t")
-    assert len(folders()) == 1
-    assert_same_rows(warehouse.read("bronze_t"), spark.range(3))
+
+def test_what_is_derived_from_a_merge_is_derived_again_after_a_stop(spark, warehouse):
+    def stop(*_):
+        raise InterruptedError
+
+    def merge(loaded, derive):
+        KeyedTable(warehouse, "silver_t", ["id"], PERIOD, derive).merge_latest(loads(spark.range(1), loaded))
+
+    copy = partial(warehouse.replace_partitions, "gold_t")
+    merge(0, copy)
+    with pytest.raises(InterruptedError):
+        merge(1, stop)
+    merge(1, copy)
+    assert_same_rows(warehouse.read("gold_t").drop(BUCKET), [(0, 2024, 0, 1, 0)])
 
 
 def test_reset_hides_every_table_from_later_runs_too(spark, warehouse):
     warehouse.replace("silver_t", spark.range(1))
-    first_build = str(warehouse.build)
     warehouse.reset()
     assert warehouse.tables() == Warehouse(spark, str(warehouse.root)).tables() == []
-    assert warehouse.superseded_folders() == [first_build]
 
 
-def test_superseded_folders_hold_no_current_rows(spark, warehouse):
-    warehouse.replace("gold_t", quarters(spark, ROWS))
-    warehouse.replace("gold_t", quarters(spark, ROWS), by_period=PERIOD)
-    update = quarters(spark, ROWS[:1])
-    for _ in range(2):
-        warehouse.replace_periods("gold_t", update, Periods.present_in(update, PERIOD))
-    unused = [Path(urlparse(folder).path) for folder in warehouse.superseded_folders()]
-    current = [Path(urlparse(file).path) for file in warehouse.read("gold_t").inputFiles()]
-    assert [folder.name for folder in unused] == ["load-000000001-replace", "load-000000003-periods"]
-    assert not any(file.is_relative_to(folder) for file in current for folder in unused)
-
-
-def test_sweeper_removes_only_what_was_written_after_it_was_made(spark, warehouse):
-    earlier = warehouse.replace("gold_t", spark.range(1))
-    sweep = warehouse.sweeper()
-    passing = warehouse.replace("gold_t", spark.range(2))
-    warehouse.replace("gold_t", spark.range(3))
-    sweep()
-    assert (earlier.count(), warehouse.read("gold_t").count()) == (1, 3)
-    assert not Path(urlparse(passing.inputFiles()[0]).path).exists()
-
-
-def test_catalog_follows_every_write(spark, tmp_path):
+def test_catalog_follows_every_write_without_dropping_its_entry(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="followed")
     warehouse.create_layers()
-    warehouse.replace("gold_complaint_ranking", quarters(spark, ROWS), by_period=PERIOD)
-    update = quarters(spark, [(2024, 1, "e")])
-    warehouse.replace_periods("gold_complaint_ranking", update, Periods.present_in(update, PERIOD))
-
     name = "followed_gold.gold_complaint_ranking"
-    assert_same_rows(spark.table(name), [(2024, 1, "e"), *ROWS[1:]])
+    warehouse.replace("gold_complaint_ranking", quarters(spark, [(None, 4, "x")]), partition_by=PERIOD)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (mark = 'kept')")
+    warehouse.replace("gold_complaint_ranking", quarters(spark, ROWS), partition_by=PERIOD)
+    update = quarters(spark, [(2024, 1, "e"), ROWS[2]])
+    wider = update.withColumn("note", F.lit("new"))
+    warehouse.replace_partitions("gold_complaint_ranking", wider, Partitions.present_in(update, PERIOD))
+
+    assert spark.sql(f"SHOW TBLPROPERTIES {name} (mark)").first().value == "kept"
+    assert_same_rows(spark.table(name).select(*update.columns), [(2024, 1, "e"), *ROWS[1:]])
     assert "ranked" in spark.catalog.getTable(name).description
-    assert spark.catalog.listColumns(name)[1].description == "Quarter, 1 to 4."
+    assert spark.catalog.listColumns(name)[-1].description == "Quarter, 1 to 4."
     assert list(warehouse.catalog.schemas()) == ["followed_bronze", "followed_gold", "followed_silver"]
     assert all(warehouse.catalog.schemas().values())
 
@@ -132,9 +147,9 @@ def test_catalog_follows_every_write(spark, tmp_path):
 
 
 def test_opening_a_warehouse_shows_its_existing_tables_in_the_catalog(spark, warehouse):
-    warehouse.replace("gold_t", quarters(spark, ROWS), by_period=PERIOD)
+    warehouse.replace("gold_t", quarters(spark, ROWS), partition_by=PERIOD)
     Warehouse(spark, str(warehouse.root), catalog_prefix="opened")
-    assert_same_rows(spark.table("opened_gold.gold_t"), ROWS)
+    assert_same_rows(spark.table("opened_gold.gold_t").select(*PERIOD, "name"), ROWS)
 
 
 def test_catalog_does_not_drop_a_managed_table(spark, tmp_path):
@@ -150,8 +165,8 @@ def test_staged_copy_lies_in_the_shared_folder_until_the_block_ends(spark):
     with scratch.staged(quarters(spark, ROWS), "name") as rows:
         file = Path(urlparse(rows.inputFiles()[0]).path)
         assert file.is_relative_to(urlparse(str(scratch.shared_folder(spark))).path)
-    assert not file.parents[1].exists()
-    assert file.parents[2].exists()
+    assert not file.parents[2].exists()
+    assert file.parents[3].exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

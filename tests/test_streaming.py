@@ -11,8 +11,9 @@ import pytest
 from queixario.jobs import JOBS
 from queixario.plans.bronze.site import SITE_TABLES
 from queixario.settings import BYTES_PER_BATCH
+from queixario.storage.warehouse import Warehouse
 from queixario.streaming.complaints import stream_risk_watchlist
-from tests.support import assert_same_rows, complaint, day, read_rows, stated_result
+from tests.support import assert_same_rows, complaint, day, read_rows, site_file, stated_result
 
 
 def commits(warehouse):
@@ -73,7 +74,7 @@ def test_late_older_load_does_not_put_an_entry_back(spark, landing, warehouse):
     assert classes_after(complaint(4, "A", 9000, loaded=1)) == []
 
 
-def test_running_stream_picks_up_files_and_sweeps_its_superseded_loads(spark, landing, warehouse):
+def test_running_stream_picks_up_files(spark, landing, warehouse):
     def wait_for_batches(count):
         deadline = time.monotonic() + 120
         while len(commits(warehouse)) < count:
@@ -91,9 +92,31 @@ def test_running_stream_picks_up_files_and_sweeps_its_superseded_loads(spark, la
             for query in spark.streams.active:
                 query.stop()
     assert [row.qtd_total_reclamacoes for row in running.result().collect()] == [4]
-    assert len(warehouse.superseded_folders()) == 1
 
 
 def test_stream_on_a_folder_without_files_gives_an_empty_table(spark, tmp_path, warehouse):
     (tmp_path / "bank_complaints.parquet").mkdir()
     assert JOBS["stream_silver_complaints"](spark, str(tmp_path), warehouse).isEmpty()
+
+
+def test_the_lowest_row_wins_a_tie_after_a_batch_job_rewrote_the_table(spark, landing, warehouse):
+    landing.add("bank_complaints", [complaint(1, "A", 5)])
+    JOBS["stream_silver_complaints"](spark, landing.path, warehouse)
+    JOBS["silver_bank_complaints"](spark, landing.path, warehouse)
+    landing.add("bank_complaints", [complaint(2, "A", 9), complaint(3, "B", 7)])
+    table = JOBS["stream_silver_complaints"](spark, landing.path, warehouse)
+    assert_same_rows(table.select("instituicao_financeira", "qtd_total_reclamacoes"), [("A", 5), ("B", 7)])
+
+
+def test_further_columns_do_not_depend_on_batches(spark, landing, warehouse, tmp_path):
+    for letter, firm, received in (("y", "A", 1), ("x", "B", 1), ("w", "A", 0)):
+        further = ";".join(f"{letter}{number}" for number in range(30))
+        text = f"Ano;Trimestre;Instituição financeira;Irregularidade;{further}\n2025;1;{firm};Falha;{further}"
+        landing.add("site_files", [site_file(f"/drop/2025/{letter}.csv", text, received)])
+        JOBS["stream_site_ingest"](spark, landing.path, warehouse)
+    at_once = Warehouse(spark, str(tmp_path / "at once"))
+    JOBS["stream_site_ingest"](spark, landing.path, at_once)
+
+    stepwise, whole = (tables.read("bronze_bank_irregularities") for tables in (warehouse, at_once))
+    assert stepwise.columns == whole.columns and {"w29", "x29", "y29"} < set(whole.columns)
+    assert_same_rows(stepwise, whole)
