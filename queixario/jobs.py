@@ -6,8 +6,11 @@ from queixario.models.themes import macro_category_classifier
 from queixario.models.topics import irregularity_topic_grouping
 from queixario.models.trend import complaint_trend_forecast
 from queixario.pipelines.api_route import api_bronze_load, api_gold_build, api_silver_build, api_to_risk_table
+from queixario.pipelines.dashboard import dashboard_refresh, publish_dashboard
+from queixario.pipelines.documenting import data_dictionary
 from queixario.pipelines.rebuild import full_rebuild
 from queixario.pipelines.site_route import site_drop_load
+from queixario.pipelines.update import incremental_update
 from queixario.plans.bronze.api import (
     bronze_bank_complaints,
     bronze_consortium_complaints,
@@ -48,6 +51,7 @@ from queixario.plans.dashboards.irregularities import (
     approx_irregularity_reach,
     irregularity_evolution_wide,
     irregularity_macro_categories,
+    latest_irregularity_ranking,
     top_irregularity_institutions,
 )
 from queixario.plans.dashboards.ombudsman import (
@@ -75,6 +79,8 @@ from queixario.plans.gold.irregularities import (
 from queixario.plans.gold.ombudsman import gold_ombudsman_annual_summary, gold_ombudsman_ranking
 from queixario.plans.gold.risk import gold_complaint_risk
 from queixario.plans.history.changes import complaint_rank_movement, complaint_restatements
+from queixario.plans.history.editions import irregularity_catalog_changes
+from queixario.plans.history.growth import complaint_growth_breakdown
 from queixario.plans.history.identity import institution_identity
 from queixario.plans.incremental.complaints import (
     append_complementary_complaints,
@@ -123,6 +129,10 @@ JOB_GROUPS = {
         api_to_risk_table,
         full_rebuild,
         site_drop_load,
+        incremental_update,
+        publish_dashboard,
+        dashboard_refresh,
+        data_dictionary,
     ),
     "Raw layer": (
         consortium_period_discovery,
@@ -179,6 +189,7 @@ JOB_GROUPS = {
         approx_index_quantiles,
         conglomerate_rollup,
         top_irregularity_institutions,
+        latest_irregularity_ranking,
         irregularity_macro_categories,
         irregularity_evolution_wide,
         approx_irregularity_reach,
@@ -211,6 +222,8 @@ JOB_GROUPS = {
     "History": (
         complaint_restatements,
         complaint_rank_movement,
+        complaint_growth_breakdown,
+        irregularity_catalog_changes,
         institution_identity,
     ),
     "Incremental updates": (

@@ -1,5 +1,7 @@
 """Who draws the most complaints: now, over all years, per client, and by financial group."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +69,16 @@ def group_totals(members: DataFrame) -> DataFrame:
     )
 
 
-def latest_complaint_ranking(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Show the ten most complained-about institutions of the newest quarter in the data."""
+def latest_complaint_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    year: int | None = None,
+    quarter: int | None = None,
+) -> DataFrame:
+    """Show the ten most complained-about institutions of the newest quarter, or the newest up to a chosen one."""
     work = Workspace(spark, data_dir, warehouse)
-    return quarter_leaders(work.clean(BANK_COMPLAINTS, only=in_latest_quarter))
+    return quarter_leaders(work.clean(BANK_COMPLAINTS, only=partial(in_latest_quarter, year=year, quarter=quarter)))
 
 
 def top_complaint_institutions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

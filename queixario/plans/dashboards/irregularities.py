@@ -1,6 +1,7 @@
 """What complaints are about: by institution, by theme, over time, and how widespread."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from queixario.functions.classes import first_match, keyword_theme
 from queixario.functions.numbers import total
 from queixario.functions.periods import QUARTER
 from queixario.functions.text import is_filled
-from queixario.operators.ranking import best_first, in_latest_quarter, standing, top_list
+from queixario.operators.ranking import best_first, in_latest_quarter, standing, top_list, with_ranks
+from queixario.plans.gold.irregularities import BY_UPHELD_IN_QUARTER, irregularity_totals
 from queixario.plans.silver.tables import BANK_IRREGULARITIES
+from queixario.storage.scratch import checkpointed
 from queixario.storage.warehouse import Warehouse
 from queixario.workspace import Workspace
 
@@ -68,10 +71,30 @@ def estimated_reach(typed: DataFrame) -> DataFrame:
     )
 
 
-def top_irregularity_institutions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Show the newest quarter's fifteen institutions with most upheld complaints, and their main fault."""
+def latest_irregularity_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    year: int | None = None,
+    quarter: int | None = None,
+) -> DataFrame:
+    """Rank all irregularities of the newest quarter, or the newest up to a chosen one, by upheld complaints."""
     work = Workspace(spark, data_dir, warehouse)
-    return quarter_offenders(work.clean(BANK_IRREGULARITIES, only=in_latest_quarter))
+    rows = work.clean(BANK_IRREGULARITIES, only=partial(in_latest_quarter, year=year, quarter=quarter))
+    return with_ranks(checkpointed(irregularity_totals(rows)), BY_UPHELD_IN_QUARTER, before="irregularidade")
+
+
+def top_irregularity_institutions(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    year: int | None = None,
+    quarter: int | None = None,
+) -> DataFrame:
+    """Show the newest or a chosen quarter's fifteen institutions with most upheld complaints, and their main fault."""
+    work = Workspace(spark, data_dir, warehouse)
+    rows = work.clean(BANK_IRREGULARITIES, only=partial(in_latest_quarter, year=year, quarter=quarter))
+    return quarter_offenders(rows)
 
 
 def irregularity_macro_categories(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -24,7 +24,16 @@ ESTIMATES = {
     "ombudsman_grade_estimate",
     "pdf_content_extraction",
 }
-STATED_JOBS = [name for name in JOBS if name not in ESTIMATES]
+# These are tested against rows worked out by hand.
+BY_HAND = {
+    "complaint_growth_breakdown",
+    "dashboard_refresh",
+    "data_dictionary",
+    "incremental_update",
+    "irregularity_catalog_changes",
+    "publish_dashboard",
+}
+STATED_JOBS = [name for name in JOBS if name not in ESTIMATES | BY_HAND]
 
 
 @pytest.fixture(scope="module")
@@ -63,5 +72,5 @@ def test_estimate_copes_with_any_tables(results, job, tables):
     assert (results[job, tables].result().num_rows == 0) == (tables == "empty")
 
 
-def test_only_estimates_lack_a_statement():
-    assert {name for name in JOBS if SAME_RESULT_AS.get(name, name) not in sql_files()} == ESTIMATES
+def test_every_other_job_has_a_statement():
+    assert {name for name in JOBS if SAME_RESULT_AS.get(name, name) not in sql_files()} == ESTIMATES | BY_HAND
