@@ -1,9 +1,11 @@
 """Numpy idioms for ragged data. A ragged array is flat values and `bounds`: where each row starts, then the end."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -85,3 +87,18 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     """Values and bounds of a column of lists; a null list is empty."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each row, which Spark moves much faster than a list."""
+    offsets = (bounds * values.itemsize * math.prod(values.shape[1:])).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def from_binary(column: pa.Array, kind: DTypeLike) -> np.ndarray:
+    """The values of all rows of a `to_binary` column."""
+    column = column.cast(pa.binary())
+    _, offsets, values = column.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[column.offset, column.offset + len(column)]]
+    return np.frombuffer(values[start:end], kind)

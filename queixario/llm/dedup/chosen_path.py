@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queixario.llm.batches.arrays import expand, from_lists, mix
+from queixario.llm.batches.arrays import expand, from_binary, from_lists, mix
 from queixario.llm.batches.tasks import map_chunks
 from queixario.storage.scratch import Scratch
 
@@ -32,6 +32,9 @@ class Forest:
     leaves: DataFrame
     crowded: DataFrame | None
 
+    def members(self) -> DataFrame:
+        return self.leaves if self.crowded is None else self.leaves.union(self.crowded)
+
 
 def tree_count(similarity: float, recall: float) -> int:
     """How many trees keep a pair at the threshold together, down to the last level, with that probability."""
@@ -52,6 +55,7 @@ def grow(sketches: DataFrame, similarity: float, recall: float, leaf_weight: int
     A document that is alone in a node leaves it. Nodes that are too heavy even at the last level are
     returned as crowded: their members are so alike that more levels would hardly part them.
     """
+    sketches = sketches.select("doc_id", "weight", "tokens")
     active = sketches.withColumn("nodes", F.sequence(F.lit(1).cast("long"), F.lit(tree_count(similarity, recall))))
     leaves = None
     for levels in _STRIDES:
@@ -60,7 +64,8 @@ def grow(sketches: DataFrame, similarity: float, recall: float, leaf_weight: int
         nodes = paths.groupBy("node").agg(
             F.sum("weight").alias("node_weight"), F.min("doc_id").alias("home"), F.max("doc_id").alias("last")
         )
-        shared_nodes = nodes.where("home < last").drop("last")
+        # Stored first, so that Spark can split the join for a node that holds much of the corpus.
+        shared_nodes = scratch.store(nodes.where("home < last").drop("last"))
         members = scratch.store(paths.join(shared_nodes.hint("merge"), "node"))
         scratch.release(paths)
 
@@ -75,7 +80,7 @@ def grow(sketches: DataFrame, similarity: float, recall: float, leaf_weight: int
 
 
 def _descend(levels: int, branching: float, chunk: pa.RecordBatch) -> pa.RecordBatch:
-    tokens = from_lists(chunk["tokens"])[0].view(np.uint32).reshape(-1, TOKENS)
+    tokens = from_binary(chunk["tokens"], np.uint32).reshape(-1, TOKENS)
     nodes, bounds = from_lists(chunk["nodes"])
     rows, _ = expand(np.diff(bounds))
     for _ in range(levels):

@@ -18,19 +18,19 @@ from pyspark.sql import functions as F
 
 from queixario.llm.batches.arrays import expand, rows_of
 from queixario.llm.batches.tasks import chunks, map_chunks
+from queixario.llm.dedup.chosen_path import Forest
 from queixario.llm.dedup.shingles import first_connected, shingle_sets
+from queixario.operators.columns import stacked
+from queixario.operators.joins import join_lookup
 from queixario.storage.scratch import Scratch
 
-_LINK = pa.schema([("group", pa.int64()), ("doc_id", pa.int64()), ("hub", pa.int64())])
+_LINK = pa.schema([("group", pa.int64()), ("doc_id", pa.int64()), ("hub", pa.int64()), ("meets_pivot", pa.bool_())])
 _LINKS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
 class Comparison:
-    """`texts` is a stored table of (doc_id, n_shingles, text). A group weighs about `group_weight` at most.
-
-    Links are rows of (group, doc_id, hub); a hub is also linked to itself.
-    """
+    """`texts` is a stored table of (doc_id, n_shingles, text). A group weighs about `group_weight` at most."""
 
     texts: DataFrame
     shingle_words: int
@@ -38,86 +38,93 @@ class Comparison:
     group_weight: int
     scratch: Scratch
 
-    def leaf_links(self, leaves: DataFrame) -> DataFrame:
+    def links(self, forest: Forest) -> DataFrame:
+        """Distinct (doc_id, hub) pairs that connect all similar documents which share a node. A hub is its own hub.
+
+        Crowded nodes are connected exactly, but without comparing all their pairs. A crowd is cut into
+        blocks, and its most typical member, the pivot, joins each of them. Those who turn out to be
+        connected to the pivot need not meet. Only the others are then compared with every block.
+        """
+        groups, found = self._leaf_groups(forest.leaves), []
+        if forest.crowded is not None:
+            members = self._in_blocks(self._able_to_link(self._crowds(forest.crowded)))
+            found.append(self.scratch.store(self._compared(_with_pivots(members))))
+            divided = members.where("blocks > 1").join(found[0].where("meets_pivot"), ["group", "doc_id"], "left")
+            groups = groups.union(self._tiles(self.scratch.store(divided.withColumn("open", F.isnull("hub")))))
+        found.append(self._compared(groups.withColumn("is_pivot", F.lit(False))))
+        return stacked(found).select("doc_id", "hub").distinct()
+
+    def _leaf_groups(self, leaves: DataFrame) -> DataFrame:
         """The trees find the same few copies many times, so leaves with the same least member share a group."""
         nodes = leaves.where("doc_id = home").select("node", "home", "node_weight")
         filled = F.sum("node_weight").over(Window.partitionBy("home").orderBy("node"))
-        groups = nodes.select("node", F.xxhash64("home", F.ceil(filled / self.group_weight)).alias("group"))
-        return self._links(leaves.join(groups, "node").select("group", "doc_id").distinct())
+        groups = nodes.select("node", F.xxhash64("home", -F.ceil(filled / self.group_weight)).alias("group"))
+        return leaves.join(groups, "node").select("group", "doc_id").distinct()
 
-    def crowd_links(self, crowded: DataFrame) -> DataFrame:
-        """Connect the members of nodes of any size, exactly, without comparing all their pairs.
-
-        A crowd is cut into blocks, and its most typical member, the pivot, joins each of them. Those who
-        turn out to be connected to the pivot need not meet. Only the others are compared with every block.
-        """
-        members = self.scratch.store(self._able_to_link(_crowds(crowded)))
-        crowds = members.groupBy("crowd").agg(
-            F.min(F.struct("oddness", "doc_id"))["doc_id"].alias("pivot"), self._blocks(F.col("weight")).alias("blocks")
-        )
-        crowds = self.scratch.store(crowds)
-        blocks = crowds.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        pivots = blocks.select(F.xxhash64("crowd", "block").alias("group"), F.col("pivot").alias("doc_id"))
-        own_block = F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        placed = members.join(crowds, "crowd").where("doc_id != pivot").select(own_block.alias("group"), "doc_id")
-        links = self.scratch.store(self._links(placed.union(pivots)))
-
-        pivot_hubs = links.join(pivots, ["group", "doc_id"], "left_semi")
-        settled = links.join(pivot_hubs, ["group", "hub"], "left_semi")
-        divided = members.join(crowds.where("blocks > 1"), "crowd").withColumn("group", own_block)
-        divided = divided.join(settled, ["group", "doc_id"], "left")
-        divided = self.scratch.store(divided.select("crowd", "doc_id", "weight", F.isnull("hub").alias("open")))
-        return links.union(self._links(self._tiles(divided)))
+    def _crowds(self, crowded: DataFrame) -> DataFrame:
+        """Unite overlapping nodes, since one family of copies fills a node on every path of every tree."""
+        homes = crowded.groupBy("doc_id").agg(F.min("home").alias("least"), F.collect_set("home").alias("homes"))
+        crowds = homes.withColumn("home", F.explode("homes")).groupBy("home").agg(F.min("least").alias("crowd"))
+        members = join_lookup(crowded, self.scratch.store(crowds), ["home"]).join(self.texts.drop("text"), "doc_id")
+        return self.scratch.store(members.select("crowd", "doc_id", "weight", "n_shingles").distinct())
 
     def _able_to_link(self, members: DataFrame) -> DataFrame:
         """Leave out those with too many shingles of their own to reach the threshold with anyone in the crowd."""
-        members = self.scratch.store(members.join(self.texts.select("doc_id", "n_shingles"), "doc_id"))
         texts = self.texts.join(members, "doc_id", "left_semi")
         shingles = map_chunks(texts, partial(_shingle_rows, self.shingle_words), "doc_id long, shingle long")
         holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
         own = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-        smallest = members.groupBy("crowd").agg(F.min("n_shingles").alias("smallest"))
 
         size, shared = F.col("n_shingles"), F.col("n_shingles") - F.coalesce("own", F.lit(0))
         above, below = self.similarity.as_integer_ratio()
-        return (
-            members.join(smallest, "crowd")
+        return self.scratch.store(
+            self._with_totals(members, smallest=F.min("n_shingles"))
             .join(own, "doc_id", "left")
             .where(shared * below >= above * (size + F.greatest("smallest", shared) - shared))
             .select("crowd", "doc_id", "weight", (1 - shared / size).alias("oddness"))
         )
 
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        pivot = F.min(F.struct("oddness", "doc_id"))["doc_id"]
+        members = self._with_totals(members, pivot=pivot, blocks=self._blocks(F.col("weight")))
+        return members.withColumn("group", F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id"), "blocks")))
+
     def _tiles(self, members: DataFrame) -> DataFrame:
         """A group for each two blocks of which one is open. The open blocks are numbered first."""
-        counts = members.groupBy("crowd").agg(
-            self._blocks(F.when(F.col("open"), F.col("weight")).otherwise(0)).alias("open_blocks"),
-            self._blocks(F.when(F.col("open"), 0).otherwise(F.col("weight"))).alias("settled_blocks"),
-        )
         is_open, open_blocks, draw = F.col("open"), F.col("open_blocks"), F.xxhash64("doc_id")
+        members = self._with_totals(
+            members,
+            open_blocks=self._blocks(F.when(is_open, F.col("weight")).otherwise(0)),
+            settled_blocks=self._blocks(F.when(is_open, 0).otherwise(F.col("weight"))),
+        )
         block = F.when(is_open, F.pmod(draw, open_blocks)).otherwise(open_blocks + F.pmod(draw, "settled_blocks"))
         partners = open_blocks + F.when(is_open, F.col("settled_blocks")).otherwise(0)
         return (
-            members.join(counts.where(open_blocks > 0), "crowd")
+            members.where(open_blocks > 0)
             .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
             .select(F.xxhash64("crowd", F.least(block, "other"), F.greatest(block, "other")).alias("group"), "doc_id")
         )
 
+    def _with_totals(self, members: DataFrame, **totals: Column) -> DataFrame:
+        crowds = members.groupBy("crowd").agg(*(total.alias(name) for name, total in totals.items()))
+        return join_lookup(members, self.scratch.store(crowds), ["crowd"])
+
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(2 * F.sum(weight) / self.group_weight)
 
-    def _links(self, members: DataFrame) -> DataFrame:
-        groups = members.join(self.texts.hint("merge"), "doc_id").select("group", "doc_id", "text")
-        groups = groups.repartition("group").sortWithinPartitions("group", "doc_id")
+    def _compared(self, members: DataFrame) -> DataFrame:
+        groups = members.join(self.texts.hint("merge"), "doc_id").select("group", "is_pivot", "doc_id", "text")
+        groups = groups.repartition("group").sortWithinPartitions("group", F.desc("is_pivot"), "doc_id")
         compare = partial(_compare_groups, self.shingle_words, self.similarity)
-        return groups.mapInArrow(compare, "group long, doc_id long, hub long")
+        return groups.mapInArrow(compare, "group long, doc_id long, hub long, meets_pivot boolean")
 
 
-def _crowds(crowded: DataFrame) -> DataFrame:
-    """Unite overlapping nodes, since one family of copies fills a node on every path of every tree."""
-    members = crowded.select("home", "doc_id", "weight").distinct()
-    members = members.withColumn("least_home", F.min("home").over(Window.partitionBy("doc_id")))
-    crowds = members.groupBy("home").agg(F.min("least_home").alias("crowd"))
-    return members.join(crowds, "home").select("crowd", "doc_id", "weight").distinct()
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Each member in the group of its block, and each pivot in those of all blocks of its crowd."""
+    is_pivot = F.col("doc_id") == F.col("pivot")
+    all_blocks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: F.xxhash64("crowd", block))
+    groups = F.when(is_pivot, all_blocks).otherwise(F.array("group"))
+    return members.select(F.explode(groups).alias("group"), "doc_id", is_pivot.alias("is_pivot"))
 
 
 def _shingle_rows(shingle_words: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -135,12 +142,14 @@ def _compare_groups(
                 sets = rows_of(*shingle_sets(chunk["text"], shingle_words))
                 yield from zip(chunk["group"].to_pylist(), chunk["doc_id"].to_pylist(), sets)
 
-    def links() -> Iterator[tuple[int, int, int]]:
+    def links() -> Iterator[tuple[int, int, int, bool]]:
         for group, rows in groupby(members(), itemgetter(0)):
             _, ids, sets = zip(*rows)
-            hubs = first_connected(sets, similarity)
-            for member in np.flatnonzero(np.bincount(hubs)[hubs] > 1):
-                yield group, ids[member], ids[hubs[member]]
+            firsts = first_connected(sets, similarity)
+            least = np.array(ids)
+            np.minimum.at(least, firsts, ids)
+            for member in np.flatnonzero(np.bincount(firsts)[firsts] > 1):
+                yield group, ids[member], least[firsts[member]], firsts[member] == 0
 
     found = links()
     while some := list(islice(found, _LINKS_PER_BATCH)):

@@ -8,16 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queixario.llm.batches.arrays import matrix_to_lists
+from queixario.llm.batches.arrays import to_binary
 from queixario.llm.batches.tasks import map_chunks
 from queixario.llm.corpus import KEY, key_columns, unused_name
 from queixario.llm.dedup import chosen_path
 from queixario.llm.dedup.comparison import Comparison
 from queixario.llm.dedup.shingles import fingerprints, minwise_tokens, shingle_sets
 from queixario.operators.components import least_connected
+from queixario.operators.dedup import keep_first
 from queixario.storage.scratch import Scratch, materialised, shuffles_released
 
-_SKETCH = "doc_id long, tag int, n_shingles long, set_high long, set_low long, tokens array<int>"
+_SKETCH = "doc_id long, tag int, n_shingles long, set_high long, set_low long, tokens binary"
 _SET = ["set_high", "set_low"]
 _SHINGLES_PER_WEIGHT = 1024
 _LEAVES_PER_GROUP = 2
@@ -44,30 +45,22 @@ def near_duplicate_groups(
         raise ValueError("Expected 0.5 <= similarity <= 1, 0 < recall < 1, shingle_words >= 1 and leaf_weight >= 2")
     _, tag = key_columns()
     texts = docs.select(F.col("doc_id").cast("long"), tag, F.col("text").cast("string"))
+    sketch = partial(map_chunks, function=partial(_sketches, shingle_words), schema=_SKETCH)
     with shuffles_released(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
-        sketches = scratch.store(map_chunks(texts, partial(_sketches, shingle_words), _SKETCH))
-        documents = scratch.store(_with_originals(sketches.where("doc_id IS NOT NULL")))
-        originals = documents.where("doc_id = original AND n_shingles > 0").select(*KEY, "n_shingles")
-
+        documents = _with_originals(sketch(texts.where("doc_id IS NOT NULL")), scratch)
         weight = F.least(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(leaf_weight // 2))
-        roots = sketches.join(originals.hint("merge"), list(KEY), "left_semi").dropDuplicates(list(KEY))
-        roots = scratch.store(roots.select("doc_id", weight.cast("int").alias("weight"), "tokens"))
-        forest = chosen_path.grow(roots, similarity, recall, leaf_weight, scratch)
-        scratch.release(roots)
+        originals = documents.where("doc_id = original AND n_shingles > 0").withColumn("weight", weight.cast("int"))
+        forest = chosen_path.grow(originals, similarity, recall, leaf_weight, scratch)
 
-        members = forest.leaves if forest.crowded is None else forest.leaves.union(forest.crowded)
-        wanted = originals.join(members.select("doc_id").distinct().hint("merge"), "doc_id")
+        wanted = originals.select(*KEY, "n_shingles").join(forest.members().hint("merge"), "doc_id", "left_semi")
         wanted = texts.join(wanted.hint("merge"), list(KEY)).dropDuplicates(list(KEY))
         threshold = Fraction(similarity).limit_denominator(10**6)
         compare = Comparison(scratch.store(wanted), shingle_words, threshold, _LEAVES_PER_GROUP * leaf_weight, scratch)
-        links = compare.leaf_links(forest.leaves)
-        if forest.crowded is not None:
-            links = links.union(compare.crowd_links(forest.crowded))
-        links = scratch.store(links.select(F.col("doc_id").alias("original"), "hub").distinct())
+        links = scratch.store(compare.links(forest).withColumnRenamed("doc_id", "original"))
 
         grouped = documents.join(least_connected(links, "original", "hub").hint("merge"), "original", "left")
         grouped = grouped.select("doc_id", "n_shingles", F.coalesce("least", "original").alias("component_id"))
-        nameless = sketches.where("doc_id IS NULL").select("doc_id", "n_shingles", "doc_id")
+        nameless = sketch(texts.where("doc_id IS NULL")).select("doc_id", "n_shingles", "doc_id")
         return materialised(grouped.union(nameless).withColumn("kept", F.equal_null("doc_id", "component_id")))
 
 
@@ -85,21 +78,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words
 
 def _sketches(shingle_words: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
     hashes, bounds = shingle_sets(chunk["text"], shingle_words)
+    tokens = minwise_tokens(hashes, bounds, chosen_path.TOKENS)
     return pa.record_batch(
         {
             **{name: chunk[name] for name in KEY},
             "n_shingles": np.diff(bounds),
             **dict(zip(_SET, fingerprints(hashes, bounds).view(np.int64).T)),
-            "tokens": matrix_to_lists(minwise_tokens(hashes, bounds, chosen_path.TOKENS).view(np.int32)),
+            "tokens": to_binary(tokens, np.arange(len(tokens) + 1)),
         }
     )
 
 
-def _with_originals(sketches: DataFrame) -> DataFrame:
+def _with_originals(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """One row for each id, with the `original`: the least id that has the same set, unless that is empty."""
-    documents = sketches.groupBy("doc_id").agg(F.min(F.struct("tag", "n_shingles", *_SET)).alias("one"))
-    documents = documents.select("doc_id", "one.*")
-    firsts = documents.where("n_shingles > 0").groupBy(*_SET).agg(F.min("doc_id").alias("first"))
-    return documents.join(firsts.hint("merge"), _SET, "left").select(
-        *KEY, "n_shingles", F.coalesce("first", "doc_id").alias("original")
-    )
+    documents = scratch.store(keep_first(sketches, ["doc_id"], [F.col("tag")]))
+    sets = documents.where("n_shingles > 0").groupBy(*_SET).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    # Spark splits the hot key of a join between stored tables, but not of a join straight onto an aggregate.
+    copied = scratch.store(sets.where("n > 1"))
+    original = F.coalesce("first", "doc_id").alias("original")
+    marked = documents.join(copied.hint("merge"), _SET, "left")
+    marked = scratch.store(marked.select(*KEY, "n_shingles", "tokens", original))
+    scratch.release(documents)
+    return marked
