@@ -20,7 +20,9 @@ UNRECOGNISED = "NOASSERTION"
 CUES = """licen copyright copies rights permi distribut warrant liab disclaim damages merchantab software gpl
     commons cc0 domain""".split()
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?([.-][0-9]+)*(\.(txt|md|rst|lesser|lib|mit|bsd))?$"
+_LICENSE_FILE = (
+    r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?([.-][0-9]+)*(\.(txt|md|rst|lesser|lib|apache|bsd|gpl|mit))*$"
+)
 _COPYRIGHT_STATEMENT = r"copyright\s*(\(c\)|©|[0-9]{4})(?:(?!all rights|licensed|released)[^.\n])*+"
 _TERM = r"\p{L}+|[0-9]+(\.[0-9]+)?"
 
@@ -30,10 +32,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add to each row of (`repo`, `path`, `text`) its license, replacing columns of these names:
 
-    - `license`: that of the template nearest to one of its headers, or to its whole text if it is a license
-      file such as LICENSE or COPYING. Failing that, the license of the nearest directory above it that has
-      a license file. Failing that, null. A license file that matches nothing gives NOASSERTION, to itself
-      and to the files that it covers.
+    - `license`: that of the template nearest to one of its headers, or, for a license file such as LICENSE
+      or COPYING, also to its whole text or one of its paragraphs. Failing that, the license of the nearest
+      directory above it that has a license file. Failing that, null. A file that quotes several licenses gets
+      the best match only. A license file that matches nothing gives NOASSERTION, to itself and to the files
+      that it covers.
     - `license_origin`: "own", "inherited" or null;
     - `license_path`: the file in which the license was found, and `similarity`: the cosine there.
 
@@ -77,14 +80,20 @@ def _is_license_file(path: Column) -> Column:
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """The headers of each file, and the whole text of a license file. Two lines without a cue end a header."""
-    text, cue = F.col("text"), "|".join(CUES)
-    lines = F.transform(
-        F.split(text, r"\r\n?|[\n\f]"),
-        lambda line: F.when(line.rlike(cue), F.concat(line, F.lit("\n"))).otherwise("\f"),
-    )
+    """The headers of each file, and the whole text and each paragraph of a license file.
+
+    Two lines that have letters but no cue end a header.
+    """
+
+    def kept(line: Column) -> Column:
+        gap = F.when(line.rlike(r"\p{L}"), "\f").otherwise("")
+        return F.when(line.rlike("|".join(CUES)), F.concat(line, F.lit("\n"))).otherwise(gap)
+
+    text = F.col("text")
+    lines = F.transform(F.split(text, r"\r\n?|[\n\f]"), kept)
     headers = F.filter(F.split(F.array_join(lines, ""), "\f{2,}"), lambda block: F.length(block) > 1)
-    whole = F.when(_is_license_file(F.col("file.path")), F.array(text)).otherwise(F.array())
+    paragraphs = F.split(text, r"\n[ \t\r]*+\n")
+    whole = F.when(_is_license_file(F.col("file.path")), F.array_append(paragraphs, text)).otherwise(F.array())
     rows = files.withColumn("text", F.lower(F.coalesce(text, F.lit(""))))
     rows = rows.select("file", F.explode(F.concat(headers, whole)).alias("passage"))
     rows = rows.withColumn("passage", F.regexp_replace("passage", _COPYRIGHT_STATEMENT, ""))

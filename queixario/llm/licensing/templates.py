@@ -31,6 +31,21 @@ NAMES = {
     "Unlicense": ("Unlicense",),
 }
 
+# The title paragraphs of the licenses whose full texts run to many pages.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "CC-BY-4.0": "Attribution 4.0 International",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial 4.0 International",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
 # Standard license texts and headers.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -100,7 +115,7 @@ STANDARD_TEXTS = {
 }
 
 TEMPLATES = (
-    *(Template(license, text) for license, text in STANDARD_TEXTS.items()),
+    *(Template(license, text) for texts in (STANDARD_TEXTS, TITLES) for license, text in texts.items()),
     *(Template(license, f"SPDX-License-Identifier: {license}") for license in NAMES),
     *(
         Template(license, f"{opening} {name}")

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from queixario.llm.licensing.scan import scan_licenses
-from queixario.llm.licensing.templates import NAMES, STANDARD_TEXTS, Template
+from queixario.llm.licensing.templates import NAMES, STANDARD_TEXTS, TITLES, Template
 from tests.llm.samples import prose
 from tests.support import assert_same_rows
 
@@ -24,6 +24,9 @@ def test_licenses_are_told_apart_as_files_headers_and_notices(spark):
     for license, text in STANDARD_TEXTS.items():
         header = textwrap.indent(f"{HOLDER}\n\n{textwrap.fill(text, 76)}", " * ")
         rows += [(license, "LICENSE.md", f"{HOLDER}\n\n{text}"), (license, "main.c", f"/*\n{header}\n */\nint x;")]
+    disclaimer = STANDARD_TEXTS["GPL-3.0"].partition("later version.")[2]
+    for license, title in TITLES.items():
+        rows.append((license, "COPYING", f"{title.upper()}\r\n\r\n{prose(2, 900)}\n\n{disclaimer}"))
     for license, names in NAMES.items():
         rows.append((license, "tagged.py", f"# SPDX-License-Identifier: {license}\nx = 1"))
         rows += [(license, "notes.txt", f"{prose(1)}\nThis page is licensed under {name}.") for name in names]
