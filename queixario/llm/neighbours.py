@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queixario.llm.batches.arrays import from_lists
+from queixario.settings import SHUFFLE_PARTITIONS
 from queixario.shipping import ship_package
 
 # Half the width of a window, in search radii. Here a collision tells most about distances near the radius.
@@ -26,6 +27,7 @@ _HALF_WIDTH = 1.4
 _RADIUS_GROWTH = 1.5
 _SMALLEST_RADIUS = 0.01
 _CALIBRATION_VECTORS = 16
+_PARTITIONS_PER_CELL = 4
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -64,7 +66,8 @@ def nearest_neighbours(
     asking = _usable(queries).withColumn("block", every(vector_blocks)).withColumn("wave", own(query_blocks))
     cell = ["dimensions", "block", "wave"]
     # A cell is little data but much work, so adaptive execution must not merge the partitions.
-    indexed, asking = (rows.repartition(2 * vector_blocks * query_blocks, *cell) for rows in (indexed, asking))
+    tasks = min(_PARTITIONS_PER_CELL * vector_blocks * query_blocks, SHUFFLE_PARTITIONS.get(vectors.sparkSession))
+    indexed, asking = (rows.repartition(tasks, *cell) for rows in (indexed, asking))
 
     def search(block: pa.Table, wave: pa.Table) -> pa.Table:
         if block.num_rows == 0 or wave.num_rows == 0:
