@@ -1,5 +1,6 @@
 """Jobs on a few rows, against results worked out by hand."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -45,7 +46,7 @@ def example_dir(tmp_path_factory):
         bank("A", 2024, 1, 99, loaded=-1),
         bank("A", 2024, 2, 20, "1000", indice="2,01", categoria="Top 10"),
         bank("B", 2024, 1, 6),
-        bank("A", 2025, 1, 12, "0"),
+        bank("A", 2025, 1, 12, "0", quantidade_de_reclamacoes_reguladas_procedentes="5"),
         bank("C", 2025, 1, 5),
         bank("C", 2026, 3, 1),
     ]
@@ -73,7 +74,21 @@ def example_dir(tmp_path_factory):
         ("semestre", "1º", "Lance", None),
         ("semestre", "2º", "Sorteio", None),
     ]
-    landing.add("bank_complaints", numbered(banks))
+    files = {
+        "/2024/a.csv": "Ano;Trimestre;Instituição financeira;\n2024;1;A;\n2024;1;D;",
+        "/2025/b.csv": "ANO;Trimestre;Instituição financeira\n2025;2;A",
+        "/2025/c.csv": " Total ;Unnamed: 1",
+        "/2025/d.csv": "Ano\n1;2",
+        "/a.pdf": "",
+        "/b.pdf": "",
+    }
+    replies = {
+        "/a.pdf": {"tipo_documento": "guia", "resumo": "Sobre", "arquivos_descritos": [{"nome": " x.csv"}] * 2},
+        "/b.pdf": {"alteracoes": [{"data": "2024"}, {"descricao": "Sai"}], "arquivos_descritos": [{"nome": "x.csv"}]},
+    }
+    landing.add("site_files", [site_file(path, text) for path, text in files.items()])
+    landing.add("document_replies", [{"path": path, "extracted": json.dumps(reply)} for path, reply in replies.items()])
+    landing.add("bank_complaints", numbered(banks) + numbered(banks[:1]))
     landing.add("ombudsman_reports", numbered(reports))
     landing.add("bank_irregularities", numbered(faults))
     landing.add("consortium_irregularities", numbered(fault(name, "2025", "1º", "Lance", "4") for name in "XY"))
@@ -102,6 +117,44 @@ EXPECTED = {
         ("Bancos e Financeiras", 2026, "Trimestral", 1, 1, None, None, None),
         ("Consórcios", 2025, "Semestral", 1, 20, 5, 6, Decimal("3333333.33")),
     ],
+    "dedup_report": [
+        ("bank_complaints", 8, 1, 1, 6),
+        ("ombudsman_reports", 2, 0, 0, 2),
+        ("consortium_complaints", 2, 0, 0, 2),
+        ("bank_irregularities", 7, 0, 0, 7),
+        ("consortium_irregularities", 2, 0, 0, 2),
+        ("irregularity_catalog", 8, 0, 0, 8),
+        ("conglomerate_complaints", 0, 0, 0, 0),
+    ],
+    "irregularity_total_check": [
+        (2025, 1, "A", 2, 5, -3, "diferente"),
+        (2025, 3, "A", 3, None, None, "sem_dado"),
+        (2025, 3, "B", 3, None, None, "sem_dado"),
+    ],
+    "site_header_drift": [
+        ("reclamacoes_bancos", "Ano", "ano", 1, 2, "2024", "2024"),
+        ("reclamacoes_bancos", "ANO", "ano", 1, 2, "2025", "2025"),
+        ("reclamacoes_bancos", "Trimestre", "trimestre", 2, 2, "2024", "2025"),
+        ("reclamacoes_bancos", "Instituição financeira", "instituicao_financeira", 2, 2, "2024", "2025"),
+        ("desconhecido", " Total ", "total", 1, 1, "2025", "2025"),
+    ],
+    "site_unclassified_files": [
+        ("/2025/c.csv", "desconhecido", 0, "Total"),
+        ("/2025/d.csv", "erro", 0, "a record has more fields than the header"),
+    ],
+    "source_coverage": [
+        ("bank_complaints", 2024, 1, 1, 1, 1),
+        ("bank_complaints", 2024, 2, 0, 1, 0),
+        ("bank_complaints", 2025, 1, 0, 2, 0),
+        ("bank_complaints", 2025, 2, 0, 0, 1),
+        ("bank_complaints", 2026, 3, 0, 1, 0),
+        ("consortium_complaints", 2025, 1, 0, 1, 0),
+        ("consortium_complaints", 2025, 2, 0, 1, 0),
+    ],
+    "document_summaries": [("a.pdf", "/a.pdf", "guia", "Sobre")],
+    "document_changes": [("/b.pdf", 1, None, "2024", None), ("/b.pdf", 2, None, None, "Sai")],
+    "document_described_files": [("x.csv", None, 3, 2, "/a.pdf")],
+    "top_complaint_rates": [(1, 2024, 2, "A", 20, 1000, 20_000), (2, 2024, 1, "A", 10, 1000, 10_000)],
     "latest_irregularity_ranking": [
         (2025, 3, 1, "Atraso", 2, 3, 20),
         (2025, 3, 2, "Cobrança", 1, 3, 10),
