@@ -5,10 +5,10 @@ file of four arrays:
 
 - `rows`: the distinct rows of numbers. Counts repeat so much that there are few of them.
 - `directory`: where the keys with each leading bit pattern start; about eight keys share a pattern.
-- `endings`: the last 32 bits of every key, in the order of the keys.
+- `endings`: the last 32 bits of every key, in the order of the keys, and some padding.
 - `codes`: the row of every key.
 
-That is about six bytes for a key. An absent key is mistaken for a present one about twice in 10^9 lookups.
+That is about six bytes for a key. A key is mistaken for another in about five of 10^9 lookups.
 """
 
 import uuid
@@ -18,9 +18,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyarrow import fs
 
-from queixario.llm.batches.arrays import expand, grouped, mix, rows_of, run_bounds
+from queixario.llm.batches.arrays import GOLDEN, grouped, mix, rows_of, run_bounds
 from queixario.llm.batches.parcels import Parcels, Records
 
 # Within its shard, a hash is known by a key: its first 16 and its last 32 bits.
@@ -67,8 +68,10 @@ class HashArrays:
 
         bits = min((len(keys) // _KEYS_PER_PATTERN).bit_length(), _KEY_BITS - 32)
         directory = np.searchsorted(keys >> (_KEY_BITS - bits), np.arange(2**bits + 1, dtype=np.uint64))
-        header = np.array([len(keys), len(rows), bits], np.int64)
-        arrays = header, rows, directory.astype(np.int32), keys.astype(np.uint32), codes.astype(_code_type(len(rows)))
+        longest_run = np.diff(directory).max()
+        header = np.array([len(keys), len(rows), bits, longest_run], np.int64)
+        endings = np.pad(keys.astype(np.uint32), (0, longest_run))
+        arrays = header, rows, directory.astype(np.int32), endings, codes.astype(np.min_scalar_type(len(rows)))
 
         files, folder = fs.FileSystem.from_uri(self.folder)
         files.create_dir(folder)
@@ -89,18 +92,22 @@ class HashArrays:
                 return _Shard(file.read_buffer(), self.width)
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
-            numbers = np.zeros((len(hashes), self.width))
             shards = self._shard(hashes)
-            for asked in rows_of(*grouped(shards)):
+            order, bounds = grouped(shards)
+            places, rows = [np.empty(0, np.int64)], [np.zeros((1, self.width))]
+            for asked, wanted in zip(rows_of(order, bounds), rows_of(hashes[order], bounds)):
                 if (shard := int(shards[asked[0]])) not in empty_shards:
-                    found, rows = opened(shard).find(hashes[asked])
-                    numbers[asked[found]] = rows
-            return numbers
+                    found, their_rows = opened(shard).find(wanted)
+                    places.append(asked[found])
+                    rows.append(their_rows)
+            places, which = np.concatenate(places), np.zeros(len(hashes), np.int32)
+            which[places] = np.arange(1, len(places) + 1)
+            return np.concatenate(rows).take(which, axis=0)
 
         return look_up
 
     def _shard(self, hashes: np.ndarray) -> np.ndarray:
-        return ((mix(hashes) >> 32) * np.uint64(self.shards)) >> 32
+        return ((hashes * GOLDEN >> 32) * np.uint64(self.shards)) >> 32
 
 
 class _Shard:
@@ -113,24 +120,22 @@ class _Shard:
             offset += array.nbytes
             return array
 
-        keys, rows, self.bits = read(np.int64, 3).tolist()
+        keys, rows, self.bits, self.longest_run = read(np.int64, 4).tolist()
         self.rows = read(np.float64, rows * width).reshape(rows, width)
         self.directory = read(np.int32, 2**self.bits + 1)
-        self.endings = read(np.uint32, keys)
-        self.codes = read(_code_type(rows), keys)
+        self.endings_from = sliding_window_view(read(np.uint32, keys + self.longest_run), self.longest_run)
+        self.codes = read(np.min_scalar_type(rows), keys)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the hashes that are present, and their rows."""
-        patterns = (hashes >> 48 >> (16 - self.bits)).view(np.int64)
-        starts = self.directory[patterns]
-        asked, step = expand(self.directory[patterns + 1] - starts)
-        entries = starts[asked] + step
-        hits = np.flatnonzero(self.endings[entries] == hashes.astype(np.uint32)[asked])
-        return asked[hits], self.rows.take(self.codes[entries[hits]], axis=0)
-
-
-def _code_type(rows: int) -> np.dtype:
-    return np.min_scalar_type(rows)
+        """The places of the hashes that are present, and their rows.
+
+        Each is compared with as many endings as the fullest pattern has, which is quicker than stopping in time.
+        """
+        starts = self.directory[(hashes >> 48 >> (16 - self.bits)).view(np.int64)]
+        (hits,) = (self.endings_from[starts] == hashes.astype(np.uint32)[:, None]).ravel().nonzero()
+        asked = hits // self.longest_run
+        entries = starts[asked] + hits - asked * self.longest_run
+        return asked, self.rows.take(self.codes[entries], axis=0)
 
 
 def _summed(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
