@@ -11,13 +11,14 @@ import pyarrow as pa
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 
-from queixario.llm.batches.arrays import grouped
+from queixario.llm.batches.arrays import from_binary, grouped, to_binary
 from queixario.shipping import ship_package
 
 Records = dict[str, np.ndarray]
 
 # Choose the number of buckets so that each gets about this many records.
 RECORDS_PER_BUCKET = 500_000
+_BUCKETS_PER_TASK = 4
 
 
 def bucket_count(records: float) -> int:
@@ -37,7 +38,7 @@ class Parcels:
 
     def __init__(self, **fields: DTypeLike):
         self.fields = {name: np.dtype(kind) for name, kind in fields.items()}
-        self.schema = ", ".join(["bucket long", *(f"{name} binary" for name in fields)])
+        self.schema = ", ".join(["bucket int", *(f"{name} binary" for name in fields)])
 
     def empty(self) -> Records:
         return {name: np.empty(0, kind) for name, kind in self.fields.items()}
@@ -45,15 +46,17 @@ class Parcels:
     def pack(self, records: Records, buckets: np.ndarray) -> pa.RecordBatch:
         """Rows of `schema` that send each record to its bucket."""
         order, bounds = grouped(buckets)
-        columns = {"bucket": buckets[order[bounds[:-1]]].astype(np.int64)}
+        columns = {"bucket": buckets[order[bounds[:-1]]].astype(np.int32)}
         for name, kind in self.fields.items():
-            offsets = pa.py_buffer((bounds * kind.itemsize).astype(np.int32))
-            values = pa.py_buffer(records[name].take(order, axis=0).astype(kind.base, copy=False).ravel())
-            columns[name] = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, values])
+            columns[name] = to_binary(records[name].take(order, axis=0).astype(kind.base, copy=False), bounds)
         return pa.record_batch(columns)
 
     def reduce(
-        self, parcels: DataFrame, function: Callable[[int, Iterator[Records]], Iterable[pa.RecordBatch]], schema: str
+        self,
+        parcels: DataFrame,
+        buckets: int,
+        function: Callable[[int, Iterator[Records]], Iterable[pa.RecordBatch]],
+        schema: str,
     ) -> DataFrame:
         """Shuffle the parcels, and call the function for each bucket with its number and its records.
 
@@ -65,23 +68,18 @@ class Parcels:
             yield from function(key[0].as_py(), self._lots(batches))
 
         ship_package(parcels.sparkSession)
-        return parcels.groupBy("bucket").applyInArrow(task, schema)
+        # Hashing the bucket numbers would give some tasks several times their share.
+        tasks = max(min(buckets, parcels.sparkSession.sparkContext.defaultParallelism), buckets // _BUCKETS_PER_TASK)
+        return parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(task, schema)
 
     def _lots(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         lot_bytes = RECORDS_PER_BUCKET * sum(kind.itemsize for kind in self.fields.values())
         waiting, size = [], 0
         for batch in batches:
-            waiting.append({name: _contents(batch[name], kind) for name, kind in self.fields.items()})
+            waiting.append({name: from_binary(batch[name], kind) for name, kind in self.fields.items()})
             size += batch.nbytes
             if size >= lot_bytes:
                 yield concatenate(*waiting)
                 waiting, size = [], 0
         if waiting:
             yield concatenate(*waiting)
-
-
-def _contents(column: pa.Array, kind: np.dtype) -> np.ndarray:
-    column = column.cast(pa.binary())
-    _, offsets, values = column.buffers()
-    start, end = np.frombuffer(offsets, np.int32)[[column.offset, column.offset + len(column)]]
-    return np.frombuffer(values[start:end], kind)

@@ -130,8 +130,8 @@ def _sites(chunk: pa.RecordBatch, words: Spans, chosen: np.ndarray, length: int,
 
 def _repeated(sites: DataFrame, buckets: int) -> DataFrame:
     """Keep the sites whose hash occurs twice, and gather them into ranges by document."""
-    places = _SITES.reduce(sites, lambda _, lots: _repeats_of(lots, buckets), _PLACES.schema)
-    return _PLACES.reduce(places, lambda _, lots: [_gathered(lots)], _RANGES)
+    places = _SITES.reduce(sites, buckets, lambda _, lots: _repeats_of(lots, buckets), _PLACES.schema)
+    return _PLACES.reduce(places, buckets, lambda _, lots: [_gathered(lots)], _RANGES)
 
 
 def _repeats_of(lots: Iterator[Records], buckets: int) -> Iterator[pa.RecordBatch]:

@@ -146,7 +146,7 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
 
 def _count(texts: DataFrame, length: int, table: HashArrays, longer: Level | None) -> Level:
     parcels = map_chunks(texts, partial(_occurrences, length, table, longer), table.parcels.schema)
-    summaries = table.parcels.reduce(parcels, partial(_write_shard, table), _SHARD_SUMMARY)
+    summaries = table.parcels.reduce(parcels, table.shards, partial(_write_shard, table), _SHARD_SUMMARY)
     sums = (F.coalesce(F.sum(name), F.lit(0)) for name in summaries.columns[1:])
     written, grams, occurrences, adjusted, *rare = summaries.agg(F.collect_list("shard"), *sums).collect()[0]
     return Level(table, frozenset(range(table.shards)).difference(written), grams, occurrences, adjusted, tuple(rare))

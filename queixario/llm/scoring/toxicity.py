@@ -88,8 +88,8 @@ def train_toxicity_model(
 def _suspect_mentions(examples: DataFrame, buckets: int) -> pa.Table:
     """(term, example, label) for the terms that occur in several toxic examples, and in no more clean ones."""
     parcels = map_chunks(examples, partial(_mentions, buckets), _MENTIONS.schema)
-    suspects = _MENTIONS.reduce(parcels, lambda _, lots: [_suspects(lots)], "term long, example int, label boolean")
-    return suspects.toArrow()
+    schema = "term long, example int, label boolean"
+    return _MENTIONS.reduce(parcels, buckets, lambda _, lots: [_suspects(lots)], schema).toArrow()
 
 
 def _mentions(buckets: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
