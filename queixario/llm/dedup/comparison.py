@@ -38,8 +38,8 @@ class Comparison:
     group_weight: int
     scratch: Scratch
 
-    def links(self, forest: Forest) -> DataFrame:
-        """Distinct (doc_id, hub) pairs that connect all similar documents which share a node. A hub is its own hub.
+    def hubs(self, forest: Forest) -> DataFrame:
+        """Each document that is similar to one in its nodes, with its `hubs`: the least ids it reached in a group.
 
         Crowded nodes are connected exactly, but without comparing all their pairs. A crowd is cut into
         blocks, and its most typical member, the pivot, joins each of them. Those who turn out to be
@@ -52,7 +52,7 @@ class Comparison:
             divided = members.where("blocks > 1").join(found[0].where("meets_pivot"), ["group", "doc_id"], "left")
             groups = groups.union(self._tiles(self.scratch.store(divided.withColumn("open", F.isnull("hub")))))
         found.append(self._compared(groups.withColumn("is_pivot", F.lit(False))))
-        return stacked(found).select("doc_id", "hub").distinct()
+        return stacked(found).groupBy("doc_id").agg(F.collect_set("hub").alias("hubs"))
 
     def _leaf_groups(self, leaves: DataFrame) -> DataFrame:
         """The trees find the same few copies many times, so leaves with the same least member share a group."""

@@ -56,9 +56,9 @@ def near_duplicate_groups(
         wanted = texts.join(wanted.hint("merge"), list(KEY)).dropDuplicates(list(KEY))
         threshold = Fraction(similarity).limit_denominator(10**6)
         compare = Comparison(scratch.store(wanted), shingle_words, threshold, _LEAVES_PER_GROUP * leaf_weight, scratch)
-        links = scratch.store(compare.links(forest).withColumnRenamed("doc_id", "original"))
+        components = _components(scratch.store(compare.hubs(forest)))
 
-        grouped = documents.join(least_connected(links, "original", "hub").hint("merge"), "original", "left")
+        grouped = documents.join(components.withColumnRenamed("doc_id", "original").hint("merge"), "original", "left")
         grouped = grouped.select("doc_id", "n_shingles", F.coalesce("least", "original").alias("component_id"))
         nameless = sketch(texts.where("doc_id IS NULL")).select("doc_id", "n_shingles", "doc_id")
         return materialised(grouped.union(nameless).withColumn("kept", F.equal_null("doc_id", "component_id")))
@@ -100,3 +100,11 @@ def _with_originals(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     marked = scratch.store(marked.select(*KEY, "n_shingles", "tokens", original))
     scratch.release(documents)
     return marked
+
+
+def _components(linked: DataFrame) -> DataFrame:
+    """The `least` id that each linked document reaches. Only hubs need connecting, by the documents that they share."""
+    shared = linked.where(F.size("hubs") > 1).select("doc_id", F.explode("hubs").alias("hub"))
+    members = linked.withColumn("hub", F.array_min("hubs"))
+    members = members.join(least_connected(shared, "hub", "doc_id").hint("merge"), "hub", "left")
+    return members.select("doc_id", F.coalesce("least", "hub").alias("least"))
