@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queixario.functions.numbers import total
+from queixario.functions.numbers import exact_total
 from queixario.functions.text import is_filled
 from queixario.operators.components import least_connected
 from queixario.operators.skew import with_group_totals
@@ -17,21 +17,21 @@ _NAME = "instituicao_financeira"
 
 def entities(complaints: DataFrame) -> DataFrame:
     """Each name with its entity: all names that a chain of shared registration numbers leads to."""
-    uses = checkpointed(
-        complaints.where(is_filled(_NAME)).groupBy(_NAME, "cnpj_if").agg(total(complaint_volume()).alias("volume"))
-    )
+    named = complaints.where(is_filled(_NAME))
+    uses = checkpointed(named.groupBy(_NAME, "cnpj_if").agg(exact_total(complaint_volume()).alias("volume")))
     links = uses.where(F.isnotnull("cnpj_if"))
     # Crediting each number to one of its names turns the entity's distinct count into a sum.
     numbers = links.groupBy("cnpj_if").agg(F.min(_NAME).alias(_NAME)).withColumn("numbers", F.lit(1))
     names = (
         uses.unionByName(numbers, allowMissingColumns=True)
         .groupBy(_NAME)
-        .agg(F.lit(1).alias("names"), F.count("numbers").alias("numbers"), total("volume").alias("volume"))
+        .agg(F.lit(1).alias("names"), F.count("numbers").alias("numbers"), F.sum("volume").alias("volume"))
         .join(least_connected(links, _NAME, "cnpj_if"), _NAME, "left")
         .withColumn("entidade", F.coalesce("least", _NAME))
     )
-    totals = {"qtd_nomes": (F.sum, "names"), "qtd_cnpjs": (F.sum, "numbers"), "total_reclamacoes": (total, "volume")}
-    return with_group_totals(names, ["entidade"], totals, uses.count()).select(_NAME, "entidade", *totals)
+    totals = {"qtd_nomes": (F.sum, "names"), "qtd_cnpjs": (F.sum, "numbers"), "total_reclamacoes": (F.sum, "volume")}
+    firms = with_group_totals(names, ["entidade"], totals, uses.count()).select(_NAME, "entidade", *totals)
+    return firms.withColumn("total_reclamacoes", F.col("total_reclamacoes").try_cast("bigint"))
 
 
 def institution_identity(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -86,7 +86,7 @@ def test_the_items_of_one_huge_row_go_to_all_tasks(uncoalesced):
 
 
 def test_small_rows_are_exploded_where_they_are(uncoalesced):
-    rows = uncoalesced.range(100, numPartitions=3).selectExpr("id AS size", "array(spark_partition_id()) AS home")
+    rows = uncoalesced.range(100, numPartitions=3).selectExpr("id", "id AS size", "array(spark_partition_id()) AS home")
     items = explode_evenly(rows, "home", "number", "size").withColumn("task", F.spark_partition_id())
     assert [row.task - row.home for row in items.collect()] == [0] * 100
 
