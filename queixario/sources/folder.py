@@ -1,8 +1,9 @@
 """Listing and reading a folder tree on the executors.
 
-Spark's file sources list on the driver, and skip empty files and all names that start with '_' or '.'.
-A folder that is filled by hand has such files, and each must be accounted for. So tasks open the
-folder with Arrow's file systems: it must be mounted on all machines, or be on HDFS, S3, GCS or Azure.
+Spark's file sources gather the whole listing in one process, and skip empty files and all names that
+start with '_' or '.'. A folder that is filled by hand has such files, and each must be accounted for.
+So tasks open the folder with Arrow's file systems: it must be mounted on all machines, or be on HDFS,
+S3, GCS or Azure.
 """
 
 import re

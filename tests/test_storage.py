@@ -169,6 +169,16 @@ def test_staged_copy_lies_in_the_shared_folder_until_the_block_ends(spark):
     assert file.parents[3].exists()
 
 
+def test_scratch_tables_go_when_released_or_when_the_job_fails(spark):
+    with pytest.raises(InterruptedError), scratch.Scratch(spark) as steps:
+        first, second = steps.store(spark.range(1)), steps.store(spark.range(2))
+        files = [Path(urlparse(table.inputFiles()[0]).path) for table in (first, second)]
+        steps.release(first)
+        assert [file.exists() for file in files] == [False, True]
+        raise InterruptedError
+    assert not files[1].exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
