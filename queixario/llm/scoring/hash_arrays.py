@@ -1,7 +1,6 @@
 """A table from 64-bit hashes to rows of numbers, summed by Spark and memory-mapped by its workers.
 
-The table is cut into shards by hash. The task that sums a shard writes it to the shared folder, as one
-file of four arrays:
+The table is cut into shards by hash. Spark writes each to the shared folder, as one file of four arrays:
 
 - `rows`: the distinct rows of numbers. Counts repeat so much that there are few of them.
 - `directory`: where the keys with each leading bit pattern start; about eight keys share a pattern.
@@ -11,28 +10,36 @@ file of four arrays:
 That is about six bytes for a key. A key is mistaken for another in about five of 10^9 lookups.
 """
 
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyarrow import fs
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from queixario.llm.batches.arrays import GOLDEN, grouped, mix, rows_of, run_bounds
+from queixario.llm.batches.arrays import GOLDEN, grouped, matrix_to_lists, mix, rows_of, run_bounds
 from queixario.llm.batches.parcels import Parcels, Records
+from queixario.storage.folders import SharedPath
 
 # Within its shard, a hash is known by a key: its first 16 and its last 32 bits.
 _KEY_BITS = 48
 _KEYS_PER_PATTERN = 8
 _MOST_OPEN_SHARDS = 4096
+_MOUNTED = "file:"
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """`folder` is a URI. Shards are mapped if it is on a mounted file system, and read on each use otherwise."""
+    """`folder` is an absolute path with its scheme. No other table of the application may have the same last name.
+
+    Workers map the shards where they lie if that file system is mounted. From any other, such as HDFS or an
+    object store, Spark first copies them to each executor, also to one that joins later.
+    """
 
     folder: str
     shards: int
@@ -48,56 +55,45 @@ class HashArrays:
         records = {"start": (hashes >> 48).astype(np.uint16), "ending": hashes.astype(np.uint32), "numbers": numbers}
         return self.parcels.pack(records, self._shard(hashes))
 
-    def total(self, lots: Iterator[Records]) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending keys of one shard, with the sums of their rows."""
-        keys, sums = np.empty(0, np.uint64), np.empty((0, self.width))
-        for lot in lots:
-            arrived = (lot["start"].astype(np.uint64) << 32) | lot["ending"]
-            keys, sums = _summed(np.concatenate([keys, arrived]), np.concatenate([sums, lot["numbers"]]))
-        return keys, sums
+    def write(self, parcels: DataFrame, rounded: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Add up what `pack` made, and store the `rounded` sums. Spark commits them, so tasks can be repeated."""
 
-    def write(self, shard: int, keys: np.ndarray, numbers: np.ndarray) -> None:
-        """The file appears whole or not at all, so a task can be repeated."""
-        identity = np.zeros(len(keys), np.uint64)
-        for column in numbers.view(np.uint64).T:
-            identity = mix(identity ^ column)
-        distinct = np.unique(identity)
-        codes = np.searchsorted(distinct, identity)
-        rows = np.empty((len(distinct), self.width))
-        rows[codes] = numbers
+        def shard_file(shard: int, lots: Iterator[Records]) -> Iterator[pa.RecordBatch]:
+            keys, sums = np.empty(0, np.uint64), np.empty((0, self.width))
+            for lot in lots:
+                arrived = (lot["start"].astype(np.uint64) << 32) | lot["ending"]
+                keys, sums = _summed(np.concatenate([keys, arrived]), np.concatenate([sums, lot["numbers"]]))
+            yield pa.record_batch({"shard": [shard], "content": [_Shard.encode(keys, rounded(sums))]})
 
-        bits = min((len(keys) // _KEYS_PER_PATTERN).bit_length(), _KEY_BITS - 32)
-        directory = np.searchsorted(keys >> (_KEY_BITS - bits), np.arange(2**bits + 1, dtype=np.uint64))
-        longest_run = np.diff(directory).max()
-        header = np.array([len(keys), len(rows), bits, longest_run], np.int64)
-        endings = np.pad(keys.astype(np.uint32), (0, longest_run))
-        arrays = header, rows, directory.astype(np.int32), endings, codes.astype(np.min_scalar_type(len(rows)))
+        files = self.parcels.reduce(parcels, self.shards, shard_file, "shard long, content binary")
+        # The text format writes the bytes of a value as they are, so that the arrays can be mapped in place.
+        files = files.withColumn("content", F.col("content").cast("string"))
+        files.write.partitionBy("shard").text(self.folder, compression="none")
+        if not self.folder.startswith(_MOUNTED):
+            address = SharedPath(parcels.sparkSession, self.folder).hadoop_path.toUri().toString()
+            parcels.sparkSession.sparkContext.addFile(address, recursive=True)
+
+    def distinct_rows(self, spark: SparkSession) -> DataFrame:
+        """The distinct rows of `numbers` of each shard, with how many `keys` have them."""
 
-        files, folder = fs.FileSystem.from_uri(self.folder)
-        files.create_dir(folder)
-        draft = f"{folder}/.{shard}-{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as file:
-            for array in arrays:
-                file.write(array.tobytes())
-        files.move(draft, f"{folder}/{shard}")
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard in filter(None, map(self._open, batch["id"].to_pylist())):
+                    yield pa.record_batch({"numbers": matrix_to_lists(shard.rows), "keys": np.bincount(shard.codes)})
 
-    def reader(self, empty_shards: frozenset[int]) -> Callable[[np.ndarray], np.ndarray]:
-        """A function from hashes to their rows, zeros for absent ones. An empty shard has no file."""
-        files, folder = fs.FileSystem.from_uri(self.folder)
-        is_mounted = isinstance(files, fs.LocalFileSystem)
+        return spark.range(self.shards).mapInArrow(task, "numbers array<double>, keys long")
 
-        @lru_cache(_MOST_OPEN_SHARDS if is_mounted else 0)
-        def opened(shard: int) -> _Shard:
-            with (pa.memory_map if is_mounted else files.open_input_file)(f"{folder}/{shard}") as file:
-                return _Shard(file.read_buffer(), self.width)
+    def reader(self) -> Callable[[np.ndarray], np.ndarray]:
+        """In a worker, a function from hashes to their rows, zeros for absent ones."""
+        opened = lru_cache(_MOST_OPEN_SHARDS)(self._open)
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
             shards = self._shard(hashes)
             order, bounds = grouped(shards)
             places, rows = [np.empty(0, np.int64)], [np.zeros((1, self.width))]
             for asked, wanted in zip(rows_of(order, bounds), rows_of(hashes[order], bounds)):
-                if (shard := int(shards[asked[0]])) not in empty_shards:
-                    found, their_rows = opened(shard).find(wanted)
+                if shard := opened(int(shards[asked[0]])):
+                    found, their_rows = shard.find(wanted)
                     places.append(asked[found])
                     rows.append(their_rows)
             places, which = np.concatenate(places), np.zeros(len(hashes), np.int32)
@@ -106,6 +102,16 @@ class HashArrays:
 
         return look_up
 
+    def _open(self, shard: int) -> "_Shard | None":
+        """A shard without keys has no file, but a missing table is an error."""
+        is_mounted = self.folder.startswith(_MOUNTED)
+        folder = self.folder.removeprefix(_MOUNTED) if is_mounted else SparkFiles.get(Path(self.folder).name)
+        path = next((Path(folder).resolve(strict=True) / f"shard={shard}").glob("part-*"), None)
+        if path is None:
+            return None
+        with pa.memory_map(str(path)) as file:
+            return _Shard(file.read_buffer(), self.width)
+
     def _shard(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes * GOLDEN >> 32) * np.uint64(self.shards)) >> 32
 
@@ -126,6 +132,25 @@ class _Shard:
         self.endings_from = sliding_window_view(read(np.uint32, keys + self.longest_run), self.longest_run)
         self.codes = read(np.min_scalar_type(rows), keys)
 
+    @staticmethod
+    def encode(keys: np.ndarray, numbers: np.ndarray) -> bytes:
+        """The content of the file for ascending keys and their rows of numbers."""
+        identity = np.zeros(len(keys), np.uint64)
+        for column in numbers.view(np.uint64).T:
+            identity = mix(identity ^ column)
+        distinct = np.unique(identity)
+        codes = np.searchsorted(distinct, identity)
+        rows = np.empty((len(distinct), numbers.shape[1]))
+        rows[codes] = numbers
+
+        bits = min((len(keys) // _KEYS_PER_PATTERN).bit_length(), _KEY_BITS - 32)
+        directory = np.searchsorted(keys >> (_KEY_BITS - bits), np.arange(2**bits + 1, dtype=np.uint64))
+        longest_run = np.diff(directory).max()
+        header = np.array([len(keys), len(rows), bits, longest_run], np.int64)
+        endings = np.pad(keys.astype(np.uint32), (0, longest_run))
+        arrays = header, rows, directory.astype(np.int32), endings, codes.astype(np.min_scalar_type(len(rows)))
+        return b"".join(array.tobytes() for array in arrays)
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the hashes that are present, and their rows.
 

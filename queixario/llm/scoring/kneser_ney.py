@@ -8,7 +8,8 @@ share at each occurrence, with `c` looked up in the table of the pass before. Ev
 plain sum by key, which is combined before the shuffle, so that no frequent word or context is a hot key.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queixario.llm.batches.arrays import bounds_of, expand, mix
-from queixario.llm.batches.parcels import Records, bucket_count
+from queixario.llm.batches.parcels import bucket_count
 from queixario.llm.batches.tasks import chunked_udf, map_chunks, struct_array
 from queixario.llm.batches.texts import Texts
 from queixario.llm.corpus import estimated_words, with_derived
 from queixario.llm.scoring.hash_arrays import HashArrays
-from queixario.storage.scratch import shuffles_released, unused_folder
+from queixario.storage.folders import SharedPath
+from queixario.storage.scratch import shared_folder, shuffles_released
 
 # The numbers kept for an n-gram. ADJUSTED counts the distinct words before it, or its occurrences where
 # it opens a text. As a context, it has the TOTAL of the adjusted counts after it, and the MASS that is
@@ -34,8 +36,6 @@ _START, _END = 1, 2
 # The discounts for counts of 0, 1, 2 and more, where too few n-grams are rare to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _BASELINE_PSEUDO_COUNT = 0.1
-_RARE = ("once", "twice", "thrice", "four_times")
-_SHARD_SUMMARY = ", ".join(f"{name} long" for name in ("shard", "grams", "occurrences", "adjusted", *_RARE))
 _SCORES = ("n_tokens", "n_known", "base_score", "score", "perplexity")
 
 
@@ -44,7 +44,6 @@ class Level:
     """The n-grams of one length. The start token alone is a context, but is not counted as an n-gram."""
 
     table: HashArrays
-    empty_shards: frozenset[int]
     grams: int
     occurrences: int
     adjusted: int
@@ -64,7 +63,7 @@ class Level:
 
     @cached_property
     def look_up(self) -> Callable[[np.ndarray], np.ndarray]:
-        return self.table.reader(self.empty_shards)
+        return self.table.reader()
 
 
 @dataclass(frozen=True)
@@ -123,8 +122,10 @@ class LanguageModel:
         )
 
 
-def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
-    """Count all n-grams of all texts, up to `order` tokens, into a new folder under `spark.checkpoint.dir`.
+def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> LanguageModel:
+    """Count all n-grams of all texts, up to `order` tokens, into new tables under `folder`.
+
+    The folder, by default `spark.checkpoint.dir`, may be on any file system that the executors share.
 
     Only `text` is read. A null text counts as empty, and repeated rows count each time. Without any
     rows, every token is unseen and has probability 1.
@@ -133,23 +134,26 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
         raise ValueError("The order is at least 1")
     spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("string"))
-    folder = unused_folder(spark, "ngrams").absolute().hadoop_path.toUri().toString()
+    home = (SharedPath(spark, folder) if folder else shared_folder(spark)).absolute()
+    name = f"queixario-ngrams-{uuid.uuid4().hex}"
     shards = bucket_count(estimated_words(docs))
     levels: list[Level] = []
     with shuffles_released(spark):
         for length in range(order, 0, -1):
             longer = levels[0] if levels else None
-            table = HashArrays(f"{folder}/{length}", shards, width=4 if longer else 1)
+            table = HashArrays(str(home / f"{name}-{length}"), shards, width=4 if longer else 1)
             levels.insert(0, _count(texts, length, table, longer))
     return LanguageModel(levels)
 
 
 def _count(texts: DataFrame, length: int, table: HashArrays, longer: Level | None) -> Level:
     parcels = map_chunks(texts, partial(_occurrences, length, table, longer), table.parcels.schema)
-    summaries = table.parcels.reduce(parcels, table.shards, partial(_write_shard, table), _SHARD_SUMMARY)
-    sums = (F.coalesce(F.sum(name), F.lit(0)) for name in summaries.columns[1:])
-    written, grams, occurrences, adjusted, *rare = summaries.agg(F.collect_list("shard"), *sums).collect()[0]
-    return Level(table, frozenset(range(table.shards)).difference(written), grams, occurrences, adjusted, tuple(rare))
+    table.write(parcels, _rounded)
+    adjusted, count = F.element_at("numbers", _ADJUSTED), F.get("numbers", _COUNT)
+    measures = adjusted > 0, count, adjusted, *(adjusted == few for few in (1, 2, 3, 4))
+    sums = (F.coalesce(F.sum(F.col("keys") * measure.cast("long")), F.lit(0)) for measure in measures)
+    grams, occurrences, all_adjusted, *rare = table.distinct_rows(texts.sparkSession).agg(*sums).first()
+    return Level(table, grams, occurrences, all_adjusted, tuple(rare))
 
 
 def _occurrences(length: int, table: HashArrays, longer: Level | None, chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -169,22 +173,12 @@ def _occurrences(length: int, table: HashArrays, longer: Level | None, chunk: pa
     return table.pack(tokens.grams(length)[ends], numbers.take(ends, axis=0))
 
 
-def _write_shard(table: HashArrays, shard: int, lots: Iterator[Records]) -> Iterator[pa.RecordBatch]:
-    keys, sums = table.total(lots)
-    # Rounding takes out the error of adding fractions, so that equal rows are stored once.
+def _rounded(sums: np.ndarray) -> np.ndarray:
+    """Take out the error of adding fractions, so that equal rows are stored once."""
     numbers = np.rint(sums)
-    if table.width > _MASS:
+    if sums.shape[1] > _MASS:
         numbers[:, _MASS] = sums[:, _MASS].astype(np.float32)
-    table.write(shard, keys, numbers)
-    adjusted = numbers[:, _ADJUSTED]
-    summary = {
-        "shard": shard,
-        "grams": np.count_nonzero(adjusted),
-        "occurrences": numbers[:, _COUNT].sum(),
-        "adjusted": adjusted.sum(),
-        **{name: np.sum(adjusted == count) for count, name in enumerate(_RARE, 1)},
-    }
-    yield pa.record_batch({name: [int(value)] for name, value in summary.items()})
+    return numbers
 
 
 def _interpolated(

@@ -6,6 +6,7 @@ import pytest
 
 from queixario.llm.batches import parcels
 from queixario.llm.scoring.kneser_ney import train_language_model
+from queixario.storage.scratch import CHECKPOINT_DIR
 from tests.llm.samples import WORDLESS_TEXTS, assert_clashing_columns_survive, documents, invented_words, lower_words_of
 
 START, END = object(), object()
@@ -90,6 +91,16 @@ def test_a_very_long_text_counts_in_full(spark):
     assert row.perplexity == pytest.approx(1, abs=0.001)
 
 
+def test_the_model_may_lie_on_a_file_system_that_only_spark_can_open(spark, tmp_path):
+    def scores(folder):
+        docs = documents(spark, enumerate(zipf_texts(1, 50)))
+        return train_language_model(docs, folder=folder).score(docs).orderBy("doc_id").collect()
+
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
+    assert scores("viewfs://models/shared/not mounted") == scores(str(tmp_path / "mounted 100%"))
+    assert any((tmp_path / "not mounted").rglob("part-*"))
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert model.score(documents(spark, [])).isEmpty()
