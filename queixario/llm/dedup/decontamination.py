@@ -1,9 +1,9 @@
 """Finding benchmark items in a corpus, even with other numbers, names or units, in Spark expressions only.
 
-Both sides are reduced to templates: "Tom ran 5 miles" and "Ana ran 12 km" are both "NAME ran NUMBER UNIT".
-Windows of template tokens are joined by their hash. Matches with the same offset between document and item
-form an alignment, which counts only if it fills the slots consistently: where the item says "Tom" twice,
-the document must use one name twice.
+Both sides are reduced to templates: "Tom ran 5 miles" and "Ana Lima ran twenty-two km" are both
+"NAME ran NUMBER UNIT". Windows of template tokens are joined by their hash. Matches with the same offset
+between document and item form an alignment, which counts only if it fills the slots consistently: where the
+item says "Tom" twice, the document must use one name twice.
 
 The windows of the corpus are never shuffled as a whole. They first pass a Bloom filter of the benchmark's
 windows, whose size has a fixed bound however large the benchmark is.
@@ -32,7 +32,17 @@ SENTENCE_OPENERS = """a after all an and as at before but by calculate each ever
     i if in is it its let of on she so suppose that the their then there these they this to we what when where which
     while who why with you""".split()
 
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
+_LETTER = r"[\p{L}\p{M}]"
+_DIGITS = r"[0-9]++(?:[.,/:][0-9]++)*+"
+_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_NO_NAME = rf"(?i:{'|'.join([*SENTENCE_OPENERS, *NUMBER_WORDS, *UNITS])})(?!{_LETTER})"
+_NAME_WORD = rf"(?!{_NO_NAME})\p{{Lu}}\p{{Ll}}{_LETTER}*+"
+_NAME_WORDS = rf"{_NAME_WORD}(?: {_NAME_WORD}){{1,2}}+(?! \p{{Lu}})"
+# Only beside a word in lower case, or else a passage in title case would read as a row of names.
+_AFTER_LOWER, _BEFORE_LOWER = r"(?<= \p{Ll}{1,20} )", r"(?=[,'’]? ?\p{Ll})"
+_FULL_NAME = rf"(?=\p{{Lu}}{_LETTER}++ \p{{Lu}})(?:{_AFTER_LOWER}{_NAME_WORDS}|{_NAME_WORDS}{_BEFORE_LOWER})"
+_TOKEN = rf"(?:{_DIGITS}|{_NUMBER_WORD})(?: {_NUMBER_WORD}){{0,8}}+|{_FULL_NAME}|{_LETTER}++|[$€£¥%°]"
+_UNUSUAL_GAP = r"[\s-]{2,}+|[\t-\r-]"
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
 _SIEVE_WORDS = 2**20
 
@@ -48,9 +58,10 @@ def benchmark_overlaps(
     """One row for each document KEY and item that it holds.
 
     `benchmark` has `item_id` and `text`. Tokens are runs of letters, numbers and unit signs; case and
-    punctuation do not count. A document holds an item if consistent alignments cover `min_tokens` of the
-    item's tokens, or all of them. Returns `item_id`, `matched_tokens`, `coverage` (their share of the item)
-    and `changed_slots` (0 for a verbatim copy).
+    punctuation do not count. A number or name of several words, such as "two hundred" or "Ana Lima", is one
+    token. A document holds an item if consistent alignments cover `min_tokens` of the item's tokens, or all
+    of them. Returns `item_id`, `matched_tokens`, `coverage` (their share of the item) and `changed_slots`
+    (0 for a verbatim copy).
 
     An alignment's consistency is the share of its slots that do not contradict a one-to-one replacement
     of values. A window that is mostly slots says too little as a template, and must match word for word.
@@ -78,8 +89,12 @@ def benchmark_overlaps(
             distinct_places(F.col("tokens")).alias("matched_tokens"), distinct_places(changed).alias("changed_slots")
         )
         pairs = pairs.where(F.col("matched_tokens") >= F.least("item.size", F.lit(min_tokens)))
-        coverage = (F.col("matched_tokens") / F.col("item.size")).alias("coverage")
-        return materialised(pairs.select(*KEY, "item.item_id", "matched_tokens", coverage, "changed_slots"))
+        pairs = pairs.withColumn("coverage", F.col("matched_tokens") / F.col("item.size"))
+        # The readings of an item can differ in size; the one that fits best counts.
+        fit = F.struct("coverage", -F.col("changed_slots"), "matched_tokens")
+        best = F.max_by(F.struct("matched_tokens", "coverage", "changed_slots"), fit).alias("best")
+        pairs = pairs.groupBy(*KEY, F.col("item").dropFields("size").alias("item")).agg(best)
+        return materialised(pairs.select(*KEY, "item.item_id", "best.*"))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **matching: float) -> DataFrame:
@@ -117,7 +132,7 @@ def _tokenised(texts: DataFrame) -> DataFrame:
 
     def kind(token: Column, word: Column) -> Column:
         return (
-            F.when(((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS), _NUMBER)
+            F.when(((word >= "0") & (word < ":")) | F.substring_index(word, " ", 1).isin(NUMBER_WORDS), _NUMBER)
             .when(word.isin(UNITS), _UNIT)
             .when((token != word) & (token != F.upper(token)) & ~word.isin(SENTENCE_OPENERS), _NAME)
             .otherwise(_LITERAL)
@@ -127,7 +142,7 @@ def _tokenised(texts: DataFrame) -> DataFrame:
         return F.when(kind == _LITERAL, F.xxhash64(word)).otherwise(kind)
 
     return (
-        texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+        texts.withColumn("tokens", F.regexp_extract_all(F.regexp_replace("text", _UNUSUAL_GAP, " "), F.lit(_TOKEN), 0))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("kinds", F.zip_with("tokens", "words", kind))
         .withColumn("template", F.zip_with("words", "kinds", canonical))

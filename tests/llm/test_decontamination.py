@@ -17,7 +17,9 @@ RIDDLE = (
 )
 STORY = RIDDLE.format("Tom", 5, "miles", "Mary", "Tom", "Mary", "Mary", "Tom")
 SUM = "What is 12 + 35 + 7 + 19 + 3 + 8 + 41?"
-ITEMS = [(1, STORY), *enumerate([STORY, SUM, "Name the largest purple gemstone.", "Why not?", None, ""], 1)]
+SALE = "{} sold {} apples to {} and kept the rest."
+DEAL = SALE.format("Ana Lima", "two hundred", "Jean-Luc Roy")
+ITEMS = [(1, STORY), *enumerate([STORY, SUM, "Name the largest purple gemstone.", "Why not?", None, "", DEAL], 1)]
 
 CASES = {
     "verbatim": (STORY, [1], False),
@@ -27,6 +29,12 @@ CASES = {
     "a long part": (" ".join(STORY.split()[5:21]), [1], False),
     "far into a long text": (f"{prose('long', 50_000)} {STORY}", [1], False),
     "other values": (RIDDLE.format("Zoë", "1,200.5", "km", "Li", "Zoë", "Li", "Li", "Zoë"), [1], True),
+    "longer values": (RIDDLE.format("Al", "twenty-five", "km", "Li Na", "Al", "Li Na", "Li Na", "Al"), [1], True),
+    "shorter values": (SALE.format("Bo", "3/4", "Cy"), [7], True),
+    "long values, wrapped": (DEAL.replace(" ", "\r\n"), [7], False),
+    "long values in lower case": (DEAL.lower(), [7], False),
+    "long values in title case": (f"so said {DEAL.title()[:-1]} and more", [7], False),
+    "endless values": ("ten Al " * 3 + "ten " * 30_000 + "Al " * 30_000 + "1." * 30_000, [], False),
     "inconsistent names": (RIDDLE.format("Al", 5, "miles", "Bo", "Cy", "Di", "Ed", "Flo"), [], False),
     "a short part": (" ".join(STORY.split()[5:15]), [], False),
     "mostly numbers": (SUM, [2], False),
