@@ -11,23 +11,46 @@ class Template(NamedTuple):
     fallback: bool = False
 
 
+# The Creative Commons licenses: each set of terms comes in each edition.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_NAMES = {
+    f"CC-{code}-{version}": (f"CC {code} {version}", title)
+    for code, terms in _COMMONS_TERMS.items()
+    for version, title in (
+        ("3.0", f"{terms.replace('NoDerivatives', 'NoDerivs')} 3.0 Unported"),
+        ("4.0", f"{terms} 4.0 International"),
+    )
+}
+
 # The names by which one-line notices call each license.
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),
     "Apache-2.0": ("Apache License, Version 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    **{license: (short, f"Creative Commons {title} License") for license, (short, title) in _COMMONS_NAMES.items()},
     "CC0-1.0": ("CC0 1.0 Universal",),
+    "EPL-1.0": ("Eclipse Public License 1.0",),
+    "EPL-2.0": ("Eclipse Public License 2.0",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GPLv3"),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPLv3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
+    "PSF-2.0": ("Python Software Foundation License, Version 2",),
     "Unlicense": ("Unlicense",),
 }
 
@@ -35,15 +58,20 @@ NAMES = {
 TITLES = {
     "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
     "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
-    "CC-BY-4.0": "Attribution 4.0 International",
-    "CC-BY-NC-4.0": "Attribution-NonCommercial 4.0 International",
-    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    **{license: title for license, (_, title) in _COMMONS_NAMES.items()},
     "CC0-1.0": "CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
     "GPL-2.0": "GNU General Public License Version 2, June 1991",
     "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
     "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
     "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
     "MPL-2.0": "Mozilla Public License Version 2.0",
+    "PSF-2.0": "Python Software Foundation License Version 2",
 }
 
 # Standard license texts and headers.

@@ -35,6 +35,19 @@ def test_licenses_are_told_apart_as_files_headers_and_notices(spark):
     assert scanned.where("repo != license").isEmpty()
 
 
+def test_a_license_is_not_taken_for_a_freer_or_later_relative(spark):
+    notices = {
+        "CC-BY-ND-4.0": "Text licensed under CC BY-ND 4.0.",
+        "CC-BY-NC-SA-4.0": "// SPDX-License-Identifier: CC-BY-NC-SA-4.0",
+        "CC-BY-SA-3.0": "Available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+        "EPL-2.0": "Made available under the Eclipse Public License 2.0",
+        "LGPL-2.0": "Licensed under the GNU Library General Public License, version 2.",
+        "MPL-1.1": "Subject to the Mozilla Public License Version 1.1",
+    }
+    scanned = scan_licenses(files(spark, [(license, "a.txt", notice) for license, notice in notices.items()]))
+    assert dict(scanned.select("repo", "license").collect()) == {license: license for license in notices}
+
+
 def test_the_nearest_license_file_above_is_inherited(strained):
     mit, isc = STANDARD_TEXTS["MIT"], STANDARD_TEXTS["ISC"]
     tree = [
