@@ -3,17 +3,18 @@
 Spark's overwrite modes delete what an earlier run wrote, which this library never does. So each write
 goes to a new folder, `_load=<number>`, and counts once Spark has put its `_SUCCESS` marker there. A
 stopped job leaves the table as it was. A table must have one writer at a time.
+
+A load names the partitions of earlier loads that it keeps, so a read opens only the newest one.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from queixario.storage.folders import SharedPath
-from queixario.storage.partitions import Partitions
 
 _LOAD = "_load="
 _LAYOUT = "_layout-"
@@ -21,41 +22,40 @@ _LAYOUT = "_layout-"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """`folders` maps each partition's path to where it was last written; the only path of a plain table is ''."""
+    """`holders` maps each partition's path to the load that last wrote it; the only path of a plain table is ''."""
 
     schema: StructType
     partition_by: list[str]
-    folders: dict[str, str]
+    root: SharedPath
+    holders: dict[str, str]
     newest_load: SharedPath
 
+    @property
+    def folders(self) -> dict[str, str]:
+        return {path: str(self.root / load / path) for path, load in self.holders.items()}
+
 
-def finished_loads(table: SharedPath) -> Iterator[SharedPath]:
-    """Newest first."""
-    return (load for load in reversed(table.children(_LOAD)) if (load / "_SUCCESS").exists())
+def newest_finished_load(table: SharedPath) -> SharedPath | None:
+    return next((load for load in reversed(table.children(_LOAD)) if (load / "_SUCCESS").exists()), None)
 
 
 def stored_table(table: SharedPath) -> StoredTable | None:
-    stored = None
-    for load in finished_loads(table):
-        layout = json.loads(load.children(_LAYOUT)[-1].read_text())
-        stored = stored or StoredTable(StructType.fromJson(layout["schema"]), layout["partition_by"], {}, load)
-        for path in load.matching([f"{name}=*" for name in stored.partition_by]):
-            stored.folders.setdefault(path, str(load / path))
-        if layout["whole"]:
-            break
-    return stored
+    load = newest_finished_load(table)
+    if load is None:
+        return None
+    layout = json.loads(load.children(_LAYOUT)[-1].read_text())
+    written = load.matching([f"{name}=*" for name in layout["partition_by"]])
+    holders = layout["kept"] | dict.fromkeys(written, load.name)
+    return StoredTable(StructType.fromJson(layout["schema"]), layout["partition_by"], table, holders, load)
 
 
 def next_load(table: SharedPath) -> SharedPath:
     return table.next_numbered(_LOAD)
 
 
-def write_load(load: SharedPath, rows: DataFrame, partitions: Partitions) -> None:
+def write_load(load: SharedPath, rows: DataFrame, partition_by: Sequence[str], kept: Mapping[str, str]) -> None:
     # Without rows, a partitioned table has no Parquet file to tell its schema.
-    layout = {"schema": rows.schema.jsonValue(), "partition_by": partitions.columns, "whole": partitions.paths is None}
+    layout = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "kept": kept}
     load.next_numbered(_LAYOUT).write_text(json.dumps(layout))
-    # A partition that loses all its rows gets no files, so an empty folder has to stand for it.
-    for path in partitions.paths or ():
-        (load / path).mkdir()
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partitions.columns).mode("append").parquet(str(load))
+    writer.partitionBy(*partition_by).mode("append").parquet(str(load))

@@ -14,7 +14,7 @@ from queixario.operators.columns import stacked
 from queixario.session import run_together
 from queixario.storage.catalog import LAYERS, Catalog, layer_of
 from queixario.storage.folders import SharedPath
-from queixario.storage.loads import StoredTable, finished_loads, next_load, stored_table, write_load
+from queixario.storage.loads import StoredTable, newest_finished_load, next_load, stored_table, write_load
 from queixario.storage.partitions import Partitions
 from queixario.storage.scratch import unused_folder
 
@@ -72,7 +72,7 @@ class Warehouse:
         return [folder.name for folder in folders if self.exists(folder.name)]
 
     def exists(self, table: str) -> bool:
-        return any(finished_loads(self._folder(table)))
+        return newest_finished_load(self._folder(table)) is not None
 
     def schema(self, table: str) -> StructType:
         return self._stored(table).schema
@@ -125,7 +125,7 @@ class Warehouse:
         stored = self._stored(table)
         if stored.partition_by:
             raise ValueError(f"{table} is partitioned; replace its partitions instead")
-        write_load(stored.newest_load, stacked([self.read(table).limit(0), rows]), Partitions())
+        write_load(stored.newest_load, stacked([self.read(table).limit(0), rows]), partition_by=(), kept={})
         self._publish(table)
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
@@ -150,8 +150,10 @@ class Warehouse:
         return stored
 
     def _write(self, table: str, rows: DataFrame, partitions: Partitions) -> None:
+        earlier = {} if partitions.paths is None else self._stored(table).holders
+        kept = {path: holder for path, holder in earlier.items() if path not in partitions.paths}
         load = next_load(self._folder(table))
-        write_load(load, rows, partitions)
+        write_load(load, rows, partitions.columns, kept)
         log.info("wrote %s", load)
         self._publish(table, partitions.paths)
 

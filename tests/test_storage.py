@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from queixario.storage import scratch
+from queixario.storage.folders import SharedPath
 from queixario.storage.partitions import Partitions
 from queixario.storage.updates import BUCKET, KeyedTable, append_missing
 from queixario.storage.warehouse import MissingTableError, Warehouse
@@ -51,6 +52,17 @@ def test_replacing_periods_leaves_other_files_alone_and_can_empty_a_period(spark
     assert len(before & set(warehouse.read("gold_t").inputFiles())) == 2
 
 
+def test_a_read_opens_one_load_however_many_updates_came_before(spark, warehouse, monkeypatch):
+    warehouse.replace("gold_t", quarters(spark, ROWS), partition_by=PERIOD)
+    for quarter in (1, 2, 3):
+        update = quarters(spark, [(2024, quarter, "e")])
+        warehouse.replace_partitions("gold_t", update, Partitions.present_in(update, PERIOD))
+    opened, read_text = [], SharedPath.read_text
+    monkeypatch.setattr(SharedPath, "read_text", lambda path: opened.append(path) or read_text(path))
+    assert_same_rows(warehouse.read("gold_t"), [(2024, 1, "e"), (2024, 2, "e"), (2024, 3, "e"), *ROWS[2:]])
+    assert len(opened) == 1
+
+
 def test_an_undivided_table_is_divided_by_its_first_update(spark, warehouse):
     warehouse.replace("gold_t", quarters(spark, ROWS))
     update = quarters(spark, [(2024, 1, "e")])
