@@ -126,6 +126,15 @@ EXPECTED = {
         ("irregularity_catalog", 8, 0, 0, 8),
         ("conglomerate_complaints", 0, 0, 0, 0),
     ],
+    "silver_overview": [
+        ("silver_bank_complaints", 6, 4, 2024, 2026, 3, 0, 5),
+        ("silver_ombudsman", 2, 2, 2021, 2021, 1, 0, None),
+        ("silver_consortium_complaints", 2, 2, 2025, 2025, 1, 0, 8),
+        ("silver_bank_irregularities", 7, 2, 2025, 2025, 2, 2, 131),
+        ("silver_consortium_irregularities", 2, 1, 2025, 2025, 2, 1, 8),
+        ("silver_irregularity_catalog", 8, 4, 2025, 2025, 0, 6, None),
+        ("silver_conglomerate_complaints", 0, 0, None, None, 0, 0, None),
+    ],
     "irregularity_total_check": [
         (2025, 1, "A", 2, 5, -3, "diferente"),
         (2025, 3, "A", 3, None, None, "sem_dado"),
@@ -181,6 +190,25 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert JOBS[job](spark, empty_dir).isEmpty()
 
 
+def test_offered_periods_are_listed_once_with_the_rows_that_came(spark, landing):
+    def response(endpoint, period, entries, status=200):
+        request = {"endpoint": endpoint, "ano": 2021, "periodicidade": "T", "periodo": period}
+        return request | {"status": status, "body": json.dumps({"value": entries}).encode(), "fetched_at": day(0)}
+
+    offers = [{"Ano": 2021, "Periodo": period, "TipoPeriodo": "T"} for period in (1, 1, 2, 3)]
+    responses = [
+        response("ombudsman_periods", None, offers),
+        response("ombudsman_report", 1, [{"InstituicaoFinanceira": name} for name in "AB"]),
+        response("ombudsman_report", 2, [{"InstituicaoFinanceira": "failed"}], status=500),
+        response("ombudsman_report", 4, [{"InstituicaoFinanceira": "not on offer"}]),
+    ]
+    landing.add("api_responses", [row | {"response_id": number} for number, row in enumerate(responses)])
+    assert_same_rows(
+        JOBS["offered_period_coverage"](spark, landing.path),
+        [("bronze_ombudsman", 2021, "T", period, rows, rows > 0) for period, rows in ((1, 2), (2, 0), (3, 0))],
+    )
+
+
 def test_the_dashboard_shows_the_latest_quarters_up_to_the_chosen_one(spark, example_dir, warehouse):
     def rows_of(overview, data_set):
         return sorted(tuple(row)[1:] for row in overview if row.tabela == data_set)
