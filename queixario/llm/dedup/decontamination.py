@@ -41,8 +41,12 @@ _NAME_WORDS = rf"{_NAME_WORD}(?: {_NAME_WORD}){{1,2}}+(?! \p{{Lu}})"
 # Only beside a word in lower case, or else a passage in title case would read as a row of names.
 _AFTER_LOWER, _BEFORE_LOWER = r"(?<= \p{Ll}{1,20} )", r"(?=[,'’]? ?\p{Ll})"
 _FULL_NAME = rf"(?=\p{{Lu}}{_LETTER}++ \p{{Lu}})(?:{_AFTER_LOWER}{_NAME_WORDS}|{_NAME_WORDS}{_BEFORE_LOWER})"
-_TOKEN = rf"(?:{_DIGITS}|{_NUMBER_WORD})(?: {_NUMBER_WORD}){{0,8}}+|{_FULL_NAME}|{_LETTER}++|[$€£¥%°]"
-_UNUSUAL_GAP = r"[\s-]{2,}+|[\t-\r-]"
+_FULL_NUMBER = rf"(?:{_DIGITS}|{_NUMBER_WORD})(?: {_NUMBER_WORD}){{0,8}}+"
+# Most words show by their first letters that they start no value, and so are spared the word lists.
+_NUMBER_START = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*NUMBER_WORDS))
+_PLAIN_WORD = rf"(?!{_NUMBER_START})[a-z]++{_LETTER}*+"
+_TOKEN = rf"[.,]?+ ?+({_PLAIN_WORD}|{_FULL_NUMBER}|{_FULL_NAME}|{_LETTER}++|[$€£¥%°])"
+_UNUSUAL_GAP = r"[ \t\n\f\r-](?:[ \t\n\f\r-]++|(?<! ))"
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
 _SIEVE_WORDS = 2**20
 
@@ -142,7 +146,7 @@ def _tokenised(texts: DataFrame) -> DataFrame:
         return F.when(kind == _LITERAL, F.xxhash64(word)).otherwise(kind)
 
     return (
-        texts.withColumn("tokens", F.regexp_extract_all(F.regexp_replace("text", _UNUSUAL_GAP, " "), F.lit(_TOKEN), 0))
+        texts.withColumn("tokens", F.regexp_extract_all(F.regexp_replace("text", _UNUSUAL_GAP, " "), F.lit(_TOKEN), 1))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("kinds", F.zip_with("tokens", "words", kind))
         .withColumn("template", F.zip_with("words", "kinds", canonical))
