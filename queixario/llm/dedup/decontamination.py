@@ -80,7 +80,7 @@ def benchmark_overlaps(
 
         alignment = [*KEY, "item", (F.col("doc_start") - F.col("start")).alias("offset")]
         tokens = matches.select(*alignment, "start", F.posexplode(F.arrays_zip("kinds", "expected", "found")))
-        token = F.struct((F.col("start") + F.col("pos")).alias("place"), "col.*")
+        token = _placed(F.col("col"), F.col("start") + F.col("pos"), F.col("item.size"))
         alignments = tokens.groupBy(*KEY, "item", "offset").agg(F.collect_set(token).alias("tokens"))
         alignments = alignments.withColumn("slots", F.filter("tokens", lambda token: token["kinds"] != _LITERAL))
         changed = F.filter("slots", lambda slot: slot["expected"] != slot["found"])
@@ -201,6 +201,14 @@ def _sieved(windows: DataFrame, index: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(sieve), passes, "left_semi")
 
 
+def _placed(token: Column, place: Column, item_size: Column) -> Column:
+    """Add the token's `place` in its item. At either end, a value sheds words of the text around the item."""
+    expected, found, gap = token["expected"], token["found"], F.lit(" ")
+    runs_in = (place == 1) & found.endswith(F.concat(gap, expected))
+    runs_on = (place == item_size) & found.startswith(F.concat(expected, gap))
+    return token.withField("place", place).withField("found", F.when(runs_in | runs_on, expected).otherwise(found))
+
+
 def _consistency(slots: Column) -> Column:
     def distinct(values: Column) -> Column:
         return F.size(F.array_distinct(values))

@@ -23,6 +23,7 @@ ITEMS = [(1, STORY), *enumerate([STORY, SUM, "Name the largest purple gemstone."
 
 CASES = {
     "verbatim": (STORY, [1], False),
+    "between other names": (f"says Dora {STORY[:-1]} Silva asks", [1], False),
     "lower case": (STORY.lower(), [1], False),
     "upper case without punctuation": (STORY.upper().replace(".", "\n"), [1], False),
     "title case": (STORY.title(), [1], False),
