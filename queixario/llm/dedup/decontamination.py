@@ -1,15 +1,15 @@
 """Finding benchmark items in a corpus, even with other numbers, names or units, in Spark expressions only.
 
 Both sides are reduced to templates: "Tom ran 5 miles" and "Ana Lima ran twenty-two km" are both
-"NAME ran NUMBER UNIT". Windows of template tokens are joined by their hash. Matches with the same offset
-between document and item form an alignment, which counts only if it fills the slots consistently: where the
-item says "Tom" twice, the document must use one name twice.
+"NAME ran NUMBER UNIT". Windows of template tokens are joined by their hash. A match only tells at which offset
+to lay the item against the document. The stretches that agree there, token by token, form an alignment, which
+counts only if it fills the slots consistently: where the item says "Tom" twice, the document must use one name twice.
 
 The windows of the corpus are never shuffled as a whole. They first pass a Bloom filter of the benchmark's
 windows, whose size has a fixed bound however large the benchmark is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,29 +68,29 @@ def benchmark_overlaps(
     (0 for a verbatim copy).
 
     An alignment's consistency is the share of its slots that do not contradict a one-to-one replacement
-    of values. A window that is mostly slots says too little as a template, and must match word for word.
+    of values. It must also keep half a window of words, however far apart, or else a word for each value that
+    it changes, a number and its unit being one value: a bare row of other numbers is no copy. Of an alignment
+    that fails either test, only the stretches that match word for word count.
     An item shorter than the window must match whole; one under `shortest_item` tokens matches nothing.
     """
     if not 1 <= shortest_item <= window:
         raise ValueError("Expected 1 <= shortest_item <= window")
     with Scratch(docs.sparkSession) as scratch:
-        index = scratch.store(_item_windows(benchmark, window, shortest_item))
-        lengths = [length for (length,) in index.select(F.size("kinds")).distinct().collect()]
-        matches = _sieved(_document_windows(keyed_texts(docs), lengths), index).join(index, "hash")
-
-        alignment = [*KEY, "item", (F.col("doc_start") - F.col("start")).alias("offset")]
-        tokens = matches.select(*alignment, "start", F.posexplode(F.arrays_zip("kinds", "expected", "found")))
-        token = _placed(F.col("col"), F.col("start") + F.col("pos"), F.col("item.size"))
-        alignments = tokens.groupBy(*KEY, "item", "offset").agg(F.collect_set(token).alias("tokens"))
-        alignments = alignments.withColumn("slots", F.filter("tokens", lambda token: token["kinds"] != _LITERAL))
-        changed = F.filter("slots", lambda slot: slot["expected"] != slot["found"])
+        items = scratch.store(_item_readings(benchmark, window, shortest_item))
+        index = scratch.store(_item_windows(items))
+        lengths = [length for (length,) in items.select("length").distinct().collect()]
+        texts = keyed_texts(docs)
+        matches = _sieved(_document_windows(texts, lengths), index).join(index, "hash")
+        offset = (F.col("doc_start") - F.col("start")).alias("offset")
+        seeds = scratch.store(matches.select(*KEY, "reading", "size", offset).distinct())
+        alignments = _aligned(_side_by_side(seeds, texts, items), window, min_consistency)
 
         def distinct_places(tokens: Column) -> Column:
             return F.size(F.array_distinct(F.flatten(F.collect_set(F.sort_array(tokens["place"])))))
 
-        pairs = alignments.where(_consistency(F.col("slots")) >= min_consistency).groupBy(*KEY, "item")
-        pairs = pairs.agg(
-            distinct_places(F.col("tokens")).alias("matched_tokens"), distinct_places(changed).alias("changed_slots")
+        pairs = alignments.groupBy(*KEY, "item").agg(
+            distinct_places(F.col("tokens")).alias("matched_tokens"),
+            distinct_places(F.filter("tokens", _is_changed)).alias("changed_slots"),
         )
         pairs = pairs.where(F.col("matched_tokens") >= F.least("item.size", F.lit(min_tokens)))
         pairs = pairs.withColumn("coverage", F.col("matched_tokens") / F.col("item.size"))
@@ -155,12 +155,21 @@ def _tokenised(texts: DataFrame) -> DataFrame:
 
 
 def _with_windows(tokenised: DataFrame) -> DataFrame:
-    """One row for each window of the row's `length`, with its `start` from 1 and its `hash`."""
+    """One row for each window of the row's `length`, with its `start` from 1, and for each `hash` of it.
+
+    A window is known by its template, unless it is all slots and would fit any table of numbers. One that is
+    mostly slots is known by its words too, as it may be plain text in title case.
+    """
     last = F.size("words") - F.col("length") + 1
     rows = tokenised.withColumn("start", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
-    mostly_slots = 2 * F.size(F.array_remove(_window_of("kinds"), _LITERAL)) > F.col("length")
+    slots = F.size(F.array_remove(_window_of("kinds"), _LITERAL))
     by_words, by_template = F.xxhash64(_window_of("words")), F.xxhash64(_window_of("template"))
-    return rows.withColumn("hash", F.when(mostly_slots, by_words).otherwise(by_template))
+    hashes = (
+        F.when(2 * slots <= F.col("length"), F.array(by_template))
+        .when(slots < F.col("length"), F.array(by_template, by_words))
+        .otherwise(F.array(by_words))
+    )
+    return rows.withColumn("hash", F.explode(hashes))
 
 
 def _window_of(tokens: str) -> Column:
@@ -169,27 +178,24 @@ def _window_of(tokens: str) -> Column:
 
 def _document_windows(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
     rows = _tokenised(texts).withColumn("length", F.explode(F.lit(list(lengths)).cast("array<int>")))
-    found = _window_of("words").alias("found")
-    return _with_windows(rows).select(*KEY, "hash", F.col("start").alias("doc_start"), found)
+    return _with_windows(rows).select(*KEY, "hash", F.col("start").alias("doc_start"))
 
 
-def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
-    """Capitals make names, so each item is also indexed as it reads in lower case and word for word."""
+def _item_readings(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
+    """Capitals make names, so each item is also read in lower case. Equal readings share their `reading`."""
     text = F.col("text").cast("string")
     readings = F.explode(F.array(text, F.lower(text))).alias("text")
     items = benchmark.select("item_id", F.hash(text).alias("tag"), readings)
     items = _tokenised(items).withColumn("size", F.size("words")).where(F.col("size") >= shortest_item)
-    return (
-        _with_windows(items.withColumn("length", F.least("size", F.lit(window))))
-        .select(
-            F.explode(F.array("hash", F.xxhash64(_window_of("words")))).alias("hash"),
-            F.struct("item_id", "tag", "size").alias("item"),
-            "start",
-            _window_of("kinds").alias("kinds"),
-            _window_of("words").alias("expected"),
-        )
-        .distinct()
-    )
+    item, length = F.struct("item_id", "tag", "size"), F.least("size", F.lit(window))
+    items = items.withColumns({"item": item, "reading": F.xxhash64("words", "kinds"), "length": length})
+    return items.drop("item_id", "tag").distinct()
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """Every window of an item is also indexed word for word."""
+    hashes = F.explode(F.array("hash", F.xxhash64(_window_of("words"))))
+    return _with_windows(items).select(hashes.alias("hash"), "reading", "size", "start").distinct()
 
 
 def _sieved(windows: DataFrame, index: DataFrame) -> DataFrame:
@@ -201,6 +207,62 @@ def _sieved(windows: DataFrame, index: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(sieve), passes, "left_semi")
 
 
+def _side_by_side(seeds: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+    """For each seed, all `tokens` of its item, with what is `found` opposite them: '' beyond the document's ends."""
+    key = F.xxhash64(*KEY).alias("hash")
+    seeded = _tokenised(_sieved(texts.select("*", key), seeds.select(key)))
+
+    def opposite(tokens: str, padding: str | int) -> Column:
+        before = F.greatest(-F.col("offset"), F.lit(0))
+        within = F.slice(tokens, F.col("offset") + before + 1, F.col("size") - before)
+        after = F.col("size") - before - F.size(within)
+        return F.concat(F.array_repeat(F.lit(padding), before), within, F.array_repeat(F.lit(padding), after))
+
+    found = opposite("words", "").alias("found"), opposite("kinds", _LITERAL).alias("found_kinds")
+    rows = seeded.join(seeds.hint("merge"), list(KEY)).select(*KEY, "reading", *found)
+    rows = rows.join(items.withColumnRenamed("words", "expected"), "reading")
+
+    def token(pair: Column, index: Column) -> Column:
+        ends_quantity = (pair["kinds"] == _UNIT) & (F.get("kinds", index - 1) == _NUMBER)
+        value = F.when(ends_quantity, index - 1).otherwise(index)
+        return _placed(pair, index + 1, F.col("size")).withField("value", value)
+
+    tokens = F.transform(F.arrays_zip("kinds", "found_kinds", "expected", "found"), token)
+    return rows.select(*KEY, "item", "length", tokens.alias("tokens"))
+
+
+def _aligned(rows: DataFrame, window: int, min_consistency: float) -> DataFrame:
+    """Keep of each row's `tokens` those that count as matched."""
+
+    def is_misfit(token: Column) -> Column:
+        return _is_changed(token) & ((token["kinds"] == _LITERAL) | (token["kinds"] != token["found_kinds"]))
+
+    def is_kept_word(token: Column) -> Column:
+        return token["kinds"].isin(_LITERAL, _NAME) & ~_is_changed(token)
+
+    rows = rows.withColumn("fitting", _stretches_between(is_misfit))
+    rows = rows.withColumn("slots", F.filter("fitting", lambda token: token["kinds"] != _LITERAL))
+    changed_values = F.size(F.array_distinct(F.filter("slots", _is_changed)["value"]))
+    says_enough = F.size(F.filter("fitting", is_kept_word)) >= F.least(changed_values, F.lit(window / 2))
+    counts = says_enough & (_consistency(F.col("slots")) >= min_consistency)
+    return rows.withColumn("tokens", F.when(counts, F.col("fitting")).otherwise(_stretches_between(_is_changed)))
+
+
+def _stretches_between(is_break: Callable[[Column], Column]) -> Column:
+    """The `tokens` that stand in a run of at least `length` without a break."""
+    breaks = F.filter("tokens", is_break)["place"]
+
+    def stretch(after: Column, before: Column) -> Column:
+        size = before - after - 1
+        return F.slice("tokens", after + 1, F.when(size >= F.col("length"), size).otherwise(0))
+
+    return F.flatten(F.zip_with(F.array_prepend(breaks, 0), F.array_append(breaks, F.size("tokens") + 1), stretch))
+
+
+def _is_changed(token: Column) -> Column:
+    return token["expected"] != token["found"]
+
+
 def _placed(token: Column, place: Column, item_size: Column) -> Column:
     """Add the token's `place` in its item. At either end, a value sheds words of the text around the item."""
     expected, found, gap = token["expected"], token["found"], F.lit(" ")

@@ -20,6 +20,18 @@ SUM = "What is 12 + 35 + 7 + 19 + 3 + 8 + 41?"
 SALE = "{} sold {} apples to {} and kept the rest."
 DEAL = SALE.format("Ana Lima", "two hundred", "Jean-Luc Roy")
 ITEMS = [(1, STORY), *enumerate([STORY, SUM, "Name the largest purple gemstone.", "Why not?", None, "", DEAL], 1)]
+RACE = "{} ran {} in {} and {} ran {} in {}. Who ran faster?"
+LOADS = "{} carries {}, {} {}, {} only {}, {} {}, {} about {}, {} {} and {} {}."
+MEDIAN = "What is the median of {}?"
+ITEMS += [
+    (8, RACE.format("Tom", "5 miles", "40 minutes", "Ana", "3 miles", "30 minutes")),
+    (9, LOADS.format(*"Al,1 kg,Bo,2 kg,Cy,3 kg,Di,4 kg,Ed,5 kg,Flo,6 kg,Gus,7 kg".split(","))),
+    (10, MEDIAN.format(list(range(100, 130)))),
+    (11, "Convert 5 miles 300 yards to km."),
+]
+OTHER_RACE = RACE.format("Bob", "7 km", "45 minutes", "Eva", "4 km", "25 minutes")
+OTHER_LOADS = LOADS.format(*"Hal,9 lb,Ida,8 lb,Jo,7 lb,Kim,6 lb,Lu,4 lb,Mo,3 lb,Ned,2 lb".split(","))
+OTHER_MEDIAN = MEDIAN.format(list(range(200, 230)))
 
 CASES = {
     "verbatim": (STORY, [1], False),
@@ -42,6 +54,14 @@ CASES = {
     "just other numbers": ("What is 1 + 2 + 3 + 4 + 5 + 6 + 9?", [], False),
     "two items": (f"{STORY} name the LARGEST purple gemstone", [1, 3], False),
     "too short to tell": ("Why not?", [], False),
+    "dense in values": (OTHER_RACE, [8], True),
+    "dense in every window": (OTHER_LOADS, [9], True),
+    "dense and inconsistent": (LOADS.format(*["Hal", "9 lb"] * 7), [], False),
+    "dense with other words": (OTHER_RACE.replace("ran", "swam"), [], False),
+    "a long list of other values": (OTHER_MEDIAN, [10], True),
+    "other values without the question": (f"tables of {list(range(200, 230))}", [], False),
+    "quoted values among others": (str([*range(100, 115), *[0] * 15]), [10], False),
+    "other quantities in a short item": ("Convert 2 feet 9 inches to km.", [11], True),
 }
 
 
@@ -68,6 +88,12 @@ def test_every_row_comes_back_with_its_columns(flagged):
     assert_clashing_columns_survive(flagged)
 
 
+def test_an_alignment_reaches_as_far_as_the_templates_agree(spark):
+    texts = [OTHER_RACE, OTHER_LOADS, OTHER_MEDIAN, OTHER_RACE.removeprefix("Bob ran").removesuffix("faster?")]
+    rows = flag_contaminated(documents(spark, enumerate(texts)), benchmark(spark, ITEMS)).orderBy("doc_id").collect()
+    assert [row.coverage for row in rows] == [1.0, 1.0, 1.0, 15 / 18]
+
+
 def test_rows_are_judged_by_their_own_text_without_python(spark, monkeypatch, capsys):
     def checked(rows, store=decontamination.materialised):
         assert_runs_without_python(rows, capsys)
