@@ -14,7 +14,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,8 +25,12 @@ from queixario.storage.folders import SharedPath
 from queixario.storage.scratch import Scratch, materialised
 
 _ENTRY = "path string, is_folder boolean, tamanho long, modified timestamp"
+_RANGE_FINDINGS = "head long, last_ends array<long>, ends_quoted array<int>, problem string"
 _ENTRIES_PER_BATCH = 10_000
 _LONGEST_RECORD_BYTES = 2**28
+_ENDLESS_RECORD = f"no record ends within {_LONGEST_RECORD_BYTES} bytes"
+_LOOK_AHEAD_BYTES = 2**16
+_REST_OF_LINE = re.compile(rb"[^\n]*+\n")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,10 +59,39 @@ def in_pieces(files: DataFrame, header: str, records: str, piece_bytes: int) ->
 
     `header` matches the first record and `records` any number of whole ones. A piece is to be read after
     the first `head` bytes of its file. A file that cannot be cut gets a piece that tells the `problem`.
+
+    A line starts either a record or within double quotes. Byte ranges are scanned side by side for both cases,
+    and a window over their findings tells which is true.
     """
-    schema = f"{files.schema.toDDL()}, head long, start long, end long, problem string"
-    cut = partial(_pieces, re.compile(header.encode()), re.compile(records.encode()), piece_bytes)
-    return _flat_map(_spread(files), cut, schema, _ENTRIES_PER_BATCH)
+    size = F.col("tamanho")
+    offsets = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(piece_bytes))
+    ranges = files.withColumn("offset", F.explode(offsets))
+    scan = partial(_scan_range, re.compile(header.encode()), re.compile(records.encode()), piece_bytes)
+    ranges = _flat_map(_spread(ranges), scan, f"{ranges.schema.toDDL()}, {_RANGE_FINDINGS}", _ENTRIES_PER_BATCH)
+
+    file = Window.partitionBy("path")
+    in_order = file.orderBy("offset")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # A range keeps the state, flips it, or settles it whatever it was. Only the flips since it was settled count.
+    if_plain, if_quoted = F.col("ends_quoted")[0], F.col("ends_quoted")[1]
+    ranges = ranges.withColumn("flips", F.count_if(if_plain > if_quoted).over(earlier))
+    settled = F.last(F.when(if_plain == if_quoted, if_plain - F.col("flips")), ignorenulls=True).over(earlier)
+    starts_quoted = ((F.zeroifnull(settled) + F.col("flips")) % 2).cast("int")
+    is_last = F.col("offset") + piece_bytes >= size
+    end = F.when(is_last, size).otherwise(F.get("last_ends", starts_quoted))
+    ranges = ranges.withColumns({"end": end, "head": F.max("head").over(file), "problem": F.max("problem").over(file)})
+
+    pieces = ranges.where(is_last | F.col("end").between(F.col("head"), size - 1))
+    pieces = pieces.withColumn("start", F.lag("end", default=0).over(in_order))
+    # Both the first and the last record of a piece can reach beyond its range.
+    is_endless = F.col("end") - F.col("start") > piece_bytes + 2 * _LONGEST_RECORD_BYTES
+    return pieces.select(
+        *files.columns,
+        F.when(F.col("start") == 0, 0).otherwise(F.col("head")).alias("head"),
+        "start",
+        F.when(is_endless, F.col("start")).otherwise(F.col("end")).alias("end"),
+        F.coalesce("problem", F.when(is_endless, _ENDLESS_RECORD)).alias("problem"),
+    )
 
 
 def with_content(pieces: DataFrame) -> DataFrame:
@@ -105,23 +138,45 @@ def _entries(folder: dict) -> Iterator[dict]:
         }
 
 
-def _pieces(header: re.Pattern[bytes], records: re.Pattern[bytes], piece_bytes: int, file: dict) -> Iterator[dict]:
-    files, location = _locate(file["path"])
-    head, start, pending = 0, 0, b""
+def _scan_range(header: re.Pattern[bytes], records: re.Pattern[bytes], length: int, part: dict) -> Iterator[dict]:
+    """Of the lines that start in a range: where the last record ends, if any does, and whether a quote stays open.
+
+    Both are told for a start outside quotes and for one inside. The first range also finds the header's end.
+    """
+    files, location = _locate(part["path"])
+    offset, size = part["offset"], part["tamanho"]
+    found = {"last_ends": [None, None], "ends_quoted": [0, 1]}
     try:
         with files.open_input_file(location) as source:
-            while block := source.read(max(piece_bytes, len(pending))):
-                pending += block
-                length = records.match(pending).end()
-                if length and (head or header.match(pending)):
-                    yield file | {"head": head, "start": start, "end": start + length}
-                    head, start, pending = head or header.match(pending).end(), start + length, pending[length:]
-                elif len(pending) >= _LONGEST_RECORD_BYTES:
-                    raise OSError(f"no record ends within {len(pending)} bytes")
+            # A line starts in the range if the line break before it is at most one byte earlier.
+            start, stop = max(offset - 1, 0), max(min(offset + length, size) - 1, 0)
+            lines = source.read_at(stop - start, start)
+            if offset:
+                skipped, line_break, lines = lines.partition(b"\n")
+                start += len(skipped) + 1
+            else:
+                found["head"] = len(_read_match(source, header, 0, size))
+            if not offset or line_break:
+                lines += _read_match(source, _REST_OF_LINE, stop, size)
     except OSError as problem:
-        yield file | {"head": 0, "start": start, "end": start, "problem": str(problem)}
+        found["problem"] = str(problem)
     else:
-        yield file | {"head": head, "start": start, "end": start + len(pending)}
+        finished = [records.match(quote + lines).end() - len(quote) for quote in (b"", b'"')]
+        found["last_ends"] = [start + count if count > 0 else None for count in finished]
+        found["ends_quoted"] = [int(count < len(lines)) for count in finished]
+    yield part | found
+
+
+def _read_match(source: pa.NativeFile, pattern: re.Pattern[bytes], start: int, size: int) -> bytes:
+    """The bytes from `start` that match the pattern, or else all up to the file's `size`."""
+    read = b""
+    while block := source.read_at(min(max(_LOOK_AHEAD_BYTES, len(read)), size - start - len(read)), start + len(read)):
+        read += block
+        if match := pattern.match(read):
+            return match.group()
+        if len(read) >= _LONGEST_RECORD_BYTES:
+            raise OSError(_ENDLESS_RECORD)
+    return read
 
 
 def _read(piece: dict) -> Iterator[dict]:
