@@ -25,6 +25,12 @@ _LICENSE_FILE = (
 )
 _COPYRIGHT_STATEMENT = r"copyright\s*(\(c\)|©|[0-9]{4})(?:(?!all rights|licensed|released)[^.\n])*+"
 _TERM = r"\p{L}+|[0-9]+(\.[0-9]+)?"
+# In lower-case text whose lines are marked with C if they have a cue, or else with W if they have words.
+_HEADER = r"C[^\n]*+(?:[^CW]*+(?:W[^CW]*+)?+C[^\n]*+)*+"
+_NEAREST_LINE = r"\A[^\p{L}0-9]*+[^\n]*+"
+_PARAGRAPH_END = r"\n[^\p{L}0-9\n]*+\n|\z"
+_REST_OF_SENTENCE = rf"(?s)\A.*?(?:[.!?]\s|{_PARAGRAPH_END})"
+_REST_OF_REVERSED_SENTENCE = rf"(?s)\A.*?(?:\s[.!?]|{_PARAGRAPH_END})"
 
 
 def scan_licenses(
@@ -80,26 +86,50 @@ def _is_license_file(path: Column) -> Column:
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """The headers of each file, and the whole text and each paragraph of a license file.
+    """The readings of each file's headers, and the whole text and each paragraph of a license file.
 
-    Two lines that have letters but no cue end a header.
+    Cues only locate a header: it runs from one line with a cue to the last before two that have letters but none.
     """
 
-    def kept(line: Column) -> Column:
-        gap = F.when(line.rlike(r"\p{L}"), "\f").otherwise("")
-        return F.when(line.rlike("|".join(CUES)), F.concat(line, F.lit("\n"))).otherwise(gap)
+    def marked(line: Column) -> Column:
+        mark = F.when(line.rlike("|".join(CUES)), "C").when(line.rlike(r"\p{L}"), "W").otherwise("")
+        return F.concat(mark, line)
+
+    def readings(header: Column, place: Column) -> Column:
+        return _readings(F.get("between", place), header, F.get("between", place + 1))
 
     text = F.col("text")
-    lines = F.transform(F.split(text, r"\r\n?|[\n\f]"), kept)
-    headers = F.filter(F.split(F.array_join(lines, ""), "\f{2,}"), lambda block: F.length(block) > 1)
+    headers = F.flatten(F.transform("headers", readings))
     paragraphs = F.split(text, r"\n[ \t\r]*+\n")
     whole = F.when(_is_license_file(F.col("file.path")), F.array_append(paragraphs, text)).otherwise(F.array())
     rows = files.withColumn("text", F.lower(F.coalesce(text, F.lit(""))))
+    rows = rows.withColumn("marked", F.array_join(F.transform(F.split(text, r"\r\n?|[\n\f]"), marked), "\n"))
+    rows = rows.withColumn("headers", F.regexp_extract_all("marked", F.lit(_HEADER), 0))
+    # Generated, or else Spark would move the split into `readings` and repeat it for each header.
+    rows = rows.withColumn("between", F.explode(F.array(F.split("marked", _HEADER))))
     rows = rows.select("file", F.explode(F.concat(headers, whole)).alias("passage"))
     rows = rows.withColumn("passage", F.regexp_replace("passage", _COPYRIGHT_STATEMENT, ""))
     return rows.withColumn("digest", F.unhex(F.md5("passage")))
 
 
+def _readings(before: Column, header: Column, after: Column) -> Column:
+    """A marked header's lines with cues, and all of its lines with and without the text on either side.
+
+    A name or version can wrap onto lines without a cue, but those may as well be code or prose. So each side
+    is tried without them, with the nearest line, and with the rest of the sentence, however many lines it takes.
+    """
+
+    def margins(text: Column, sentence: str) -> list[Column]:
+        return [F.lit(""), F.regexp_extract(text, _NEAREST_LINE, 0), F.regexp_extract(text, sentence, 0)]
+
+    leads = F.array(*map(F.reverse, margins(F.reverse(before), _REST_OF_REVERSED_SENTENCE)))
+    tails = F.array(*margins(after, _REST_OF_SENTENCE))
+    widened = F.flatten(F.transform(leads, lambda lead: F.transform(tails, lambda tail: F.concat(lead, header, tail))))
+    with_cues = F.array_join(F.regexp_extract_all(header, F.lit(r"C[^\n]*+"), 0), "\n")
+    readings = F.array_distinct(F.array_append(widened, with_cues))
+    return F.transform(readings, lambda reading: F.regexp_replace(reading, "[CW]", ""))
+
+
 def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
     words = F.regexp_extract_all(F.replace("passage", F.lit("licence"), F.lit("license")), F.lit(_TERM), 0)
     pairs = F.transform("words", lambda word, place: F.concat(word, F.lit(" "), F.get("words", place + 1)))

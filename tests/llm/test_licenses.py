@@ -48,6 +48,24 @@ def test_a_license_is_not_taken_for_a_freer_or_later_relative(spark):
     assert dict(scanned.select("repo", "license").collect()) == {license: license for license in notices}
 
 
+def test_a_notice_keeps_the_lines_that_have_no_cue(spark):
+    gnu = "This file is distributed under the terms of the GNU General Public License,"
+    notices = [
+        ("GPL-2.0", f"{gnu}\nversion 2."),
+        ("GPL-3.0", f"{gnu}\nversion 3."),
+        ("GPL-3.0", f"# {gnu} version\r\n# 3\r\nx = 1"),
+        ("CC-BY-NC-4.0", "Licensed under\nCC BY-NC 4.0."),
+        ("CC-BY-NC-4.0", f"{prose(1)}\nLicensed under\nCC BY-NC 4.0. {prose(2)}"),
+        ("CC-BY-ND-4.0", "Licensed under\nCC BY-ND 4.0.\nSome rights reserved."),
+        ("LGPL-3.0", "Released under the GNU Lesser\nGeneral Public License, version 3."),
+    ]
+    for license, names in NAMES.items():
+        one_word_a_line = (f"This work is licensed under the {name}.".replace(" ", "\n") for name in names)
+        notices += [(license, f"{prose(1)}.\n{notice}\n{prose(2)}") for notice in one_word_a_line]
+    scanned = scan_licenses(files(spark, [(license, "a.txt", notice) for license, notice in notices]))
+    assert [(row.repo, row.license) for row in scanned.collect() if row.repo != row.license] == []
+
+
 def test_the_nearest_license_file_above_is_inherited(strained):
     mit, isc = STANDARD_TEXTS["MIT"], STANDARD_TEXTS["ISC"]
     tree = [
