@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from queixario.functions.periods import quarter_serial
 from queixario.operators.joins import join_null_safe
-from queixario.operators.skew import SLICE, Slicing, slice_large_groups
+from queixario.operators.skew import SLICE, Slicing, slice_large_groups, sorting_tasks
 from queixario.session import run_together
 
 
@@ -49,8 +49,10 @@ def with_ranks(rows: DataFrame, *rankings: Ranking, before: str) -> DataFrame:
     a sample shows to be large are cut into slices of the ordering. Each slice is numbered on its
     own, and the sizes of the slices before it are added. Full rows are still shuffled only once
     per ranking, but their ordering columns are read up to three times: pass a stored table.
+    The number of tasks grows with the table, so that each sorts about the same number of rows.
     """
     row_count = rows.count()
+    tasks = sorting_tasks(rows.sparkSession, row_count)
     searches = (
         partial(slice_large_groups, rows, ranking.within, standing(ranking.metric, ranking.tie), row_count)
         for ranking in rankings
@@ -58,9 +60,9 @@ def with_ranks(rows: DataFrame, *rankings: Ranking, before: str) -> DataFrame:
     ranked = rows
     for ranking, slicing in zip(rankings, run_together(rows.sparkSession, searches), strict=True):
         if slicing is None:
-            ranked = ranked.withColumn(ranking.name, ranking.row_number())
+            ranked = _numbered(ranked, ranking, tasks)
             continue
-        in_slice = slicing.assign(ranked).withColumn(ranking.name, ranking.row_number(SLICE))
+        in_slice = _numbered(slicing.assign(ranked), ranking, tasks, SLICE)
         ranked = (
             join_null_safe(in_slice, F.broadcast(_rows_ahead(rows, slicing)), [*ranking.within, SLICE], "left")
             .withColumn(ranking.name, (F.col(ranking.name) + F.zeroifnull("_ahead")).cast("int"))
@@ -70,6 +72,11 @@ def with_ranks(rows: DataFrame, *rankings: Ranking, before: str) -> DataFrame:
     return ranked.select(*rows.columns[:split], *(ranking.name for ranking in rankings), *rows.columns[split:])
 
 
+def _numbered(rows: DataFrame, ranking: Ranking, tasks: int, *also_within: str) -> DataFrame:
+    dealt = rows.repartition(tasks, *ranking.within, *also_within) if tasks > 1 else rows
+    return dealt.withColumn(ranking.name, ranking.row_number(*also_within))
+
+
 def _rows_ahead(rows: DataFrame, slicing: Slicing) -> DataFrame:
     """One row per slice of a large group, so at most two per cut point."""
     sizes = slicing.assign(rows, large_groups_only=True).groupBy(*slicing.within, SLICE).count()
