@@ -71,3 +71,12 @@ def test_a_ranking_is_sorted_in_bounded_parts(narrow, crowded_dir):
     ranking = JOBS["gold_bank_irregularity_ranking"](narrow, crowded_dir)
     assert most_rows_of_a_task(ranking) < 4 * ROWS_PER_SORT
     assert_same_rows(ranking, stated_result(crowded_dir, "gold_bank_irregularity_ranking"))
+
+
+@pytest.mark.parametrize("job", ["dashboard_refresh"])
+def test_the_dashboard_builds_a_missing_clean_table_in_bounded_parts(narrow, crowded_dir, tmp_path, job):
+    warehouse = Warehouse(narrow, str(tmp_path))
+    JOBS[job](narrow, crowded_dir, warehouse)
+    stored = warehouse.read("silver_bank_irregularities")
+    assert most_rows_of_a_task(stored) < ROWS_PER_SORT
+    assert stored.count() == 6000
