@@ -73,7 +73,7 @@ def test_a_ranking_is_sorted_in_bounded_parts(narrow, crowded_dir):
     assert_same_rows(ranking, stated_result(crowded_dir, "gold_bank_irregularity_ranking"))
 
 
-@pytest.mark.parametrize("job", ["dashboard_refresh"])
+@pytest.mark.parametrize("job", ["dashboard_refresh", "publish_dashboard"])
 def test_the_dashboard_builds_a_missing_clean_table_in_bounded_parts(narrow, crowded_dir, tmp_path, job):
     warehouse = Warehouse(narrow, str(tmp_path))
     JOBS[job](narrow, crowded_dir, warehouse)
