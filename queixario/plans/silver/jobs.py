@@ -54,4 +54,4 @@ def silver_irregularity_catalog(spark: SparkSession, data_dir: str, warehouse: W
 
 
 def _build(table: CleanTable, work: Workspace) -> DataFrame:
-    return table.shown(work.warehouse.replace(table.name, table.latest(work.raw(table))))
+    return table.shown(work.warehouse.replace(table.name, table.latest_of_stored(work.raw(table))))

@@ -80,3 +80,9 @@ def test_the_dashboard_builds_a_missing_clean_table_in_bounded_parts(narrow, cro
     stored = warehouse.read("silver_bank_irregularities")
     assert most_rows_of_a_task(stored) < ROWS_PER_SORT
     assert stored.count() == 6000
+
+
+def test_a_clean_table_is_sorted_in_bounded_parts(narrow, crowded_dir):
+    clean = JOBS["silver_bank_irregularities"](narrow, crowded_dir)
+    assert most_rows_of_a_task(clean) < ROWS_PER_SORT
+    assert_same_rows(clean, stated_result(crowded_dir, "silver_bank_irregularities"))
