@@ -9,6 +9,7 @@ from queixario.functions.numbers import total
 from queixario.functions.periods import QUARTER
 from queixario.functions.text import is_filled
 from queixario.operators.ranking import best_first, in_latest_quarter, standing, top_list
+from queixario.operators.skew import in_bounded_parts
 from queixario.plans.gold.complaints import BY_VOLUME, complaint_figures
 from queixario.plans.silver.tables import BANK_COMPLAINTS, CONGLOMERATE_COMPLAINTS, complaint_volume
 from queixario.storage.warehouse import Warehouse
@@ -33,9 +34,10 @@ def quarter_leaders(quarter: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def all_time_leaders(complaints: DataFrame, count: int = 15) -> DataFrame:
+def all_time_leaders(complaints: DataFrame, count: int = 15, row_count: int | None = None) -> DataFrame:
     totals = (
-        complaints.where(is_filled("instituicao_financeira"))
+        in_bounded_parts(complaints, "instituicao_financeira", row_count)
+        .where(is_filled("instituicao_financeira"))
         .groupBy("instituicao_financeira")
         .agg(total(complaint_volume()).alias("total_reclamacoes"), F.count(complaint_volume()).alias("periodos"))
     )
@@ -84,7 +86,7 @@ def latest_complaint_ranking(
 def top_complaint_institutions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show the fifteen most complained-about institutions over all years."""
     work = Workspace(spark, data_dir, warehouse)
-    return all_time_leaders(work.clean(BANK_COMPLAINTS))
+    return all_time_leaders(work.clean(BANK_COMPLAINTS), row_count=work.most_rows(BANK_COMPLAINTS))
 
 
 def top_complaint_rates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queixario.functions.classes import first_match, keyword_theme
@@ -11,6 +11,7 @@ from queixario.functions.numbers import total
 from queixario.functions.periods import QUARTER
 from queixario.functions.text import is_filled
 from queixario.operators.ranking import best_first, in_latest_quarter, standing, top_list, with_ranks
+from queixario.operators.skew import in_bounded_parts
 from queixario.plans.gold.irregularities import BY_UPHELD_IN_QUARTER, irregularity_totals
 from queixario.plans.silver.tables import BANK_IRREGULARITIES
 from queixario.storage.scratch import checkpointed
@@ -23,10 +24,11 @@ PUBLISHED_QUARTERS = tuple((2024 + step // 4, step % 4 + 1) for step in range(10
 _REACH_STANDARD_ERROR = 0.015
 
 
-def quarter_offenders(quarter: DataFrame, count: int = 15) -> DataFrame:
+def quarter_offenders(quarter: DataFrame, count: int = 15, row_count: int | None = None) -> DataFrame:
     """The institutions with the most upheld complaints, from the clean rows of a single quarter."""
     totals = (
-        quarter.where(is_filled("instituicao_financeira"))
+        in_bounded_parts(quarter, "instituicao_financeira", row_count)
+        .where(is_filled("instituicao_financeira"))
         .groupBy(*QUARTER, "instituicao_financeira")
         .agg(
             total("qtd_procedentes").alias("total_procedentes"),
@@ -37,10 +39,17 @@ def quarter_offenders(quarter: DataFrame, count: int = 15) -> DataFrame:
     return top_list(totals, best_first("total_procedentes", "instituicao_financeira"), count)
 
 
-def theme_totals(irregularities: DataFrame) -> DataFrame:
-    return irregularities.groupBy(*QUARTER, keyword_theme(F.col("irregularidade")).alias("macro_categoria")).agg(
+def theme_totals(irregularities: DataFrame, row_count: int | None = None) -> DataFrame:
+    """An institution counts at its first row of a theme, so that no task has to remember the names it has seen."""
+    in_theme = Window.partitionBy("instituicao_financeira", *QUARTER, "macro_categoria").orderBy("irregularidade")
+    themed = (
+        in_bounded_parts(irregularities, "instituicao_financeira", row_count)
+        .withColumn("macro_categoria", keyword_theme(F.col("irregularidade")))
+        .withColumn("is_first", F.row_number().over(in_theme) == 1)
+    )
+    return themed.groupBy(*QUARTER, "macro_categoria").agg(
         F.count_distinct("irregularidade").alias("qtd_tipos_irregularidade"),
-        F.count_distinct("instituicao_financeira").alias("qtd_instituicoes"),
+        F.count_if(F.col("is_first") & F.isnotnull("instituicao_financeira")).alias("qtd_instituicoes"),
         total("qtd_procedentes").alias("total_procedentes"),
     )
 
@@ -94,13 +103,13 @@ def top_irregularity_institutions(
     """Show the newest or a chosen quarter's fifteen institutions with most upheld complaints, and their main fault."""
     work = Workspace(spark, data_dir, warehouse)
     rows = work.clean(BANK_IRREGULARITIES, only=partial(in_latest_quarter, year=year, quarter=quarter))
-    return quarter_offenders(rows)
+    return quarter_offenders(rows, row_count=work.most_rows(BANK_IRREGULARITIES))
 
 
 def irregularity_macro_categories(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Total each quarter by eight keyword themes, since some two hundred wordings are too many to chart."""
     work = Workspace(spark, data_dir, warehouse)
-    return theme_totals(work.clean(BANK_IRREGULARITIES))
+    return theme_totals(work.clean(BANK_IRREGULARITIES), work.most_rows(BANK_IRREGULARITIES))
 
 
 def irregularity_evolution_wide(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1,4 +1,6 @@
-"""The rows that one task sorts stay bounded, however few shuffle partitions the session has."""
+"""The rows that one task sorts or groups stay bounded, however few shuffle partitions the session has."""
+
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,10 +9,14 @@ from queixario import settings
 from queixario.jobs import JOBS
 from queixario.operators.dedup import keep_latest
 from queixario.operators.skew import sorting_tasks
+from queixario.pipelines.clean_layer import store_missing
+from queixario.plans.silver.tables import BANK_COMPLAINTS, BANK_IRREGULARITIES, OMBUDSMAN
 from queixario.storage.warehouse import Warehouse
+from queixario.workspace import Workspace
 from tests.support import Landing, assert_same_rows, day, stated_result
 
 ROWS_PER_SORT = 500
+ROWS_PER_GROUPING = 10
 
 
 @pytest.fixture
@@ -43,6 +49,17 @@ def crowded_dir(tmp_path_factory):
     return landing.path
 
 
+@pytest.fixture(scope="module")
+def finely_cut(spark, awkward_dir, tmp_path_factory):
+    """A warehouse with the dashboard's clean tables, in a session for which they are many parts."""
+    session = spark.newSession()
+    session.conf.set(settings.SHUFFLE_PARTITIONS.key, 1)
+    warehouse = Warehouse(session, str(tmp_path_factory.mktemp("clean")))
+    store_missing(Workspace(session, awkward_dir, warehouse), (BANK_COMPLAINTS, OMBUDSMAN, BANK_IRREGULARITIES))
+    session.conf.set(settings.ROWS_PER_SORT.key, ROWS_PER_GROUPING)
+    return warehouse
+
+
 def most_rows_of_a_task(stored):
     return stored.select(F.input_file_name().alias("file")).groupBy("file").count().agg(F.max("count")).first()[0]
 
@@ -86,3 +103,36 @@ def test_a_clean_table_is_sorted_in_bounded_parts(narrow, crowded_dir):
     clean = JOBS["silver_bank_irregularities"](narrow, crowded_dir)
     assert most_rows_of_a_task(clean) < ROWS_PER_SORT
     assert_same_rows(clean, stated_result(crowded_dir, "silver_bank_irregularities"))
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("irregularity_macro_categories", BANK_IRREGULARITIES.name),
+        ("top_irregularity_institutions", BANK_IRREGULARITIES.name),
+        ("top_complaint_institutions", BANK_COMPLAINTS.name),
+        ("gold_complaint_annual_summary", BANK_COMPLAINTS.name),
+        ("top_ombudsman_institutions", OMBUDSMAN.name),
+        ("latest_ombudsman_ranking", OMBUDSMAN.name),
+        ("gold_ombudsman_annual_summary", OMBUDSMAN.name),
+    ],
+)
+def test_institutions_are_grouped_in_bounded_parts(finely_cut, awkward_dir, monkeypatch, capsys, job, table):
+    monkeypatch.setattr(finely_cut, "replace", lambda name, rows: rows)
+    report = JOBS[job](finely_cut.spark, awkward_dir, finely_cut)
+    report.explain()
+    tasks = re.findall(r"hashpartitioning\([^()]*instituicao_financeira[^()]*, (\d+)\)", capsys.readouterr().out)
+    assert min(map(int, tasks)) * ROWS_PER_GROUPING >= finely_cut.read(table).count()
+    assert_same_rows(report, stated_result(awkward_dir, job))
+
+
+def test_the_dashboard_cleans_each_raw_table_once_without_a_warehouse_too(spark, awkward_dir, monkeypatch):
+    read, landed = [], Workspace.landed
+
+    def recorded(work, name):
+        read.append(name)
+        return landed(work, name)
+
+    monkeypatch.setattr(Workspace, "landed", recorded)
+    JOBS["publish_dashboard"](spark, awkward_dir)
+    assert sorted(read) == ["bank_complaints", "bank_irregularities", "ombudsman_reports"]
