@@ -2,9 +2,14 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from queixario.llm.batches import parcels
+from queixario.llm.batches.arrays import from_binary, run_bounds
+from queixario.llm.scoring import hash_arrays
+from queixario.llm.scoring.hash_arrays import HashArrays
 from queixario.llm.scoring.kneser_ney import train_language_model
 from queixario.storage.scratch import CHECKPOINT_DIR
 from tests.llm.samples import WORDLESS_TEXTS, assert_clashing_columns_survive, documents, invented_words, lower_words_of
@@ -78,6 +83,48 @@ def test_scores_equal_those_of_the_textbook(spark, monkeypatch, order):
     assert_clashing_columns_survive(result)
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """For each table that is written, the rows of numbers in each of its parcels."""
+    tables, write = [], HashArrays.write
+
+    def recorded(table, sent, rounded):
+        tables.append([np.frombuffer(row.numbers).reshape(-1, table.width) for row in sent.collect()])
+        write(table, sent, rounded)
+
+    monkeypatch.setattr(HashArrays, "write", recorded)
+    return tables
+
+
+def test_a_task_shuffles_an_ngram_once_for_all_its_chunks(spark, shuffled):
+    # So many rows are several chunks, whatever their length.
+    training = [*zipf_texts(1, 300), *WORDLESS_TEXTS * 3000, *zipf_texts(2, 300), *zipf_texts(1, 5)]
+    model = train_language_model(documents(spark, ((1, text) for text in training)).coalesce(1))
+    unigrams, bigrams, trigrams = (level.grams for level in model.levels)
+    assert [sum(map(len, table)) for table in shuffled] == [trigrams, bigrams, unigrams + len([START])]
+
+    scored, textbook = [*training[:20], *WORDLESS_TEXTS, *zipf_texts(3, 20)], TextbookModel(training, 3)
+    for row in model.score(documents(spark, enumerate(scored))).collect():
+        scores = row.n_tokens, row.n_known, row.base_score, row.score
+        assert scores == pytest.approx(textbook.scores(scored[row.doc_id]))
+
+
+def test_equal_counts_are_shuffled_side_by_side(spark, shuffled):
+    train_language_model(documents(spark, enumerate(zipf_texts(1, 500))), order=1)
+    for counts in shuffled[0]:
+        assert len(run_bounds(*counts.T)) - 1 == len(np.unique(counts))
+
+
+def test_a_task_holds_a_bounded_number_of_keys_and_loses_no_count(monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_MOST_HELD_KEYS", 100)
+    lots = [[], *([0, 0, *range(first, first + 20)] for first in range(1, 1001, 20)), []]
+    packed = HashArrays("unused", 1, 1).pack((np.array(lot, np.uint64), np.ones((len(lot), 1))) for lot in lots)
+    sent = pa.concat_batches(list(packed))
+    assert max(len(np.frombuffer(keys, "u4")) for keys in sent["ending"].to_pylist()) <= 100
+    counts = np.bincount(from_binary(sent["ending"], "u4"), from_binary(sent["numbers"], "f8"))
+    assert counts.tolist() == [100, *[1] * 1000]
+
+
 def test_probabilities_sum_to_one_even_with_too_few_counts_for_discounts(spark):
     model = train_language_model(documents(spark, [(1, "a a b")]), order=1)
     end, *words = (row.score for row in model.score(documents(spark, enumerate(["", "a", "b", "unseen"]))).collect())
