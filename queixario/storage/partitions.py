upsert_silver_complaints: rewrite changed buckets in one pass

Symptom: An upsert scanned the stored table three times and its own changes five times, and cached every row that it rewrote.
Evidence: On 516,000 stored rows, removing the replaced ones took two full-width scans, a broadcast, a join and a 72 MB cache, all just before the write shuffled the same rows by bucket anyway.
Fix: New and stored rows now meet in that one shuffle, where a window drops the replaced ones; its tasks grow with the row count, which comes from the pass that finds the buckets and from one stored bucket per period.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1220 -> 1046 s, shuffle 1.98 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.21 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 333 -> 302 MB; at 6 GB of input CPU 3858 -> 3598 s, shuffle 16.46 -> 15.92 GB, spill 0.00 -> 0.00 GB, read 29.72 -> 18.92 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1219 -> 1138 s, shuffle 1.97 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 3.21 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 333 -> 302 MB.

@@ -1,7 +1,7 @@
 """Naming some of the partitions of a table, so that an update can leave the others alone."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +22,13 @@ class Partitions:
 
     columns: Sequence[str] = ()
     paths: frozenset[str] | None = None
+    # The number of rows in which `present_in` found the paths.
+    rows_seen: int = field(default=0, compare=False)
 
     @classmethod
     def present_in(cls, rows: DataFrame, columns: Sequence[str]) -> "Partitions":
-        paths = rows.select(*columns).distinct().select(partition_path(columns)).collect()
-        return cls(columns, frozenset(path for (path,) in paths))
+        sizes = dict(rows.groupBy(*columns).count().select(partition_path(columns), "count").collect())
+        return cls(columns, frozenset(sizes), sum(sizes.values()))
 
     def hold_row(self) -> Column:
         return F.lit(True) if self.paths is None else partition_path(self.columns).isin(*sorted(self.paths))

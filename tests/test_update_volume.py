@@ -1,10 +1,12 @@
 """An update joins only the stored rows that its batch can affect."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from queixario import settings
 from queixario.operators.joins import join_null_safe, split_by_keys
 from queixario.storage import updates
+from queixario.storage.warehouse import Warehouse
 from tests.support import assert_same_rows
 
 
@@ -27,6 +29,50 @@ def test_a_small_batch_is_not_joined_with_the_whole_table(spark, warehouse, monk
     assert dict(warehouse.read("silver_t").groupBy("data_carga").count().collect()) == {0: 998, 1: 3}
 
 
+def test_changed_buckets_are_rewritten_from_one_scan_and_one_shuffle(spark, warehouse, monkeypatch, capsys):
+    table, write = updates.KeyedTable(warehouse, "silver_t", ["id"], ["ano"]), warehouse.replace_partitions
+    table.merge_latest(loads(spark.range(3000), 0))
+
+    def explained(name, rows, partitions):
+        rows.explain()
+        write(name, rows, partitions)
+
+    monkeypatch.setattr(warehouse, "replace_partitions", explained)
+    table.replace_rows(loads(spark.range(2000, 3100), 1))
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert "InMemoryTableScan" not in plan
+    assert dict(warehouse.read("silver_t").groupBy("data_carga").count().collect()) == {0: 2000, 1: 1100}
+
+
+def test_an_upsert_copes_with_nulls_repeated_stored_keys_and_an_empty_batch(spark, warehouse):
+    def rows(*values):
+        return spark.createDataFrame(values, "name string, ano int, data_carga int")
+
+    repeated = [("twice", 2024, 1), ("twice", 2024, 2)]
+    warehouse.replace("silver_t", rows(*repeated, (None, None, 1), ("", 2024, 3), ("undated", 2024, None)))
+    table = updates.KeyedTable(warehouse, "silver_t", ["name", "ano"], ["ano"])
+    table.upsert_newer(rows((None, 2024, 1)))
+
+    batch = [(None, None, 2), (None, 2024, 2), ("undated", 2024, 0)]
+    written = table.upsert_newer(rows(*batch, ("", 2024, None)))
+    assert table.upsert_newer(rows()).isEmpty()
+    assert_same_rows(written, [(None, None, False), (None, 2024, False), ("undated", 2024, True)])
+    assert_same_rows(warehouse.read("silver_t").drop(updates.BUCKET), [*repeated, *batch, ("", 2024, 3)])
+
+
+def test_the_tasks_of_a_rewrite_grow_with_the_stored_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.SHUFFLE_PARTITIONS.key, 1)
+    session.conf.set(settings.ROWS_PER_SORT.key, 12_000)
+    warehouse = Warehouse(session, str(tmp_path))
+    table = updates.KeyedTable(warehouse, "silver_t", ["id"], ["ano"])
+    for count, loaded in (40_000, 0), (500, 1):
+        table.merge_latest(loads(session.range(1, count), loaded).withColumn("ano", (F.col("id") % 8).cast("int")))
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")
+    assert warehouse.read("silver_t").select(task).groupBy("task").count().agg(F.max("count")).first()[0] < 12_000
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_splitting_by_keys_loses_no_row_and_no_match_however_few_bits_there_are(spark, broadcast_bytes):
     session = spark.newSession()
