@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from queixario.functions.periods import quarter_serial
 from queixario.operators.joins import join_null_safe
-from queixario.operators.skew import SLICE, Slicing, slice_large_groups, sorting_tasks
+from queixario.operators.skew import SLICE, Slicing, is_dealt_evenly, partition_sizes, slice_large_groups, sorting_tasks
 from queixario.session import run_together
 
 
@@ -50,15 +50,19 @@ def with_ranks(rows: DataFrame, *rankings: Ranking, before: str) -> DataFrame:
     own, and the sizes of the slices before it are added. Full rows are still shuffled only once
     per ranking, but their ordering columns are read up to three times: pass a stored table.
     The number of tasks grows with the table, so that each sorts about the same number of rows.
+    Where an earlier step has already dealt out the groups of the first ranking, they are numbered in place.
     """
-    row_count = rows.count()
+    sizes = partition_sizes(rows)
+    row_count = sum(sizes)
     tasks = sorting_tasks(rows.sparkSession, row_count)
+    ranked, shuffled = rows, rankings
+    if is_dealt_evenly(rows, rankings[0].within, sizes):
+        ranked, shuffled = rows.withColumn(rankings[0].name, rankings[0].row_number()), rankings[1:]
     searches = (
         partial(slice_large_groups, rows, ranking.within, standing(ranking.metric, ranking.tie), row_count)
-        for ranking in rankings
+        for ranking in shuffled
     )
-    ranked = rows
-    for ranking, slicing in zip(rankings, run_together(rows.sparkSession, searches), strict=True):
+    for ranking, slicing in zip(shuffled, run_together(rows.sparkSession, searches), strict=True):
         if slicing is None:
             ranked = _numbered(ranked, ranking, tasks)
             continue

@@ -1,16 +1,21 @@
 """The rows that one task sorts or groups stay bounded, however few shuffle partitions the session has."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from queixario import settings
 from queixario.jobs import JOBS
+from queixario.operators import ranking as ranking_module
 from queixario.operators.dedup import keep_latest
+from queixario.operators.ranking import Ranking, with_ranks
 from queixario.operators.skew import sorting_tasks
 from queixario.pipelines.clean_layer import store_missing
+from queixario.plans.gold.irregularities import bank_irregularity_ranking
 from queixario.plans.silver.tables import BANK_COMPLAINTS, BANK_IRREGULARITIES, OMBUDSMAN
+from queixario.storage.scratch import cached
 from queixario.storage.warehouse import Warehouse
 from queixario.workspace import Workspace
 from tests.support import Landing, assert_same_rows, day, stated_result
@@ -90,6 +95,41 @@ def test_a_ranking_is_sorted_in_bounded_parts(narrow, crowded_dir):
     assert_same_rows(ranking, stated_result(crowded_dir, "gold_bank_irregularity_ranking"))
 
 
+def test_rows_dealt_out_by_institution_are_not_sampled_or_shuffled_by_it_again(
+    narrow, crowded_dir, monkeypatch, capsys
+):
+    searched, search = [], ranking_module.slice_large_groups
+
+    def recorded(rows, within, *more):
+        searched.append(within[0])
+        return search(rows, within, *more)
+
+    monkeypatch.setattr(ranking_module, "slice_large_groups", recorded)
+    with Workspace(narrow, crowded_dir).held(BANK_IRREGULARITIES) as rows:
+        bank_irregularity_ranking(rows).explain()
+    assert searched == ["irregularidade"]
+    assert not re.search(r"hashpartitioning\(instituicao_financeira#\d+, ano", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    ("count", "firm", "dealt_by"),
+    [
+        (6000, "nullif(id % 1000, 0)", "firm"),
+        (6000, "nullif(id % 1000, 0)", "name"),
+        (6000, "if(id % 2 = 0, NULL, id)", "firm"),
+        (0, "id", "firm"),
+    ],
+)
+def test_ranks_of_null_and_repeated_rows_are_exact_and_bounded_however_they_arrive(narrow, count, firm, dealt_by):
+    once = narrow.range(count).selectExpr(f"{firm} AS firm", "nullif(id % 7, 0) AS metric", "nullif(id, 0) AS name")
+    ranking = Ranking("rank", ["firm"], "metric", "name")
+    with cached(once.union(once).repartition(48, dealt_by)) as rows:
+        ranked = with_ranks(rows, ranking, before="firm")
+        assert_same_rows(ranked, once.union(once).select(ranking.row_number(), "*"))
+        tasks = Counter(task for task, _ in ranked.select(F.spark_partition_id(), "rank").collect())
+    assert max(tasks.values(), default=0) < 4 * ROWS_PER_SORT
+
+
 @pytest.mark.parametrize("job", ["dashboard_refresh", "publish_dashboard"])
 def test_the_dashboard_builds_a_missing_clean_table_in_bounded_parts(narrow, crowded_dir, tmp_path, job):
     warehouse = Warehouse(narrow, str(tmp_path))
